@@ -1,0 +1,137 @@
+"""Splitting the nodes of random-forest trees by histograms, a level at a time.
+
+Every random choice is a hash of the seed, the tree and the row or node. A tree therefore comes out the
+same whether a node's histogram is summed across the cluster or within one task.
+"""
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+
+from pricegrove.learning.exchange import records
+
+# ``rows`` counts distinct rows, ``draws`` their copies in the bootstrap sample and ``total`` sums the
+# copies' labels. A leaf has the feature -1.
+_TOTALS = [("rows", "f8"), ("draws", "f8"), ("total", "f8")]
+NODE = np.dtype([("tree_no", "i4"), ("node_no", "i4"), ("feature", "i4"), ("cut", "i4"), *_TOTALS])
+HISTOGRAM = np.dtype([("key", "i8"), *_TOTALS])
+
+_BINS = 256
+
+# A row is drawn a Poisson number of times with mean 1. This maps 16 random bits to that number.
+_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+_DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+
+
+class Splitter(NamedTuple):
+    """The rules of one forest: ``tried`` of its ``features`` are considered at each node."""
+
+    depth: int
+    min_split: int
+    min_leaf: int
+    features: int
+    tried: int
+    seed: int
+
+    def draws(self, tree_no: int, row_hashes: np.ndarray) -> np.ndarray:
+        """How often each row is in the tree's bootstrap sample."""
+        salt = _mix(np.array([self.seed << 32 | tree_no]))
+        return _DRAWS.take((_mix(row_hashes.astype(np.uint64) + salt) >> 48).astype(np.intp))
+
+    def can_split(self, nodes: np.ndarray) -> np.ndarray:
+        return (nodes["node_no"] >> self.depth == 0) & (nodes["rows"] >= max(self.min_split, 2 * self.min_leaf))
+
+    def candidates(self, nodes: np.ndarray) -> np.ndarray:
+        """The features that each node may be split on."""
+        features = np.arange(self.features, dtype=np.uint64)
+        lots = _mix(_mix(_mix(address_of(nodes)) + self.seed)[:, None] + features)
+        return (np.sort(lots << 16 | features, axis=1)[:, : self.tried] & 0xFFFF).astype(np.intp)
+
+    def histogram(
+        self, candidates: np.ndarray, place: np.ndarray, bins: np.ndarray, draws: np.ndarray, total: np.ndarray
+    ) -> np.ndarray:
+        """The non-empty totals by node, candidate and bin, in that order. Row i is in node ``place[i]``."""
+        at = candidates.take(place, axis=0) + np.arange(0, bins.size, self.features)[:, None]
+        keys = (place[:, None] * self.tried + np.arange(self.tried)) * _BINS + bins.take(at)
+        ordered = np.sort(keys << 24 | np.arange(len(place))[:, None], axis=None)
+        keys, row = ordered >> 24, ordered & 0xFFFFFF
+        last = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+        running = last + 1, draws.take(row).cumsum().take(last), total.take(row).cumsum().take(last)
+        return records(HISTOGRAM, keys.take(last), *(np.diff(sums, prepend=0) for sums in running))
+
+    def add_histograms(self, histograms: Iterable[np.ndarray]) -> np.ndarray:
+        """Add up one node's histograms from any number of partitions, as that of node 0."""
+        summed = records(HISTOGRAM, np.arange(self.tried * _BINS), 0, 0, 0)
+        for histogram in histograms:
+            keys = histogram["key"] % len(summed)
+            for name, _ in _TOTALS:
+                summed[name][keys] += histogram[name]
+        return summed[summed["rows"] > 0]
+
+    def node_of(self, histogram: np.ndarray) -> np.ndarray:
+        return histogram["key"] // (self.tried * _BINS)
+
+    def split(self, nodes: np.ndarray, candidates: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes with their totals and best splits, and the children, two by two, of those that have one."""
+        node, series = self.node_of(histogram), histogram["key"] // _BINS
+        last = np.flatnonzero(np.append(series[1:] != series[:-1], True))
+        nodes, left, right = nodes.copy(), {}, {}
+        for name, _ in _TOTALS:
+            running = histogram[name].cumsum()
+            left[name] = running - np.append(0, running.take(last)).take(series)
+            whole = left[name].take(last[:: self.tried])
+            nodes[name], right[name] = whole, whole.take(node) - left[name]
+
+        imbalance = left["total"] * right["draws"] - right["total"] * left["draws"]
+        gain = imbalance * imbalance / np.maximum(left["draws"] * right["draws"], 1)
+        gain *= np.minimum(left["rows"], right["rows"]) >= self.min_leaf
+        highest = np.maximum.reduceat(gain, np.append(0, last + 1)[: -1 : self.tried])
+        highest *= nodes["rows"] >= self.min_split
+        best = np.flatnonzero((gain > 0) & (gain == highest.take(node)))
+        best = best[np.diff(node[best], prepend=-1) > 0]
+
+        parent = node[best]
+        nodes["feature"][parent] = candidates.take(series[best])
+        # Bins without rows between the two sides are shared out evenly.
+        nodes["cut"][parent] = (histogram["key"][best] + histogram["key"][best + 1] - 1) // 2 % _BINS
+        node_no = (2 * nodes["node_no"][parent, None] + [0, 1]).ravel()
+        totals = (np.column_stack([left[name][best], right[name][best]]).ravel() for name, _ in _TOTALS)
+        return nodes, records(NODE, nodes["tree_no"][parent].repeat(2), node_no, -1, 0, *totals)
+
+    def grow(
+        self, nodes: np.ndarray, place: np.ndarray, bins: np.ndarray, draws: np.ndarray, total: np.ndarray
+    ) -> np.ndarray:
+        """The nodes and everything below them, given all of their rows."""
+        finished = []
+        while len(nodes):
+            candidates = self.candidates(nodes)
+            nodes, children = self.split(nodes, candidates, self.histogram(candidates, place, bins, draws, total))
+            is_open = self.can_split(children)
+            finished += [nodes, children[~is_open]]
+
+            next_place = np.full((len(nodes), 2), -1)
+            next_place[nodes["feature"] >= 0] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
+            tested = bins.take(np.arange(0, bins.size, self.features) + nodes["feature"].take(place))
+            place = next_place.take(2 * place + (tested > nodes["cut"].take(place)))
+            active = np.flatnonzero(place >= 0)
+            place, bins, draws, total = (column.take(active, axis=0) for column in (place, bins, draws, total))
+            nodes = children[is_open]
+        return sort_nodes(np.concatenate(finished))
+
+
+def address_of(entries: np.ndarray) -> np.ndarray:
+    """One number that orders entries by tree and node."""
+    return (entries["tree_no"].astype(np.int64) << 32) + entries["node_no"]
+
+
+def sort_nodes(nodes: np.ndarray) -> np.ndarray:
+    return nodes.take(np.argsort(address_of(nodes)))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 output function (Steele, Lea and Flood, 2014)."""
+    mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return mixed ^ mixed >> 31

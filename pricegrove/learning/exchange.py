@@ -1,0 +1,72 @@
+"""The shuffle that both learners are built on: tasks emit keyed NumPy arrays, and each key's meet in one place."""
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricegrove.models.arrays import in_chunks
+
+KeyedArrays = Iterator[tuple[int, np.ndarray]]
+
+# How many rows a task holds in memory at a time.
+CHUNK_ROWS = 250_000
+
+_SCHEMA = "key int, payload binary"
+_BATCH_BYTES = 1 << 20
+
+
+def shuffle_arrays(rows: DataFrame, emit: Callable[[pa.RecordBatch], KeyedArrays], partitions: int) -> DataFrame:
+    """Run ``emit`` on every chunk of rows, and deal the keys that it yields out evenly to the partitions."""
+
+    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(pair for chunk in in_chunks(batches, CHUNK_ROWS) for pair in emit(chunk))
+
+    return rows.mapInArrow(scatter, _SCHEMA).repartitionById(partitions, F.col("key")).sortWithinPartitions("key")
+
+
+def arrays_by_key(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """Read a partition of ``shuffle_arrays``. Each key's arrays are streamed, not gathered."""
+    pairs = (pair for batch in batches for pair in zip(batch["key"].to_pylist(), batch["payload"]))
+    for key, group in itertools.groupby(pairs, itemgetter(0)):
+        yield key, (np.frombuffer(payload.as_buffer(), dtype) for _, payload in group)
+
+
+def reduce_arrays(
+    shuffled: DataFrame, dtype: np.dtype, combine: Callable[[int, Iterator[np.ndarray]], np.ndarray]
+) -> dict[int, bytes]:
+    """Combine each key's arrays on the executors, and fetch the small results."""
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches((key, combine(key, arrays)) for key, arrays in arrays_by_key(batches, dtype))
+
+    return dict(shuffled.mapInArrow(gather, _SCHEMA).collect())
+
+
+def records(dtype: np.dtype, *columns: np.ndarray | float) -> np.ndarray:
+    """A structured array from one column per field. All but the first may be constants."""
+    packed = np.empty(len(columns[0]), dtype)
+    for name, column in zip(dtype.names, columns, strict=True):
+        packed[name] = column
+    return packed
+
+
+def _as_batches(pairs: KeyedArrays) -> Iterator[pa.RecordBatch]:
+    keys, payloads, size = [], [], 0
+    for key, array in pairs:
+        keys.append(key)
+        payloads.append(array.tobytes())
+        size += array.nbytes
+        if size >= _BATCH_BYTES:
+            yield _batch(keys, payloads)
+            keys, payloads, size = [], [], 0
+    if keys:
+        yield _batch(keys, payloads)
+
+
+def _batch(keys: list[int], payloads: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"key": pa.array(keys, pa.int32()), "payload": pa.array(payloads, pa.binary())})

@@ -1,0 +1,103 @@
+"""Symmetric trees, in which all nodes of a level share one split.
+
+A row's leaf is then one bit per split, cheap enough to work out again in every pass, so tasks keep no
+state between passes. ``bins`` has one row per feature throughout.
+"""
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from pricegrove.learning.exchange import records
+from pricegrove.learning.leaves import SUMS
+
+# A feature's number, and the highest of its bins that goes left.
+Split = tuple[int, int]
+
+
+def leaf_numbers(splits: Sequence[Split], bins: np.ndarray) -> np.ndarray:
+    """The leaf of each row; the first split gives the highest bit."""
+    leaf = np.zeros(bins.shape[1], np.uint16)
+    for feature, cut in splits:
+        leaf += leaf
+        leaf += bins[feature] > cut
+    return leaf.astype(np.intp)
+
+
+class SplitSearch(NamedTuple):
+    """The search for the split to add below ``splits``, among ``features`` with ``widths`` bins."""
+
+    splits: tuple[Split, ...]
+    features: tuple[int, ...]
+    widths: tuple[int, ...]
+
+    def histogram(self, bins: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """The non-empty ``SUMS`` by node, feature and bin.
+
+        ``amounts`` holds rows and residual as the two halves of a complex number, so one scatter adds both.
+        """
+        stride = sum(self.widths)
+        start = leaf_numbers(self.splits, bins) * stride
+        sums, offset = np.zeros(stride << len(self.splits), complex), 0
+        for feature, width in zip(self.features, self.widths):
+            np.add.at(sums[offset:], start + bins[feature], amounts)
+            offset += width
+        keys = np.flatnonzero(sums.real > 0)
+        found = sums.take(keys)
+        return records(SUMS, keys, found.real, found.imag)
+
+    def best(self, histograms: Iterable[np.ndarray], damping: float) -> Split:
+        """The split that removes the most squared error over all nodes, given every partition's histogram."""
+        rows, residual = np.zeros((2, sum(self.widths) << len(self.splits)))
+        for histogram in histograms:
+            np.add.at(rows, histogram["key"], histogram["rows"])
+            np.add.at(residual, histogram["key"], histogram["residual"])
+        rows, residual = rows.reshape(-1, sum(self.widths)), residual.reshape(-1, sum(self.widths))
+        occupied = np.flatnonzero(rows[:, : self.widths[0]].any(axis=1))
+
+        choices, offset = [], 0
+        for feature, width in zip(self.features, self.widths):
+            left_rows = rows[occupied, offset : offset + width].cumsum(axis=1)
+            left = residual[occupied, offset : offset + width].cumsum(axis=1)
+            right_rows, right = left_rows[:, -1:] - left_rows, left[:, -1:] - left
+            gain = (left * left / (left_rows + damping) + right * right / (right_rows + damping)).sum(axis=0)
+            cut = int(gain.argmax())
+            choices.append((gain[cut], feature, cut))
+            offset += width
+        return max(choices)[1:]
+
+
+class SymmetricTree(NamedTuple):
+    """A fitted tree: its splits, and the ``LEAF_VALUES`` of the leaves that train rows reached.
+
+    Where train rows left one side of a split empty, any other row follows them to the other side.
+    """
+
+    splits: tuple[Split, ...]
+    leaves: np.ndarray
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        value = np.full(1 << len(self.splits), np.nan)
+        value[self.leaves["leaf"]] = self.leaves["value"]
+        for level in range(len(self.splits)):
+            sides = value.reshape(-1, 2, 1 << level)
+            value = np.where(np.isnan(sides), sides[:, ::-1], sides)
+        return value.take(leaf_numbers(self.splits, bins))
+
+    def nodes(self) -> list[tuple[int, int, int, float, float]]:
+        """The tree as ordinary nodes, without one-sided splits: number, feature or -1, cut, value and cover."""
+        nodes = []
+
+        def visit(node_no: int, leaves: list[tuple[int, float, float]]) -> None:
+            cover = sum(rows for _, rows, _ in leaves)
+            differing = (leaves[0][0] ^ leaves[-1][0]).bit_length()
+            if not differing:
+                nodes.append((node_no, -1, 0, leaves[0][2], cover))
+                return
+            nodes.append((node_no, *self.splits[-differing], 0.0, cover))
+            for side in (0, 1):
+                visit(2 * node_no + side, [leaf for leaf in leaves if leaf[0] >> (differing - 1) & 1 == side])
+
+        visit(1, self.leaves.tolist())
+        return nodes
