@@ -16,8 +16,7 @@ task adds them up and picks the split. Every train row counts toward every split
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -26,26 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.learning.binning import binned_columns, measure_scales
-from pricegrove.learning.exchange import CHUNK_ROWS, KeyedArrays, reduce_arrays, shuffle_arrays
-from pricegrove.learning.leaves import LEAF_VALUES, SUMS, add_sums, boost_leaves, leaf_overlaps
-from pricegrove.learning.symmetric import Split, SplitSearch, SymmetricTree, leaf_numbers
-from pricegrove.models.arrays import in_chunks, numbers, pack_rows, unpack_rows
+from pricegrove.learning.exchange import CHUNK_ROWS, KeyedArrays, map_arrays, records, reduce_arrays, to_arrays
+from pricegrove.learning.leaves import SUMS
+from pricegrove.learning.symmetric import MAX_DEPTH, SPANS, LeafFit, SplitSearch, SymmetricTree, Wave, draw_candidates
+from pricegrove.models.arrays import numbers, unpack_rows
 from pricegrove.models.model import BOOSTED, NODE_SCHEMA, PriceModel
 from pricegrove.operators.encoding import TargetEncoding
 from pricegrove.operators.splitting import SEED
 from pricegrove.operators.staging import checkpoint, stage
 from pricegrove.session import task_slots
 
-TREES_PER_PASS = 6
-# Each level chooses among this share of the features, which keeps the trees of a wave apart.
-FEATURE_SHARE = 0.4
-# The L2 penalty on leaf values, in rows.
-DAMPING = 3.0
-NUMBER_BINS, CATEGORY_BINS = 64, 128
+WAVE_TREES = 10
+NUMBER_BINS, CATEGORY_BINS = 4 * (SPANS - 1), 16 * (SPANS - 1)
 
-_MAX_DEPTH = 16
-_PASSES_PER_CHECKPOINT = 10
-_CELL_SCHEMA = "part int, bins binary, rows double, label double, fitted binary"
+_PASSES_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
@@ -56,8 +49,8 @@ class BoostingParams:
     seed: int = SEED
 
     def __post_init__(self):
-        if self.trees < 1 or not 1 <= self.depth <= _MAX_DEPTH or not 0 < self.learning_rate <= 1:
-            raise ValueError(f"{self} needs a tree, a depth from 1 to {_MAX_DEPTH} and a learning rate in (0, 1].")
+        if self.trees < 1 or not 1 <= self.depth <= MAX_DEPTH or not 0 < self.learning_rate <= 1:
+            raise ValueError(f"{self} needs a tree, a depth from 1 to {MAX_DEPTH} and a learning rate in (0, 1].")
 
 
 class Booster:
@@ -88,7 +81,10 @@ class Booster:
         )
         blocks = _blocks_per_part(cells.rows // parts, math.ceil(task_slots(self._spark) / parts))
         placed = cells.frame.repartitionById(parts * blocks, F.col("part") * blocks + F.pmod(F.hash("bins"), blocks))
-        self._cells = checkpoint(placed.withColumn("fitted", F.lit(np.zeros(len(settings)).tobytes()))).persist()
+        cell = np.dtype(
+            [("rows", "f8"), ("label", "f8"), ("fitted", "f8", (len(settings),)), ("bins", "u1", (len(features),))]
+        )
+        self._cell, self._cells = cell, checkpoint(to_arrays(placed, lambda chunk: _pack(chunk, cell))).persist()
 
     def __enter__(self) -> "Booster":
         return self
@@ -121,87 +117,67 @@ class Booster:
     def _run_pass(self) -> None:
         steps = [[run.next_step() for run in runs] for runs in self._runs]
         questions = [question for part in steps for step in part for question in step.questions]
+        sums = map_arrays(self._cells, self._cell, lambda part, cells: _partial_sums(steps, part, cells))
         reducers = min(len(questions), task_slots(self._spark))
-        sums = shuffle_arrays(self._cells, lambda chunk: _partial_sums(steps, chunk), reducers)
-        answers = reduce_arrays(sums, SUMS, lambda key, partials: _answer(questions[key], partials))
+        answers = reduce_arrays(sums, SUMS, lambda key, partials: questions[key].answer(partials), reducers)
         in_order = (answers[key] for key in range(len(questions)))
         for runs, part in zip(self._runs, steps):
             for run, step in zip(runs, part):
-                run.accept([(question, next(in_order)) for question in step.questions])
+                run.accept(step, in_order)
 
     def _store_progress(self) -> None:
         """Add the recent trees to the cells' stored predictions, so that passes need not replay them."""
         recent = [[run.trees[run.stored :] for run in runs] for runs in self._runs]
 
-        def add_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, CHUNK_ROWS):
-                for part, cells, bins, stored in _by_part(chunk):
-                    fitted = np.column_stack([_replay(trees, bins, old) for trees, old in zip(recent[part], stored)])
-                    yield cells.drop_columns(["fitted"]).append_column("fitted", pack_rows(fitted))
+        def add_trees(part: int, cells: np.ndarray) -> KeyedArrays:
+            bins, updated = np.ascontiguousarray(cells["bins"].T), cells.copy()
+            for setting, trees in enumerate(recent[part]):
+                updated["fitted"][:, setting] = _replay(trees, bins, cells["fitted"][:, setting])
+            yield part, updated
 
         outdated = self._cells
-        self._cells = checkpoint(outdated.mapInArrow(add_trees, _CELL_SCHEMA)).persist()
+        self._cells = checkpoint(map_arrays(outdated, self._cell, add_trees)).persist()
         outdated.unpersist()
         for runs in self._runs:
             for run in runs:
                 run.stored = len(run.trees)
 
 
-class _Wave(NamedTuple):
-    """Trees at full depth whose leaf values are due."""
-
-    trees: list[tuple[Split, ...]]
-    rate: float
-
-    @property
-    def firsts(self) -> list[int]:
-        return [place << _MAX_DEPTH for place in range(len(self.trees))]
-
-
 class _Step(NamedTuple):
     """What one model asks of a pass, and the trees that its cells' stored predictions still lack."""
 
     recent: list[SymmetricTree]
-    questions: list[SplitSearch | _Wave]
+    questions: list[SplitSearch | LeafFit]
 
 
-@dataclass
 class _Run:
     """The state of one model between passes."""
 
-    params: BoostingParams
-    bin_counts: list[int]
-    trees: list[SymmetricTree] = field(default_factory=list)
-    growing: list[tuple[Split, ...]] = field(default_factory=list)
-    stored: int = 0
-
-    def __post_init__(self):
-        # Drawn tree by tree, so a shorter run is the beginning of a longer one.
-        features = len(self.bin_counts)
-        lots = np.random.default_rng(self.params.seed).random((self.params.trees, self.params.depth, features))
-        self._candidates = lots.argsort(axis=2)[:, :, : math.ceil(FEATURE_SHARE * features)]
+    def __init__(self, params: BoostingParams, bin_counts: list[int]):
+        self.params, self.stored = params, 0
+        self.trees: list[SymmetricTree] = []
+        self._waves: list[Wave] = []
+        self._candidates = draw_candidates(params.trees, params.depth, bin_counts, params.seed)
 
     def next_step(self) -> _Step:
-        unstarted = self.params.trees - len(self.trees) - len(self.growing)
-        growing = self.growing + [()] * min(TREES_PER_PASS, unstarted)
-        grown = [splits for splits in growing if len(splits) == self.params.depth]
-        questions = [_Wave(grown, self.params.learning_rate)] if grown else []
-        for tree_no, splits in enumerate(growing[len(grown) :], len(self.trees) + len(grown)):
-            features = tuple(self._candidates[tree_no, len(splits)].tolist())
-            questions.append(SplitSearch(splits, features, tuple(self.bin_counts[feature] for feature in features)))
+        unstarted = self.params.trees - len(self.trees) - sum(len(wave.trees) for wave in self._waves)
+        started = [Wave.of_roots(min(WAVE_TREES, unstarted))] if unstarted else []
+        questions, first = [], len(self.trees)
+        for wave in self._waves + started:
+            if wave.level == self.params.depth:
+                questions.append(LeafFit(wave, self.params.learning_rate))
+            else:
+                questions.append(SplitSearch(wave, self._candidates[first : first + len(wave.trees), wave.level]))
+            first += len(wave.trees)
         return _Step(self.trees[self.stored :] if questions else [], questions)
 
-    def accept(self, answers: list[tuple[SplitSearch | _Wave, bytes]]) -> None:
-        self.growing = []
-        for question, answer in answers:
-            if isinstance(question, SplitSearch):
-                self.growing.append((*question.splits, tuple(np.frombuffer(answer, np.int64).tolist())))
-                continue
-            leaves = np.frombuffer(answer, LEAF_VALUES)
-            for place, splits in enumerate(question.trees):
-                own = leaves[leaves["leaf"] >> _MAX_DEPTH == place]
-                own["leaf"] -= place << _MAX_DEPTH
-                self.trees.append(SymmetricTree(splits, own))
+    def accept(self, step: _Step, answers: Iterator[bytes]) -> None:
+        self._waves = []
+        for question in step.questions:
+            if isinstance(question, LeafFit):
+                self.trees += question.outcome(next(answers))
+            else:
+                self._waves.append(question.outcome(next(answers)))
 
 
 def _blocks_per_part(cells: int, slots: int) -> int:
@@ -209,41 +185,27 @@ def _blocks_per_part(cells: int, slots: int) -> int:
     return max(min(round(math.sqrt(cells / 2000)), slots), math.ceil(cells / CHUNK_ROWS), 2)
 
 
-def _by_part(chunk: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each part's cells in a chunk, with their bins by feature and stored predictions by setting."""
+def _pack(chunk: pa.RecordBatch, cell: np.dtype) -> KeyedArrays:
+    """A chunk's cells as one array per part, with nothing fitted yet."""
     part_of_cell = numbers(chunk["part"])
-    for part in np.flatnonzero(np.bincount(part_of_cell)).tolist():
-        cells = chunk.filter(part_of_cell == part)
-        bins = np.ascontiguousarray(unpack_rows(cells["bins"], np.uint8).T)
-        yield part, cells, bins, unpack_rows(cells["fitted"], np.float64).T
+    cells = records(cell, numbers(chunk["rows"]), numbers(chunk["label"]), 0.0, unpack_rows(chunk["bins"], np.uint8))
+    for part in np.unique(part_of_cell).tolist():
+        yield part, cells.compress(part_of_cell == part)
 
 
 def _replay(trees: list[SymmetricTree], bins: np.ndarray, stored: np.ndarray) -> np.ndarray:
-    """Add trees to the predictions of cells that they were fitted on."""
     fitted = stored.copy()
     for tree in trees:
-        fitted += np.bincount(tree.leaves["leaf"], tree.leaves["value"]).take(leaf_numbers(tree.splits, bins))
+        fitted += tree.predict_fitted(bins)
     return fitted
 
 
-def _partial_sums(steps: list[list[_Step]], chunk: pa.RecordBatch) -> KeyedArrays:
-    """A chunk's share of the sums behind each question, keyed by the question's place in the pass."""
-    for part, cells, bins, stored in _by_part(chunk):
-        key = sum(len(step.questions) for earlier in steps[:part] for step in earlier)
-        rows, label = numbers(cells["rows"]), numbers(cells["label"])
-        for step, fitted in zip(steps[part], stored):
-            residual = np.rint(label - rows * _replay(step.recent, bins, fitted))
-            amounts = rows + 1j * residual
-            for question in step.questions:
-                if isinstance(question, SplitSearch):
-                    yield key, question.histogram(bins, amounts)
-                else:
-                    reached = [leaf_numbers(splits, bins) for splits in question.trees]
-                    yield key, leaf_overlaps(reached, question.firsts, rows, residual)
-                key += 1
-
-
-def _answer(question: SplitSearch | _Wave, partials: Iterator[np.ndarray]) -> np.ndarray:
-    if isinstance(question, SplitSearch):
-        return np.array(question.best(partials, DAMPING), np.int64)
-    return boost_leaves(reduce(add_sums, partials, np.empty(0, SUMS)), question.firsts, question.rate, DAMPING)
+def _partial_sums(steps: list[list[_Step]], part: int, cells: np.ndarray) -> KeyedArrays:
+    """Some cells' share of the sums behind each question of their part, keyed by its place in the pass."""
+    key = sum(len(step.questions) for earlier in steps[:part] for step in earlier)
+    bins, rows, label = (np.ascontiguousarray(cells[name].T) for name in ("bins", "rows", "label"))
+    for step, stored in zip(steps[part], cells["fitted"].T):
+        amounts = rows + 1j * np.rint(label - rows * _replay(step.recent, bins, stored))
+        for question in step.questions:
+            yield key, question.partial_sums(bins, amounts)
+            key += 1

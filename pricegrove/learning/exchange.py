@@ -1,4 +1,7 @@
-"""The shuffle that both learners are built on: tasks emit keyed NumPy arrays, and each key's meet in one place."""
+"""Tables of keyed NumPy arrays, which is what both learners shuffle and reduce.
+
+A row holds a whole array, so Spark moves thousands of sums for the price of one row.
+"""
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
@@ -7,7 +10,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pricegrove.models.arrays import in_chunks
 
@@ -16,35 +19,49 @@ KeyedArrays = Iterator[tuple[int, np.ndarray]]
 # How many rows a task holds in memory at a time.
 CHUNK_ROWS = 250_000
 
-_SCHEMA = "key int, payload binary"
+_SCHEMA = StructType().add("key", IntegerType()).add("payload", BinaryType())
 _BATCH_BYTES = 1 << 20
 
 
-def shuffle_arrays(rows: DataFrame, emit: Callable[[pa.RecordBatch], KeyedArrays], partitions: int) -> DataFrame:
-    """Run ``emit`` on every chunk of rows, and deal the keys that it yields out evenly to the partitions."""
+def to_arrays(rows: DataFrame, emit: Callable[[pa.RecordBatch], KeyedArrays]) -> DataFrame:
+    """The keyed arrays that ``emit`` makes of each chunk of rows."""
 
-    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_batches(pair for chunk in in_chunks(batches, CHUNK_ROWS) for pair in emit(chunk))
 
-    return rows.mapInArrow(scatter, _SCHEMA).repartitionById(partitions, F.col("key")).sortWithinPartitions("key")
+    return rows.mapInArrow(convert, _SCHEMA)
+
+
+def map_arrays(arrays: DataFrame, dtype: np.dtype, emit: Callable[[int, np.ndarray], KeyedArrays]) -> DataFrame:
+    """The keyed arrays that ``emit`` makes of each keyed array."""
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(pair for key, array in _as_arrays(batches, dtype) for pair in emit(key, array))
+
+    return arrays.mapInArrow(convert, _SCHEMA)
+
+
+def shuffle_arrays(arrays: DataFrame, partitions: int) -> DataFrame:
+    """Bring each key's arrays together. Keys are dealt out in turn, which balances few of them better than a hash."""
+    return arrays.repartitionById(partitions, "key").sortWithinPartitions("key")
 
 
 def arrays_by_key(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """Read a partition of ``shuffle_arrays``. Each key's arrays are streamed, not gathered."""
-    pairs = (pair for batch in batches for pair in zip(batch["key"].to_pylist(), batch["payload"]))
-    for key, group in itertools.groupby(pairs, itemgetter(0)):
-        yield key, (np.frombuffer(payload.as_buffer(), dtype) for _, payload in group)
+    for key, group in itertools.groupby(_as_arrays(batches, dtype), itemgetter(0)):
+        yield key, map(itemgetter(1), group)
 
 
 def reduce_arrays(
-    shuffled: DataFrame, dtype: np.dtype, combine: Callable[[int, Iterator[np.ndarray]], np.ndarray]
+    arrays: DataFrame, dtype: np.dtype, combine: Callable[[int, Iterator[np.ndarray]], np.ndarray], partitions: int
 ) -> dict[int, bytes]:
     """Combine each key's arrays on the executors, and fetch the small results."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches((key, combine(key, arrays)) for key, arrays in arrays_by_key(batches, dtype))
+        return _as_batches((key, combine(key, group)) for key, group in arrays_by_key(batches, dtype))
 
-    return dict(shuffled.mapInArrow(gather, _SCHEMA).collect())
+    results = shuffle_arrays(arrays, partitions).mapInArrow(gather, _SCHEMA).toArrow()
+    return dict(zip(results["key"].to_pylist(), results["payload"].to_pylist()))
 
 
 def records(dtype: np.dtype, *columns: np.ndarray | float) -> np.ndarray:
@@ -55,6 +72,12 @@ def records(dtype: np.dtype, *columns: np.ndarray | float) -> np.ndarray:
     return packed
 
 
+def _as_arrays(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> KeyedArrays:
+    for batch in batches:
+        for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):
+            yield key, np.frombuffer(payload.as_buffer(), dtype)
+
+
 def _as_batches(pairs: KeyedArrays) -> Iterator[pa.RecordBatch]:
     keys, payloads, size = [], [], 0
     for key, array in pairs:

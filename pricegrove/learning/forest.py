@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pricegrove.learning.binning import Scale, binned_columns, measure_scales
 from pricegrove.learning.branching import HISTOGRAM, NODE, Splitter, address_of, sort_nodes
-from pricegrove.learning.exchange import KeyedArrays, arrays_by_key, records, reduce_arrays, shuffle_arrays
+from pricegrove.learning.exchange import KeyedArrays, arrays_by_key, records, reduce_arrays, shuffle_arrays, to_arrays
 from pricegrove.models.arrays import numbers, unpack_rows
 from pricegrove.models.model import NODE_SCHEMA
 from pricegrove.models.trees import Routes
@@ -194,7 +194,7 @@ def finish_subtrees(rows: Staged, forests: list[Trunks], harvest: Harvest, schem
     splitters = [trunks.splitter for trunks in forests]
     slots = task_slots(rows.frame.sparkSession)
     partitions = slots * max(round(len(forest_of_lot) / (_LOTS_PER_TASK * slots)), 1)
-    return shuffle_arrays(rows.frame, dispatch, partitions).mapInArrow(finish, schema)
+    return shuffle_arrays(to_arrays(rows.frame, dispatch), partitions).mapInArrow(finish, schema)
 
 
 def routes_of(nodes: np.ndarray) -> Routes:
@@ -229,7 +229,7 @@ def _split_level(rows: DataFrame, forests: list[Trunks], large: list[np.ndarray]
 
     splitters = [trunks.splitter for trunks in forests]
     reducers = min(int(first_key[-1]), task_slots(rows.sparkSession))
-    families = reduce_arrays(shuffle_arrays(rows, histograms, reducers), HISTOGRAM, best_split)
+    families = reduce_arrays(to_arrays(rows, histograms), HISTOGRAM, best_split, reducers)
 
     grown = []
     for trunks, wanted, frontier, first in zip(forests, large, frontiers, first_key.tolist()):

@@ -6,59 +6,69 @@ the rows that the two share. With those overlaps and each leaf's starting residu
 can be solved exactly without looking at a row again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 from pricegrove.learning.exchange import records
 
 SUMS = np.dtype([("key", "i8"), ("rows", "f8"), ("residual", "f8")])
-LEAF_VALUES = np.dtype([("leaf", "i8"), ("rows", "f8"), ("value", "f8")])
 
 
-def leaf_overlaps(
-    reached: Sequence[np.ndarray], firsts: Sequence[int], rows: np.ndarray | None, residual: np.ndarray
-) -> np.ndarray:
-    """``SUMS`` keyed by a later leaf in the high and an earlier one in the low 32 bits.
+class LeafOverlaps:
+    """The layout of the overlaps among some trees' leaves, which are numbered from 0 through all the trees.
 
-    ``reached`` gives each row's leaf in each tree, counted from that tree's entry in ``firsts``.
-    ``rows`` weights the rows. A leaf paired with itself carries its own rows and residual.
+    Each tree has a table with a line per leaf. The line holds the rows shared with every leaf of the
+    earlier trees and, last, the leaf's own rows and residual. A sum's key is its place in those tables.
     """
-    sums, earlier = [], []
-    for leaf, first in zip(reached, firsts):
-        covers = np.bincount(leaf, rows)
-        occupied = np.flatnonzero(covers)
-        dense, numbers = (np.cumsum(covers > 0) - 1).take(leaf), occupied + first
-        sums.append(records(SUMS, numbers << 32 | numbers, covers[occupied], np.bincount(dense, residual)))
-        for other_dense, other_numbers in earlier:
-            shared = np.bincount(other_dense * len(numbers) + dense, rows)
-            found = np.flatnonzero(shared)
-            other, own = np.divmod(found, len(numbers))
-            sums.append(records(SUMS, numbers[own] << 32 | other_numbers[other], shared[found], 0.0))
-        earlier.append((dense, numbers))
-    return np.concatenate(sums)
 
+    def __init__(self, leaf_counts: Sequence[int]):
+        self._counts = np.array(leaf_counts, np.int64)
+        self._earlier = self._counts.cumsum() - self._counts
+        self._first_keys = np.append(0, (self._counts * (self._earlier + 1)).cumsum())
 
-def add_sums(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Add two arrays of ``SUMS`` key by key."""
-    both = np.concatenate([first, second])
-    keys, place = np.unique(both["key"], return_inverse=True)
-    return records(SUMS, keys, np.bincount(place, both["rows"]), np.bincount(place, both["residual"]))
+    def partial_sums(self, reached: Sequence[np.ndarray], rows: np.ndarray, residual: np.ndarray) -> np.ndarray:
+        """The non-empty ``SUMS`` of some weighted rows, given the leaf that each reaches in each tree."""
+        sums = []
+        for tree, (count, earlier, first_key) in enumerate(zip(self._counts, self._earlier, self._first_keys)):
+            line = reached[tree] - earlier
+            table, line_start = np.zeros((count, earlier + 1)), line * (earlier + 1)
+            for other in reached[:tree]:
+                np.add.at(table.ravel(), line_start + other, rows)
+            table[:, earlier] = np.bincount(line, rows, count)
 
+            keys = np.flatnonzero(table > 0)
+            found = records(SUMS, first_key + keys, table.take(keys), 0.0)
+            own = np.flatnonzero(table[:, earlier])
+            found["residual"][np.searchsorted(keys, own * (earlier + 1) + earlier)] = np.bincount(line, residual)[own]
+            sums.append(found)
+        return np.frombuffer(b"".join(sums), SUMS)
 
-def boost_leaves(overlaps: np.ndarray, firsts: Sequence[int], rate: float, damping: float = 0.0) -> np.ndarray:
-    """``LEAF_VALUES`` of the reached leaves, from all rows' overlaps in key order.
+    def solve(self, sums: np.ndarray, rate: float, damping: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's rows and value, from all rows' sums in key order.
 
-    A leaf gets ``rate`` times its remaining residual, over its rows plus ``damping``.
-    """
-    is_own = overlaps["key"] >> 32 == overlaps["key"] & 0xFFFFFFFF
-    own, shared = overlaps[is_own], overlaps[~is_own]
-    leaves = records(LEAF_VALUES, own["key"] >> 32, own["rows"], 0.0)
-    later = np.searchsorted(leaves["leaf"], shared["key"] >> 32)
-    earlier = np.searchsorted(leaves["leaf"], shared["key"] & 0xFFFFFFFF)
-    starts = [*np.searchsorted(leaves["leaf"], firsts), len(leaves)]
-    for start, stop in zip(starts, starts[1:]):
-        tree, pairs = slice(start, stop), slice(*np.searchsorted(later, [start, stop]))
-        taken = np.bincount(later[pairs] - start, shared["rows"][pairs] * leaves["value"][earlier[pairs]], stop - start)
-        leaves["value"][tree] = rate * (own["residual"][tree] - taken) / (own["rows"][tree] + damping)
-    return leaves
+        The value is ``rate`` times the leaf's remaining residual over its rows plus ``damping``, or 0 without rows.
+        """
+        rows, values = np.zeros((2, self._counts.sum()))
+        tables = np.split(sums, np.searchsorted(sums["key"], self._first_keys[1:-1]))
+        for table, count, earlier, first_key in zip(tables, self._counts, self._earlier, self._first_keys):
+            line = (table["key"] - first_key) // (earlier + 1)
+            column = table["key"] - first_key - line * (earlier + 1)
+            # The last column looks up this tree's first leaf, whose value is still 0.
+            remaining = np.bincount(line, table["residual"] - table["rows"] * values.take(column), count)
+            own = slice(earlier, earlier + count)
+            rows[own] = np.bincount(line, table["rows"] * (column == earlier), count)
+            values[own] = rate * remaining / np.maximum(rows[own] + damping, 1)
+        return rows, values
+
+
+def add_sums(partials: Iterable[np.ndarray]) -> np.ndarray:
+    """Add up arrays of ``SUMS`` that are each in key order, holding two of them at a time."""
+    total = np.empty(0, SUMS)
+    for partial in partials:
+        both = np.frombuffer(b"".join([total, partial]), SUMS)
+        both = both.take(np.argsort(both["key"], kind="stable"))
+        is_new = np.diff(both["key"], prepend=-1) > 0
+        place = is_new.cumsum() - 1
+        total = records(SUMS, both["key"][is_new], np.bincount(place, both["rows"]), np.bincount(place, both["residual"]))
+    return total

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.learning.exchange import records
-from pricegrove.learning.leaves import SUMS, add_sums, boost_leaves, leaf_overlaps
+from pricegrove.learning.leaves import SUMS, LeafOverlaps, add_sums
 from pricegrove.models.arrays import in_chunks, numbers
 from pricegrove.models.model import BOOSTED, PriceModel, input_columns, tree_ranges
 from pricegrove.models.scoring import leaf_sum
@@ -46,26 +46,27 @@ def refit_leaves(train: DataFrame, model: PriceModel, leaves_per_pass: int = LEA
         if previous is not None:
             rows = checkpoint(rows.withColumn("_residual", F.col("_residual") - leaf_sum(previous)))
         trees = model.trees_between(first, last)
-        solved = boost_leaves(_overlaps(rows, trees), [tree.start for tree in trees.spans], model.learning_rate)
-        row_count, trees.value = (np.bincount(solved["leaf"], solved[name], len(trees.value)) for name in ("rows", "value"))
-        table = pa.table([trees.tree_no, trees.node_no, row_count.astype(np.int64), trees.value], _LEAF_COLUMNS)
-        parts.append(train.sparkSession.createDataFrame(table.filter(trees.is_leaf)))
+        leaf = np.flatnonzero(trees.is_leaf)
+        overlaps = LeafOverlaps([np.count_nonzero(trees.is_leaf[tree]) for tree in trees.spans])
+        row_count, trees.value[leaf] = overlaps.solve(_summed(rows, trees, overlaps), model.learning_rate)
+        columns = trees.tree_no[leaf], trees.node_no[leaf], row_count.astype(np.int64), trees.value[leaf]
+        parts.append(train.sparkSession.createDataFrame(pa.table(columns, _LEAF_COLUMNS)))
         previous = trees
 
-    leaves = reduce(DataFrame.union, parts).withColumn("new_value", F.col("new_value").cast("double"))
+    leaves = reduce(DataFrame.union, parts)
     refreshed = model.nodes.join(leaves, ["tree_no", "node_no"], "left")
     nodes = refreshed.withColumn("leaf_value", F.coalesce("new_value", "leaf_value")).select(*model.nodes.columns)
     return Refit(replace(model, nodes=nodes), leaves)
 
 
-def _overlaps(rows: DataFrame, trees: Trees) -> np.ndarray:
+def _summed(rows: DataFrame, trees: Trees, overlaps: LeafOverlaps) -> np.ndarray:
     def of_chunk(chunk: pa.RecordBatch) -> np.ndarray:
-        firsts = [tree.start for tree in trees.spans]
-        reached = [leaves - first for leaves, first in zip(trees.reached(chunk.columns[1:]), firsts)]
-        return leaf_overlaps(reached, firsts, None, numbers(chunk["_residual"]))
+        leaf_of_node = trees.is_leaf.cumsum() - 1
+        reached = [leaf_of_node.take(node) for node in trees.reached(chunk.columns[1:])]
+        return overlaps.partial_sums(reached, np.ones(len(chunk)), numbers(chunk["_residual"]))
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = reduce(add_sums, map(of_chunk, in_chunks(batches, _CHUNK_ROWS)), np.empty(0, SUMS))
+        sums = add_sums(map(of_chunk, in_chunks(batches, _CHUNK_ROWS)))
         yield pa.record_batch({name: np.ascontiguousarray(sums[name]) for name in SUMS.names})
 
     partial = rows.select("_residual", *input_columns(trees)).mapInArrow(

@@ -4,78 +4,54 @@ A row's leaf is then one bit per split, cheap enough to work out again in every
 state between passes. ``bins`` has one row per feature throughout.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from pricegrove.learning.exchange import records
-from pricegrove.learning.leaves import SUMS
+from pricegrove.learning.leaves import SUMS, LeafOverlaps, add_sums
 
 # A feature's number, and the highest of its bins that goes left.
 Split = tuple[int, int]
 
+LEAF_VALUES = np.dtype([("leaf", "i8"), ("rows", "f8"), ("value", "f8")])
+
+MAX_DEPTH = 16
+# The L2 penalty on leaf values, in rows.
+DAMPING = 3.0
+# A level chooses among this share of the features, and among this many evenly spaced cuts of each
+# from a random start. That keeps the trees of a wave apart and the shuffled histograms small.
+FEATURE_SHARE, SPANS = 0.4, 16
+
 
 def leaf_numbers(splits: Sequence[Split], bins: np.ndarray) -> np.ndarray:
     """The leaf of each row; the first split gives the highest bit."""
-    leaf = np.zeros(bins.shape[1], np.uint16)
+    leaf = np.zeros(bins.shape[1], np.uint8 if len(splits) <= 8 else np.uint16)
     for feature, cut in splits:
         leaf += leaf
-        leaf += bins[feature] > cut
-    return leaf.astype(np.intp)
-
-
-class SplitSearch(NamedTuple):
-    """The search for the split to add below ``splits``, among ``features`` with ``widths`` bins."""
-
-    splits: tuple[Split, ...]
-    features: tuple[int, ...]
-    widths: tuple[int, ...]
-
-    def histogram(self, bins: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """The non-empty ``SUMS`` by node, feature and bin.
-
-        ``amounts`` holds rows and residual as the two halves of a complex number, so one scatter adds both.
-        """
-        stride = sum(self.widths)
-        start = leaf_numbers(self.splits, bins) * stride
-        sums, offset = np.zeros(stride << len(self.splits), complex), 0
-        for feature, width in zip(self.features, self.widths):
-            np.add.at(sums[offset:], start + bins[feature], amounts)
-            offset += width
-        keys = np.flatnonzero(sums.real > 0)
-        found = sums.take(keys)
-        return records(SUMS, keys, found.real, found.imag)
-
-    def best(self, histograms: Iterable[np.ndarray], damping: float) -> Split:
-        """The split that removes the most squared error over all nodes, given every partition's histogram."""
-        rows, residual = np.zeros((2, sum(self.widths) << len(self.splits)))
-        for histogram in histograms:
-            np.add.at(rows, histogram["key"], histogram["rows"])
-            np.add.at(residual, histogram["key"], histogram["residual"])
-        rows, residual = rows.reshape(-1, sum(self.widths)), residual.reshape(-1, sum(self.widths))
-        occupied = np.flatnonzero(rows[:, : self.widths[0]].any(axis=1))
-
-        choices, offset = [], 0
-        for feature, width in zip(self.features, self.widths):
-            left_rows = rows[occupied, offset : offset + width].cumsum(axis=1)
-            left = residual[occupied, offset : offset + width].cumsum(axis=1)
-            right_rows, right = left_rows[:, -1:] - left_rows, left[:, -1:] - left
-            gain = (left * left / (left_rows + damping) + right * right / (right_rows + damping)).sum(axis=0)
-            cut = int(gain.argmax())
-            choices.append((gain[cut], feature, cut))
-            offset += width
-        return max(choices)[1:]
+        leaf += (bins[feature] > cut).view(np.uint8)
+    return leaf
 
 
 class SymmetricTree(NamedTuple):
-    """A fitted tree: its splits, and the ``LEAF_VALUES`` of the leaves that train rows reached.
+    """A fitted tree: its splits, and the packed ``LEAF_VALUES`` of the leaves that train rows reached.
 
     Where train rows left one side of a split empty, any other row follows them to the other side.
     """
 
     splits: tuple[Split, ...]
-    leaves: np.ndarray
+    packed: bytes
+
+    @property
+    def leaves(self) -> np.ndarray:
+        return np.frombuffer(self.packed, LEAF_VALUES)
+
+    def predict_fitted(self, bins: np.ndarray) -> np.ndarray:
+        """Like ``predict``, but faster and only for rows that the tree was fitted on."""
+        leaves = self.leaves
+        return np.bincount(leaves["leaf"], leaves["value"]).take(leaf_numbers(self.splits, bins))
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         value = np.full(1 << len(self.splits), np.nan)
@@ -101,3 +77,113 @@ class SymmetricTree(NamedTuple):
 
         visit(1, self.leaves.tolist())
         return nodes
+
+
+class Wave(NamedTuple):
+    """Unfinished trees that were started together, with their splits so far.
+
+    ``occupied`` lists, in order, the nodes below those splits that hold rows. The bits of a node's
+    path follow those of its tree's place in the wave.
+    """
+
+    trees: list[tuple[Split, ...]]
+    occupied: np.ndarray
+
+    @classmethod
+    def of_roots(cls, count: int) -> "Wave":
+        return cls([()] * count, np.arange(count, dtype=np.int32))
+
+    @property
+    def level(self) -> int:
+        return len(self.trees[0])
+
+    @property
+    def tree_of_node(self) -> np.ndarray:
+        return self.occupied >> self.level
+
+    def locate(self, bins: np.ndarray, stride: int = 1) -> Iterator[np.ndarray]:
+        """Tree by tree, the place in ``occupied`` of each row's node, times ``stride``."""
+        places = np.empty((len(self.trees), 1 << self.level), np.intp)
+        places.ravel()[self.occupied] = np.arange(len(self.occupied)) * stride
+        return (place.take(leaf_numbers(splits, bins)) for splits, place in zip(self.trees, places))
+
+
+class SplitSearch(NamedTuple):
+    """The question which split to add to each tree of a wave.
+
+    ``candidates`` holds, per tree, some triples of feature, offset and shift. Each sorts a feature's
+    bins into spans by ``(bin + offset) >> shift``, and the ends of the spans are the cuts on offer.
+    """
+
+    wave: Wave
+    candidates: np.ndarray
+
+    def partial_sums(self, bins: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """The non-empty ``SUMS`` by node, candidate and span.
+
+        ``amounts`` holds rows and residual as the two halves of a complex number, so one scatter adds both.
+        """
+        stride = self.candidates.shape[1] * SPANS
+        sums = np.zeros(len(self.wave.occupied) * stride, complex)
+        for start, candidates in zip(self.wave.locate(bins, stride), self.candidates.tolist()):
+            for place, (feature, offset, shift) in enumerate(candidates):
+                np.add.at(sums[place * SPANS :], start + ((bins[feature] + offset) >> shift), amounts)
+        keys = np.flatnonzero(sums.real > 0)
+        found = sums.take(keys)
+        return records(SUMS, keys, found.real, found.imag)
+
+    def answer(self, partials: Iterable[np.ndarray]) -> np.ndarray:
+        """Per tree, the feature and cut that remove the most squared error; then the children that hold rows."""
+        trees, occupied = self.wave
+        rows, residual = np.zeros((2, len(occupied), self.candidates.shape[1], SPANS))
+        for sums in partials:
+            np.add.at(rows.ravel(), sums["key"], sums["rows"])
+            np.add.at(residual.ravel(), sums["key"], sums["residual"])
+        left_rows, left = rows.cumsum(axis=2), residual.cumsum(axis=2)
+        right_rows, right = left_rows[:, :, -1:] - left_rows, left[:, :, -1:] - left
+        gain = left * left / (left_rows + DAMPING) + right * right / (right_rows + DAMPING)
+
+        tree, tree_of_node = np.arange(len(trees)), self.wave.tree_of_node
+        by_tree = np.add.reduceat(gain.reshape(len(occupied), -1), np.searchsorted(tree_of_node, tree))
+        place, span = np.divmod(by_tree.argmax(axis=1), SPANS)
+        feature, offset, shift = self.candidates[tree, place].T
+        chosen = np.arange(len(occupied)), place[tree_of_node], span[tree_of_node]
+        children = (2 * occupied[:, None] + [0, 1])[np.column_stack([left_rows[chosen], right_rows[chosen]]) > 0]
+        return np.concatenate([feature, ((span + 1) << shift) - 1 - offset, children]).astype(np.int32)
+
+    def outcome(self, answer: bytes) -> Wave:
+        count = len(self.wave.trees)
+        features, cuts, children = np.split(np.frombuffer(answer, np.int32), [count, 2 * count])
+        chosen = zip(features.tolist(), cuts.tolist())
+        return Wave([(*splits, split) for splits, split in zip(self.wave.trees, chosen)], children)
+
+
+class LeafFit(NamedTuple):
+    """The question which leaf values the trees of a wave at full depth get."""
+
+    wave: Wave
+    rate: float
+
+    def partial_sums(self, bins: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return self._overlaps().partial_sums(list(self.wave.locate(bins)), amounts.real.copy(), amounts.imag.copy())
+
+    def answer(self, partials: Iterable[np.ndarray]) -> np.ndarray:
+        return records(LEAF_VALUES, self.wave.occupied, *self._overlaps().solve(add_sums(partials), self.rate, DAMPING))
+
+    def outcome(self, answer: bytes) -> list[SymmetricTree]:
+        leaves = np.frombuffer(answer, LEAF_VALUES).copy()
+        leaves["leaf"] %= 1 << self.wave.level
+        by_tree = np.split(leaves, np.bincount(self.wave.tree_of_node).cumsum())
+        return [SymmetricTree(splits, own.tobytes()) for splits, own in zip(self.wave.trees, by_tree)]
+
+    def _overlaps(self) -> LeafOverlaps:
+        return LeafOverlaps(np.bincount(self.wave.tree_of_node))
+
+
+def draw_candidates(trees: int, depth: int, bin_counts: Sequence[int], seed: int) -> np.ndarray:
+    """The ``SplitSearch`` candidates of every tree and level. Fewer trees get the beginning of the same draws."""
+    tried = math.ceil(FEATURE_SHARE * len(bin_counts))
+    lots = np.random.default_rng(seed).random((trees, depth, len(bin_counts) + tried))
+    features = lots[:, :, tried:].argsort(axis=2)[:, :, :tried]
+    shifts = np.array([((count - 2) // (SPANS - 1)).bit_length() for count in bin_counts])[features]
+    return np.stack([features, lots[:, :, :tried] * (1 << shifts), shifts], axis=3).astype(np.int32)

@@ -58,7 +58,7 @@ class Trees(Routes):
         nodes = pa.concat_batches(nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).to_batches())
         tests = pa.table(nodes).filter(pc.field("node_kind") != LEAF).group_by(["feature", "node_kind"]).aggregate([])
         self.inputs = sorted(zip(tests["feature"].to_pylist(), tests["node_kind"].to_pylist()))
-        self.value, self.cover = numbers(nodes["leaf_value"]), numbers(nodes["cover"])
+        self.value, self.cover = numbers(nodes["leaf_value"]).copy(), numbers(nodes["cover"])
 
         feature, cut = np.full(len(nodes), -1), np.full(len(nodes), -1)
         self._known, listings = [], []
