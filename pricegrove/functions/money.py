@@ -11,12 +11,12 @@ LOW_FACTOR, HIGH_FACTOR = 0.9, 1.1
 
 def format_millions(price_m: Column) -> Column:
     """``1234.5`` becomes ``1,234.50 M``."""
-    return F.concat(F.format_number(nan_to_null(price_m), 2), F.lit(" M"))
+    return F.concat(_with_commas(nan_to_null(price_m), 2), F.lit(" M"))
 
 
 def format_lkr(price_m: Column) -> Column:
     """``12.3456`` becomes ``LKR 12,345,600``."""
-    return F.concat(F.lit("LKR "), F.format_number(nan_to_null(price_m) * 1_000_000, 0))
+    return F.concat(F.lit("LKR "), _with_commas(nan_to_null(price_m) * 1_000_000, 0))
 
 
 def price_range(price: Column) -> dict[str, Column]:
@@ -32,3 +32,15 @@ def price_texts(price_m: Column) -> dict[str, Column]:
         "low_text": format_millions(price_m * LOW_FACTOR),
         "high_text": format_millions(price_m * HIGH_FACTOR),
     }
+
+
+def _with_commas(value: Column, decimals: int) -> Column:
+    """Group the thousands and round the double's exact value, ties to even.
+
+    ``format_number`` pads a double with zeros after 17 digits. Those of up to 37 digits are whole
+    numbers, so they are put together exactly as decimals instead.
+    """
+    low = value % 2**62
+    whole = ((value - low) / 2**62).cast("bigint").cast("decimal(19)") * 2**62 + low.cast("bigint")
+    is_long = F.abs(value).between(2.0**53, 2.0**124)
+    return F.when(is_long, F.format_number(whole, decimals)).otherwise(F.format_number(value, decimals))
