@@ -52,13 +52,16 @@ class Splitter(NamedTuple):
         self, candidates: np.ndarray, place: np.ndarray, bins: np.ndarray, draws: np.ndarray, total: np.ndarray
     ) -> np.ndarray:
         """The non-empty totals by node, candidate and bin, in that order. Row i is in node ``place[i]``."""
-        at = candidates.take(place, axis=0) + np.arange(0, bins.size, self.features)[:, None]
-        keys = (place[:, None] * self.tried + np.arange(self.tried)) * _BINS + bins.take(at)
-        ordered = np.sort(keys << 24 | np.arange(len(place))[:, None], axis=None)
-        keys, row = ordered >> 24, ordered & 0xFFFFFF
-        last = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-        running = last + 1, draws.take(row).cumsum().take(last), total.take(row).cumsum().take(last)
-        return records(HISTOGRAM, keys.take(last), *(np.diff(sums, prepend=0) for sums in running))
+        values = bins.take(candidates.T.take(place, axis=1) + np.arange(0, bins.size, self.features))
+        keys = place * (self.tried * _BINS) + (values + np.arange(self.tried)[:, None] * _BINS)
+        if len(candidates) * _BINS > 2 * len(place):
+            return _sparse_totals(keys, draws, total)
+        sums = np.zeros((len(_TOTALS), candidates.size * _BINS))
+        for of_candidate in keys:
+            for running, amount in zip(sums, (1.0, draws, total)):
+                np.add.at(running, of_candidate, amount)
+        found = np.flatnonzero(sums[0] > 0)
+        return records(HISTOGRAM, found, *sums.take(found, axis=1))
 
     def add_histograms(self, histograms: Iterable[np.ndarray]) -> np.ndarray:
         """Add up one node's histograms from any number of partitions, as that of node 0."""
@@ -129,6 +132,16 @@ def sort_nodes(nodes: np.ndarray) -> np.ndarray:
     return nodes.take(np.argsort(address_of(nodes)))
 
 
+def _sparse_totals(keys: np.ndarray, draws: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """A histogram by sorting, for deep levels where most of a node's bins would stay empty."""
+    row_bits = len(draws).bit_length()
+    ordered = np.sort(keys << row_bits | np.arange(len(draws)), axis=None)
+    keys, row = ordered >> row_bits, ordered & ((1 << row_bits) - 1)
+    last = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    running = last + 1, draws.take(row).cumsum().take(last), total.take(row).cumsum().take(last)
+    return records(HISTOGRAM, keys.take(last), *(np.diff(sums, prepend=0) for sums in running))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 output function (Steele, Lea and Flood, 2014)."""
     mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15

@@ -9,7 +9,9 @@ MLlib's forest has no minimum size for splitting, and it holds and re-sends ever
 which makes one fit of the default search slower than the whole search is here.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -37,8 +39,8 @@ NO_FOLD = -1
 
 _BINS = 255
 _MAX_DEPTH = 30
-# Subtrees are finished in lots of about this many rows, and a task takes about this many lots.
-_LOT_ROWS, _LOTS_PER_TASK = 20_000, 100
+# The subtrees of one task hold about this many rows in all, and small ones are grown this many rows at a time.
+_TASK_ROWS, _GROUP_ROWS = 4_000_000, 20_000
 
 
 @dataclass(frozen=True)
@@ -62,28 +64,42 @@ class ForestParams:
 
 
 class Sample(NamedTuple):
-    """A chunk of binned rows inside a task."""
+    """Binned rows inside a task."""
 
     row_hash: np.ndarray
+    label: np.ndarray
     fold: np.ndarray
     bins: np.ndarray
-    label: np.ndarray
 
     @classmethod
     def of(cls, chunk: pa.RecordBatch) -> "Sample":
-        bins = unpack_rows(chunk["bins"], np.uint8)
-        return cls(numbers(chunk["row_hash"]), numbers(chunk["fold"]), bins, numbers(chunk["label"]))
+        return cls(*(numbers(chunk[name]) for name in cls._fields[:-1]), unpack_rows(chunk["bins"], np.uint8))
+
+
+class Planting(NamedTuple):
+    """One forest to be grown, on all rows outside the fold ``held_out``."""
+
+    splitter: Splitter
+    held_out: int = NO_FOLD
+
+    def draws(self, tree_no: int, sample: Sample) -> np.ndarray:
+        return self.splitter.draws(tree_no, sample.row_hash) * (sample.fold != self.held_out)
+
+    def grow(self, roots: np.ndarray, sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Grow subtrees whose roots all the rows have reached: a few roots at a time, with their finished nodes."""
+        step = math.ceil(_GROUP_ROWS / len(sample.label))
+        for group in np.split(roots, range(step, len(roots), step)):
+            draws = np.array([self.draws(tree_no, sample) for tree_no in group["tree_no"].tolist()])
+            place, row = np.nonzero(draws > 0)
+            weight, bins = draws[place, row].astype(float), sample.bins.take(row, axis=0)
+            yield group, self.splitter.grow(group, place, bins, weight, weight * sample.label.take(row))
 
 
 @dataclass(frozen=True)
 class Trunks:
-    """The sorted upper nodes of some trees of one forest, which is fitted on all rows outside ``held_out``.
+    """The sorted upper nodes of some trees of one forest. A leaf whose ``cut`` is -1 was found to have no split."""
 
-    Leaves whose ``cut`` is -1 have been tried and cannot be split.
-    """
-
-    splitter: Splitter
-    held_out: int
+    planting: Planting
     nodes: np.ndarray
 
     @cached_property
@@ -92,18 +108,26 @@ class Trunks:
 
     @property
     def is_open(self) -> np.ndarray:
-        return (self.nodes["feature"] < 0) & (self.nodes["cut"] >= 0) & self.splitter.can_split(self.nodes)
+        return (self.nodes["feature"] < 0) & (self.nodes["cut"] >= 0) & self.planting.splitter.can_split(self.nodes)
 
-    def route(self, sample: Sample, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each tree with a wanted node: the node that each row reaches, and how often the row is drawn."""
+    def route(self, sample: Sample, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each tree with a wanted node: its number, and the node that each row reaches."""
         for tree in self.routes.spans:
             if wanted[tree].any():
-                draws = self.splitter.draws(int(self.nodes["tree_no"][tree.start]), sample.row_hash)
-                yield self.routes.leaves(tree, sample.bins), draws * (sample.fold != self.held_out)
+                yield int(self.nodes["tree_no"][tree.start]), self.routes.leaves(tree, sample.bins)
+
+    def open_ends(self) -> Iterator[tuple[int, frozenset]]:
+        """The place of each open node, with the tests that lead to it."""
+        paths = [frozenset()] * len(self.nodes)
+        for parent in np.flatnonzero(~self.routes.is_leaf):
+            test = self.nodes[["feature", "cut"]][parent].item()
+            for side in (0, 1):
+                paths[self.routes.left[parent] + side] = paths[parent] | {(*test, side)}
+        return ((place, paths[place]) for place in np.flatnonzero(self.is_open).tolist())
 
 
-# Receives a forest's place, its finished subtrees, and the held-out rows that belong to them.
-Harvest = Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch]
+# Receives a forest's place, what ``Planting.grow`` yields for some of its subtrees, and their rows.
+Harvest = Callable[[int, Iterator[tuple[np.ndarray, np.ndarray]], Sample], Iterator[pa.RecordBatch]]
 
 
 def bin_rows(train: DataFrame, key: str, features: Sequence[str], target: str) -> tuple[Staged, Scale]:
@@ -127,26 +151,28 @@ def grow_forest(rows: Staged, scale: Scale, params: ForestParams) -> DataFrame:
         cover = np.maximum(nodes["draws"], 1)
         return scale.node_table(nodes["tree_no"], nodes["node_no"], nodes["feature"], nodes["cut"], value, cover)
 
+    def harvest(_forest: int, grown: Iterator[tuple[np.ndarray, np.ndarray]], _rows: Sample) -> Iterator[pa.RecordBatch]:
+        return (as_table(nodes) for _, nodes in grown)
+
     spark, parts = rows.frame.sparkSession, []
-    for forests in grow_trunks(rows, [(params.splitter(len(scale.features)), NO_FOLD)], params.trees):
-        upper = spark.createDataFrame(pa.table(as_table(forests[0].nodes[~forests[0].is_open])), NODE_SCHEMA)
-        lower = finish_subtrees(rows, forests, lambda _, nodes, held_out: as_table(nodes), NODE_SCHEMA)
-        parts.append(checkpoint(upper.union(lower)))
+    for (trunks,) in grow_trunks(rows, [Planting(params.splitter(len(scale.features)))], params.trees):
+        upper = spark.createDataFrame(pa.table(as_table(trunks.nodes[~trunks.is_open])), NODE_SCHEMA)
+        parts.append(checkpoint(upper.union(finish_subtrees(rows, [trunks], harvest, NODE_SCHEMA))))
     return reduce(DataFrame.union, parts)
 
 
-def grow_trunks(rows: Staged, forests: Sequence[tuple[Splitter, int]], trees: int) -> Iterator[list[Trunks]]:
-    """Grow the trunks of several forests, each with its held-out fold, in shared passes.
+def grow_trunks(rows: Staged, plantings: Sequence[Planting], trees: int) -> Iterator[list[Trunks]]:
+    """Grow the trunks of several forests in shared passes.
 
     Trunks are sent to every task, so trees are taken in batches whose trunks fit the limit on models.
     """
     spark = rows.frame.sparkSession
-    depth, subtree_rows = max(splitter.depth for splitter, _ in forests), SUBTREE_ROWS.of(spark)
+    depth, subtree_rows = max(planting.splitter.depth for planting in plantings), SUBTREE_ROWS.of(spark)
     most_nodes = min(2 << depth, 3 + 2 * depth * (rows.rows // subtree_rows))
-    batch = max(MODEL_BYTES.of(spark) // (most_nodes * NODE.itemsize * len(forests)), 1)
+    batch = max(MODEL_BYTES.of(spark) // (most_nodes * NODE.itemsize * len(plantings)), 1)
     for first in range(0, trees, batch):
         roots = records(NODE, np.arange(first, min(first + batch, trees)), 1, -1, 0, math.inf, 0, 0)
-        grown = [Trunks(splitter, held_out, roots) for splitter, held_out in forests]
+        grown = [Trunks(planting, roots) for planting in plantings]
         while True:
             large = [trunks.is_open & (trunks.nodes["rows"] > subtree_rows) for trunks in grown]
             if not any(wanted.any() for wanted in large):
@@ -157,43 +183,28 @@ def grow_trunks(rows: Staged, forests: Sequence[tuple[Splitter, int]], trees: in
 
 def finish_subtrees(rows: Staged, forests: list[Trunks], harvest: Harvest, schema: str) -> DataFrame:
     """Send rows to the open ends of the trunks, grow the subtrees there and return what ``harvest`` makes of them."""
-    parcel = np.dtype(
-        [
-            ("tree_no", "i4"),
-            ("node_no", "i4"),
-            ("row_hash", "i8"),
-            ("label", "f8"),
-            ("draws", "u1"),
-            ("bins", "u1", (forests[0].splitter.features,)),
-        ]
-    )
-    lot_of_node, forest_of_lot = _pack_lots(forests)
+    plantings, slots = [trunks.planting for trunks in forests], task_slots(rows.frame.sparkSession)
+    work = sum(trunks.nodes["rows"][trunks.is_open].sum() for trunks in forests)
+    partitions = slots * max(round(work / (_TASK_ROWS * slots)), 1)
+    lots, lot_of_node = _pack_lots(forests, work / partitions / 8)
+    parcel = np.dtype([*zip(Sample._fields, ("i8", "f8", "i4", f"({plantings[0].splitter.features},)u1"))])
 
     def dispatch(chunk: pa.RecordBatch) -> KeyedArrays:
         sample = Sample.of(chunk)
-        for trunks, lots in zip(forests, lot_of_node):
-            is_held_out = sample.fold == trunks.held_out
-            everyone = records(parcel, is_held_out, 0, sample.row_hash * is_held_out, sample.label, 0, sample.bins)
-            for node, draws in trunks.route(sample, lots >= 0):
-                lot = np.where((draws > 0) | is_held_out, lots.take(node), -1)
-                everyone["draws"] = draws
-                everyone["tree_no"], everyone["node_no"] = trunks.routes.tree_no[node], trunks.routes.node_no[node]
+        packed = records(parcel, *sample)
+        for trunks, lot_numbers in zip(forests, lot_of_node):
+            for _, node in trunks.route(sample, lot_numbers >= 0):
+                lot = lot_numbers.take(node)
                 order = np.argsort(lot, kind="stable")[np.count_nonzero(lot < 0) :]
-                yield from _runs(lot.take(order), everyone.take(order))
+                yield from _runs(lot.take(order), packed.take(order))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot, parcels in arrays_by_key(batches, parcel):
             arrived = np.frombuffer(b"".join(parcels), parcel)
-            drawn, held_out = (arrived.compress(chosen) for chosen in (arrived["draws"] > 0, arrived["draws"] == 0))
-            addresses, place = np.unique(address_of(drawn), return_inverse=True)
-            roots = records(NODE, addresses >> 32, addresses & 0xFFFFFFFF, -1, 0, 0, 0, 0)
-            draws, forest = drawn["draws"].astype(float), forest_of_lot[lot]
-            bins = np.ascontiguousarray(drawn["bins"])
-            yield harvest(forest, splitters[forest].grow(roots, place, bins, draws, draws * drawn["label"]), held_out)
-
-    splitters = [trunks.splitter for trunks in forests]
-    slots = task_slots(rows.frame.sparkSession)
-    partitions = slots * max(round(len(forest_of_lot) / (_LOTS_PER_TASK * slots)), 1)
+            sample = Sample(*(np.ascontiguousarray(arrived[name]) for name in Sample._fields))
+            for forest, roots in lots[lot].items():
+                yield from harvest(forest, plantings[forest].grow(roots, sample), sample)
+
     return shuffle_arrays(to_arrays(rows.frame, dispatch), partitions).mapInArrow(finish, schema)
 
 
@@ -207,15 +218,16 @@ def mean_label(nodes: np.ndarray) -> np.ndarray:
 
 def _split_level(rows: DataFrame, forests: list[Trunks], large: list[np.ndarray]) -> list[Trunks]:
     """Split the marked nodes of all forests in one pass."""
+    splitters = [trunks.planting.splitter for trunks in forests]
     frontiers = [trunks.nodes[wanted] for trunks, wanted in zip(forests, large)]
     first_key = np.cumsum([0, *map(len, frontiers)])
 
     def histograms(chunk: pa.RecordBatch) -> KeyedArrays:
         sample = Sample.of(chunk)
-        for trunks, wanted, frontier, first in zip(forests, large, frontiers, first_key):
-            splitter, place = trunks.splitter, wanted.cumsum() - 1
-            candidates = splitter.candidates(frontier)
-            for node, draws in trunks.route(sample, wanted):
+        for trunks, splitter, wanted, frontier, first in zip(forests, splitters, large, frontiers, first_key):
+            candidates, place = splitter.candidates(frontier), wanted.cumsum() - 1
+            for tree_no, node in trunks.route(sample, wanted):
+                draws = trunks.planting.draws(tree_no, sample)
                 used = np.flatnonzero((draws > 0) & wanted.take(node))
                 if len(used):
                     weight, bins = draws[used].astype(float), sample.bins.take(used, axis=0)
@@ -227,7 +239,6 @@ def _split_level(rows: DataFrame, forests: list[Trunks], large: list[np.ndarray]
         splitter, node = splitters[forest], frontiers[forest][[key - first_key[forest]]]
         return np.concatenate(splitter.split(node, splitter.candidates(node), splitter.add_histograms(partials)))
 
-    splitters = [trunks.splitter for trunks in forests]
     reducers = min(int(first_key[-1]), task_slots(rows.sparkSession))
     families = reduce_arrays(to_arrays(rows, histograms), HISTOGRAM, best_split, reducers)
 
@@ -237,21 +248,29 @@ def _split_level(rows: DataFrame, forests: list[Trunks], large: list[np.ndarray]
         answers = (families.get(key) or node.tobytes() for key, node in enumerate(frontier, first))
         nodes = sort_nodes(np.concatenate([trunks.nodes[~wanted], np.frombuffer(b"".join(answers), NODE)]))
         nodes["cut"][(nodes["feature"] < 0) & np.isin(address_of(nodes), address_of(frontier))] = -1
-        grown.append(Trunks(trunks.splitter, trunks.held_out, nodes))
+        grown.append(Trunks(trunks.planting, nodes))
     return grown
 
 
-def _pack_lots(forests: list[Trunks]) -> tuple[list[np.ndarray], list[int]]:
-    """Pack the open nodes of each forest into lots: each node's lot or -1, and each lot's forest."""
-    lot_of_node, forest_of_lot = [], []
+def _pack_lots(forests: list[Trunks], lot_rows: float) -> tuple[list[dict[int, np.ndarray]], list[np.ndarray]]:
+    """Pack open nodes into lots, largest first: each lot's roots by forest, and each node's lot or -1.
+
+    Many trees begin with the same tests. Nodes that those lead to are reached by the same rows, so
+    they share a lot, and rows are sent only on behalf of its first node.
+    """
+    alike = defaultdict(list)
     for forest, trunks in enumerate(forests):
-        sizes = trunks.nodes["rows"][trunks.is_open]
-        used, lot = np.unique((sizes.cumsum() - sizes) // _LOT_ROWS, return_inverse=True)
-        lots = np.full(len(trunks.nodes), -1)
-        lots[trunks.is_open] = len(forest_of_lot) + lot
-        lot_of_node.append(lots)
-        forest_of_lot += [forest] * len(used)
-    return lot_of_node, forest_of_lot
+        for place, tests in trunks.open_ends():
+            alike[tests].append((forest, place, trunks.nodes["rows"][place]))
+    packed = [lot for ends in alike.values() for lot in itertools.batched(ends, math.ceil(lot_rows / ends[0][2]))]
+
+    lots, lot_of_node = [], [np.full(len(trunks.nodes), -1) for trunks in forests]
+    for ends in sorted(packed, key=lambda ends: -sum(rows for *_, rows in ends)):
+        first_forest, first_place, _ = ends[0]
+        lot_of_node[first_forest][first_place] = len(lots)
+        by_forest = itertools.groupby(ends, key=lambda end: end[0])
+        lots.append({forest: forests[forest].nodes[[place for _, place, _ in own]] for forest, own in by_forest})
+    return lots, lot_of_node
 
 
 def _runs(keys: np.ndarray, entries: np.ndarray) -> KeyedArrays:

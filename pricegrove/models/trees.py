@@ -38,17 +38,16 @@ class Routes:
     def goes_right(self, node: np.ndarray, code: np.ndarray) -> np.ndarray:
         return code > self.cut.take(node)
 
-    def descend(self, node: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Move each row of ``codes`` from its node to the child that it belongs to."""
-        tested = np.arange(0, codes.size, codes.shape[1]) + self.feature.take(node)
-        return self.left.take(node) + self.goes_right(node, codes.take(tested))
+    def descend(self, node: np.ndarray | int, codes: np.ndarray, levels: int) -> np.ndarray:
+        """Where each row of ``codes`` is after some levels down from its own node, or from a common one."""
+        row_start = np.arange(0, codes.size, codes.shape[1])
+        for _ in range(levels):
+            node = self.left.take(node) + self.goes_right(node, codes.take(row_start + self.feature.take(node)))
+        return np.broadcast_to(node, len(codes)) if np.isscalar(node) else node
 
     def leaves(self, tree: slice, codes: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches in the tree with this span."""
-        node = np.full(len(codes), tree.start)
-        for _ in range(node_depth(self.node_no[tree.stop - 1])):
-            node = self.descend(node, codes)
-        return node
+        return self.descend(tree.start, codes, node_depth(self.node_no[tree.stop - 1]))
 
 
 class Trees(Routes):
