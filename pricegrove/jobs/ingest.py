@@ -49,12 +49,10 @@ class ListingStore:
 
     def load(self, lines: DataFrame) -> None:
         """Add a delivery. Lines that are repeated or already stored count once, so it can be loaded again."""
-        unseen = lines.distinct()
         if self.folder.has():
-            stored = self.listings().select(*records.LINE_KEY).union(self._rejected().select(*records.LINE_KEY))
-            unseen = unseen.join(stored, list(records.LINE_KEY), "left_anti")
+            lines = records.not_among(lines, self.listings().unionByName(self._rejected(), allowMissingColumns=True))
         with self.folder.commit("load") as commit:
-            self.write_new_lines(checkpoint(unseen), commit)
+            self.write_new_lines(checkpoint(lines.distinct()), commit)
 
     def write_new_lines(self, lines: DataFrame, commit: str) -> None:
         """Write what distinct lines, none of which was seen before, add to the store."""

@@ -32,8 +32,10 @@ class PairCountStore:
 
     def merge(self, lines: DataFrame) -> None:
         """Add the sound records among CSV lines that have not been counted yet."""
-        delivered = records.typed_listings(records.judge(lines)).select(*records.LINE_KEY, *PAIR)
-        new = stage(delivered.join(self._merged(), list(records.LINE_KEY), "left_anti"))
+        judged = records.judge_by(
+            records.not_among(records.record_lines(lines), self._merged()).distinct(), records.headers(lines)
+        )
+        new = stage(records.typed_listings(judged).select(*records.LINE_KEY, *PAIR))
         if new.rows:
             self._commit("merge", add_counts(self.counts(), count_pairs(new.frame)), new.frame)
 

@@ -20,7 +20,7 @@ from pricegrove.operators.requests import (
     with_checks,
     with_warnings,
 )
-from pricegrove.operators.staging import checkpoint, spread
+from pricegrove.operators.staging import checkpoint
 from pricegrove.schema import AD_PRICE, REQUEST_ID
 from pricegrove.sources.files import write_table
 from pricegrove.sources.model_store import load_model
@@ -76,7 +76,7 @@ def run_quoting(
     model = load_model(spark, model_folder, model_name)
     market = observe_market(read_optional_listings(spark, listings_path, listings_format))
     screened = checkpoint(screen(prepare_requests(read_requests(spark, requests_path)), market))
-    explained = explain(spread(screened).where("accepted"), model).select(REQUEST_ID, "base_value", "contributions")
+    explained = explain(screened.where("accepted"), model).select(REQUEST_ID, "base_value", "contributions")
     return QuotingResult(
         quotes=write_table(quote_accepted(screened, model), f"{output}/quotes"),
         rejected=write_table(rejections(screened), f"{output}/rejected"),

@@ -50,7 +50,7 @@ class QuoteStore:
             return
         fresh = checkpoint(quotes)
         stored = self.folder.latest_partitions("quotes", _QUOTES, _months(fresh))
-        old = stored.select(REQUEST_ID, F.col("model_name").alias("old_model"), F.col("predicted").alias("old_predicted"))
+        old = stored.selectExpr(REQUEST_ID, "model_name as old_model", "predicted as old_predicted")
         changes = checkpoint(
             fresh.join(old, REQUEST_ID, "left")
             .where("not (model_name <=> old_model and predicted <=> old_predicted)")

@@ -54,7 +54,7 @@ class Scale:
         value: np.ndarray,
         cover: np.ndarray,
     ) -> pa.RecordBatch:
-        """Rows of a model's node table, from nodes whose bins up to ``cut`` go left and whose leaves have feature -1."""
+        """Rows of a model's node table. Bins up to ``cut`` go left, and a leaf has the feature -1."""
         is_leaf = feature < 0
         first_edge = np.cumsum([0, *map(len, self.edges)])
         threshold = np.concatenate(self.edges)[np.where(is_leaf, 0, first_edge[feature] + cut)]

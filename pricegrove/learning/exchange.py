@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pricegrove.models.arrays import in_chunks
+from pricegrove.session import default_setting
 
 KeyedArrays = Iterator[tuple[int, np.ndarray]]
 
@@ -60,7 +61,9 @@ def reduce_arrays(
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_batches((key, combine(key, group)) for key, group in arrays_by_key(batches, dtype))
 
-    results = shuffle_arrays(arrays, partitions).mapInArrow(gather, _SCHEMA).toArrow()
+    # A fit runs this many times, and its shuffle files should not wait for a garbage collection.
+    with default_setting(arrays.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        results = shuffle_arrays(arrays, partitions).mapInArrow(gather, _SCHEMA).toArrow()
     return dict(zip(results["key"].to_pylist(), results["payload"].to_pylist()))
 
 

@@ -29,7 +29,7 @@ from pricegrove.models.arrays import numbers, unpack_rows
 from pricegrove.models.model import NODE_SCHEMA
 from pricegrove.models.trees import Routes
 from pricegrove.operators.splitting import SEED
-from pricegrove.operators.staging import Staged, checkpoint, spread, stage
+from pricegrove.operators.staging import Staged, checkpoint, stage
 from pricegrove.session import MODEL_BYTES, SUBTREE_ROWS, task_slots
 
 # How many of n features are tried at each split.
@@ -37,6 +37,9 @@ FEATURES_TRIED = {"sqrt": math.isqrt, "log2": lambda n: n.bit_length() - 1, "all
 
 NO_FOLD = -1
 
+# Groups of grown subtrees: their roots, and all of their nodes.
+Subtrees = Iterator[tuple[np.ndarray, np.ndarray]]
+
 _BINS = 255
 _MAX_DEPTH = 30
 # The subtrees of one task hold about this many rows in all, and small ones are grown this many rows at a time.
@@ -85,8 +88,8 @@ class Planting(NamedTuple):
     def draws(self, tree_no: int, sample: Sample) -> np.ndarray:
         return self.splitter.draws(tree_no, sample.row_hash) * (sample.fold != self.held_out)
 
-    def grow(self, roots: np.ndarray, sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Grow subtrees whose roots all the rows have reached: a few roots at a time, with their finished nodes."""
+    def grow(self, roots: np.ndarray, sample: Sample) -> Subtrees:
+        """Grow subtrees whose roots all the rows have reached, a few at a time."""
         step = math.ceil(_GROUP_ROWS / len(sample.label))
         for group in np.split(roots, range(step, len(roots), step)):
             draws = np.array([self.draws(tree_no, sample) for tree_no in group["tree_no"].tolist()])
@@ -126,8 +129,8 @@ class Trunks:
         return ((place, paths[place]) for place in np.flatnonzero(self.is_open).tolist())
 
 
-# Receives a forest's place, what ``Planting.grow`` yields for some of its subtrees, and their rows.
-Harvest = Callable[[int, Iterator[tuple[np.ndarray, np.ndarray]], Sample], Iterator[pa.RecordBatch]]
+# Receives a forest's place, some of its subtrees and the rows that reached them.
+Harvest = Callable[[int, Subtrees, Sample], Iterator[pa.RecordBatch]]
 
 
 def bin_rows(train: DataFrame, key: str, features: Sequence[str], target: str) -> tuple[Staged, Scale]:
@@ -135,7 +138,7 @@ def bin_rows(train: DataFrame, key: str, features: Sequence[str], target: str) -
     rows = train.withColumn("part", F.lit(0))
     (scale,) = measure_scales(rows, dict.fromkeys(features, _BINS), target)
     fold = F.col("fold") if "fold" in train.columns else F.lit(0).alias("fold")
-    return stage(spread(rows).select(row_hash(key), fold, *binned_columns([scale], target))), scale
+    return stage(rows.select(row_hash(key), fold, *binned_columns([scale], target))), scale
 
 
 def row_hash(key: str) -> Column:
@@ -151,7 +154,7 @@ def grow_forest(rows: Staged, scale: Scale, params: ForestParams) -> DataFrame:
         cover = np.maximum(nodes["draws"], 1)
         return scale.node_table(nodes["tree_no"], nodes["node_no"], nodes["feature"], nodes["cut"], value, cover)
 
-    def harvest(_forest: int, grown: Iterator[tuple[np.ndarray, np.ndarray]], _rows: Sample) -> Iterator[pa.RecordBatch]:
+    def harvest(_forest: int, grown: Subtrees, _rows: Sample) -> Iterator[pa.RecordBatch]:
         return (as_table(nodes) for _, nodes in grown)
 
     spark, parts = rows.frame.sparkSession, []

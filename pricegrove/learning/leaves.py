@@ -70,5 +70,5 @@ def add_sums(partials: Iterable[np.ndarray]) -> np.ndarray:
         both = both.take(np.argsort(both["key"], kind="stable"))
         is_new = np.diff(both["key"], prepend=-1) > 0
         place = is_new.cumsum() - 1
-        total = records(SUMS, both["key"][is_new], np.bincount(place, both["rows"]), np.bincount(place, both["residual"]))
+        total = records(SUMS, both["key"][is_new], *(np.bincount(place, both[name]) for name in ("rows", "residual")))
     return total

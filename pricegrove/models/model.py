@@ -42,15 +42,16 @@ class PriceModel:
 
     @cached_property
     def tree_sizes(self) -> list[Row]:
-        """Per tree, in order: ``tree_no``, ``nodes``, ``leaves``, ``size`` in bytes and any ``unlisted_feature``."""
+        """Per tree, in order: ``tree_no``, ``nodes``, ``leaves``, ``size`` in bytes and ``strays``.
+
+        A stray is a node that tests a column which the feature list lacks.
+        """
         is_leaf = F.col("node_kind") == LEAF
         sizes = self.nodes.groupBy("tree_no").agg(
             F.count("*").alias("nodes"),
             F.count_if(is_leaf).alias("leaves"),
-            F.sum(F.octet_length(F.to_json("left_values")) + _BYTES_PER_NODE).alias("size"),
-            F.max(F.when(~is_leaf & ~F.col("feature").isin(*self.features), F.col("feature"))).alias(
-                "unlisted_feature"
-            ),
+            F.sum(F.octet_length(F.array_join("left_values", ",")) + _BYTES_PER_NODE).alias("size"),
+            F.count_if(~is_leaf & ~F.col("feature").isin(*self.features)).alias("strays"),
         )
         return sorted(sizes.collect())
 

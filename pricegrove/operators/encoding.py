@@ -15,7 +15,7 @@ from pricegrove.functions.text import MISSING_TEXT
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.ranking import number_rows
 from pricegrove.operators.splitting import TRAIN, only
-from pricegrove.operators.staging import Staged, stage
+from pricegrove.operators.staging import Staged, checkpoint, stage
 from pricegrove.session import SLICE_ROWS, task_slots
 
 # Cut points are found with a sketch and travel with the plan, which bounds how many there can be.
@@ -43,24 +43,16 @@ class TargetEncoding:
 
 def fit_target_encoding(train: DataFrame, features: Sequence[str], target: str) -> TargetEncoding:
     """Learn the encoding by which the tree learners put categories in order."""
-    prior = train.agg(_reproducible(F.avg(target))).first()[0] or 0.0
-    means = (
-        _categories(train, features, target)
-        .groupBy("feature", "category")
-        .agg(_reproducible(_smoothed(F.sum(target), F.count("*"), prior)).alias("mean"))
-    )
-    return TargetEncoding(tuple(features), prior, stage(means))
+    table, (prior,) = _category_means(train, features, [F.col(target)])
+    means = table.select("feature", "category", F.col("means")[0].alias("mean"))
+    return TargetEncoding(tuple(features), prior, means)
 
 
 def encode_per_fold(train: DataFrame, features: Sequence[str], target: str, folds: int) -> DataFrame:
     """Replace each text feature by an array of encodings, whose entry k never saw the targets of ``fold`` k."""
     if not features:
         return train
-    outside = [F.when(F.col("fold") != fold, F.col(target)) for fold in range(folds)]
-    priors = [prior or 0.0 for prior in train.agg(*(_reproducible(F.avg(seen)) for seen in outside)).first()]
-    means = [_reproducible(_smoothed(F.sum(seen), F.count(seen), prior)) for seen, prior in zip(outside, priors)]
-    by_category = _categories(train, features, target, "fold").groupBy("feature", "category")
-    table = stage(by_category.agg(F.array(*means).alias("means")))
+    table, _ = _category_means(train, features, [F.when(F.col("fold") != fold, F.col(target)) for fold in range(folds)])
     for name in features:
         train = _look_up(train, table, name, "means").withColumn(name, F.col("_found")).drop("_found")
     return train
@@ -130,6 +122,20 @@ def with_ordered_target(rows: DataFrame, key: str, features: Sequence[str], targ
     )
 
 
+def _category_means(train: DataFrame, features: Sequence[str], targets: list[Column]) -> tuple[Staged, list[float]]:
+    """Each category's smoothed ``means`` of several targets, which may be null, and the targets' priors; one scan."""
+    named = {f"_target_{place}": target for place, target in enumerate(targets)}
+    sums = checkpoint(
+        _categories(train.withColumns(named), features, *named)
+        .groupBy("feature", "category")
+        .agg(*(F.struct(F.sum(name).alias("total"), F.count(name).alias("rows")).alias(name) for name in named))
+    )
+    overall = sums.agg(*(_reproducible(F.try_divide(F.sum(f"{name}.total"), F.sum(f"{name}.rows"))) for name in named))
+    priors = [prior or 0.0 for prior in overall.first()]
+    means = [_smoothed(F.col(f"{name}.total"), F.col(f"{name}.rows"), prior) for name, prior in zip(named, priors)]
+    return stage(sums.select("feature", "category", F.array(*map(_reproducible, means)).alias("means"))), priors
+
+
 def _with_key_slices(rows: Staged, key: str) -> DataFrame:
     """Add ``_slice``, which rises with the key and cuts the rows into near-equal ranges."""
     spark = rows.frame.sparkSession
@@ -150,8 +156,8 @@ def _categories(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFra
 
 def _look_up(rows: DataFrame, table: Staged, feature: str, column: str) -> DataFrame:
     """Add ``_found``: what a table by feature and category holds in ``column`` for the row's value."""
-    entries = table.subset(
-        F.col("feature") == feature, F.col("category").alias("_category"), F.col(column).alias("_found")
+    entries = table.where(F.col("feature") == feature).select(
+        F.col("category").alias("_category"), F.col(column).alias("_found")
     )
     value = F.col(feature) if feature in rows.columns else F.lit(None)
     keyed = rows.withColumn("_category", F.coalesce(value, F.lit(MISSING_TEXT)))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pricegrove.operators.staging import checkpoint, stage
 from pricegrove.session import SLICE_ROWS
 
+# Longer rows, such as those with free text, count as several toward the slice limit.
+_ROW_BYTES = 256
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: dict[str, Column]
@@ -20,7 +23,7 @@ def running_totals(
     shifted by the totals of the ranges before it, so no task ever sorts a whole large group.
     """
     staged = stage(rows)
-    slices = math.ceil(staged.rows / SLICE_ROWS.of(rows.sparkSession))
+    slices = math.ceil(max(staged.rows, staged.size / _ROW_BYTES) / SLICE_ROWS.of(rows.sparkSession))
     if slices <= 1:
         return staged.frame.withColumns(_window_sums(groups, order, amounts))
 

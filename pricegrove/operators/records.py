@@ -64,6 +64,12 @@ def judge_by(records: DataFrame, known_headers: DataFrame, columns: Mapping[str,
     return lookup(cut, layouts, ["file_id"]).withColumn("reason", reason)
 
 
+def not_among(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The lines whose keys are not in ``seen``, of which only the files concerned are shuffled."""
+    concerned = lookup(seen.select(*LINE_KEY), lines.select("file_id").distinct(), ["file_id"], "inner")
+    return lines.join(concerned, list(LINE_KEY), "left_anti")
+
+
 def rejected(judged: DataFrame) -> DataFrame:
     """The unsound records, unchanged, each with its reason."""
     return judged.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line_text")

@@ -111,8 +111,8 @@ def with_checks(requests: DataFrame, market: Market) -> DataFrame:
     for name, flag in CHOICE_FLAGS.items():
         if name in market.listed_columns:
             context = ["brand"] if name == "model" else []
-            known = market.choices.subset(
-                F.col("column_name") == name, *context, F.col("category").alias(name), F.lit(True).alias(flag)
+            known = market.choices.where(F.col("column_name") == name).select(
+                *context, F.col("category").alias(name), F.lit(True).alias(flag)
             )
             checked = lookup(checked, known, [*context, name])
             passes = F.col(flag).isNotNull()

@@ -1,6 +1,6 @@
 """Compute an intermediate result once, keep it safe from executor loss and learn its size."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,15 +11,20 @@ from pricegrove.session import shared_folder, task_slots
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed table with its measured number of rows and its size in bytes."""
+    """A checkpointed table with its measured number of rows and its size in bytes.
+
+    For a selection of its rows or columns, the measurements remain upper bounds.
+    """
 
     frame: DataFrame
     rows: int
     size: int
 
-    def subset(self, condition: Column, *columns: Column | str) -> "Staged":
-        """Some rows and columns of the table, for which the measurements remain upper bounds."""
-        return Staged(self.frame.where(condition).select(*columns), self.rows, self.size)
+    def where(self, condition: Column) -> "Staged":
+        return replace(self, frame=self.frame.where(condition))
+
+    def select(self, *columns: Column | str) -> "Staged":
+        return replace(self, frame=self.frame.select(*columns))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -37,13 +42,13 @@ def stage(frame: DataFrame) -> Staged:
     return Staged(stored, figures["rows"], figures["size"] or 0)
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan or checkpoint before costly work on each row.
+def spread(stored: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of a small scan or checkpoint, by a unique key, before costly work on each row.
 
     An input with a partition per core, as any large one has, is returned as it is.
     """
     slots = task_slots(stored.sparkSession)
-    return stored.repartition(slots) if stored.rdd.getNumPartitions() < slots else stored
+    return stored.repartition(slots, *key) if stored.rdd.getNumPartitions() < slots else stored
 
 
 def _variable_size(field: T.StructField) -> Column | int:

@@ -9,7 +9,6 @@ from pricegrove.operators import explanations
 from pricegrove.operators.cleaning import standardize
 from pricegrove.operators.requests import prepare_requests
 from pricegrove.operators.splitting import TRAIN, only
-from pricegrove.operators.staging import spread
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import LISTING_ID, REQUEST_ID
 from pricegrove.sources.model_store import read_models, read_nodes
@@ -47,7 +46,8 @@ def explained_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's price, rebuilt from the model's baseline and what its features add and take away."""
     tables = Tables(spark, sf_dir)
     model = tables.model()
-    totals = explanations.with_totals(explain(predict(prepare_requests(tables.requests()), model), model), model.features)
+    priced = predict(prepare_requests(tables.requests()), model)
+    totals = explanations.with_totals(explain(priced, model), model.features)
     return totals.select(REQUEST_ID, "base_value", "raised_by", "lowered_by", "explained", "predicted")
 
 
@@ -62,4 +62,4 @@ def top_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _explained_train(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, tuple[str, ...]]:
     tables = Tables(spark, sf_dir)
     model = tables.model()
-    return explain(only(listing_training_set(spread(tables.listings())), TRAIN), model), model.features
+    return explain(only(listing_training_set(tables.listings()), TRAIN), model), model.features

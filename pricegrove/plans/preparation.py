@@ -71,7 +71,8 @@ def feature_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of both training tables, and which are categorical, incomplete or constant."""
     tables = Tables(spark, sf_dir)
     return _stack_tables(
-        describe_features(tables.listings(), LISTING_ID, LISTING_PRICE), describe_features(tables.ads(), AD_ID, AD_PRICE)
+        describe_features(tables.listings(), LISTING_ID, LISTING_PRICE),
+        describe_features(tables.ads(), AD_ID, AD_PRICE),
     )
 
 
@@ -88,7 +89,7 @@ def encode_ordered_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _kept_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows = listing_training_set(spread(Tables(spark, sf_dir).listings()))
+    rows = listing_training_set(spread(Tables(spark, sf_dir).listings(), LISTING_ID))
     return rows.select(LISTING_ID, "split", *TEXT_COLUMNS, LISTING_PRICE)
 
 

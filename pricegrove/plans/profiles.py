@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricegrove.operators import distributions, pairs, profiling
 from pricegrove.operators.cleaning import standardize
-from pricegrove.operators.staging import spread
 from pricegrove.schema import (
     AD_ID,
     LISTING_ID,
@@ -44,7 +43,7 @@ def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per brand, estimates of its models and distinct vehicles, to size encodings and choice lists."""
-    listings = standardize(spread(Tables(spark, sf_dir).listings()))
+    listings = standardize(Tables(spark, sf_dir).listings())
     estimates = {"model_estimate": ["model"], "vehicle_estimate": VEHICLE_COLUMNS}
     return profiling.estimate_distinct(listings, "brand", estimates)
 

@@ -24,7 +24,7 @@ _PARITY_HEADROOM = 10.0
 def score_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved boosted model's estimate for every listing."""
     tables = Tables(spark, sf_dir)
-    return predict(standardize(spread(tables.listings())), tables.model()).select(LISTING_ID, "predicted")
+    return predict(standardize(tables.listings()), tables.model()).select(LISTING_ID, "predicted")
 
 
 def score_numeric_ads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,14 +38,14 @@ def model_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, folder = Tables(spark, sf_dir), new_work_folder(spark, "model")
     model = tables.model()
     save_model(model, folder)
-    scored = predict(predict(standardize(spread(tables.listings())), model), load_model(spark, folder), "reloaded")
+    scored = predict(predict(standardize(tables.listings()), model), load_model(spark, folder), "reloaded")
     return scored.select(LISTING_ID, "predicted", "reloaded")
 
 
 def residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each kept listing's features beside its price, prediction and errors."""
     tables = Tables(spark, sf_dir)
-    scored = predict(listing_training_set(spread(tables.listings())), tables.model())
+    scored = predict(listing_training_set(tables.listings()), tables.model())
     shown = scored.select(LISTING_ID, "split", *VEHICLE_COLUMNS, LISTING_PRICE, "predicted")
     return evaluation.with_errors(shown, LISTING_PRICE)
 
@@ -65,7 +65,7 @@ def worst_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def error_analysis_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the error analysis of the saved model, and return each split's share of extreme errors."""
     tables = Tables(spark, sf_dir)
-    rows = listing_training_set(spread(tables.listings()))
+    rows = listing_training_set(tables.listings())
     return analyze_errors(rows, tables.model(), new_work_folder(spark, "error-analysis"))["extreme_rates"]
 
 
@@ -129,7 +129,7 @@ def mispriced_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def default_price_list(spark: SparkSession, sf_dir: str, current_year: int = 2026) -> DataFrame:
     """A price for every common pair and allowed year, with the request form's defaults for the rest."""
     tables = Tables(spark, sf_dir)
-    common = spread(checkpoint(pairs.common_pairs(pairs.count_pairs(tables.listings()))))
+    common = spread(checkpoint(pairs.common_pairs(pairs.count_pairs(tables.listings()))), *PAIR)
     priced = predict(requests.default_requests(common, current_year), tables.model())
     return priced.select(*PAIR, "model_year", "predicted").withColumns(price_range(F.col("predicted")))
 
@@ -137,8 +137,8 @@ def default_price_list(spark: SparkSession, sf_dir: str, current_year: int = 202
 def saved_model_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved boosted model's error on each split after every tree, and where it is lowest."""
     tables = Tables(spark, sf_dir)
-    return learning_curve(listing_training_set(spread(tables.listings())), tables.model())
+    return learning_curve(listing_training_set(tables.listings()), tables.model())
 
 
 def _priced(tables: Tables) -> DataFrame:
-    return standardize(labelled(spread(tables.listings()), LISTING_PRICE))
+    return standardize(labelled(tables.listings(), LISTING_PRICE))

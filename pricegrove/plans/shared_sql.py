@@ -43,7 +43,8 @@ def feature_values(name: str, source: str, key: str, texts: str | None = TEXTS)
     of_numbers = f"SELECT {key} AS id, feature, number, NULL::VARCHAR AS text"
     parts = [f"{of_numbers} FROM (UNPIVOT {source} ON {numbers} INTO NAME feature VALUE number)"]
     if texts:
-        parts.append(f"SELECT {key}, feature, NULL, text FROM (UNPIVOT {source} ON {texts} INTO NAME feature VALUE text)")
+        of_texts = f"SELECT {key}, feature, NULL, text"
+        parts.append(f"{of_texts} FROM (UNPIVOT {source} ON {texts} INTO NAME feature VALUE text)")
     return f"{name} AS ({' UNION ALL '.join(parts)})"
 
 

@@ -16,7 +16,7 @@ from pricegrove.models.scoring import predict
 from pricegrove.models.shapley import explain
 from pricegrove.operators.explanations import by_feature
 from pricegrove.operators.features import feature_names
-from pricegrove.operators.splitting import TRAIN, only, with_folds
+from pricegrove.operators.splitting import TRAIN, VALIDATION, only, with_folds
 from pricegrove.operators.staging import checkpoint, spread
 from pricegrove.operators.training_data import ad_training_set, listing_training_set
 from pricegrove.schema import AD_ID, AD_PRICE, LISTING_ID, LISTING_PRICE, OUTLIER_COLUMNS, REQUEST_ID, VEHICLE_COLUMNS
@@ -65,14 +65,14 @@ def fit_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def grid_search_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every boosted setting by four-fold cross-validation, and refit and save the best."""
-    search = tuning.search_boosted(only(_listings(spark, sf_dir), TRAIN), LISTING_ID, VEHICLE_COLUMNS, LISTING_PRICE)
+    search = tuning.search_boosted(_listings(spark, sf_dir, TRAIN), LISTING_ID, VEHICLE_COLUMNS, LISTING_PRICE)
     save_model(search.model, new_work_folder(spark, "model"))
     return search.scores
 
 
 def grid_search_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every forest setting by five-fold cross-validation, and refit and save the best."""
-    train = only(_ads(spark, sf_dir), TRAIN)
+    train = _ads(spark, sf_dir, TRAIN)
     search = tuning.search_forest(train, AD_ID, feature_names(train, AD_ID, AD_PRICE), AD_PRICE)
     save_model(search.model, new_work_folder(spark, "model"))
     return search.scores
@@ -81,19 +81,19 @@ def grid_search_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cross_validate_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price every train listing by a boosted model that never saw its fold."""
     folds = tuning.BOOSTED_FOLDS
-    train = with_folds(only(_listings(spark, sf_dir), TRAIN), LISTING_ID, {"fold": folds})
+    train = with_folds(_listings(spark, sf_dir, TRAIN), LISTING_ID, {"fold": folds})
     scored = boosted_out_of_fold(train, LISTING_ID, VEHICLE_COLUMNS, LISTING_PRICE, [BoostingParams()], folds)
     return scored.select(LISTING_ID, "fold", LISTING_PRICE, F.col("predictions")[0].alias("predicted"))
 
 
 def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the boosted model, and rank the vehicle features by how much it relies on them."""
-    return feature_importance(_boosted(_listings(spark, sf_dir)))
+    return feature_importance(_boosted(_listings(spark, sf_dir, TRAIN)))
 
 
 def forest_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the random forest, and report its twenty most important features."""
-    ranked = feature_importance(_forest(_ads(spark, sf_dir)), TOP_FEATURES[FOREST])
+    ranked = feature_importance(_forest(_ads(spark, sf_dir, TRAIN)), TOP_FEATURES[FOREST])
     return ranked.select("importance_rank", "feature", "importance")
 
 
@@ -105,14 +105,14 @@ def boosted_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def boosted_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boost until the validation error stalls, save the best model, and return the errors along the way."""
-    stopped = fit_until_stalled(_listings(spark, sf_dir), VEHICLE_COLUMNS, LISTING_PRICE)
+    stopped = fit_until_stalled(_listings(spark, sf_dir, TRAIN, VALIDATION), VEHICLE_COLUMNS, LISTING_PRICE)
     save_model(stopped.model, new_work_folder(spark, "model"))
     return stopped.history
 
 
 def fit_and_explain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the boosted model, and attribute each train listing's prediction to its seven features."""
-    train = only(_listings(spark, sf_dir), TRAIN)
+    train = _listings(spark, sf_dir, TRAIN)
     model = _boosted(train)
     attributed = by_feature(explain(predict(train, model), model), model.features)
     return attributed.select(LISTING_ID, "feature", "contribution", "base_value", "predicted")
@@ -133,17 +133,21 @@ def clipping_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refit_leaf_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boost the saved model's leaves anew on today's train listings, save it elsewhere, and return the leaves."""
     tables = Tables(spark, sf_dir)
-    refit = refit_leaves(only(listing_training_set(spread(tables.listings())), TRAIN), tables.model())
+    refit = refit_leaves(only(listing_training_set(spread(tables.listings(), LISTING_ID)), TRAIN), tables.model())
     save_model(refit.model, new_work_folder(spark, "model"))
     return refit.leaves
 
 
-def _listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checkpoint(listing_training_set(spread(Tables(spark, sf_dir).listings())))
+def _listings(spark: SparkSession, sf_dir: str, *splits: str) -> DataFrame:
+    """The stored training set of the listings, or some of its splits."""
+    rows = listing_training_set(spread(Tables(spark, sf_dir).listings(), LISTING_ID))
+    return checkpoint(only(rows, *splits) if splits else rows)
 
 
-def _ads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checkpoint(ad_training_set(spread(Tables(spark, sf_dir).ads())))
+def _ads(spark: SparkSession, sf_dir: str, *splits: str) -> DataFrame:
+    """The stored training set of the numeric ads, or some of its splits."""
+    rows = ad_training_set(spread(Tables(spark, sf_dir).ads(), AD_ID))
+    return checkpoint(only(rows, *splits) if splits else rows)
 
 
 def _boosted(listings: DataFrame) -> PriceModel:

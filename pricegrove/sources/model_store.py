@@ -4,10 +4,10 @@
 row per tree node and, for models that encode text, ``model_categories.parquet`` a row per category.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from pricegrove.models.model import BOOSTED, FOREST, NODE_SCHEMA, PriceModel
 from pricegrove.operators.encoding import TargetEncoding
@@ -129,5 +129,5 @@ def _check_trees(model: PriceModel, node_count: int | None) -> None:
     for tree in model.tree_sizes:
         if tree.nodes != 2 * tree.leaves - 1:
             raise ValueError(f"tree {tree.tree_no} is incomplete")
-        if tree.unlisted_feature is not None:
-            raise ValueError(f"tree {tree.tree_no} tests {tree.unlisted_feature!r}, which its feature list lacks")
+        if tree.strays:
+            raise ValueError(f"tree {tree.tree_no} tests a column that its feature list lacks")

@@ -25,7 +25,9 @@ class QuoteStream:
     def __init__(self, spark: SparkSession, output: str):
         self.folder = CommitFolder(spark, output)
 
-    def start(self, requests_path: str, model: PriceModel, market: Market, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, requests_path: str, model: PriceModel, market: Market, interval: str | None = None
+    ) -> StreamingQuery:
         """Start or resume quoting the request files at ``requests_path``."""
 
         def write(requests: DataFrame, commit: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricegrove.operators.staging import checkpoint
+from pricegrove.session import default_setting
 from pricegrove.sources.commits import CommitFolder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -46,13 +47,6 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder.path}/stream")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
-    # Input may be any amount late, so keys are never forgotten. Unless the session has chosen a state
-    # store, they are kept on disk rather than in the executors' heaps.
-    conf = rows.sparkSession.conf
-    if conf.get(_STATE_STORE, None):
+    # Input may be any amount late, so keys are never forgotten. They are kept on disk, not in the heap.
+    with default_setting(rows.sparkSession, _STATE_STORE, _ROCKSDB):
         return writer.foreachBatch(commit_batch).start()
-    conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.foreachBatch(commit_batch).start()
-    finally:
-        conf.unset(_STATE_STORE)

@@ -84,9 +84,10 @@ def request_rows() -> list[tuple]:
     chance = random.Random(8)
     midnights = [datetime(2026, month, 1) + timedelta(microseconds=shift) for month in (1, 2) for shift in (-1, 0)]
     years = [1949.9, 1950.0, 2018.75, 2026.9, 2027.0, 2028.0, -2018.5, -0.5, 2.0**31 - 0.5, 2.0**31, 1e300, NAN, None]
+    unlisted = [(["Unheard"], ["qz-k 4wd"], 0), (["žero"], ["特装"], 0)]
     rows = []
     for key in range(120):
-        brands, models, _ = chance.choice([*_PAIRS, *_PAIRS[:1] * 8, (["Unheard"], ["qz-k 4wd"], 0), (["žero"], ["特装"], 0)])
+        brands, models, _ = chance.choice([*_PAIRS, *_PAIRS[:1] * 8, *unlisted])
         rows.append(
             (
                 7_000_000_000_000 + key,
@@ -144,7 +145,8 @@ def ad_rows() -> list[tuple]:
         price = float((year - 1995) * (tier + 1) * 200_000 + chance.randrange(0, 500_000, 1000))
         mileage = _sometimes(chance, float(chance.randrange(200_000)), [None, NAN])
         year = _sometimes(chance, year, [None])
-        rows.append((3 * key, year, mileage, tier, 1, chance.choice([None, NAN]), _sometimes(chance, price, [None, NAN, 0.0])))
+        features = year, mileage, tier, 1, chance.choice([None, NAN])
+        rows.append((3 * key, *features, _sometimes(chance, price, [None, NAN, 0.0])))
     return rows
 
 
@@ -201,8 +203,9 @@ def write_models(folder: Path) -> None:
     text, number, texts = pa.string(), pa.float64(), pa.list_(pa.string())
     model_columns = "model_name model_family target_column bias learning_rate features".split()
     node_columns = "model_name tree_no node_no node_kind feature threshold left_values leaf_value cover".split()
+    model_types = [text, text, text, number, number, texts]
     node_types = [text, pa.int32(), pa.int32(), text, text, number, texts, number, pa.int64()]
-    write_rows(models, pa.schema(zip(model_columns, [text] * 3 + [number] * 2 + [texts])), folder / "saved_models.parquet")
+    write_rows(models, pa.schema(zip(model_columns, model_types)), folder / "saved_models.parquet")
     write_rows(nodes, pa.schema(zip(node_columns, node_types)), folder / "model_nodes.parquet")
 
 

@@ -86,7 +86,8 @@ class PlainModel:
 
     def shapley_values(self, row) -> list[float]:
         features, values = self.model.features, self.inputs(row)
-        sets = [frozenset(chosen) for size in range(len(features) + 1) for chosen in itertools.combinations(features, size)]
+        sizes = range(len(features) + 1)
+        sets = [frozenset(chosen) for size in sizes for chosen in itertools.combinations(features, size)]
         worth = {known: self.worth(values, known) for known in sets}
         return [
             sum(

@@ -53,7 +53,7 @@ def test_each_split_is_the_best_of_those_on_offer():
         partials = [search.partial_sums(bins[:, part::3], (rows + 1j * residual)[part::3]) for part in range(3)]
         grown = search.outcome(search.answer(partials).tobytes())
         for before, after, offers in zip(wave.trees, grown.trees, search.candidates.tolist()):
-            cuts = [(f, cut) for f, offset, shift in offers for cut in range((1 << shift) - 1 - offset, 256, 1 << shift)]
+            cuts = [(f, cut) for f, offset, shift in offers for cut in range(2**shift - 1 - offset, 256, 2**shift)]
             assert gain(after) == pytest.approx(max(gain((*before, cut)) for cut in cuts))
         wave = grown
 
@@ -120,7 +120,8 @@ def test_a_search_scores_what_separate_fits_on_the_other_folds_predict(train):
         scores[place, fold] = metrics(scored, "price_m").first().r2
 
     search = tuning.search_boosted(train, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2)
-    expected = [(p.trees, p.depth, p.learning_rate, r2.mean(), r2.std(), rank) for p, r2, rank in zip(candidates, scores, (2, 3, 1))]
+    ranked = zip(candidates, scores, (2, 3, 1))
+    expected = [(p.trees, p.depth, p.learning_rate, r2.mean(), r2.std(), rank) for p, r2, rank in ranked]
     assert_same_rows(search.scores, expected)
     assert search.best == candidates[2] and len(search.model.tree_sizes) == 15
     assert search.model.nodes.where("node_no = 1").first().cover == train.count()

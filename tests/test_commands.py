@@ -88,7 +88,8 @@ def test_an_exported_model_serves_pricing_and_monitoring(small, listing_files, t
 
 
 def test_quoting_writes_quotes_rejections_and_explanations(spark, odd, tmp_path, read):
-    run("quote", model=odd.folder, requests=odd.path("quote_requests"), listings=odd.path("car_listings"), output=tmp_path)
+    inputs = {"requests": odd.path("quote_requests"), "listings": odd.path("car_listings")}
+    run("quote", model=odd.folder, output=tmp_path, **inputs)
     assert read("quotes").count() + read("rejected").where("size(reasons) > 0").count() == 120
     assert read("top_features").count() == 7
     expected = explaining.top_drivers(spark, odd.folder).join(read("quotes"), "request_id", "left_semi")
@@ -133,5 +134,6 @@ def test_loading_and_merging_the_same_files_twice(spark, listing_files, tmp_path
 def test_the_remaining_streams(odd, tmp_path, read):
     run("stream-ingest", lines=odd.path("listing_lines"), store=tmp_path / "listings")
     assert read("listings/*/files").count() == 9
-    run("watch-requests", requests=odd.path("quote_requests"), listings=odd.path("car_listings"), store=tmp_path / "days")
+    inputs = {"requests": odd.path("quote_requests"), "listings": odd.path("car_listings")}
+    run("watch-requests", store=tmp_path / "days", **inputs)
     assert sum(row.request_count for row in read("days/*/figures").collect()) == 120

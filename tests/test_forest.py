@@ -102,7 +102,7 @@ def test_cut_back_forests_vote_like_forests_grown_to_that_size(spark, ads):
     binned, scale = forest.bin_rows(folded, "ad_id", FEATURES, "price_lkr")
     for place, fold in np.ndindex(len(candidates), 2):
         is_held_out = F.col("fold") == fold
-        nodes = forest.grow_forest(binned.subset(~is_held_out, "*"), scale, candidates[place])
+        nodes = forest.grow_forest(binned.where(~is_held_out), scale, candidates[place])
         separate = PriceModel(FOREST, "price_lkr", tuple(FEATURES), 0.0, 1.0, nodes)
         expected = predict(folded.where(is_held_out), separate).select("ad_id", "predicted")
         assert_same_rows(shared.where(is_held_out).select("ad_id", F.col("predictions")[place]), expected)

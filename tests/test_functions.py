@@ -73,7 +73,8 @@ def test_bounds_leave_nulls_and_equal_values_alone(spark):
     values = [0.0, 1.0, 2.0, 3.0, None]
     assert apply(spark, lambda value: clip(value, 1.0, 2.0), values, "double") == [1.0, 1.0, 2.0, 2.0, None]
     assert apply(spark, lambda value: clip(value, None, None), values, "double") == values
-    assert apply(spark, lambda value: is_outside(value, 1.0, 2.0), values, "double") == [True, False, False, True, False]
+    outside = apply(spark, lambda value: is_outside(value, 1.0, 2.0), values, "double")
+    assert outside == [True, False, False, True, False]
     assert not any(apply(spark, lambda value: is_outside(value, None, None), values, "double"))
 
 

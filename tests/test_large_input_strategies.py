@@ -44,8 +44,8 @@ def test_work_folders_are_new_and_shared(spark):
 
 def test_only_inputs_with_few_partitions_are_spread(spark):
     wide = spark.range(100, numPartitions=task_slots(spark))
-    assert spread(wide) is wide
-    assert spread(wide.coalesce(1)).rdd.getNumPartitions() == task_slots(spark)
+    assert spread(wide, "id") is wide
+    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == task_slots(spark)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

@@ -42,9 +42,18 @@ def fitted(listings):
 @pytest.fixture
 def two_by_two(spark):
     """One tree that tests x and then y, with the four rows that reach its leaves."""
-    inner = [(0, node_no, "number", name, 0.0, [], 0.0, cover) for node_no, name, cover in [(1, "x", 10), (2, "y", 6), (3, "y", 4)]]
-    leaves = [(0, node_no, "leaf", "", 0.0, [], *leaf) for node_no, leaf in enumerate([(10.0, 4), (20.0, 2), (30.0, 1), (50.0, 3)], 4)]
-    nodes = spark.createDataFrame(inner + leaves, NODE_SCHEMA)
+    nodes = spark.createDataFrame(
+        [
+            (0, 1, "number", "x", 0.0, [], 0.0, 10),
+            (0, 2, "number", "y", 0.0, [], 0.0, 6),
+            (0, 3, "number", "y", 0.0, [], 0.0, 4),
+            (0, 4, "leaf", "", 0.0, [], 10.0, 4),
+            (0, 5, "leaf", "", 0.0, [], 20.0, 2),
+            (0, 6, "leaf", "", 0.0, [], 30.0, 1),
+            (0, 7, "leaf", "", 0.0, [], 50.0, 3),
+        ],
+        NODE_SCHEMA,
+    )
     rows = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (1, 1)], "x int, y int")
     return rows, PriceModel(BOOSTED, "price", ("x", "unused", "y"), 0.0, 1.0, nodes)
 
@@ -58,9 +67,8 @@ def test_shapley_values_of_a_tree_worked_by_hand(two_by_two):
 def test_a_lone_leaf_predicts_a_constant_that_no_feature_explains(two_by_two):
     rows, model = two_by_two
     lone = replace(model, nodes=model.nodes.where("node_no = 4").withColumn("node_no", F.lit(1)))
-    assert {(row.predicted, row.base_value, *row.contributions) for row in explain(predict(rows, lone), lone).collect()} == {
-        (10, 10, 0, 0, 0)
-    }
+    explained = explain(predict(rows, lone), lone).collect()
+    assert {(row.predicted, row.base_value, *row.contributions) for row in explained} == {(10, 10, 0, 0, 0)}
     assert_same_rows(feature_importance(lone), [("unused", 0.0, 1), ("x", 0.0, 2), ("y", 0.0, 3)])
 
 
@@ -68,7 +76,8 @@ def test_signed_price_drivers_leave_out_the_other_side(two_by_two):
     rows, model = two_by_two
     explained = explain(rows.where("x = 0 and y = 1"), model)
     drivers = explanations.price_drivers(explained, model.features, signed=True)
-    assert_same_rows(drivers.select("direction", "driver_rank", "feature"), [("positive", 1, "y"), ("negative", 1, "x")])
+    expected = [("positive", 1, "y"), ("negative", 1, "x")]
+    assert_same_rows(drivers.select("direction", "driver_rank", "feature"), expected)
 
 
 def test_a_constant_side_has_no_correlation(two_by_two):
@@ -81,7 +90,8 @@ def test_a_constant_side_has_no_correlation(two_by_two):
 @pytest.mark.parametrize("name", ["current", "previous", "forest", "fitted"])
 def test_predictions_and_shapley_values_match_their_definitions(odd, listings, fitted, name):
     model = fitted if name == "fitted" else odd.model(name)
-    plain, rows = PlainModel(model), explain(predict(odd.ads() if name == "forest" else listings, model), model).collect()
+    table = odd.ads() if name == "forest" else listings
+    plain, rows = PlainModel(model), explain(predict(table, model), model).collect()
     for row in rows:
         assert row.predicted == pytest.approx(plain.predict(row), rel=1e-12)
         assert row.base_value + sum(row.contributions) == pytest.approx(row.predicted, rel=1e-12)
@@ -144,7 +154,7 @@ def test_a_model_with_a_lost_file_does_not_load(spark, fitted, tmp_path, lost):
             load_model(spark, str(damaged))
 
 
-@pytest.mark.parametrize("features, complaint", [((), "feature list is missing"), (("x",), "tests 'y'")])
+@pytest.mark.parametrize("features, complaint", [((), "feature list is missing"), (("x",), "feature list lacks")])
 def test_a_model_with_a_wrong_feature_list_does_not_load(spark, two_by_two, tmp_path, features, complaint):
     save_model(replace(two_by_two[1], features=features), str(tmp_path))
     with pytest.raises(ModelLoadError, match=complaint):

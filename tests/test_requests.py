@@ -11,7 +11,10 @@ from tests.support import assert_same_rows
 
 @pytest.fixture
 def listings(spark):
-    rows = [(1, "alba", "one", 2010, 1000.0, "cng", 1000.0, "cvt", 5.0), (2, "borun", "two", 2020, 9000.0, "cng", 1000.0, "cvt", None)]
+    rows = [
+        (1, "alba", "one", 2010, 1000.0, "cng", 1000.0, "cvt", 5.0),
+        (2, "borun", "two", 2020, 9000.0, "cng", 1000.0, "cvt", None),
+    ]
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 

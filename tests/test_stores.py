@@ -104,7 +104,8 @@ def test_an_upsert_can_be_repeated_and_rewrites_only_its_months(spark, odd, tmp_
     store.upsert(second_run)
     upserted = store.quotes().collect()
     assert {row.outcome for row in upserted} == {"kept", "updated", "inserted"}
-    assert sorted(path.name for path in max(tmp_path.iterdir()).glob("quotes/*=*")) == ["month=2026-01-01", "month=2026-02-01"]
+    rewritten = max(tmp_path.iterdir()).glob("quotes/*=*")
+    assert sorted(path.name for path in rewritten) == ["month=2026-01-01", "month=2026-02-01"]
 
     store.upsert(second_run)
     assert_same_rows(store.quotes(), upserted)
