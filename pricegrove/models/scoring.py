@@ -19,7 +19,7 @@ def predict(rows: DataFrame, model: PriceModel, output: str = "predicted") -> Da
     scored = model.with_inputs(rows).withColumn("_leaves", F.lit(0.0))
     for place, trees in enumerate(model.tree_groups()):
         # Finishing each group before the next keeps one of them in memory at a time.
-        scored = checkpoint(scored) if place else scored
+        scored = checkpoint(scored) if place and not rows.isStreaming else scored
         scored = scored.withColumn("_leaves", F.col("_leaves") + leaf_sum(trees))
     return scored.select(*rows.columns, (model.bias + F.col("_leaves") / model.divisor).alias(output))
 

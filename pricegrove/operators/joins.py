@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.operators.staging import Staged, checkpoint, stage
 from pricegrove.session import BROADCAST_BYTES
 
+_STREAM_PIECES = 16
+
 
 def lookup(facts: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``facts`` (``left`` or ``inner``) without piling a hot key onto one task.
@@ -18,15 +20,14 @@ def lookup(facts: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how
     measured = table if isinstance(table, Staged) else stage(table)
     if measured.size <= BROADCAST_BYTES.of(facts.sparkSession):
         return facts.join(F.broadcast(measured.frame), list(keys), how)
+    if facts.isStreaming:
+        # A stream's keys cannot be counted ahead, so every key is cut into pieces.
+        return _join_in_pieces(facts, measured.frame, list(keys), how, F.lit(_STREAM_PIECES))
     return salted_join(facts, measured.frame, list(keys), how)
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Shuffle join that cuts each key with more than a partition's worth of facts into pieces.
-
-    Only the table rows of those keys are copied. A fact's piece follows from the partition it is
-    read from, so a task that is run again sends it to the same place.
-    """
+    """Shuffle join that cuts only the keys with more than a partition's worth of facts into pieces."""
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = checkpoint(facts.groupBy(keys).agg(F.count("*").alias("_facts")))
     fair_share = (counts.agg(F.sum("_facts")).first()[0] or 0) // partitions + 1
@@ -36,7 +37,15 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
             *keys, F.ceil(F.col("_facts") / fair_share).cast("int").alias("_pieces")
         )
     )
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salted = facts.join(hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = table.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.drop("_pieces").join(copied.drop("_pieces").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    marked_facts, marked_table = facts.join(hot_keys, keys, "left"), table.join(hot_keys, keys, "left")
+    return _join_in_pieces(marked_facts, marked_table, keys, how, F.coalesce("_pieces", F.lit(1)))
+
+
+def _join_in_pieces(facts: DataFrame, table: DataFrame, keys: list[str], how: str, pieces: Column) -> DataFrame:
+    """Copy each table row to all pieces of its key, and send each fact to one of them.
+
+    A fact's piece follows from the partition it is read from, so a retried task sends it to the same place.
+    """
+    salted = facts.withColumn("_salt", F.spark_partition_id() % pieces).drop("_pieces")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -166,13 +166,11 @@ def _choice_columns(listings: DataFrame) -> list[str]:
 
 def _listed_choices(listings: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct standardised ``column_name`` and ``category``, with the ``brand`` of each model, in one scan."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (F.col("brand") if name == "model" else F.lit("")).alias("brand"),
-            F.col(name).alias("category"),
-        )
-        for name in columns
-    ]
-    spellings = listings.select(F.inline(F.array(*entries))).distinct()
+    brand = F.col("brand") if "model" in columns else F.lit("")
+    spellings = (
+        listings.withColumn("_brand", brand)
+        .unpivot(["_brand"], columns, "column_name", "category")
+        .selectExpr("column_name", "if(column_name = 'model', _brand, '') as brand", "category")
+        .distinct()
+    )
     return spellings.withColumns({name: standardize_text(F.col(name)) for name in ("brand", "category")}).distinct()

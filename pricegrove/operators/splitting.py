@@ -66,6 +66,7 @@ def with_folds(rows: DataFrame, key: str, folds: dict[str, int], seed: int = SEE
 def split_shares(rows: DataFrame) -> DataFrame:
     """The ``row_count`` and ``share_pct`` of each split that has rows."""
     sizes = rows.groupBy("split").agg(F.count("*").alias("row_count"))
+    # The window spans one row per split.
     return sizes.withColumn("share_pct", 100 * F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
 
 

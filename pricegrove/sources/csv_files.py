@@ -4,26 +4,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricegrove.operators.joins import lookup
+from pricegrove.operators.ranking import number_rows
 from pricegrove.operators.staging import checkpoint
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, count_files: bool = False) -> DataFrame:
     """Read ``file_id``, ``line_no`` and ``line_text`` from a file, folder or glob.
 
-    A file's id is the hash of its path, so loading it again gives the same keys. Large files are read
-    block by block in parallel, and each block's line numbers are shifted by the blocks before it.
+    A file's id is the hash of its path, so it keeps its keys whatever is delivered with it. With
+    ``count_files`` it is the file's place in path order, which stays the same wherever the folder lies.
+    Large files are read block by block in parallel, and line numbers are shifted by the blocks before.
     """
     lines = checkpoint(
         spark.read.text(path).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
     )
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block")) - F.col("lines")
-    shifts = blocks.select("file_id", "block", (lines_before - F.col("first")).alias("shift"))
-    return lookup(lines, shifts, ["file_id", "block"]).select(
+    blocks = checkpoint(
+        lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+    )
+    if count_files:
+        blocks = blocks.join(number_rows(blocks.select("file").distinct(), [], ["file"], "file_id"), "file")
+    else:
+        blocks = blocks.withColumn("file_id", F.xxhash64("file"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
+    shifts = blocks.select("file", "block", "file_id", (lines_before - F.col("first")).alias("shift"))
+    return lookup(lines, shifts, ["file", "block"]).select(
         "file_id", (F.col("position") + F.col("shift")).cast("int").alias("line_no"), "line_text"
     )

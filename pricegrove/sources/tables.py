@@ -50,7 +50,7 @@ def read_csv_lines(spark: SparkSession, path: str, file_format: str = "parquet")
 def read_listings(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Raw listings in their declared schema. The sound records of CSV files are given ids."""
     if _is_csv(file_format):
-        return listings_from_lines(read_lines(spark, path))
+        return listings_from_lines(read_lines(spark, path, count_files=True))
     return spark.read.schema(LISTING_SCHEMA).parquet(path)
 
 
@@ -71,7 +71,7 @@ def read_ads(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
     """
     if not _is_csv(file_format):
         return spark.read.parquet(path)
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, path, count_files=True)
     columns = {name: name for name in records.header_names(lines) if name != AD_ID}
     return records.with_row_ids(records.numeric_table(records.judge(lines, columns), columns), AD_ID)
 

@@ -10,6 +10,9 @@ from pricegrove.operators.staging import checkpoint
 from pricegrove.session import default_setting
 from pricegrove.sources.commits import CommitFolder
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+_BATCH_BYTES = 64 << 30
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,7 +23,7 @@ def read_arriving(spark: SparkSession, path: str, schema: str) -> DataFrame:
         # The file source takes a plain path for a folder, but accepts a pattern that matches one file.
         parent, name = split(path)
         path = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(path)
 
 
 def start_stream(

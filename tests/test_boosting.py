@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricegrove.learning import tuning
-from pricegrove.learning.boosting import BoostingParams
+from pricegrove.learning.boosting import Booster, BoostingParams
 from pricegrove.learning.fitting import fit_boosted, fit_until_stalled
 from pricegrove.learning.symmetric import DAMPING, SplitSearch, Wave, draw_candidates, leaf_numbers
 from pricegrove.learning.validation import boosted_out_of_fold
@@ -82,6 +82,18 @@ def test_the_model_does_not_depend_on_partitions_or_strategies(spark, train, mod
     assert_same_rows(again.nodes, model.nodes, tolerance=0)
 
 
+def test_losing_the_cached_cells_midway_changes_nothing(spark, train):
+    numeric, fitted = train.withColumn("part", F.lit(0)), []
+    for lose_cache in (False, True):
+        with Booster(numeric, ["model_year", "engine_cc"], "price_m", [replace(PARAMS, depth=3)]) as booster:
+            booster.grow(60)
+            if lose_cache:
+                spark.catalog.clearCache()
+            booster.grow()
+            fitted.append(booster.trees())
+    assert fitted[0] == fitted[1]
+
+
 def test_unseen_and_missing_values_get_finite_predictions(spark, rows, model):
     unheard = ("Unheard", "Of", None, math.nan, "Steam", 1e300, None)
     odd = spark.createDataFrame([unheard, (None,) * 7], rows.select(*VEHICLE_COLUMNS).schema.simpleString())

@@ -33,9 +33,8 @@ def test_files_with_different_headers_become_one_keyed_table(spark, odd, tmp_pat
     (tmp_path / "b.csv").write_text('Price (M),Notes,Brand\n7,"new, unused",borun\n1,2,3,4\n')
     listings = read_listings(spark, str(tmp_path), "csv")
     assert listings.dtypes == odd.listings().dtypes
-    assert listings.select("listing_id").distinct().count() == 3
-    expected = [("alba", "one", 2018, 1000.0, None, None, "manual", 10.0), ("alba", "two", *[None] * 6)]
-    assert_same_rows(listings.drop("listing_id"), [*expected, ("borun", *[None] * 6, 7.0)])
+    expected = [(1, "alba", "one", 2018, 1000.0, None, None, "manual", 10.0), (2, "alba", "two", *[None] * 6)]
+    assert_same_rows(listings, [*expected, (3, "borun", *[None] * 6, 7.0)])
     assert read_optional_listings(spark, str(tmp_path / "b.csv"), "csv").collect()[0].asDict() == {"brand": "Borun"}
 
 
