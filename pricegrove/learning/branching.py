@@ -4,12 +4,13 @@ Every random choice is a hash of the seed, the tree and the row or node. A tree
 same whether a node's histogram is summed across the cluster or within one task.
 """
 
+import itertools
 from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from pricegrove.learning.exchange import records
+from pricegrove.learning.exchange import joined, records
 
 # ``rows`` counts distinct rows, ``draws`` their copies in the bootstrap sample and ``total`` sums the
 # copies' labels. A leaf has the feature -1.
@@ -17,6 +18,9 @@ _TOTALS = [("rows", "f8"), ("draws", "f8"), ("total", "f8")]
 NODE = np.dtype([("tree_no", "i4"), ("node_no", "i4"), ("feature", "i4"), ("cut", "i4"), *_TOTALS])
 HISTOGRAM = np.dtype([("key", "i8"), *_TOTALS])
 
+# Nodes are grown together in groups of about this many rows, which fit a core's cache.
+GROUP_ROWS = 10_000
+
 _BINS = 256
 
 # A row is drawn a Poisson number of times with mean 1. This maps 16 random bits to that number.
@@ -106,21 +110,26 @@ class Splitter(NamedTuple):
         self, nodes: np.ndarray, place: np.ndarray, bins: np.ndarray, draws: np.ndarray, total: np.ndarray
     ) -> np.ndarray:
         """The nodes and everything below them, given all of their rows."""
-        finished = []
-        while len(nodes):
+        finished, groups = [], [(nodes, place, bins, draws, total)]
+        while groups:
+            nodes, place, bins, draws, total = groups.pop()
             candidates = self.candidates(nodes)
             nodes, children = self.split(nodes, candidates, self.histogram(candidates, place, bins, draws, total))
             is_open = self.can_split(children)
-            finished += [nodes, children[~is_open]]
+            finished += [nodes, children.compress(~is_open)]
 
             next_place = np.full((len(nodes), 2), -1)
             next_place[nodes["feature"] >= 0] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
             tested = bins.take(np.arange(0, bins.size, self.features) + nodes["feature"].take(place))
             place = next_place.take(2 * place + (tested > nodes["cut"].take(place)))
-            active = np.flatnonzero(place >= 0)
-            place, bins, draws, total = (column.take(active, axis=0) for column in (place, bins, draws, total))
-            nodes = children[is_open]
-        return sort_nodes(np.concatenate(finished))
+
+            nodes = children.compress(is_open)
+            middle = len(nodes) // 2 if nodes["rows"].sum() > 2 * GROUP_ROWS else 0
+            for start, stop in itertools.pairwise(sorted({0, middle, len(nodes)})):
+                own = np.flatnonzero((place >= start) & (place < stop))
+                columns = (column.take(own, axis=0) for column in (place - start, bins, draws, total))
+                groups.append((nodes[start:stop], *columns))
+        return sort_nodes(joined(finished, NODE))
 
 
 def address_of(entries: np.ndarray) -> np.ndarray:

@@ -75,6 +75,11 @@ def records(dtype: np.dtype, *columns: np.ndarray | float) -> np.ndarray:
     return packed
 
 
+def joined(arrays: Iterable[np.ndarray | bytes], dtype: np.dtype) -> np.ndarray:
+    """Structured arrays end to end, read-only. ``np.concatenate`` would copy them field by field."""
+    return np.frombuffer(b"".join(arrays), dtype)
+
+
 def _as_arrays(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> KeyedArrays:
     for batch in batches:
         for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):

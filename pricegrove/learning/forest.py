@@ -23,8 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.learning.binning import Scale, binned_columns, measure_scales
-from pricegrove.learning.branching import HISTOGRAM, NODE, Splitter, address_of, sort_nodes
-from pricegrove.learning.exchange import KeyedArrays, arrays_by_key, records, reduce_arrays, shuffle_arrays, to_arrays
+from pricegrove.learning.branching import GROUP_ROWS, HISTOGRAM, NODE, Splitter, address_of, sort_nodes
+from pricegrove.learning.exchange import (
+    KeyedArrays,
+    arrays_by_key,
+    joined,
+    records,
+    reduce_arrays,
+    shuffle_arrays,
+    to_arrays,
+)
 from pricegrove.models.arrays import numbers, unpack_rows
 from pricegrove.models.model import NODE_SCHEMA
 from pricegrove.models.trees import Routes
@@ -42,8 +50,9 @@ Subtrees = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _BINS = 255
 _MAX_DEPTH = 30
-# The subtrees of one task hold about this many rows in all, and small ones are grown this many rows at a time.
-_TASK_ROWS, _GROUP_ROWS = 4_000_000, 20_000
+# A task grows subtrees with about this many rows in all, one lot after another. Larger lots share more
+# of their shuffled rows, and more of them even out the tasks.
+_TASK_ROWS, _LOTS_PER_TASK = 64_000_000, 12
 
 
 @dataclass(frozen=True)
@@ -90,7 +99,7 @@ class Planting(NamedTuple):
 
     def grow(self, roots: np.ndarray, sample: Sample) -> Subtrees:
         """Grow subtrees whose roots all the rows have reached, a few at a time."""
-        step = math.ceil(_GROUP_ROWS / len(sample.label))
+        step = math.ceil(GROUP_ROWS / len(sample.label))
         for group in np.split(roots, range(step, len(roots), step)):
             draws = np.array([self.draws(tree_no, sample) for tree_no in group["tree_no"].tolist()])
             place, row = np.nonzero(draws > 0)
@@ -189,7 +198,7 @@ def finish_subtrees(rows: Staged, forests: list[Trunks], harvest: Harvest, schem
     plantings, slots = [trunks.planting for trunks in forests], task_slots(rows.frame.sparkSession)
     work = sum(trunks.nodes["rows"][trunks.is_open].sum() for trunks in forests)
     partitions = slots * max(round(work / (_TASK_ROWS * slots)), 1)
-    lots, lot_of_node = _pack_lots(forests, work / partitions / 8)
+    lots, lot_of_node = _pack_lots(forests, work / partitions / _LOTS_PER_TASK)
     parcel = np.dtype([*zip(Sample._fields, ("i8", "f8", "i4", f"({plantings[0].splitter.features},)u1"))])
 
     def dispatch(chunk: pa.RecordBatch) -> KeyedArrays:
@@ -203,7 +212,7 @@ def finish_subtrees(rows: Staged, forests: list[Trunks], harvest: Harvest, schem
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot, parcels in arrays_by_key(batches, parcel):
-            arrived = np.frombuffer(b"".join(parcels), parcel)
+            arrived = joined(parcels, parcel)
             sample = Sample(*(np.ascontiguousarray(arrived[name]) for name in Sample._fields))
             for forest, roots in lots[lot].items():
                 yield from harvest(forest, plantings[forest].grow(roots, sample), sample)
@@ -249,7 +258,7 @@ def _split_level(rows: DataFrame, forests: list[Trunks], large: list[np.ndarray]
     for trunks, wanted, frontier, first in zip(forests, large, frontiers, first_key.tolist()):
         # A root whose bootstrap sample is empty gets no answer, and stays as it is.
         answers = (families.get(key) or node.tobytes() for key, node in enumerate(frontier, first))
-        nodes = sort_nodes(np.concatenate([trunks.nodes[~wanted], np.frombuffer(b"".join(answers), NODE)]))
+        nodes = sort_nodes(joined([trunks.nodes[~wanted], *answers], NODE))
         nodes["cut"][(nodes["feature"] < 0) & np.isin(address_of(nodes), address_of(frontier))] = -1
         grown.append(Trunks(trunks.planting, nodes))
     return grown

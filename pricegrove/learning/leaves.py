@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-from pricegrove.learning.exchange import records
+from pricegrove.learning.exchange import joined, records
 
 SUMS = np.dtype([("key", "i8"), ("rows", "f8"), ("residual", "f8")])
 
@@ -42,7 +42,7 @@ class LeafOverlaps:
             own = np.flatnonzero(table[:, earlier])
             found["residual"][np.searchsorted(keys, own * (earlier + 1) + earlier)] = np.bincount(line, residual)[own]
             sums.append(found)
-        return np.frombuffer(b"".join(sums), SUMS)
+        return joined(sums, SUMS)
 
     def solve(self, sums: np.ndarray, rate: float, damping: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Each leaf's rows and value, from all rows' sums in key order.
@@ -66,7 +66,7 @@ def add_sums(partials: Iterable[np.ndarray]) -> np.ndarray:
     """Add up arrays of ``SUMS`` that are each in key order, holding two of them at a time."""
     total = np.empty(0, SUMS)
     for partial in partials:
-        both = np.frombuffer(b"".join([total, partial]), SUMS)
+        both = joined([total, partial], SUMS)
         both = both.take(np.argsort(both["key"], kind="stable"))
         is_new = np.diff(both["key"], prepend=-1) > 0
         place = is_new.cumsum() - 1

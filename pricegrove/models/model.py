@@ -97,7 +97,7 @@ class PriceModel:
 def input_columns(trees: Trees) -> list[Column]:
     """What a task needs to route rows through the trees. If they test nothing, a constant marks each row."""
     tested = [F.col(_INPUT + name).cast("string" if kind == CATEGORY else "double") for name, kind in trees.inputs]
-    return tested or [F.lit(0.0)]
+    return [column.alias(f"input_{place}") for place, column in enumerate(tested or [F.lit(0.0)])]
 
 
 def tree_ranges(sizes: list[Row], measure: str, limit: int) -> Iterator[tuple[int, int]]:

@@ -4,7 +4,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import forest, tuning
+from pricegrove.learning import branching, forest, tuning
+from pricegrove.learning.exchange import records
 from pricegrove.learning.fitting import fit_forest
 from pricegrove.learning.forest import ForestParams
 from pricegrove.learning.validation import forest_out_of_fold
@@ -83,6 +84,15 @@ def test_the_forest_is_the_same_wherever_its_nodes_are_grown(spark, ads):
         assert_same_rows(across_tasks.nodes, in_tasks.nodes, tolerance=0)
 
 
+def test_growing_large_nodes_in_groups_changes_nothing(monkeypatch):
+    chance = np.random.default_rng(5)
+    bins, label = chance.integers(200, size=(3000, 4), dtype=np.uint8), chance.integers(1000, size=3000).astype(float)
+    root, splitter = records(branching.NODE, [0], 1, -1, 0, 0, 0, 0), ForestParams(depth=12).splitter(4)
+    together = splitter.grow(root, np.zeros(3000, int), bins, np.ones(3000), label)
+    monkeypatch.setattr(branching, "GROUP_ROWS", 20)
+    assert splitter.grow(root, np.zeros(3000, int), bins, np.ones(3000), label).tolist() == together.tolist()
+
+
 def test_a_single_row_gives_its_own_price(ads):
     lone = checkpoint(ads.where("price_lkr > 0").limit(1))
     model = fit_forest(lone, "ad_id", FEATURES, "price_lkr", ForestParams(trees=8))

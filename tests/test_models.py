@@ -13,7 +13,7 @@ from pricegrove.learning.forest import ForestParams
 from pricegrove.learning.refit import refit_leaves
 from pricegrove.models.importance import feature_importance
 from pricegrove.models.model import BOOSTED, NODE_SCHEMA, PriceModel
-from pricegrove.models.scoring import predict
+from pricegrove.models.scoring import learning_curve, predict
 from pricegrove.models.shapley import explain
 from pricegrove.operators import explanations
 from pricegrove.operators.cleaning import standardize
@@ -69,6 +69,9 @@ def test_a_lone_leaf_predicts_a_constant_that_no_feature_explains(two_by_two):
     lone = replace(model, nodes=model.nodes.where("node_no = 4").withColumn("node_no", F.lit(1)))
     explained = explain(predict(rows, lone), lone).collect()
     assert {(row.predicted, row.base_value, *row.contributions) for row in explained} == {(10, 10, 0, 0, 0)}
+    priced = rows.withColumns({"split": F.lit("train"), "price": F.lit(13.0)})
+    assert_same_rows(learning_curve(priced, lone), [("train", 0, 3.0, True)])
+    assert_same_rows(refit_leaves(priced, lone).leaves, [(0, 1, 4, 13.0)])
     assert_same_rows(feature_importance(lone), [("unused", 0.0, 1), ("x", 0.0, 2), ("y", 0.0, 3)])
 
 
