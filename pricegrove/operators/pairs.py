@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pricegrove.operators.cleaning import standardize
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.ranking import number_rows
-from pricegrove.operators.staging import Staged
 from pricegrove.schema import PAIR
 
 # Pairs with fewer than RARE_BELOW listings are reported; those with at most DROP_UP_TO are not trained on.
@@ -28,15 +27,10 @@ def common_pairs(counts: DataFrame, drop_up_to: int = DROP_UP_TO) -> DataFrame:
     return counts.where(F.col("listing_count") > drop_up_to).select(*PAIR)
 
 
-def keep_pairs(listings: DataFrame, pairs: DataFrame | Staged) -> DataFrame:
-    """The standardised listings of the given distinct pairs."""
+def drop_rare(listings: DataFrame, counts: DataFrame, drop_up_to: int = DROP_UP_TO) -> DataFrame:
+    """Standardise listings and leave out those whose pair is counted at most ``drop_up_to`` times."""
     # A semi join would be pushed below the projection and standardise brand and model twice.
-    return lookup(standardize(listings), pairs, PAIR, "inner").select(*listings.columns)
-
-
-def drop_rare(listings: DataFrame, drop_up_to: int = DROP_UP_TO) -> DataFrame:
-    """Standardise listings and leave out those whose pair is listed at most ``drop_up_to`` times."""
-    return keep_pairs(listings, common_pairs(count_pairs(listings), drop_up_to))
+    return lookup(standardize(listings), common_pairs(counts, drop_up_to), PAIR, "inner").select(*listings.columns)
 
 
 def filtering_effect(counts: DataFrame, column_count: int, drop_up_to: int = DROP_UP_TO) -> DataFrame:

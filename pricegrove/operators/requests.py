@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.functions.numbers import is_outside, truncate
-from pricegrove.functions.text import standardize_text
 from pricegrove.operators.cleaning import standardize
 from pricegrove.operators.distributions import Bounds, exact_bounds
 from pricegrove.operators.joins import lookup
@@ -68,15 +67,15 @@ def choice_lists(listings: DataFrame) -> DataFrame:
     lists = [_listed_choices(listings, listed).drop("brand")] if listed else []
     for name, values in DEFAULT_CHOICES.items():
         if name not in listed:
-            defaults = [(name, value) for value in values]
-            lists.append(listings.sparkSession.createDataFrame(defaults, "column_name string, category string"))
-    return number_rows(reduce(DataFrame.unionByName, lists), ["column_name"], ["category"], "sort_no")
+            defaults = [(name, value, 0) for value in values]
+            lists.append(listings.sparkSession.createDataFrame(defaults, ["column_name", "category", "listing_count"]))
+    return number_rows(reduce(DataFrame.union, lists), ["column_name"], ["category"], "sort_no").drop("listing_count")
 
 
 def model_lists(listings: DataFrame) -> DataFrame:
     """The sorted models of every brand, one per row because a brand may have any number of them."""
-    models = _listed_choices(listings, ["model"]).select("brand", F.col("category").alias("model"))
-    return number_rows(models, ["brand"], ["model"], "sort_no", group_size="model_count")
+    numbered = number_rows(_listed_choices(listings, ["model"]), ["brand"], ["category"], "sort_no", "model_count")
+    return numbered.select("brand", F.col("category").alias("model"), "sort_no", "model_count")
 
 
 def prepare_requests(requests: DataFrame) -> DataFrame:
@@ -165,12 +164,16 @@ def _choice_columns(listings: DataFrame) -> list[str]:
 
 
 def _listed_choices(listings: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct standardised ``column_name`` and ``category``, with the ``brand`` of each model, in one scan."""
-    brand = F.col("brand") if "model" in columns else F.lit("")
+    """``listing_count`` per ``column_name`` and standardised ``category``, and for models per ``brand`` too.
+
+    Raw spellings are counted first, in one scan, so that each is standardised once. Spark would merge
+    two plain ``distinct`` steps and standardise every row.
+    """
     spellings = (
-        listings.withColumn("_brand", brand)
+        listings.withColumn("_brand", F.col("brand") if "model" in columns else F.lit(""))
         .unpivot(["_brand"], columns, "column_name", "category")
-        .selectExpr("column_name", "if(column_name = 'model', _brand, '') as brand", "category")
-        .distinct()
+        .groupBy("column_name", F.expr("if(column_name = 'model', _brand, '')").alias("brand"), "category")
+        .count()
     )
-    return spellings.withColumns({name: standardize_text(F.col(name)) for name in ("brand", "category")}).distinct()
+    choices = standardize(spellings, ["brand", "category"]).groupBy("column_name", "brand", "category")
+    return choices.agg(F.sum("count").alias("listing_count"))

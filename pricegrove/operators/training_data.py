@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 
 from pricegrove.operators.cleaning import without_nan
 from pricegrove.operators.features import labelled
-from pricegrove.operators.pairs import drop_rare
+from pricegrove.operators.pairs import count_pairs, drop_rare
 from pricegrove.operators.splitting import with_split
 from pricegrove.schema import AD_ID, AD_PRICE, LISTING_ID, LISTING_PRICE
 
 
-def listing_training_set(listings: DataFrame) -> DataFrame:
+def listing_training_set(listings: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Standardised, priced listings of common pairs, each with its ``split``.
 
-    Unpriced listings count toward their pair. Numbers are neither clipped nor filled in.
+    Pairs are counted over all the listings, unpriced ones too, unless their ``counts`` are given.
+    Numbers are neither clipped nor filled in.
     """
-    return with_split(labelled(drop_rare(listings), LISTING_PRICE), LISTING_ID)
+    kept = drop_rare(listings, count_pairs(listings) if counts is None else counts)
+    return with_split(labelled(kept, LISTING_PRICE), LISTING_ID)
 
 
 def ad_training_set(ads: DataFrame) -> DataFrame:

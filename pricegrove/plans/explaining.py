@@ -9,7 +9,6 @@ from pricegrove.operators import explanations
 from pricegrove.operators.cleaning import standardize
 from pricegrove.operators.requests import prepare_requests
 from pricegrove.operators.splitting import TRAIN, only
-from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import LISTING_ID, REQUEST_ID
 from pricegrove.sources.model_store import read_models, read_nodes
 from pricegrove.sources.tables import Tables
@@ -62,4 +61,4 @@ def top_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _explained_train(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, tuple[str, ...]]:
     tables = Tables(spark, sf_dir)
     model = tables.model()
-    return explain(only(listing_training_set(tables.listings()), TRAIN), model), model.features
+    return explain(only(tables.kept_listings(), TRAIN), model), model.features

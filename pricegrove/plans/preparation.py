@@ -7,7 +7,7 @@ from pricegrove.jobs.training_set import build_training_set, filter_listings
 from pricegrove.operators import distributions, encoding, splitting
 from pricegrove.operators.cleaning import standardize, winsorize
 from pricegrove.operators.features import describe_features
-from pricegrove.operators.staging import checkpoint, spread
+from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import ad_training_set, listing_training_set
 from pricegrove.schema import AD_ID, AD_PRICE, LISTING_ID, LISTING_PRICE, OUTLIER_COLUMNS, TEXT_COLUMNS
 from pricegrove.session import new_work_folder
@@ -89,8 +89,7 @@ def encode_ordered_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _kept_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows = listing_training_set(spread(Tables(spark, sf_dir).listings(), LISTING_ID))
-    return rows.select(LISTING_ID, "split", *TEXT_COLUMNS, LISTING_PRICE)
+    return Tables(spark, sf_dir).kept_listings().select(LISTING_ID, "split", *TEXT_COLUMNS, LISTING_PRICE)
 
 
 def _stack_tables(of_listings: DataFrame, of_ads: DataFrame) -> DataFrame:

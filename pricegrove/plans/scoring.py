@@ -45,7 +45,7 @@ def model_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each kept listing's features beside its price, prediction and errors."""
     tables = Tables(spark, sf_dir)
-    scored = predict(listing_training_set(tables.listings()), tables.model())
+    scored = predict(tables.kept_listings(), tables.model())
     shown = scored.select(LISTING_ID, "split", *VEHICLE_COLUMNS, LISTING_PRICE, "predicted")
     return evaluation.with_errors(shown, LISTING_PRICE)
 
@@ -64,9 +64,8 @@ def worst_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def error_analysis_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the error analysis of the saved model, and return each split's share of extreme errors."""
-    tables = Tables(spark, sf_dir)
-    rows = listing_training_set(tables.listings())
-    return analyze_errors(rows, tables.model(), new_work_folder(spark, "error-analysis"))["extreme_rates"]
+    tables, output = Tables(spark, sf_dir), new_work_folder(spark, "error-analysis")
+    return analyze_errors(tables.kept_listings(), tables.model(), output)["extreme_rates"]
 
 
 def error_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -137,7 +136,7 @@ def default_price_list(spark: SparkSession, sf_dir: str, current_year: int = 202
 def saved_model_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved boosted model's error on each split after every tree, and where it is lowest."""
     tables = Tables(spark, sf_dir)
-    return learning_curve(listing_training_set(tables.listings()), tables.model())
+    return learning_curve(tables.kept_listings(), tables.model())
 
 
 def _priced(tables: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ from pricegrove.operators.explanations import by_feature
 from pricegrove.operators.features import feature_names
 from pricegrove.operators.splitting import TRAIN, VALIDATION, only, with_folds
 from pricegrove.operators.staging import checkpoint, spread
-from pricegrove.operators.training_data import ad_training_set, listing_training_set
+from pricegrove.operators.training_data import ad_training_set
 from pricegrove.schema import AD_ID, AD_PRICE, LISTING_ID, LISTING_PRICE, OUTLIER_COLUMNS, REQUEST_ID, VEHICLE_COLUMNS
 from pricegrove.session import new_work_folder
 from pricegrove.sources.model_store import save_model
@@ -133,14 +133,14 @@ def clipping_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refit_leaf_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Boost the saved model's leaves anew on today's train listings, save it elsewhere, and return the leaves."""
     tables = Tables(spark, sf_dir)
-    refit = refit_leaves(only(listing_training_set(spread(tables.listings(), LISTING_ID)), TRAIN), tables.model())
+    refit = refit_leaves(only(tables.kept_listings(), TRAIN), tables.model())
     save_model(refit.model, new_work_folder(spark, "model"))
     return refit.leaves
 
 
 def _listings(spark: SparkSession, sf_dir: str, *splits: str) -> DataFrame:
     """The stored training set of the listings, or some of its splits."""
-    rows = listing_training_set(spread(Tables(spark, sf_dir).listings(), LISTING_ID))
+    rows = Tables(spark, sf_dir).kept_listings()
     return checkpoint(only(rows, *splits) if splits else rows)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricegrove.models.model import BOOSTED, FOREST, NODE_SCHEMA, PriceModel
 from pricegrove.operators.encoding import TargetEncoding
 from pricegrove.operators.staging import stage
-from pricegrove.sources.files import write_table
+from pricegrove.sources.files import exists, write_table
 
 MODELS, NODES, CATEGORIES = "saved_models.parquet", "model_nodes.parquet", "model_categories.parquet"
 
@@ -103,6 +103,8 @@ def _rows_of(table: DataFrame, name: str) -> DataFrame:
 
 
 def _model_row(spark: SparkSession, folder: str, name: str) -> Row:
+    if not exists(spark, f"{folder}/{MODELS}"):
+        raise ValueError(f"there is no {MODELS}")
     rows = read_models(spark, folder).where(F.col("model_name") == name).head(2)
     if len(rows) != 1:
         raise ValueError(f"{MODELS} must list it exactly once")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pricegrove.models.model import PriceModel
 from pricegrove.operators import records
-from pricegrove.operators.staging import checkpoint
+from pricegrove.operators.pairs import count_pairs
+from pricegrove.operators.staging import checkpoint, spread
+from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import AD_ID, LINE_SCHEMA, LISTING_ID, LISTING_SCHEMA, REQUEST_SCHEMA, VEHICLE_COLUMNS
 from pricegrove.sources.csv_files import read_lines
 from pricegrove.sources.files import exists
@@ -29,6 +31,11 @@ class Tables:
     def listings(self) -> DataFrame:
         return read_listings(self.spark, self.path("car_listings"))
 
+    def kept_listings(self) -> DataFrame:
+        """The listings' training set, shared among all cores for costly work on each row."""
+        listings = self.listings()
+        return listing_training_set(spread(listings, LISTING_ID), count_pairs(listings))
+
     def lines(self) -> DataFrame:
         return read_csv_lines(self.spark, self.path("listing_lines"))
 
