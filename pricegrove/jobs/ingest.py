@@ -59,7 +59,7 @@ class ListingStore:
         arrived, new_headers = records.record_lines(lines), records.headers(lines)
         due, usable_headers = arrived, new_headers
         if self.folder.has():
-            known = checkpoint(self._headers().join(lines.select("file_id").distinct(), "file_id"))
+            known = checkpoint(lookup(self._headers(), lines.select("file_id").distinct(), ["file_id"], "inner"))
             new_headers = checkpoint(new_headers.join(known, "file_id", "left_anti"))
             waiting = self._rejected().where(F.col("reason") == records.NO_HEADER).drop("reason")
             due = arrived.unionByName(lookup(waiting, new_headers.select("file_id"), ["file_id"], "inner"))

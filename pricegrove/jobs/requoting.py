@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrove.models.model import PriceModel
@@ -50,25 +50,31 @@ class QuoteStore:
             return
         fresh = checkpoint(quotes)
         stored = self.folder.latest_partitions("quotes", _QUOTES, _months(fresh))
-        old = stored.selectExpr(REQUEST_ID, "model_name as old_model", "predicted as old_predicted")
-        changes = checkpoint(
-            fresh.join(old, REQUEST_ID, "left")
-            .where("not (model_name <=> old_model and predicted <=> old_predicted)")
-            .withColumn("outcome", F.when(F.isnull("old_model"), "inserted").otherwise("updated"))
-            .drop("old_model")
+        both = stored.join(
+            fresh.withColumnsRenamed({"model_name": "new_model", "predicted": "new_price"}),
+            [REQUEST_ID, "request_day"],
+            "full",
         )
-        if months := _months(changes):
-            others = self.folder.latest_partitions("quotes", _QUOTES, months).join(changes, REQUEST_ID, "left_anti")
-            self._commit(others.unionByName(changes))
+        changed = F.expr("new_model is not null and not (new_model <=> model_name and new_price <=> predicted)")
+        changes = {
+            "model_name": F.col("new_model"),
+            "predicted": F.col("new_price"),
+            "old_predicted": F.col("predicted"),
+            "outcome": F.when(F.isnull("model_name"), "inserted").otherwise("updated"),
+        }
+        latest = {name: F.when(changed, value).otherwise(F.col(name)) for name, value in changes.items()}
+        merged = checkpoint(both.withColumns({**latest, "changed": changed}))
+        if months := _months(merged.where("changed")):
+            self._commit(merged.where(_month().isin(months)).select(*stored.columns))
 
     def _commit(self, quotes: DataFrame) -> None:
         with self.folder.commit("quotes") as commit:
-            write_table(_with_month(quotes), f"{commit}/quotes", partition_by="month")
+            write_table(quotes.withColumn("month", _month()), f"{commit}/quotes", partition_by="month")
 
 
-def _with_month(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("month", F.trunc("request_day", "month").cast("string"))
+def _month() -> Column:
+    return F.trunc("request_day", "month").cast("string")
 
 
 def _months(quotes: DataFrame) -> set[str]:
-    return {row.month for row in _with_month(quotes).select("month").distinct().collect()}
+    return {month for (month,) in quotes.select(_month()).distinct().collect()}

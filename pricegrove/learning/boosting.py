@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.learning.binning import binned_columns, measure_scales
-from pricegrove.learning.exchange import CHUNK_ROWS, KeyedArrays, map_arrays, records, reduce_arrays, to_arrays
+from pricegrove.learning.exchange import CHUNK_ROWS, KeyedArrays, map_arrays, records, reduce_sums, to_arrays
 from pricegrove.learning.leaves import SUMS
 from pricegrove.learning.symmetric import MAX_DEPTH, SPANS, LeafFit, SplitSearch, SymmetricTree, Wave, draw_candidates
 from pricegrove.models.arrays import numbers, unpack_rows
@@ -81,6 +81,7 @@ class Booster:
         )
         blocks = _blocks_per_part(cells.rows // parts, math.ceil(task_slots(self._spark) / parts))
         placed = cells.frame.repartitionById(parts * blocks, F.col("part") * blocks + F.pmod(F.hash("bins"), blocks))
+        self._blocks = parts * blocks
         cell = np.dtype(
             [("rows", "f8"), ("label", "f8"), ("fitted", "f8", (len(settings),)), ("bins", "u1", (len(features),))]
         )
@@ -118,8 +119,7 @@ class Booster:
         steps = [[run.next_step() for run in runs] for runs in self._runs]
         questions = [question for part in steps for step in part for question in step.questions]
         sums = map_arrays(self._cells, self._cell, lambda part, cells: _partial_sums(steps, part, cells))
-        reducers = min(len(questions), task_slots(self._spark))
-        answers = reduce_arrays(sums, SUMS, lambda key, partials: questions[key].answer(partials), reducers)
+        answers = reduce_sums(sums, SUMS, lambda key, parts: questions[key].answer(parts), len(questions), self._blocks)
         in_order = (answers[key] for key in range(len(questions)))
         for runs, part in zip(self._runs, steps):
             for run, step in zip(runs, part):

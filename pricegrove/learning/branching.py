@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pricegrove.learning.exchange import joined, records
+from pricegrove.learning.exchange import add_sums, joined, records
 
 # ``rows`` counts distinct rows, ``draws`` their copies in the bootstrap sample and ``total`` sums the
 # copies' labels. A leaf has the feature -1.
@@ -69,12 +69,9 @@ class Splitter(NamedTuple):
 
     def add_histograms(self, histograms: Iterable[np.ndarray]) -> np.ndarray:
         """Add up one node's histograms from any number of partitions, as that of node 0."""
-        summed = records(HISTOGRAM, np.arange(self.tried * _BINS), 0, 0, 0)
-        for histogram in histograms:
-            keys = histogram["key"] % len(summed)
-            for name, _ in _TOTALS:
-                summed[name][keys] += histogram[name]
-        return summed[summed["rows"] > 0]
+        summed = add_sums(histograms, HISTOGRAM)
+        summed["key"] %= self.tried * _BINS
+        return summed
 
     def node_of(self, histogram: np.ndarray) -> np.ndarray:
         return histogram["key"] // (self.tried * _BINS)

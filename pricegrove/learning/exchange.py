@@ -4,16 +4,18 @@ A row holds a whole array, so Spark moves thousands of sums for the price of one
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pricegrove.models.arrays import in_chunks
-from pricegrove.session import default_setting
+from pricegrove.session import FAN_IN, default_setting, task_slots
 
 KeyedArrays = Iterator[tuple[int, np.ndarray]]
 
@@ -53,20 +55,44 @@ def arrays_by_key(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterato
         yield key, map(itemgetter(1), group)
 
 
-def reduce_arrays(
-    arrays: DataFrame, dtype: np.dtype, combine: Callable[[int, Iterator[np.ndarray]], np.ndarray], partitions: int
+def reduce_sums(
+    partials: DataFrame,
+    dtype: np.dtype,
+    decide: Callable[[int, Iterator[np.ndarray]], np.ndarray],
+    keys: int,
+    senders: int,
 ) -> dict[int, bytes]:
-    """Combine each key's arrays on the executors, and fetch the small results."""
+    """Let executors ``decide`` on the partial sums of each of the first ``keys`` keys, and fetch the small results.
+
+    Every one of the ``senders`` partitions has something for every key. If they are many, their sums
+    are first added up in groups, as often as it takes for no task to hear from more than a few.
+    """
+    spark = partials.sparkSession
+    while senders > FAN_IN.of(spark):
+        senders = math.ceil(senders / FAN_IN.of(spark))
+        partials = _add_in_groups(partials, dtype, senders, min(keys * senders, max(senders, task_slots(spark))))
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches((key, combine(key, group)) for key, group in arrays_by_key(batches, dtype))
+        return _as_batches((key, decide(key, group)) for key, group in arrays_by_key(batches, dtype))
 
     # A fit runs this many times, and its shuffle files should not wait for a garbage collection.
-    with default_setting(arrays.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        results = shuffle_arrays(arrays, partitions).mapInArrow(gather, _SCHEMA).toArrow()
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        results = shuffle_arrays(partials, min(keys, task_slots(spark))).mapInArrow(gather, _SCHEMA).toArrow()
     return dict(zip(results["key"].to_pylist(), results["payload"].to_pylist()))
 
 
+def add_sums(partials: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
+    """Add up sparse sums, holding two arrays at a time. Their first field is a ``key``, by which they are sorted."""
+    total = np.empty(0, dtype)
+    for partial in partials:
+        both = joined([total, partial], dtype)
+        both = both.take(np.argsort(both["key"], kind="stable"))
+        is_new = np.diff(both["key"], prepend=-1) > 0
+        place = is_new.cumsum() - 1
+        total = records(dtype, both["key"][is_new], *(np.bincount(place, both[name]) for name in dtype.names[1:]))
+    return total
+
+
 def records(dtype: np.dtype, *columns: np.ndarray | float) -> np.ndarray:
     """A structured array from one column per field. All but the first may be constants."""
     packed = np.empty(len(columns[0]), dtype)
@@ -80,6 +106,14 @@ def joined(arrays: Iterable[np.ndarray | bytes], dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(arrays), dtype)
 
 
+def _add_in_groups(partials: DataFrame, dtype: np.dtype, groups: int, partitions: int) -> DataFrame:
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches((key // groups, add_sums(group, dtype)) for key, group in arrays_by_key(batches, dtype))
+
+    salted = partials.withColumn("key", F.col("key") * groups + F.pmod(F.hash(F.spark_partition_id()), groups))
+    return shuffle_arrays(salted, partitions).mapInArrow(add, _SCHEMA)
+
+
 def _as_arrays(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> KeyedArrays:
     for batch in batches:
         for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):

@@ -29,7 +29,7 @@ from pricegrove.learning.exchange import (
     arrays_by_key,
     joined,
     records,
-    reduce_arrays,
+    reduce_sums,
     shuffle_arrays,
     to_arrays,
 )
@@ -251,8 +251,8 @@ def _split_level(rows: DataFrame, forests: list[Trunks], large: list[np.ndarray]
         splitter, node = splitters[forest], frontiers[forest][[key - first_key[forest]]]
         return np.concatenate(splitter.split(node, splitter.candidates(node), splitter.add_histograms(partials)))
 
-    reducers = min(int(first_key[-1]), task_slots(rows.sparkSession))
-    families = reduce_arrays(to_arrays(rows, histograms), HISTOGRAM, best_split, reducers)
+    partials = to_arrays(rows, histograms)
+    families = reduce_sums(partials, HISTOGRAM, best_split, int(first_key[-1]), rows.rdd.getNumPartitions())
 
     grown = []
     for trunks, wanted, frontier, first in zip(forests, large, frontiers, first_key.tolist()):

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.learning.exchange import records
-from pricegrove.learning.leaves import SUMS, LeafOverlaps, add_sums
+from pricegrove.learning.exchange import add_sums, records
+from pricegrove.learning.leaves import SUMS, LeafOverlaps
 from pricegrove.models.arrays import in_chunks, numbers
 from pricegrove.models.model import BOOSTED, PriceModel, input_columns, tree_ranges
 from pricegrove.models.scoring import leaf_sum
@@ -66,7 +66,7 @@ def _summed(rows: DataFrame, trees: Trees, overlaps: LeafOverlaps) -> np.ndarray
         return overlaps.partial_sums(reached, np.ones(len(chunk)), numbers(chunk["_residual"]))
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = add_sums(map(of_chunk, in_chunks(batches, _CHUNK_ROWS)))
+        sums = add_sums(map(of_chunk, in_chunks(batches, _CHUNK_ROWS)), SUMS)
         yield pa.record_batch({name: np.ascontiguousarray(sums[name]) for name in SUMS.names})
 
     partial = rows.select("_residual", *input_columns(trees)).mapInArrow(

@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pricegrove.learning.exchange import records
-from pricegrove.learning.leaves import SUMS, LeafOverlaps, add_sums
+from pricegrove.learning.exchange import add_sums, records
+from pricegrove.learning.leaves import SUMS, LeafOverlaps
 
 # A feature's number, and the highest of its bins that goes left.
 Split = tuple[int, int]
@@ -168,7 +168,8 @@ class LeafFit(NamedTuple):
         return self._overlaps().partial_sums(list(self.wave.locate(bins)), amounts.real.copy(), amounts.imag.copy())
 
     def answer(self, partials: Iterable[np.ndarray]) -> np.ndarray:
-        return records(LEAF_VALUES, self.wave.occupied, *self._overlaps().solve(add_sums(partials), self.rate, DAMPING))
+        rows, values = self._overlaps().solve(add_sums(partials, SUMS), self.rate, DAMPING)
+        return records(LEAF_VALUES, self.wave.occupied, rows, values)
 
     def outcome(self, answer: bytes) -> list[SymmetricTree]:
         leaves = np.frombuffer(answer, LEAF_VALUES).copy()

@@ -94,14 +94,19 @@ def standard_vehicles(judged: DataFrame) -> DataFrame:
     return _texts(judged, CSV_HEADERS).withColumns(values).select(*LINE_KEY, *VEHICLE_COLUMNS)
 
 
-def unparsed_numbers(judged: DataFrame) -> DataFrame:
-    """The cell texts that typing turns into null, with the numbers of cells and files that hold them."""
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The distinct unsound records. Repeats are dropped last, so sound records are never shuffled."""
+    return rejected(judge_by(record_lines(lines), headers(lines))).distinct()
+
+
+def unparsed_numbers(lines: DataFrame) -> DataFrame:
+    """The cell texts that typing turns into null, with the numbers of distinct cells and files that hold them."""
     return (
-        _texts(judged, CSV_HEADERS)
-        .unpivot(["file_id"], list(_CSV_NUMBERS), "column_name", "cell_text")
+        _texts(judge_by(record_lines(lines), headers(lines)), CSV_HEADERS)
+        .unpivot(list(LINE_KEY), list(_CSV_NUMBERS), "column_name", "cell_text")
         .where(F.col("cell_text").isNotNull() & parse_number(F.col("cell_text")).isNull())
         .groupBy("column_name", "cell_text")
-        .agg(F.count("*").alias("cell_count"), F.count_distinct("file_id").alias("file_count"))
+        .agg(F.count_distinct(*LINE_KEY).alias("cell_count"), F.count_distinct("file_id").alias("file_count"))
     )
 
 

@@ -28,7 +28,7 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records that cannot be loaded, each with its reason, for their senders to mend."""
-    return records.rejected(records.judge(Tables(spark, sf_dir).lines()))
+    return records.rejected_lines(Tables(spark, sf_dir).lines())
 
 
 def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def csv_reference_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_unparsed_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cell texts that are lost when number columns are typed."""
-    return records.unparsed_numbers(records.judge(Tables(spark, sf_dir).lines()))
+    return records.unparsed_numbers(Tables(spark, sf_dir).lines())
 
 
 def merge_pair_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ BROADCAST_BYTES = Limit("spark.pricegrove.broadcastBytes", 64 << 20)
 SLICE_ROWS = Limit("spark.pricegrove.sliceRows", 1_000_000)
 MODEL_BYTES = Limit("spark.pricegrove.modelBytes", 128 << 20)
 SUBTREE_ROWS = Limit("spark.pricegrove.subtreeRows", 250_000)
+FAN_IN = Limit("spark.pricegrove.fanIn", 64)
 
 
 def build_session(app_name: str = "pricegrove", settings: dict[str, str] | None = None) -> SparkSession:

@@ -17,7 +17,7 @@ from pricegrove.operators.features import feature_names
 from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
 from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import ad_training_set
-from pricegrove.session import MODEL_BYTES, SUBTREE_ROWS
+from pricegrove.session import FAN_IN, MODEL_BYTES, SUBTREE_ROWS
 from pricegrove.sources.tables import Tables
 from tests.support import PlainModel, as_dict, assert_same_rows, limits
 
@@ -78,9 +78,9 @@ def test_bootstrap_samples_are_poisson_and_differ_by_tree():
 def test_the_forest_is_the_same_wherever_its_nodes_are_grown(spark, ads):
     params = ForestParams(trees=6, depth=7)
     in_tasks = fit_forest(ads, "ad_id", FEATURES, "price_lkr", params)
-    for sizes in ({SUBTREE_ROWS: 25, MODEL_BYTES: 15_000}, {SUBTREE_ROWS: 1}):
+    for sizes in ({SUBTREE_ROWS: 25, MODEL_BYTES: 15_000}, {SUBTREE_ROWS: 1, FAN_IN: 2}):
         with limits(spark, sizes):
-            across_tasks = fit_forest(checkpoint(ads.repartition(3)), "ad_id", FEATURES, "price_lkr", params)
+            across_tasks = fit_forest(checkpoint(ads.repartition(5)), "ad_id", FEATURES, "price_lkr", params)
         assert_same_rows(across_tasks.nodes, in_tasks.nodes, tolerance=0)
 
 

@@ -3,13 +3,16 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricegrove.learning.exchange import add_sums, records, reduce_sums, to_arrays
+from pricegrove.learning.leaves import SUMS
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.ranking import number_rows, running_totals
 from pricegrove.operators.staging import spread, stage
-from pricegrove.session import BROADCAST_BYTES, SLICE_ROWS, new_work_folder, shared_folder, task_slots
+from pricegrove.session import BROADCAST_BYTES, FAN_IN, SLICE_ROWS, new_work_folder, shared_folder, task_slots
 from tests.support import assert_same_rows, limits
 
 
@@ -89,3 +92,21 @@ def test_rows_are_numbered_by_code_point(spark):
     with limits(spark, {SLICE_ROWS: 2}):
         assert_same_rows(number_rows(frame, [], ["text"], "number"), zip(texts, itertools.count(1)))
     assert number_rows(frame.limit(0), [], ["text"], "number").count() == 0
+
+
+def test_sums_from_many_partitions_are_added_in_stages(spark):
+    def emit(chunk):
+        ids = chunk["id"].to_numpy()
+        for key in range(3):
+            yield key, records(SUMS, np.sort(ids % 5), 1.0, key)
+
+    def count_and_add(_, partials):
+        received = list(partials)
+        total = add_sums(received, SUMS)
+        return np.array([len(received), *total["rows"], *total["residual"]])
+
+    with limits(spark, {FAN_IN: 3}):
+        results = reduce_sums(to_arrays(spark.range(1000, numPartitions=20), emit), SUMS, count_and_add, 3, 20)
+    for key in range(3):
+        received, *totals = np.frombuffer(results[key])
+        assert received <= 3 and totals == [200] * 5 + [200 * key] * 5
