@@ -4,14 +4,14 @@ MLlib's booster runs a Spark job for each level of each tree, 2,400 for the defa
 for the default search, and gives up on features with many categories. Three things make this one fast:
 
 * Rows with equal bins are merged into weighted *cells* once. Squared error cannot tell the difference,
-  and there are far fewer cells than rows in a large table.
+  and the bins bound the number of cells however many rows there are.
 * Trees grow staggered. Each pass starts a wave of new trees, adds a level to every unfinished one and
   sets the leaf values of those at full depth. Upper splits are thus chosen on slightly older residuals,
   but each leaf value is exact: the shrunken mean residual that all earlier trees leave.
 * Any number of settings and training sets share the same passes.
 
-In a pass, every task sums histograms over its cells, Spark shuffles them by tree, and the receiving
-task adds them up and picks the split. Every train row counts toward every split and leaf.
+In a pass, every task sums histograms over its cells, Spark shuffles them by wave, and the receiving
+task adds them up and picks the splits. Every train row counts toward every split and leaf.
 """
 
 import math
@@ -35,7 +35,9 @@ from pricegrove.operators.splitting import SEED
 from pricegrove.operators.staging import checkpoint, stage
 from pricegrove.session import task_slots
 
+# More trees in a wave mean fewer passes, but splits that are chosen on older residuals.
 WAVE_TREES = 10
+# Fewer bins merge more rows into each cell. Categories get more, so that most have one of their own.
 NUMBER_BINS, CATEGORY_BINS = 4 * (SPANS - 1), 16 * (SPANS - 1)
 
 _PASSES_PER_CHECKPOINT = 8

@@ -10,10 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pricegrove.learning.exchange import joined, records
+from pricegrove.learning.exchange import add_sums, joined, records
 
 SUMS = np.dtype([("key", "i8"), ("rows", "f8"), ("residual", "f8")])
 
+# A table with more cells is mostly empty, and is built by sorting instead of being filled in.
+DENSE_CELLS = 1 << 23
+
 
 class LeafOverlaps:
     """The layout of the overlaps among some trees' leaves, which are numbered from 0 through all the trees.
@@ -31,16 +34,9 @@ class LeafOverlaps:
         """The non-empty ``SUMS`` of some weighted rows, given the leaf that each reaches in each tree."""
         sums = []
         for tree, (count, earlier, first_key) in enumerate(zip(self._counts, self._earlier, self._first_keys)):
-            line = reached[tree] - earlier
-            table, line_start = np.zeros((count, earlier + 1)), line * (earlier + 1)
-            for other in reached[:tree]:
-                np.add.at(table.ravel(), line_start + other, rows)
-            table[:, earlier] = np.bincount(line, rows, count)
-
-            keys = np.flatnonzero(table > 0)
-            found = records(SUMS, first_key + keys, table.take(keys), 0.0)
-            own = np.flatnonzero(table[:, earlier])
-            found["residual"][np.searchsorted(keys, own * (earlier + 1) + earlier)] = np.bincount(line, residual)[own]
+            fill = _filled_table if count * (earlier + 1) <= DENSE_CELLS else _sorted_entries
+            found = fill(reached[tree] - earlier, reached[:tree], earlier + 1, rows, residual)
+            found["key"] += first_key
             sums.append(found)
         return joined(sums, SUMS)
 
@@ -60,3 +56,25 @@ class LeafOverlaps:
             rows[own] = np.bincount(line, table["rows"] * (column == earlier), count)
             values[own] = rate * remaining / np.maximum(rows[own] + damping, 1)
         return rows, values
+
+
+def _filled_table(
+    line: np.ndarray, columns: Sequence[np.ndarray], width: int, rows: np.ndarray, residual: np.ndarray
+) -> np.ndarray:
+    own_rows, line_start = np.bincount(line, rows), line * width
+    table = np.zeros((len(own_rows), width))
+    for column in columns:
+        np.add.at(table.ravel(), line_start + column, rows)
+    table[:, -1] = own_rows
+
+    keys, used = np.flatnonzero(table > 0), np.flatnonzero(own_rows)
+    found = records(SUMS, keys, table.take(keys), 0.0)
+    found["residual"][np.searchsorted(keys, (used + 1) * width - 1)] = np.bincount(line, residual)[used]
+    return found
+
+
+def _sorted_entries(
+    line: np.ndarray, columns: Sequence[np.ndarray], width: int, rows: np.ndarray, residual: np.ndarray
+) -> np.ndarray:
+    shared = [records(SUMS, line * width + column, rows, 0.0) for column in columns]
+    return add_sums([records(SUMS, (line + 1) * width - 1, rows, residual), joined(shared, SUMS)], SUMS)

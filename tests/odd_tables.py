@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 NAN = math.nan
+ODD_SHARE = 0.08
 HEADER = "Brand,Model,Year,Mileage (km),Fuel type,Engine capacity (CC),Transmission,Price (M)"
 
 _VEHICLE = [
@@ -56,11 +57,12 @@ _FUELS = ["Petrol", "petrol", "DIESEL", "Hybrid ", "CNG", None, ""]
 _GEARS = ["Automatic", "manual", " TIPTRONIC", "-", None]
 
 
-def listing_rows() -> list[tuple]:
+def listing_rows(growth: int = 1, odd_prices: float = ODD_SHARE) -> list[tuple]:
+    """``growth`` multiplies the listings of common pairs, and ``odd_prices`` is the share of spoiled prices."""
     chance = random.Random(7)
     rows = []
     for level, (brands, models, count) in enumerate(_PAIRS):
-        for _ in range(count):
+        for _ in range(count * growth if count > 10 else count):
             year, engine = chance.randint(2000, 2025), chance.choice([660.0, 1000.0, 1500.0, 2400.0])
             price = round((3 + 2 * level + 0.5 * (year - 2000) + engine / 400) * chance.uniform(0.9, 1.1), 2)
             rows.append(
@@ -72,7 +74,7 @@ def listing_rows() -> list[tuple]:
                     chance.choice(_FUELS),
                     _sometimes(chance, engine, [None, NAN, 1.5]),
                     chance.choice(_GEARS),
-                    _sometimes(chance, price, [None, NAN, 0.0, -0.5, 2.675, 0.125]),
+                    _sometimes(chance, price, [None, NAN, 0.0, -0.5, 2.675, 0.125], odd_prices),
                 )
             )
     rows += rows[:5]
@@ -137,16 +139,16 @@ def line_rows() -> list[tuple]:
     return random.Random(9).sample(rows + rows[:20], len(rows) + 20)
 
 
-def ad_rows() -> list[tuple]:
+def ad_rows(count: int = 200, odd_prices: float = ODD_SHARE) -> list[tuple]:
     chance = random.Random(10)
     rows = []
-    for key in range(200):
+    for key in range(count):
         year, tier = chance.randint(2000, 2025), chance.randint(0, 3)
         price = float((year - 1995) * (tier + 1) * 200_000 + chance.randrange(0, 500_000, 1000))
         mileage = _sometimes(chance, float(chance.randrange(200_000)), [None, NAN])
         year = _sometimes(chance, year, [None])
         features = year, mileage, tier, 1, chance.choice([None, NAN])
-        rows.append((3 * key, *features, _sometimes(chance, price, [None, NAN, 0.0])))
+        rows.append((3 * key, *features, _sometimes(chance, price, [None, NAN, 0.0], odd_prices)))
     return rows
 
 
@@ -163,6 +165,17 @@ def write_odd_tables(folder: Path) -> None:
     write_models(folder)
 
 
+def write_learnable_tables(folder: Path) -> None:
+    """As odd in their features, but with enough rows and sound prices to judge a model's accuracy."""
+    listings = listing_rows(growth=5, odd_prices=0.01)
+    records = [",".join("" if cell is None else f'"{cell}"' for cell in listing[1:]) for listing in listings]
+    delivery = [(10, line_no, text) for line_no, text in enumerate([HEADER, *records])]
+    write_rows(listings, LISTINGS, folder / "car_listings.parquet")
+    write_rows(request_rows(), REQUESTS, folder / "quote_requests.parquet")
+    write_rows(line_rows() + delivery, LINES, folder / "listing_lines.parquet")
+    write_rows(ad_rows(count=800, odd_prices=0.01), ADS, folder / "numeric_ads.parquet")
+
+
 def write_models(folder: Path) -> None:
     """Three random ensembles, with lone leaves, lopsided trees and features tested twice on a path."""
     tests = {
@@ -209,5 +222,5 @@ def write_models(folder: Path) -> None:
     write_rows(nodes, pa.schema(zip(node_columns, node_types)), folder / "model_nodes.parquet")
 
 
-def _sometimes(chance: random.Random, usual, odd_values: list):
-    return chance.choice(odd_values) if chance.random() < 0.08 else usual
+def _sometimes(chance: random.Random, usual, odd_values: list, share: float = ODD_SHARE):
+    return chance.choice(odd_values) if chance.random() < share else usual

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricegrove.learning import tuning
+from pricegrove.learning import leaves, tuning
 from pricegrove.learning.boosting import Booster, BoostingParams
 from pricegrove.learning.fitting import fit_boosted, fit_until_stalled
 from pricegrove.learning.symmetric import DAMPING, SplitSearch, Wave, draw_candidates, leaf_numbers
@@ -58,6 +58,15 @@ def test_each_split_is_the_best_of_those_on_offer():
         wave = grown
 
 
+def test_overlaps_are_the_same_whether_filled_in_or_sorted(monkeypatch):
+    chance, overlaps = np.random.default_rng(4), leaves.LeafOverlaps([3, 40, 7])
+    reached = [chance.integers(low, high, size=60) for low, high in ((0, 3), (3, 43), (43, 49))]
+    amounts = chance.integers(1, 9, size=(2, 60)).astype(float)
+    filled = overlaps.partial_sums(reached, *amounts)
+    monkeypatch.setattr(leaves, "DENSE_CELLS", 0)
+    assert overlaps.partial_sums(reached, *amounts).tolist() == filled.tolist()
+
+
 def test_each_leaf_is_the_shrunken_mean_of_what_earlier_trees_leave(train, model):
     plain, listings = PlainModel(model), train.collect()
     residual = np.array([row.price_m for row in listings]) - model.bias

@@ -1,10 +1,14 @@
 """The reports that fit models, with their full default settings, judged by held-out accuracy."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
+from pricegrove.cli import available_reports
 from pricegrove.operators.training_data import ad_training_set, listing_training_set
 from pricegrove.plans import training
+from pricegrove.sources.tables import Tables
 from tests import odd_tables
 from tests.support import as_dict
 
@@ -20,18 +24,37 @@ def error(rows, target: str) -> float:
 
 
 @pytest.fixture(scope="module")
-def listings(small):
-    return listing_training_set(small.listings()).toPandas()
+def tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("learnable")
+    odd_tables.write_learnable_tables(folder)
+    return Tables(spark, str(folder))
 
 
 @pytest.fixture(scope="module")
-def ads(small):
-    return ad_training_set(small.ads()).toPandas()
+def listings(tables):
+    return listing_training_set(tables.listings()).toPandas()
+
 
+@pytest.fixture(scope="module")
+def ads(tables):
+    return ad_training_set(tables.ads()).toPandas()
 
-@pytest.fixture
-def result(spark, small_dir):
-    return lambda report: report(spark, small_dir).toPandas()
+
+@pytest.fixture(scope="module")
+def result(spark, tables):
+    """Each report's rows. Small fits mostly wait for Spark to schedule their passes, so several run at once."""
+    reports = [report for report in available_reports().values() if report.__module__ == training.__name__]
+    with ThreadPoolExecutor(4) as pool:
+        runs = {report: pool.submit(lambda run: run(spark, tables.folder).toPandas(), report) for report in reports}
+        yield lambda report: runs[report].result()
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("report", [training.fit_boosted_trees, training.fit_random_forest])
+def test_both_learners_on_the_sample_tables(spark, small_dir, report):
+    scored = report(spark, small_dir).toPandas()
+    target = scored.columns[2]
+    assert error(scored.query("split == 'test'"), target) < error_of_the_train_mean(scored, target) / 2
 
 
 def test_boosted_trees(result, listings):
@@ -77,6 +100,12 @@ def test_boosted_importance(result):
 
 def test_forest_importance(result):
     ranked = result(training.forest_top_features).sort_values("importance_rank")
+    assert list(ranked["feature"][2:]) == ["mileage_km", "always_one", "never_filled"]
+    assert ranked["importance"].sum() == pytest.approx(1) and (ranked["importance"][3:] == 0).all()
+
+
+def test_only_twenty_of_many_features_are_reported(spark, small_dir):
+    ranked = training.forest_top_features(spark, small_dir).toPandas().sort_values("importance_rank")
     assert list(ranked["importance_rank"]) == list(range(1, 21)) and 0.9 < ranked["importance"].sum() <= 1
     assert {"brand_tier", "engine_cc", "model_year"} <= set(ranked["feature"][:10])
 
@@ -114,7 +143,7 @@ def test_clipping_comparison(result, listings):
 
 def test_pricing_from_the_exported_model(result):
     prices = result(training.train_export_quote)
-    assert len(prices) == prices["request_id"].nunique() == 600 and np.isfinite(prices["predicted"]).all()
+    assert len(prices) == prices["request_id"].nunique() == 120 and np.isfinite(prices["predicted"]).all()
     assert prices["predicted"].equals(prices["predicted_before_export"]) and prices["error_ratio"].max() < 0.75
 
 
