@@ -45,6 +45,7 @@ _OPTIONS = {
     "output": {"help": "where to write; nothing that is there is replaced"},
     "format": {"choices": tables.FORMATS, "default": "parquet"},
     "model-name": {"default": "current", "help": "which model of the folder to use"},
+    "strict": {"action": "store_true", "help": "stop if the requests lack a feature of the model"},
     "since": {"type": date.fromisoformat, "help": "the first day of requests"},
     "before": {"type": date.fromisoformat, "help": "the day after the last one"},
     "interval": {"help": "run on with a batch every so often, such as '30 seconds', instead of ending"},
@@ -116,7 +117,9 @@ def price(spark: SparkSession, args: Args) -> None:
 
 def quote(spark: SparkSession, args: Args) -> None:
     """Check, price and explain requests."""
-    result = run_quoting(spark, args.model, args.requests, args.output, args.listings, args.format, args.model_name)
+    result = run_quoting(
+        spark, args.model, args.requests, args.output, args.listings, args.format, args.model_name, args.strict
+    )
     result.answers().groupBy("accepted").count().show()
 
 
@@ -198,7 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(refit, "model listings output", "format model-name")
     add(errors, "model listings output", "format model-name")
     add(price, "model requests output", "model-name")
-    add(quote, "model requests output", "listings format model-name")
+    add(quote, "model requests output", "listings format model-name strict")
     add(requote, "model requests store", "model-name since before")
     add(stream_quotes, "model requests store", "listings format model-name interval")
     add(stream_ingest, "lines store", "interval")

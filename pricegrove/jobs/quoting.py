@@ -11,6 +11,7 @@ from pricegrove.models.model import BOOSTED, PriceModel
 from pricegrove.models.scoring import predict
 from pricegrove.models.shapley import explain
 from pricegrove.operators.explanations import price_drivers
+from pricegrove.operators.features import require_features
 from pricegrove.operators.requests import (
     CHECK_FLAGS,
     Market,
@@ -67,15 +68,19 @@ def run_quoting(
     listings_path: str | None = None,
     listings_format: str = "parquet",
     model_name: str = "current",
+    strict: bool = False,
 ) -> QuotingResult:
     """Write ``quotes``, ``rejected``, ``drivers`` and ``top_features`` under ``output``.
 
     A model that cannot be loaded stops the run before anything is written. Absent listings do not:
     brand and model are then free text, the default choices apply and no warnings are given.
+    Features that the requests lack count as missing, or stop the run if ``strict`` is set.
     """
-    model = load_model(spark, model_folder, model_name)
+    model, requests = load_model(spark, model_folder, model_name), read_requests(spark, requests_path)
+    if strict:
+        require_features(requests, model.features)
     market = observe_market(read_optional_listings(spark, listings_path, listings_format))
-    screened = checkpoint(screen(prepare_requests(read_requests(spark, requests_path)), market))
+    screened = checkpoint(screen(prepare_requests(requests), market))
     explained = explain(screened.where("accepted"), model).select(REQUEST_ID, "base_value", "contributions")
     return QuotingResult(
         quotes=write_table(quote_accepted(screened, model), f"{output}/quotes"),

@@ -45,18 +45,18 @@ def describe_features(rows: DataFrame, key: str, target: str) -> DataFrame:
     return without_nan(labelled(rows, target)).agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def aligned_columns(rows: DataFrame, features: Sequence[str], strict: bool = False) -> dict[str, Column]:
-    """A model's features in its own order, taken by exact name.
-
-    A feature that the table lacks is missing in every row, or an error if ``strict`` is set.
-    """
+def aligned_columns(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """A model's features in its own order, taken by exact name. One that the table lacks is missing in every row."""
     present = set(rows.columns)
-    absent = [name for name in features if name not in present]
-    if strict and absent:
-        raise ValueError(f"The table lacks the model's features {absent}.")
     return {name: F.col(name) if name in present else F.lit(None) for name in features}
 
 
+def require_features(rows: DataFrame, features: Sequence[str]) -> None:
+    """Refuse a table that lacks any of the features."""
+    if absent := [name for name in features if name not in rows.columns]:
+        raise ValueError(f"The table lacks the model's features {absent}.")
+
+
 def list_aligned(rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """What a model would be given: one row per key and feature, holding a text or a number."""
     texts = categorical_features(rows, features)

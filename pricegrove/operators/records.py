@@ -5,6 +5,7 @@ quoting is proper and it has no more cells than the header. Lines are never grou
 order in which they arrive and the size of a file do not matter.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -81,9 +82,20 @@ def typed_listings(judged: DataFrame) -> DataFrame:
     return numbers.withColumn("model_year", to_int(F.col("model_year"))).drop("places")
 
 
-def numeric_table(judged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The sound records with every column read as a number."""
-    return _texts(judged, columns).select(*LINE_KEY, *(parse_number(F.col(name)).alias(name) for name in columns))
+def numeric_table(lines: DataFrame) -> DataFrame:
+    """The sound records with every column of every file read as a number. ``True`` and ``False`` count as 1 and 0."""
+    texts = _all_texts(lines)
+    flags = F.create_map(F.lit("true"), F.lit(1.0), F.lit("false"), F.lit(0.0))
+    names = texts.drop(*LINE_KEY).columns
+    return texts.withColumns({name: F.coalesce(parse_number(F.col(name)), flags[F.lower(name)]) for name in names})
+
+
+def inferred_table(lines: DataFrame) -> DataFrame:
+    """The sound records with every column of every file, in the narrowest type that suits all its cells."""
+    texts = checkpoint(_all_texts(lines))
+    types = texts.select(*(_inferred_type(F.col(name)).alias(name) for name in texts.drop(*LINE_KEY).columns)).first()
+    casts = {"integer": "bigint", "float": "double", "text": "string"}
+    return texts.withColumns({name: F.col(name).cast(casts[kind]) for name, kind in types.asDict().items()})
 
 
 def standard_vehicles(judged: DataFrame) -> DataFrame:
@@ -121,26 +133,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .select("file_id", "column_no", cell_value(F.get("cells", "column_no")).alias("text"))
         .groupBy("file_id", "column_no")
         .agg(
+            _inferred_type(text).alias("inferred_type"),
             F.count("*").alias("record_count"),
             F.count_if(text.isNull()).alias("missing_count"),
-            F.bool_or(text.isNotNull() & parse_number(text).isNull()).alias("has_text"),
-            F.bool_or(text.isNull() | text.rlike("[.eE]")).alias("needs_float"),
         )
     )
     names = known_headers.select("file_id", F.posexplode("names").alias("column_no", "column_name"))
-    inferred = F.when(F.col("has_text"), "text").when(F.col("needs_float"), "float").otherwise("integer")
-    return evidence.join(names, ["file_id", "column_no"]).select(
-        "file_id", "column_no", "column_name", inferred.alias("inferred_type"), "record_count", "missing_count"
-    )
-
-
-def header_names(lines: DataFrame) -> list[str]:
-    """Every column name that some file uses, by its earliest place."""
-    names = headers(lines).select(F.posexplode("names").alias("place", "name")).where(F.col("name") != "")
-    found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").head(_MAX_COLUMNS + 1)
-    if len(found) > _MAX_COLUMNS:
-        raise ValueError(f"The files name over {_MAX_COLUMNS} columns. Do they all start with a header?")
-    return [row["name"] for row in found]
+    return names.join(evidence, ["file_id", "column_no"])
 
 
 def with_row_ids(rows: DataFrame, key: str) -> DataFrame:
@@ -161,3 +160,29 @@ def _texts(judged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The sound records with one text column per wanted cell, null where that is missing."""
     cells = (cell_value(F.get("cells", _place(columns, name))).alias(name) for name in columns)
     return judged.where(F.isnull("reason")).select(*LINE_KEY, "places", *cells)
+
+
+def _all_texts(lines: DataFrame) -> DataFrame:
+    """The sound records with a text column for each name in any header, by its earliest place.
+
+    Dots and backticks, which Spark reads as syntax, become underscores, and names that it could not
+    tell apart get trailing ones.
+    """
+    named = headers(lines).select(F.posexplode("names").alias("place", "name")).where(F.col("name") != "")
+    found = named.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").head(_MAX_COLUMNS + 1)
+    if not 0 < len(found) <= _MAX_COLUMNS:
+        raise ValueError(f"The files name no columns, or over {_MAX_COLUMNS}. Do they all start with a header?")
+    columns, taken = {}, {*LINE_KEY, "places"}
+    for header, _ in found:
+        name = re.sub("[.`]", "_", header)
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[name] = header
+    return _texts(judge(lines, columns), columns).drop("places")
+
+
+def _inferred_type(text: Column) -> Column:
+    """Aggregate over a column's cells. A gap turns whole numbers into floats, as in pandas."""
+    has_text = F.bool_or(text.isNotNull() & parse_number(text).isNull())
+    return F.when(has_text, "text").when(F.bool_or(text.isNull() | text.rlike("[.eE]")), "float").otherwise("integer")

@@ -78,9 +78,12 @@ def read_ads(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
     """
     if not _is_csv(file_format):
         return spark.read.parquet(path)
-    lines = read_lines(spark, path, count_files=True)
-    columns = {name: name for name in records.header_names(lines) if name != AD_ID}
-    return records.with_row_ids(records.numeric_table(records.judge(lines, columns), columns), AD_ID)
+    return records.with_row_ids(records.numeric_table(read_lines(spark, path, count_files=True)).drop(AD_ID), AD_ID)
+
+
+def read_any_csv(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:
+    """The sound records of any headed CSV files, with inferred types and a new ``key`` for splitting."""
+    return records.with_row_ids(records.inferred_table(read_lines(spark, path, count_files=True)).drop(key), key)
 
 
 def read_optional_listings(spark: SparkSession, path: str | None, file_format: str = "parquet") -> DataFrame | None:

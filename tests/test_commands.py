@@ -100,6 +100,8 @@ def test_quoting_goes_on_without_listings_but_not_without_a_model(odd, tmp_path,
     options = {"requests": odd.path("quote_requests"), "listings": tmp_path / "absent", "output": tmp_path}
     with pytest.raises(SystemExit, match="Cannot load model 'current'"):
         run("quote", model=tmp_path / "absent", **options)
+    with pytest.raises(ValueError, match="seat_count"):
+        run("quote --strict", model=odd.folder, model_name="previous", **options)
     assert not list(tmp_path.iterdir())
     run("quote", model=odd.folder, **options)
     assert {row.warning_count for row in read("quotes").collect()} == {0}

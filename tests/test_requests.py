@@ -4,7 +4,7 @@ import pytest
 
 from pricegrove.jobs.quoting import screen
 from pricegrove.operators import requests
-from pricegrove.operators.features import aligned_columns
+from pricegrove.operators.features import aligned_columns, require_features
 from pricegrove.schema import LISTING_SCHEMA, REQUEST_SCHEMA
 from tests.support import assert_same_rows
 
@@ -55,4 +55,4 @@ def test_default_choices_stand_in_for_absent_columns(listings):
 def test_strict_alignment_refuses_absent_features(asked):
     assert list(aligned_columns(asked, ["engine_cc", "seats", "brand"])) == ["engine_cc", "seats", "brand"]
     with pytest.raises(ValueError, match="Brand"):
-        aligned_columns(asked, ["engine_cc", "Brand"], strict=True)
+        require_features(asked, ["engine_cc", "Brand"])

@@ -11,7 +11,7 @@ from pricegrove.operators import records
 from pricegrove.operators.staging import checkpoint
 from pricegrove.plans import loading
 from pricegrove.sources.csv_files import read_lines
-from pricegrove.sources.tables import read_ads, read_listings, read_optional_listings
+from pricegrove.sources.tables import read_ads, read_any_csv, read_listings, read_optional_listings
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows
 
@@ -40,10 +40,19 @@ def test_files_with_different_headers_become_one_keyed_table(spark, odd, tmp_pat
 
 def test_numeric_ads_are_read_by_their_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("seats,price_lkr\n5,1e6\nNA,2000000\n")
-    (tmp_path / "b.csv").write_text("ad_id,price_lkr,seats\n1,3,many\n")
+    (tmp_path / "b.csv").write_text("ad_id,price_lkr,seats\n1,3,many\n1,4,True\n")
     ads = read_ads(spark, str(tmp_path), "csv")
     assert ads.columns == ["ad_id", "seats", "price_lkr"]
-    assert_same_rows(ads.drop("ad_id"), [(5.0, 1e6), (None, 2e6), (None, 3.0)])
+    assert_same_rows(ads.drop("ad_id"), [(5.0, 1e6), (None, 2e6), (None, 3.0), (1.0, 4.0)])
+
+
+def test_types_are_inferred_over_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Whole,Gap,No. (km),Junk\n1,2, 3.5 ,4\n")
+    (tmp_path / "b.csv").write_text("Junk,Whole,whole,Gap\n4cc, +7 ,x,N/A\n")
+    table = read_any_csv(spark, str(tmp_path))
+    types = {"Junk": "string", "Whole": "bigint", "Gap": "double", "No_ (km)": "double", "whole_": "string"}
+    assert table.dtypes == [("row_id", "bigint"), *types.items()]
+    assert_same_rows(table, [(1, "4", 1, 2.0, 3.5, None), (2, "4cc", 7, None, None, "x")])
 
 
 def test_absent_listings_are_no_error_but_unreadable_ones_are(spark, tmp_path):
