@@ -72,7 +72,7 @@ class ForestParams:
 
     def splitter(self, features: int) -> Splitter:
         tried = max(FEATURES_TRIED[self.max_features](features), 1)
-        return Splitter(self.depth, self.min_split, self.min_leaf, features, tried, self.seed)
+        return Splitter(self.depth, self.min_split, self.min_leaf, features, tried, self.seed % 2**31)
 
 
 class Sample(NamedTuple):

@@ -17,8 +17,13 @@ def lookup(facts: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how
     Tables of pairs, categories or files grow with the data, so the table is measured first. It is
     broadcast if it is small enough, which leaves the facts unshuffled, and salted otherwise.
     """
-    measured = table if isinstance(table, Staged) else stage(table)
-    if measured.size <= BROADCAST_BYTES.of(facts.sparkSession):
+    limit = BROADCAST_BYTES.of(facts.sparkSession)
+    if isinstance(table, Staged):
+        # A selection from a large table may well be small itself.
+        measured = table if table.size <= limit else stage(table.frame)
+    else:
+        measured = stage(table)
+    if measured.size <= limit:
         return facts.join(F.broadcast(measured.frame), list(keys), how)
     if facts.isStreaming:
         # A stream's keys cannot be counted ahead, so every key is cut into pieces.

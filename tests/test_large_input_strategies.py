@@ -60,6 +60,13 @@ def test_lookup_is_a_join_under_either_strategy(spark, facts, table, how, broadc
     assert_same_rows(joined, facts.join(table, "key", how))
 
 
+def test_a_small_selection_from_a_large_table_is_broadcast(spark, facts, table):
+    whole = stage(table)
+    with limits(spark, {BROADCAST_BYTES: whole.size // 2}):
+        assert "SortMergeJoin" in plan_of(lookup(facts, whole, ["key"]))
+        assert "SortMergeJoin" not in plan_of(lookup(facts, whole.where(F.col("key") < 5), ["key"]))
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, facts, table):
     with limits(spark, {BROADCAST_BYTES: 0}):
         joined = lookup(facts, table, ["key"])
