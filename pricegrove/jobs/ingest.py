@@ -8,7 +8,7 @@ from pricegrove.operators.joins import lookup
 from pricegrove.operators.staging import checkpoint
 from pricegrove.schema import LISTING_PRICE, LISTING_SCHEMA
 from pricegrove.sources.commits import CommitFolder
-from pricegrove.sources.files import write_table
+from pricegrove.sources.files import write_table, write_tables
 
 _LISTINGS = LISTING_SCHEMA.replace("listing_id bigint", "file_id bigint, line_no int")
 _REJECTED = "file_id bigint, line_no int, reason string, line_text string"
@@ -66,8 +66,8 @@ class ListingStore:
             usable_headers = known.union(new_headers)
 
         judged = records.judge_by(due, usable_headers)
-        listings = write_table(records.typed_listings(judged), f"{commit}/listings")
-        write_table(records.rejected(judged), f"{commit}/rejected")
+        outcomes = {"listings": records.typed_listings(judged), "rejected": records.rejected(judged)}
+        listings = write_tables(outcomes, commit)["listings"]
         received = lines.groupBy("file_id").agg(F.count_if(records.is_record()).alias("record_count"))
         loaded = listings.groupBy("file_id").agg(
             F.count("*").alias("sound_count"), F.count(LISTING_PRICE).alias("priced_count")

@@ -23,7 +23,7 @@ from pricegrove.operators.requests import (
 )
 from pricegrove.operators.staging import checkpoint
 from pricegrove.schema import AD_PRICE, REQUEST_ID
-from pricegrove.sources.files import write_table
+from pricegrove.sources.files import write_tables
 from pricegrove.sources.model_store import load_model
 from pricegrove.sources.tables import read_optional_listings, read_requests
 
@@ -82,9 +82,10 @@ def run_quoting(
     market = observe_market(read_optional_listings(spark, listings_path, listings_format))
     screened = checkpoint(screen(prepare_requests(requests), market))
     explained = explain(screened.where("accepted"), model).select(REQUEST_ID, "base_value", "contributions")
-    return QuotingResult(
-        quotes=write_table(quote_accepted(screened, model), f"{output}/quotes"),
-        rejected=write_table(rejections(screened), f"{output}/rejected"),
-        drivers=write_table(price_drivers(explained, model.features), f"{output}/drivers"),
-        top_features=write_table(feature_importance(model, TOP_FEATURES[BOOSTED]), f"{output}/top_features"),
-    )
+    outputs = {
+        "drivers": price_drivers(explained, model.features),
+        "quotes": quote_accepted(screened, model),
+        "rejected": rejections(screened),
+        "top_features": feature_importance(model, TOP_FEATURES[BOOSTED]),
+    }
+    return QuotingResult(**write_tables(outputs, output))

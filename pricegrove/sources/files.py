@@ -1,5 +1,8 @@
 """The few file-system calls that jobs need, on whatever store Spark itself can reach."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,6 +30,16 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write independent tables under their names, side by side so that small ones leave no cores idle."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write_table), rows, f"{folder}/{name}")
+            for name, rows in tables.items()
+        }
+    return {name: write.result() for name, write in writes.items()}
+
+
 def _resolve(spark: SparkSession, name: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

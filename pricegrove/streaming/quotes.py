@@ -9,7 +9,7 @@ from pricegrove.models.model import PriceModel
 from pricegrove.operators.requests import Market, prepare_requests, rejections
 from pricegrove.schema import REQUEST_SCHEMA
 from pricegrove.sources.commits import CommitFolder
-from pricegrove.sources.files import write_table
+from pricegrove.sources.files import write_tables
 from pricegrove.streaming.runner import read_arriving, start_stream
 
 _ANSWER = f"{REQUEST_SCHEMA}, request_day date, warning_count int"
@@ -32,8 +32,7 @@ class QuoteStream:
 
         def write(requests: DataFrame, commit: str) -> None:
             screened = screen(requests, market).withColumn("request_day", F.col("requested_at").cast("date"))
-            write_table(quote_accepted(screened, model), f"{commit}/quotes")
-            write_table(rejections(screened), f"{commit}/rejected")
+            write_tables({"quotes": quote_accepted(screened, model), "rejected": rejections(screened)}, commit)
 
         arriving = read_arriving(self.folder.spark, requests_path, REQUEST_SCHEMA)
         return start_stream(prepare_requests(arriving), self.folder, write, interval)
