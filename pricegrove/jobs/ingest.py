@@ -18,7 +18,7 @@ _FILES = "file_id bigint, names array<string>, record_count bigint, sound_count
 class ListingStore:
     """The stored outcome of all deliveries so far. A file's lines may come in any order and over many deliveries.
 
-    Records without a header wait in the quarantine, and are judged again when their header arrives.
+    Records without a header wait in the quarantine, and are examined again when their header arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,8 +65,8 @@ class ListingStore:
             due = arrived.unionByName(lookup(waiting, new_headers.select("file_id"), ["file_id"], "inner"))
             usable_headers = known.union(new_headers)
 
-        judged = records.judge_by(due, usable_headers)
-        outcomes = {"listings": records.typed_listings(judged), "rejected": records.rejected(judged)}
+        examined = records.examine_by(due, usable_headers)
+        outcomes = {"listings": records.typed_listings(examined), "rejected": records.rejected(examined)}
         listings = write_tables(outcomes, commit)["listings"]
         received = lines.groupBy("file_id").agg(F.count_if(records.is_record()).alias("record_count"))
         loaded = listings.groupBy("file_id").agg(

@@ -32,10 +32,9 @@ class PairCountStore:
 
     def merge(self, lines: DataFrame) -> None:
         """Add the sound records among CSV lines that have not been counted yet."""
-        judged = records.judge_by(
-            records.not_among(records.record_lines(lines), self._merged()).distinct(), records.headers(lines)
-        )
-        new = stage(records.typed_listings(judged).select(*records.LINE_KEY, *PAIR))
+        uncounted = records.not_among(records.record_lines(lines), self._merged())
+        examined = records.examine_by(uncounted, records.headers(lines))
+        new = stage(records.typed_listings(examined).select(*records.LINE_KEY, *PAIR))
         if new.rows:
             self._commit("merge", add_counts(self.counts(), count_pairs(new.frame)), new.frame)
 

@@ -68,8 +68,9 @@ def reduce_sums(
     are first added up in groups, as often as it takes for no task to hear from more than a few.
     """
     spark = partials.sparkSession
-    while senders > FAN_IN.of(spark):
-        senders = math.ceil(senders / FAN_IN.of(spark))
+    fan_in = max(FAN_IN.of(spark), 2)
+    while senders > fan_in:
+        senders = math.ceil(senders / fan_in)
         partials = _add_in_groups(partials, dtype, senders, min(keys * senders, max(senders, task_slots(spark))))
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,12 +43,12 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_record()).select(*LINE_KEY, "line_text")
 
 
-def judge(lines: DataFrame, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
-    """Judge each distinct record by its file's header; see ``judge_by``."""
-    return judge_by(record_lines(lines).distinct(), headers(lines), columns)
+def examine(lines: DataFrame, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
+    """Examine each distinct record against its file's header; see ``examine_by``."""
+    return examine_by(record_lines(lines).distinct(), headers(lines), columns)
 
 
-def judge_by(records: DataFrame, known_headers: DataFrame, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
+def examine_by(records: DataFrame, known_headers: DataFrame, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
     """Add each record's ``cells`` and the ``reason`` why it is unsound, null if it is sound.
 
     From the header come its ``width`` and, for each of ``columns``, the cell's index in ``places``,
@@ -66,19 +66,19 @@ def judge_by(records: DataFrame, known_headers: DataFrame, columns: Mapping[str,
 
 
 def not_among(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """The lines whose keys are not in ``seen``, of which only the files concerned are shuffled."""
+    """The distinct lines whose keys are not in ``seen``, of which only the files concerned are shuffled."""
     concerned = lookup(seen.select(*LINE_KEY), lines.select("file_id").distinct(), ["file_id"], "inner")
-    return lines.join(concerned, list(LINE_KEY), "left_anti")
+    return lines.dropDuplicates(list(LINE_KEY)).join(concerned, list(LINE_KEY), "left_anti")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(examined: DataFrame) -> DataFrame:
     """The unsound records, unchanged, each with its reason."""
-    return judged.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line_text")
+    return examined.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line_text")
 
 
-def typed_listings(judged: DataFrame) -> DataFrame:
+def typed_listings(examined: DataFrame) -> DataFrame:
     """The sound records in the listing types. Text is left as it is; junk in a number cell becomes null."""
-    numbers = _texts(judged, CSV_HEADERS).withColumns({name: parse_number(F.col(name)) for name in _CSV_NUMBERS})
+    numbers = _texts(examined, CSV_HEADERS).withColumns({name: parse_number(F.col(name)) for name in _CSV_NUMBERS})
     return numbers.withColumn("model_year", to_int(F.col("model_year"))).drop("places")
 
 
@@ -98,23 +98,23 @@ def inferred_table(lines: DataFrame) -> DataFrame:
     return texts.withColumns({name: F.col(name).cast(casts[kind]) for name, kind in types.asDict().items()})
 
 
-def standard_vehicles(judged: DataFrame) -> DataFrame:
+def standard_vehicles(examined: DataFrame) -> DataFrame:
     """The sound records' vehicle columns, standardised. A column that a file lacks stays null."""
     values = {name: parse_number(F.col(name)) for name in NUMBER_COLUMNS}
     for name in TEXT_COLUMNS:
         values[name] = F.when(_place(CSV_HEADERS, name) >= 0, standardize_text(F.col(name)))
-    return _texts(judged, CSV_HEADERS).withColumns(values).select(*LINE_KEY, *VEHICLE_COLUMNS)
+    return _texts(examined, CSV_HEADERS).withColumns(values).select(*LINE_KEY, *VEHICLE_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The distinct unsound records. Repeats are dropped last, so sound records are never shuffled."""
-    return rejected(judge_by(record_lines(lines), headers(lines))).distinct()
+    return rejected(examine_by(record_lines(lines), headers(lines))).distinct()
 
 
 def unparsed_numbers(lines: DataFrame) -> DataFrame:
     """The cell texts that typing turns into null, with the numbers of distinct cells and files that hold them."""
     return (
-        _texts(judge_by(record_lines(lines), headers(lines)), CSV_HEADERS)
+        _texts(examine_by(record_lines(lines), headers(lines)), CSV_HEADERS)
         .unpivot(list(LINE_KEY), list(_CSV_NUMBERS), "column_name", "cell_text")
         .where(F.col("cell_text").isNotNull() & parse_number(F.col("cell_text")).isNull())
         .groupBy("column_name", "cell_text")
@@ -127,7 +127,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     known_headers = checkpoint(headers(lines))
     text = F.col("text")
     evidence = (
-        judge_by(record_lines(lines).distinct(), known_headers)
+        examine_by(record_lines(lines).distinct(), known_headers)
         .where(F.isnull("reason"))
         .select("file_id", "cells", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("column_no"))
         .select("file_id", "column_no", cell_value(F.get("cells", "column_no")).alias("text"))
@@ -156,10 +156,10 @@ def _place(columns: Mapping[str, str], name: str) -> Column:
     return F.col("places")[list(columns).index(name)]
 
 
-def _texts(judged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def _texts(examined: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The sound records with one text column per wanted cell, null where that is missing."""
     cells = (cell_value(F.get("cells", _place(columns, name))).alias(name) for name in columns)
-    return judged.where(F.isnull("reason")).select(*LINE_KEY, "places", *cells)
+    return examined.where(F.isnull("reason")).select(*LINE_KEY, "places", *cells)
 
 
 def _all_texts(lines: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def _all_texts(lines: DataFrame) -> DataFrame:
             name += "_"
         taken.add(name.lower())
         columns[name] = header
-    return _texts(judge(lines, columns), columns).drop("places")
+    return _texts(examine(lines, columns), columns).drop("places")
 
 
 def _inferred_type(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The rows that models are trained and judged on."""
+"""The rows that models are trained and evaluated on."""
 
 from pyspark.sql import DataFrame
 

@@ -40,7 +40,7 @@ def csv_reference_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standardised vehicles against which requests can be checked; empty if no lines were delivered."""
     tables = Tables(spark, sf_dir)
     lines = tables.lines() if exists(spark, tables.path("listing_lines")) else spark.createDataFrame([], LINE_SCHEMA)
-    return records.standard_vehicles(records.judge(lines))
+    return records.standard_vehicles(records.examine(lines))
 
 
 def csv_unparsed_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def read_listings(spark: SparkSession, path: str, file_format: str = "parquet")
 
 def listings_from_lines(lines: DataFrame) -> DataFrame:
     """The sound records among CSV lines as raw listings."""
-    return records.with_row_ids(records.typed_listings(records.judge(lines)), LISTING_ID)
+    return records.with_row_ids(records.typed_listings(records.examine(lines)), LISTING_ID)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +95,7 @@ def read_optional_listings(spark: SparkSession, path: str | None, file_format: s
         return None
     if not _is_csv(file_format):
         return spark.read.parquet(path)
-    vehicles = checkpoint(records.standard_vehicles(records.judge(read_lines(spark, path))))
+    vehicles = checkpoint(records.standard_vehicles(records.examine(read_lines(spark, path))))
     filled = vehicles.agg(*(F.count(name).alias(name) for name in VEHICLE_COLUMNS)).first()
     present = [name for name in VEHICLE_COLUMNS if filled[name]]
     return vehicles.select(*present) if present else None

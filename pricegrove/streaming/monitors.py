@@ -15,7 +15,7 @@ from pricegrove.operators.requests import daily_checks, prepare_requests
 from pricegrove.schema import LISTING_PRICE, LISTING_SCHEMA, REQUEST_SCHEMA
 from pricegrove.sources.commits import CommitFolder
 from pricegrove.sources.files import write_table
-from pricegrove.streaming.runner import read_arriving, start_stream
+from pricegrove.streaming.runner import read_arriving, start_stream, thin_copies
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Monitor:
 
 def request_monitor(spark: SparkSession, requests_path: str, usual: dict[str, Bounds], output: str) -> Monitor:
     """Bad and unusual requests per day. There is no watermark: a request counts toward its day however late it is."""
-    requests = prepare_requests(read_arriving(spark, requests_path, REQUEST_SCHEMA))
+    requests = prepare_requests(thin_copies(read_arriving(spark, requests_path, REQUEST_SCHEMA)))
     return Monitor(daily_checks(requests, usual), CommitFolder(spark, output))
 
 

@@ -10,7 +10,7 @@ from pricegrove.operators.requests import Market, prepare_requests, rejections
 from pricegrove.schema import REQUEST_SCHEMA
 from pricegrove.sources.commits import CommitFolder
 from pricegrove.sources.files import write_tables
-from pricegrove.streaming.runner import read_arriving, start_stream
+from pricegrove.streaming.runner import read_arriving, start_stream, thin_copies
 
 _ANSWER = f"{REQUEST_SCHEMA}, request_day date, warning_count int"
 _PRICES = """
@@ -34,7 +34,7 @@ class QuoteStream:
             screened = screen(requests, market).withColumn("request_day", F.col("requested_at").cast("date"))
             write_tables({"quotes": quote_accepted(screened, model), "rejected": rejections(screened)}, commit)
 
-        arriving = read_arriving(self.folder.spark, requests_path, REQUEST_SCHEMA)
+        arriving = thin_copies(read_arriving(self.folder.spark, requests_path, REQUEST_SCHEMA))
         return start_stream(prepare_requests(arriving), self.folder, write, interval)
 
     def quotes(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """What all streaming jobs share: a file source and an exactly-once sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from posixpath import split
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +27,20 @@ def read_arriving(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(path)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies of a row that are read close together, without a shuffle.
+
+    Unlike a batch, a stream sends every copy to the task that holds the key. Thinned first, a storm
+    of retries cannot swamp that task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start_stream(
     rows: DataFrame,
     folder: CommitFolder,

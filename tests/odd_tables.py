@@ -166,7 +166,7 @@ def write_odd_tables(folder: Path) -> None:
 
 
 def write_learnable_tables(folder: Path) -> None:
-    """As odd in their features, but with enough rows and sound prices to judge a model's accuracy."""
+    """As odd in their features, but with enough rows and sound prices to measure a model's accuracy."""
     listings = listing_rows(growth=5, odd_prices=0.01)
     records = [",".join("" if cell is None else f'"{cell}"' for cell in listing[1:]) for listing in listings]
     delivery = [(10, line_no, text) for line_no, text in enumerate([HEADER, *records])]

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -45,6 +46,17 @@ def test_work_folders_are_new_and_shared(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = session.conf.get.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.conf.get.return_value = "hdfs:///shared"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_only_inputs_with_few_partitions_are_spread(spark):
     wide = spark.range(100, numPartitions=task_slots(spark))
     assert spread(wide, "id") is wide

@@ -73,11 +73,11 @@ def test_deliveries_may_overlap_come_headers_last_and_be_stopped(spark, odd, tmp
     assert store.listings().count() == 0
     assert {row.reason for row in store.quarantine().collect()} == {records.NO_HEADER}
 
-    judged, report = checkpoint(records.judge(lines)), loading.stream_csv_ingest(spark, odd.folder).collect()
+    examined, report = checkpoint(records.examine(lines)), loading.stream_csv_ingest(spark, odd.folder).collect()
     for _ in range(2):
         store.load(lines)
-        assert_same_rows(store.listings(), records.typed_listings(judged))
-        assert_same_rows(store.quarantine(), records.rejected(judged))
+        assert_same_rows(store.listings(), records.typed_listings(examined))
+        assert_same_rows(store.quarantine(), records.rejected(examined))
         assert_same_rows(store.report(), report)
 
 

@@ -1,4 +1,4 @@
-"""The reports that fit models, with their full default settings, judged by held-out accuracy."""
+"""The reports that fit models, with their full default settings, checked by held-out accuracy."""
 
 from concurrent.futures import ThreadPoolExecutor
 
