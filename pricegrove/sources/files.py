@@ -18,6 +18,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(store.globStatus(path))
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    path, store = _resolve(spark, name)
+    return store.makeQualified(path).toString()
+
+
 def create_marker(spark: SparkSession, name: str) -> None:
     """Create an empty file that must not exist yet."""
     path, store = _resolve(spark, name)
