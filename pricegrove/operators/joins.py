@@ -31,10 +31,18 @@ def lookup(facts: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how
     return salted_join(facts, measured.frame, list(keys), how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Shuffle join that cuts only the keys with more than a partition's worth of facts into pieces."""
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, fact_count: str | None = None
+) -> DataFrame:
+    """Shuffle join that cuts only the keys with more than a partition's worth of facts into pieces.
+
+    If the table is stored and its column ``fact_count`` has the facts of each key, they are not counted again.
+    """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = checkpoint(facts.groupBy(keys).agg(F.count("*").alias("_facts")))
+    if fact_count:
+        counts = table.select(*keys, F.col(fact_count).alias("_facts"))
+    else:
+        counts = checkpoint(facts.groupBy(keys).agg(F.count("*").alias("_facts")))
     fair_share = (counts.agg(F.sum("_facts")).first()[0] or 0) // partitions + 1
     # Fewer keys than there are partitions can exceed a fair share, which bounds this broadcast.
     hot_keys = F.broadcast(
