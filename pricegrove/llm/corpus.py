@@ -1,5 +1,7 @@
 """What a document is, and the joins and work tables that all corpus operators share."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,21 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """A text with A-Z lower-cased and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def without(rows: DataFrame, rejected: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose ids are not among the ``doc_id`` values of ``rejected``.
+
+    Rows without an id go too, and of rows that share an id the one with the greatest text stays.
+    """
+    ids = broadcast_if_small(rejected.select(F.col("doc_id").alias(id_column)))
+    unique = one_row_per_id(rows, id_column, [text_column])
+    return unique.join(ids, unique[id_column] == ids[id_column], "anti")
+
+
 def sample_per_label(docs: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` documents of each non-null label, picked by a hash of the id and numbered in ``draw``."""
     draws = F.expr(f"row_number() OVER (PARTITION BY {label} ORDER BY xxhash64(doc_id), doc_id)")

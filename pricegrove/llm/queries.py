@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegrove.llm import decontamination, token_counts, token_files, warc
+from pricegrove.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    token_files,
+    warc,
+)
 from pricegrove.llm.pretokens import tokenizer_file
 from pricegrove.session import new_work_folder
 
@@ -36,6 +46,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling rates that keep the corpus's size but raise its smaller languages, which serve as the domains."""
+    docs = read_table(spark, folder, "documents")
+    rates = mixing.mix_domains(docs, labelled=docs, domain_column="lang").rates
+    membership = F.col("posterior")[F.col("domain")].alias("membership")
+    return rates.select("doc_id", "n_tokens", "domain", membership, "rate", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles and a similarity of 0.85."""
+    return near_duplicates.find_near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and describe each record as it is read back."""
     archives = new_work_folder(spark, "archives")
@@ -43,6 +66,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, whether it is kept, and its probability of being good."""
+    verdicts, _ = quality.score_quality(read_table(spark, folder, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that never saw the fifth of them that is marked as held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    predicted = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids and describe each as it is read back."""
     return token_round_trip(read_table(spark, folder, "documents"), new_work_folder(spark, "token-ids"))
