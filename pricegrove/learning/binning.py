@@ -1,13 +1,14 @@
-"""Training rows in the compact form that the learners work on: a byte per feature and a whole-number label.
+"""Training rows in the form that the learners work on: a bin number per feature and a whole-number label.
 
 One table can hold several training sets, such as those of the folds of a cross-validation. They are
-told apart by a ``part`` column, and each is measured on its own.
+told apart by ``part``, and each is measured on its own. Features travel by position, so they may have any names.
 """
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricegrove.functions.numbers import nan_to_null
-from pricegrove.models.arrays import bin_numbers, numbers, pack_rows
-from pricegrove.models.trees import LEAF, NUMBER
+from pricegrove.models.arrays import bin_numbers, list_rows, matrix_of, numbers
+from pricegrove.models.trees import LEAF, NUMBER, Routes
 from pricegrove.operators.ranking import running_totals
+from pricegrove.operators.staging import checkpoint
 
 # The first edge of every feature. Only missing values lie at or below it.
 _MISSING_EDGE = -sys.float_info.max
@@ -26,61 +28,121 @@ _MISSING_EDGE = -sys.float_info.max
 _LABEL_BITS = 24
 
 
+@dataclass(frozen=True, kw_only=True)
+class Binning:
+    """How finely features are told apart: the most bins for a number, and for the categories of a text.
+
+    Up to these counts every distinct value has a bin of its own. Missing numbers always have one more.
+    """
+
+    number_bins: int = 254
+    category_bins: int = 32_768
+
+    def limits(self, features: Sequence[str], texts: Sequence[str]) -> dict[str, int]:
+        return {name: self.category_bins if name in texts else self.number_bins for name in features}
+
+
+class Tree(NamedTuple):
+    """A tree over bins, sorted by ``node_no``. Bins up to ``cut`` go left, and a leaf has the feature -1."""
+
+    node_no: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
+
+    def cut_back(self, depth: int, min_split: int) -> "Tree":
+        """The tree that would have grown with less depth, or with more rows needed for a split."""
+        splits = (self.feature >= 0) & (self.node_no >> depth == 0) & (self.cover >= min_split)
+        kept = (self.node_no == 1) | splits[np.searchsorted(self.node_no, self.node_no // 2)]
+        return Tree(*(column[kept] for column in self._replace(feature=np.where(splits, self.feature, -1))))
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        routes = Routes(np.zeros_like(self.node_no), self.node_no, self.feature, self.cut)
+        return self.value.take(routes.leaves(routes.spans[0], bins))
+
+
 @dataclass(frozen=True)
 class Scale:
-    """How one training set is put into bins, and how fitted nodes are translated back.
+    """How one training set of so many ``rows`` is put into bins, and how fitted trees are translated back.
 
-    Labels are counted in whole ``unit`` steps from ``center``. Sums of whole numbers do not depend on
-    their order, so a model is the same however its rows are partitioned or its tasks retried.
+    Labels are counted in whole ``unit`` steps from ``center``, so their sums do not depend on the order of the rows.
     """
 
     features: tuple[str, ...]
     edges: tuple[np.ndarray, ...]
+    rows: int
     center: float
     unit: float
     lowest: float
     highest: float
 
-    @property
-    def bin_counts(self) -> list[int]:
-        return [len(edges) + 1 for edges in self.edges]
-
-    def node_table(
-        self,
-        tree_no: np.ndarray,
-        node_no: np.ndarray,
-        feature: np.ndarray,
-        cut: np.ndarray,
-        value: np.ndarray,
-        cover: np.ndarray,
-    ) -> pa.RecordBatch:
-        """Rows of a model's node table. Bins up to ``cut`` go left, and a leaf has the feature -1."""
-        is_leaf = feature < 0
+    def node_table(self, tree_no: int, tree: Tree, leaf_values: np.ndarray) -> pa.RecordBatch:
+        """A tree as rows of a model's node table."""
+        is_leaf = tree.feature < 0
         first_edge = np.cumsum([0, *map(len, self.edges)])
-        threshold = np.concatenate(self.edges)[np.where(is_leaf, 0, first_edge[feature] + cut)]
+        threshold = np.concatenate(self.edges)[np.where(is_leaf, 0, first_edge[tree.feature] + tree.cut)]
         return pa.record_batch(
             {
-                "tree_no": tree_no.astype(np.int32),
-                "node_no": node_no.astype(np.int32),
+                "tree_no": np.full(len(is_leaf), tree_no, np.int32),
+                "node_no": tree.node_no.astype(np.int32),
                 "node_kind": pa.array([NUMBER, LEAF]).take(is_leaf.astype(np.int8)),
-                "feature": pa.array(["", *self.features]).take(feature + 1),
+                "feature": pa.array(["", *self.features]).take(tree.feature + 1),
                 "threshold": np.where(is_leaf, 0.0, threshold),
                 "left_values": pa.repeat(pa.scalar([], pa.list_(pa.string())), len(is_leaf)),
-                "leaf_value": np.where(is_leaf, value, 0.0),
-                "cover": cover.astype(np.int64),
+                "leaf_value": np.where(is_leaf, leaf_values, 0.0),
+                "cover": np.maximum(tree.cover, 1).astype(np.int64),
             }
         )
 
 
-def measure_scales(rows: DataFrame, max_bins: dict[str, int], target: str, parts: int = 1) -> list[Scale]:
-    """Measure each ``part`` of the rows, given the number of bins, at most 255, for each numeric feature."""
-    label = F.col(target)
+class TrainingSets(NamedTuple):
+    """Stored ``rows`` with ``part``, ``key``, ``held_out``, ``bins``, ``label`` and the unscaled ``actual``."""
+
+    rows: DataFrame
+    scales: list[Scale]
+
+    def train(self, part: int) -> DataFrame:
+        return self.rows.where((F.col("part") == part) & ~F.col("held_out"))
+
+
+def by_position(values: Iterable[Column], target: str, key: str | None = None) -> list[Column]:
+    """The columns ``values``, ``actual`` and ``key`` that ``bin_rows`` takes."""
+    return [
+        F.array(*(value.cast("double") for value in values)).alias("values"),
+        F.col(target).cast("double").alias("actual"),
+        (F.col(key) if key else F.lit(0)).cast("bigint").alias("key"),
+    ]
+
+
+def bin_rows(rows: DataFrame, max_bins: dict[str, int], parts: int = 1) -> TrainingSets:
+    """Bin rows that have ``part``, ``held_out`` and the columns of ``by_position``. Held-out rows set no scale."""
+    scales = _measure(rows.where("NOT held_out"), max_bins, parts)
+
+    @F.arrow_udf("array<int>")
+    def to_bins(part: pa.Array, values: pa.Array) -> pa.Array:
+        table = matrix_of(values)
+        bins = np.empty(table.shape, np.int32)
+        for place, scale in enumerate(scales):
+            chosen = np.flatnonzero(numbers(part) == place)
+            for feature, edges in enumerate(scale.edges):
+                bins[chosen, feature] = bin_numbers(table[chosen, feature], edges)
+        return list_rows(bins)
+
+    center = F.get(F.lit([scale.center for scale in scales]), "part")
+    unit = F.get(F.lit([scale.unit for scale in scales]), "part")
+    binned = rows.withColumns({"bins": to_bins("part", "values"), "label": F.rint((F.col("actual") - center) / unit)})
+    return TrainingSets(checkpoint(binned.drop("values")), scales)
+
+
+def _measure(rows: DataFrame, max_bins: dict[str, int], parts: int) -> list[Scale]:
     # Rounding to floats drops the digits that depend on the order in which partitions are added.
     spreads = rows.groupBy("part").agg(
-        F.avg(label).cast("float").alias("mean"),
-        F.stddev_pop(label).cast("float").alias("deviation"),
-        F.min(label).alias("lowest"),
-        F.max(label).alias("highest"),
+        F.count("*").alias("rows"),
+        F.avg("actual").cast("float").alias("mean"),
+        F.stddev_pop("actual").cast("float").alias("deviation"),
+        F.min("actual").alias("lowest"),
+        F.max("actual").alias("highest"),
     )
     labels = sorted(spreads.collect())
     if len(labels) < parts:
@@ -90,6 +152,7 @@ def measure_scales(rows: DataFrame, max_bins: dict[str, int], target: str, parts
         Scale(
             features=tuple(max_bins),
             edges=tuple(_edges(ranges.get((row.part, feature), [])) for feature in range(len(max_bins))),
+            rows=row.rows,
             center=row.mean,
             unit=math.ldexp(1.0, math.frexp(row.deviation or row.mean)[1] - _LABEL_BITS),
             lowest=row.lowest,
@@ -99,43 +162,24 @@ def measure_scales(rows: DataFrame, max_bins: dict[str, int], target: str, parts
     ]
 
 
-def binned_columns(scales: Sequence[Scale], target: str) -> list[Column]:
-    """The columns ``bins`` and ``label``, each row on the scale of its ``part``."""
-
-    @F.arrow_udf("binary")
-    def to_bins(part: pa.Array, *columns: pa.Array) -> pa.Array:
-        bins = np.empty((len(part), len(columns)), np.uint8)
-        for place, scale in enumerate(scales):
-            chosen = np.flatnonzero(numbers(part) == place)
-            for feature, (column, edges) in enumerate(zip(columns, scale.edges)):
-                bins[chosen, feature] = bin_numbers(column.take(chosen), edges)
-        return pack_rows(bins)
-
-    center = F.get(F.lit([scale.center for scale in scales]), "part")
-    unit = F.get(F.lit([scale.unit for scale in scales]), "part")
-    return [
-        to_bins("part", *(F.col(name).cast("double") for name in scales[0].features)).alias("bins"),
-        F.rint((F.col(target) - center) / unit).alias("label"),
-    ]
-
-
 def _bin_ranges(rows: DataFrame, max_bins: dict[str, int]) -> DataFrame:
     """The sorted lowest and highest value of each bin, per part and feature number.
 
-    Bins are spaced half by rows and half by distinct values. That resolves the sparse tails, where
-    prices differ most, and gives each value of a few-valued feature a bin of its own.
+    Where values must share bins, those are spaced half by rows and half by distinct values. That
+    resolves the sparse tails, where prices differ most.
     """
-    values = F.array(*(F.col(name).cast("double") for name in max_bins))
     counts = (
-        rows.select("part", F.posexplode(values).alias("feature", "value"))
+        rows.select("part", F.posexplode("values").alias("feature", "value"))
         .where(nan_to_null(F.col("value")).isNotNull())
         .groupBy("part", "feature", "value")
         .count()
     )
     ranked = running_totals(counts, ["part", "feature"], ["value"], {"rows": F.col("count"), "kinds": F.lit(1)})
-    position = F.expr("(rows_before / rows_total + kinds_before / kinds_total) / 2")
+    limit = F.get(F.lit(list(max_bins.values())), "feature")
+    shared = F.floor(F.expr("(rows_before / rows_total + kinds_before / kinds_total) / 2") * limit)
+    bin_no = F.when(F.col("kinds_total") <= limit, F.col("kinds_before")).otherwise(shared)
     return (
-        ranked.groupBy("part", "feature", F.floor(position * F.get(F.lit(list(max_bins.values())), "feature")))
+        ranked.groupBy("part", "feature", bin_no)
         .agg(F.struct(F.min("value").alias("low"), F.max("value").alias("high")).alias("range"))
         .groupBy("part", "feature")
         .agg(F.sort_array(F.collect_list("range")).alias("ranges"))

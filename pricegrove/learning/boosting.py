@@ -1,213 +1,82 @@
-"""Gradient-boosted symmetric trees for squared error.
+"""Gradient-boosted trees for squared error, by MLlib.
 
-MLlib's booster runs a Spark job for each level of each tree, 2,400 for the default model and 288,000
-for the default search, and gives up on features with many categories. Three things make this one fast:
-
-* Rows with equal bins are merged into weighted *cells* once. Squared error cannot tell the difference,
-  and the bins bound the number of cells however many rows there are.
-* Trees grow staggered. Each pass starts a wave of new trees, adds a level to every unfinished one and
-  sets the leaf values of those at full depth. Upper splits are thus chosen on slightly older residuals,
-  but each leaf value is exact: the shrunken mean residual that all earlier trees leave.
-* Any number of settings and training sets share the same passes.
-
-In a pass, every task sums histograms over its cells, Spark shuffles them by wave, and the receiving
-task adds them up and picks the splits. Every train row counts toward every split and leaf.
+Every node takes the best of all bin edges of all features, on the residuals that all earlier trees leave. As is
+MLlib's way, the first tree counts in full and the learning rate applies from the second.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.learning.binning import binned_columns, measure_scales
-from pricegrove.learning.exchange import CHUNK_ROWS, KeyedArrays, map_arrays, records, reduce_sums, to_arrays
-from pricegrove.learning.leaves import SUMS
-from pricegrove.learning.symmetric import MAX_DEPTH, SPANS, LeafFit, SplitSearch, SymmetricTree, Wave, draw_candidates
-from pricegrove.models.arrays import numbers, unpack_rows
-from pricegrove.models.model import BOOSTED, NODE_SCHEMA, PriceModel
-from pricegrove.operators.encoding import TargetEncoding
+from pricegrove.learning.binning import Binning, Scale, Tree
+from pricegrove.learning.mllib import Ensemble, fit_ensemble, partitions_for
+from pricegrove.learning.small_sets import Grower, Sample
+from pricegrove.models.model import BOOSTED
 from pricegrove.operators.splitting import SEED
-from pricegrove.operators.staging import checkpoint, stage
-from pricegrove.session import task_slots
-
-# More trees in a wave mean fewer passes, but splits that are chosen on older residuals.
-WAVE_TREES = 10
-# Fewer bins merge more rows into each cell. Categories get more, so that most have one of their own.
-NUMBER_BINS, CATEGORY_BINS = 4 * (SPANS - 1), 16 * (SPANS - 1)
+from pricegrove.operators.staging import checkpoint
 
-_PASSES_PER_CHECKPOINT = 8
+MAX_DEPTH = 16
 
 
 @dataclass(frozen=True)
-class BoostingParams:
+class BoostingParams(Binning):
+    """The settings of a boosted model, and how one is grown by them."""
+
     trees: int = 300
     depth: int = 8
     learning_rate: float = 0.03
     seed: int = SEED
 
+    family: ClassVar[str] = BOOSTED
+
     def __post_init__(self):
         if self.trees < 1 or not 1 <= self.depth <= MAX_DEPTH or not 0 < self.learning_rate <= 1:
             raise ValueError(f"{self} needs a tree, a depth from 1 to {MAX_DEPTH} and a learning rate in (0, 1].")
 
-
-class Booster:
-    """Fits each of ``settings`` to each ``part`` of the rows. Use it as a context manager.
-
-    ``rows`` is read three times, so it should be stored. Its features must be numbers; those named
-    in ``encoded`` stand for categories and get finer bins.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        features: Sequence[str],
-        target: str,
-        settings: Sequence[BoostingParams],
-        encoded: Sequence[str] = (),
-        parts: int = 1,
-    ):
-        self._spark, self._target, self._passes = rows.sparkSession, target, 0
-        max_bins = {name: CATEGORY_BINS if name in encoded else NUMBER_BINS for name in features}
-        self.scales = measure_scales(rows, max_bins, target, parts)
-        self._runs = [[_Run(params, scale.bin_counts) for params in settings] for scale in self.scales]
-
-        cells = stage(
-            rows.select("part", *binned_columns(self.scales, target))
-            .groupBy("part", "bins")
-            .agg(F.count("*").cast("double").alias("rows"), F.sum("label").alias("label"))
-        )
-        blocks = _blocks_per_part(cells.rows // parts, math.ceil(task_slots(self._spark) / parts))
-        placed = cells.frame.repartitionById(parts * blocks, F.col("part") * blocks + F.pmod(F.hash("bins"), blocks))
-        self._blocks = parts * blocks
-        cell = np.dtype(
-            [("rows", "f8"), ("label", "f8"), ("fitted", "f8", (len(settings),)), ("bins", "u1", (len(features),))]
-        )
-        self._cell, self._cells = cell, checkpoint(to_arrays(placed, lambda chunk: _pack(chunk, cell))).persist()
-
-    def __enter__(self) -> "Booster":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._cells.unpersist()
-
-    def grow(self, trees: float = math.inf) -> None:
-        """Run passes until every model is finished or has at least ``trees`` trees."""
-        while any(len(run.trees) < min(trees, run.params.trees) for runs in self._runs for run in runs):
-            self._run_pass()
-            self._passes += 1
-            if self._passes % _PASSES_PER_CHECKPOINT == 0:
-                self._store_progress()
-
-    def trees(self, part: int = 0, setting: int = 0) -> list[SymmetricTree]:
-        """The finished trees of one model, with values on the scale of its part."""
-        return self._runs[part][setting].trees
-
-    def model(self, encoding: TargetEncoding | None = None, part: int = 0, setting: int = 0) -> PriceModel:
-        """One model as it stands."""
-        scale, run = self.scales[part], self._runs[part][setting]
-        nodes = [(tree_no, *node) for tree_no, tree in enumerate(run.trees) for node in tree.nodes()]
-        tree_no, node_no, feature, cut, value, cover = map(np.array, zip(*nodes))
-        table = pa.table(scale.node_table(tree_no, node_no, feature, cut, value * scale.unit, cover))
-        frame = checkpoint(self._spark.createDataFrame(table, NODE_SCHEMA))
-        rate = run.params.learning_rate
-        return PriceModel(BOOSTED, self._target, scale.features, scale.center, rate, frame, encoding)
-
-    def _run_pass(self) -> None:
-        steps = [[run.next_step() for run in runs] for runs in self._runs]
-        questions = [question for part in steps for step in part for question in step.questions]
-        sums = map_arrays(self._cells, self._cell, lambda part, cells: _partial_sums(steps, part, cells))
-        answers = reduce_sums(sums, SUMS, lambda key, parts: questions[key].answer(parts), len(questions), self._blocks)
-        in_order = (answers[key] for key in range(len(questions)))
-        for runs, part in zip(self._runs, steps):
-            for run, step in zip(runs, part):
-                run.accept(step, in_order)
-
-    def _store_progress(self) -> None:
-        """Add the recent trees to the cells' stored predictions, so that passes need not replay them."""
-        recent = [[run.trees[run.stored :] for run in runs] for runs in self._runs]
-
-        def add_trees(part: int, cells: np.ndarray) -> KeyedArrays:
-            bins, updated = np.ascontiguousarray(cells["bins"].T), cells.copy()
-            for setting, trees in enumerate(recent[part]):
-                updated["fitted"][:, setting] = _replay(trees, bins, cells["fitted"][:, setting])
-            yield part, updated
-
-        outdated = self._cells
-        self._cells = checkpoint(map_arrays(outdated, self._cell, add_trees)).persist()
-        outdated.unpersist()
-        for runs in self._runs:
-            for run in runs:
-                run.stored = len(run.trees)
-
-
-class _Step(NamedTuple):
-    """What one model asks of a pass, and the trees that its cells' stored predictions still lack."""
-
-    recent: list[SymmetricTree]
-    questions: list[SplitSearch | LeafFit]
-
-
-class _Run:
-    """The state of one model between passes."""
-
-    def __init__(self, params: BoostingParams, bin_counts: list[int]):
-        self.params, self.stored = params, 0
-        self.trees: list[SymmetricTree] = []
-        self._waves: list[Wave] = []
-        self._candidates = draw_candidates(params.trees, params.depth, bin_counts, params.seed)
-
-    def next_step(self) -> _Step:
-        unstarted = self.params.trees - len(self.trees) - sum(len(wave.trees) for wave in self._waves)
-        started = [Wave.of_roots(min(WAVE_TREES, unstarted))] if unstarted else []
-        questions, first = [], len(self.trees)
-        for wave in self._waves + started:
-            if wave.level == self.params.depth:
-                questions.append(LeafFit(wave, self.params.learning_rate))
-            else:
-                questions.append(SplitSearch(wave, self._candidates[first : first + len(wave.trees), wave.level]))
-            first += len(wave.trees)
-        return _Step(self.trees[self.stored :] if questions else [], questions)
-
-    def accept(self, step: _Step, answers: Iterator[bytes]) -> None:
-        self._waves = []
-        for question in step.questions:
-            if isinstance(question, LeafFit):
-                self.trees += question.outcome(next(answers))
-            else:
-                self._waves.append(question.outcome(next(answers)))
-
-
-def _blocks_per_part(cells: int, slots: int) -> int:
-    """More blocks share out the summing, but each sends its own histograms; the two costs meet at a root."""
-    return max(min(round(math.sqrt(cells / 2000)), slots), math.ceil(cells / CHUNK_ROWS), 2)
-
-
-def _pack(chunk: pa.RecordBatch, cell: np.dtype) -> KeyedArrays:
-    """A chunk's cells as one array per part, with nothing fitted yet."""
-    part_of_cell = numbers(chunk["part"])
-    cells = records(cell, numbers(chunk["rows"]), numbers(chunk["label"]), 0.0, unpack_rows(chunk["bins"], np.uint8))
-    for part in np.unique(part_of_cell).tolist():
-        yield part, cells.compress(part_of_cell == part)
-
-
-def _replay(trees: list[SymmetricTree], bins: np.ndarray, stored: np.ndarray) -> np.ndarray:
-    fitted = stored.copy()
-    for tree in trees:
-        fitted += tree.predict_fitted(bins)
-    return fitted
-
-
-def _partial_sums(steps: list[list[_Step]], part: int, cells: np.ndarray) -> KeyedArrays:
-    """Some cells' share of the sums behind each question of their part, keyed by its place in the pass."""
-    key = sum(len(step.questions) for earlier in steps[:part] for step in earlier)
-    bins, rows, label = (np.ascontiguousarray(cells[name].T) for name in ("bins", "rows", "label"))
-    for step, stored in zip(steps[part], cells["fitted"].T):
-        amounts = rows + 1j * np.rint(label - rows * _replay(step.recent, bins, stored))
-        for question in step.questions:
-            yield key, question.partial_sums(bins, amounts)
-            key += 1
+    def covering(self, other: "BoostingParams") -> "BoostingParams | None":
+        """Settings whose model holds the models of both, if there are any: fewer trees are the beginning of more."""
+        trees = max(self.trees, other.trees)
+        return longer if (longer := replace(self, trees=trees)) == replace(other, trees=trees) else None
+
+    def fit(self, rows: DataFrame, scale: Scale) -> Ensemble:
+        """Fit across the cluster.
+
+        Rows with equal bins are first merged into weighted cells. Squared error cannot tell the difference, and
+        the bins bound the number of cells however many rows there are.
+        """
+        cells = rows.groupBy("bins").agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
+        placed = checkpoint(cells.repartition(partitions_for(rows, scale), "bins").sortWithinPartitions("bins"))
+        # MLlib's gradient of the squared error is twice the residual.
+        settings = {"maxIter": self.trees, "maxDepth": self.depth, "stepSize": self.learning_rate / 2}
+        return fit_ensemble(GBTRegressor(weightCol="weight", seed=self.seed, **settings), placed, scale)
+
+    def grow(self, train: Sample, numbers: range) -> Iterator[Tree]:
+        """The first trees for a small set, with the values that MLlib gives them."""
+        grower, weight, residual = Grower(train.bins), np.ones(len(train.label)), train.label
+        for tree_no in numbers:
+            tree = grower.grow(weight, np.rint(2 * residual if tree_no else residual), self.depth)
+            residual = residual - self._weight(tree_no) * tree.predict(train.bins)
+            yield tree
+
+    def batches(self, tasks: int) -> Sequence[range]:
+        """The trees that can be grown apart from each other."""
+        return [range(self.trees)]
+
+    def share(self, tree_no: int) -> tuple[tuple[int, int], float]:
+        """The depth and split size to which a tree is cut back, and its weight in a prediction."""
+        return (self.depth, 0), self._weight(tree_no)
+
+    def node_table(self, scale: Scale, tree_no: int, tree: Tree) -> pa.RecordBatch:
+        return scale.node_table(tree_no, tree, self._weight(tree_no) * scale.unit * tree.value)
+
+    def bias(self, scale: Scale) -> float:
+        return scale.center
+
+    def _weight(self, tree_no: int) -> float:
+        return self.learning_rate / 2 if tree_no else 1.0

@@ -1,20 +1,27 @@
 """Fitting one model: from train rows with text and numbers to a ``PriceModel``."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.learning.boosting import Booster, BoostingParams
-from pricegrove.learning.forest import ForestParams, bin_rows, grow_forest
-from pricegrove.models.model import FOREST, PriceModel
+from pricegrove.learning.binning import Scale, TrainingSets, bin_rows, by_position
+from pricegrove.learning.boosting import BoostingParams
+from pricegrove.learning.forest import ForestParams
+from pricegrove.learning.small_sets import Sample, are_small, side_by_side
+from pricegrove.models.model import NODE_SCHEMA, PriceModel
 from pricegrove.models.scoring import learning_curve
 from pricegrove.operators.encoding import TargetEncoding, fit_target_encoding
 from pricegrove.operators.features import categorical_features, labelled
 from pricegrove.operators.splitting import TRAIN, VALIDATION, only
 from pricegrove.operators.staging import checkpoint
+from pricegrove.session import task_slots
+
+Params = BoostingParams | ForestParams
 
 EARLY_STOPPING_PARAMS = BoostingParams(trees=500, depth=6, learning_rate=0.1)
 PATIENCE = 20
@@ -27,6 +34,44 @@ class StoppedEarly(NamedTuple):
     history: DataFrame
 
 
+class Prepared(NamedTuple):
+    """One binned training set, with the encoding of its text features if it has any."""
+
+    sets: TrainingSets
+    target: str
+    encoding: TargetEncoding | None
+
+    @classmethod
+    def of(
+        cls, train: DataFrame, features: Sequence[str], target: str, params: Params, key: str | None = None
+    ) -> "Prepared":
+        rows, texts = labelled(train, target), categorical_features(train, features)
+        encoding = fit_target_encoding(rows, texts, target) if texts else None
+        numeric = (encoding.apply(rows) if encoding else rows).select(by_position(map(F.col, features), target, key))
+        whole = numeric.withColumns({"part": F.lit(0), "held_out": F.lit(False)})
+        return cls(bin_rows(whole, params.limits(features, texts)), target, encoding)
+
+    def fit(self, params: Params, in_tasks: bool = False) -> PriceModel:
+        """Fit by MLlib or, for a set that is known to be small, inside tasks."""
+        (scale,) = self.sets.scales
+
+        def grow(_part: int, numbers: range, train: Sample, _held_out: Sample) -> Iterator[pa.RecordBatch]:
+            return map(partial(params.node_table, scale), numbers, params.grow(train, numbers))
+
+        if in_tasks:
+            nodes = side_by_side(self.sets, params.batches(task_slots(self.sets.rows.sparkSession)), grow, NODE_SCHEMA)
+        else:
+            nodes = params.fit(self.sets.rows, scale).node_table(partial(params.node_table, scale), params.trees)
+        return as_model(params, scale, self.target, nodes, self.encoding)
+
+
+def as_model(
+    params: Params, scale: Scale, target: str, nodes: DataFrame, encoding: TargetEncoding | None = None
+) -> PriceModel:
+    bias, rate = params.bias(scale), params.learning_rate
+    return PriceModel(params.family, target, scale.features, bias, rate, checkpoint(nodes), encoding)
+
+
 def fit_boosted(
     train: DataFrame, features: Sequence[str], target: str, params: BoostingParams = BoostingParams()
 ) -> PriceModel:
@@ -34,19 +79,8 @@ def fit_boosted(
 
     ``train`` is read five times, so it should be stored rather than derived.
     """
-    return fit_boosted_together([train], features, target, params)[0]
-
-
-def fit_boosted_together(
-    training_sets: Sequence[DataFrame], features: Sequence[str], target: str, params: BoostingParams = BoostingParams()
-) -> list[PriceModel]:
-    """Fit one boosted model to each training set, all in the same passes."""
-    prepared = [_encode(train, features, target) for train in training_sets]
-    parts = [rows.withColumn("part", F.lit(part)) for part, (rows, _) in enumerate(prepared)]
-    encoded = categorical_features(training_sets[0], features)
-    with Booster(reduce(DataFrame.union, parts), features, target, [params], encoded, len(parts)) as booster:
-        booster.grow()
-        return [booster.model(encoding, part) for part, (_, encoding) in enumerate(prepared)]
+    prepared = Prepared.of(train, features, target, params)
+    return prepared.fit(params, in_tasks=are_small(prepared.sets, 1))
 
 
 def fit_until_stalled(
@@ -58,23 +92,20 @@ def fit_until_stalled(
 ) -> StoppedEarly:
     """Boost on the train split until ``patience`` trees in a row bring no new lowest validation error.
 
-    The errors are checked whenever the number of trees has doubled, and trees past the stop are
-    discarded. The outcome is that of checking after every tree, for a few passes over the rows.
+    A short model is fitted first, and one four times as long if that has not stalled. Trees past the
+    stop are discarded, so the outcome is that of checking after every tree.
     """
-    train, encoding = _encode(only(rows, TRAIN), features, target)
-    encoded, size = categorical_features(rows, features), 6 * patience
-    with Booster(train.withColumn("part", F.lit(0)), features, target, [params], encoded) as booster:
-        while True:
-            booster.grow(size)
-            model = booster.model(encoding)
-            curve = checkpoint(learning_curve(labelled(only(rows, TRAIN, VALIDATION), target), model))
-            errors = [rmse for _, rmse in sorted(only(curve, VALIDATION).select("iteration", "rmse").collect())]
-            if not errors:
-                raise ValueError("Early stopping needs labelled validation rows.")
-            best = _best_before_stall(errors, patience)
-            if best + patience < len(errors) or len(errors) == params.trees:
-                break
-            size = 2 * len(errors) + patience
+    prepared, size = Prepared.of(only(rows, TRAIN), features, target, params), 6 * patience + 5
+    while True:
+        model = prepared.fit(replace(params, trees=min(size, params.trees)), in_tasks=are_small(prepared.sets, 1))
+        curve = checkpoint(learning_curve(labelled(only(rows, TRAIN, VALIDATION), target), model))
+        errors = [rmse for _, rmse in sorted(only(curve, VALIDATION).select("iteration", "rmse").collect())]
+        if not errors:
+            raise ValueError("Early stopping needs labelled validation rows.")
+        best = _best_before_stall(errors, patience)
+        if best + patience < len(errors) or len(errors) == params.trees:
+            break
+        size *= 4
     history = (
         curve.where(F.col("iteration") <= best + patience)
         .groupBy("iteration")
@@ -93,18 +124,7 @@ def fit_forest(
 
     ``key`` is a whole number that identifies a row. ``train`` is read several times, so it should be stored.
     """
-    rows, encoding = _encode(train, features, target, key)
-    nodes = grow_forest(*bin_rows(rows, key, features, target), params)
-    return PriceModel(FOREST, target, tuple(features), 0.0, 1.0, nodes, encoding)
-
-
-def _encode(
-    train: DataFrame, features: Sequence[str], target: str, *kept: str
-) -> tuple[DataFrame, TargetEncoding | None]:
-    """The labelled rows with numbers for their text features, and the encoding if there are any."""
-    rows, texts = labelled(train, target), categorical_features(train, features)
-    encoding = fit_target_encoding(rows, texts, target) if texts else None
-    return (encoding.apply(rows) if encoding else rows).select(*kept, *features, target), encoding
+    return Prepared.of(train, features, target, params, key).fit(params)
 
 
 def _best_before_stall(errors: Sequence[float], patience: int) -> int:

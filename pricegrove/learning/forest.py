@@ -1,62 +1,39 @@
-"""Random forests for regression, grown in two phases as in PLANET (Panda et al., 2009).
+"""Random forests for regression, by MLlib.
 
-The *trunk* of a tree is its root and every node with more rows than one task should hold. Trunks grow
-a level per pass: tasks sum histograms over their partitions, Spark shuffles them by node, and the
-receiving task picks the split. Then the rows are shuffled once to the small nodes at the trunks' ends,
-and each task finishes those subtrees. Their nodes go straight into a DataFrame.
-
-MLlib's forest has no minimum size for splitting, and it holds and re-sends every node at every level,
-which makes one fit of the default search slower than the whole search is here.
+A tree learns from a Poisson bootstrap sample, and a row counts toward ``min_split`` and ``min_leaf`` as often as
+it is drawn. MLlib has no smallest size for splitting, so nodes below ``min_split`` are cut back afterwards, which
+gives the same tree.
 """
 
-import itertools
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 
-from pricegrove.learning.binning import Scale, binned_columns, measure_scales
-from pricegrove.learning.branching import GROUP_ROWS, HISTOGRAM, NODE, Splitter, address_of, sort_nodes
-from pricegrove.learning.exchange import (
-    KeyedArrays,
-    arrays_by_key,
-    joined,
-    records,
-    reduce_sums,
-    shuffle_arrays,
-    to_arrays,
-)
-from pricegrove.models.arrays import numbers, unpack_rows
-from pricegrove.models.model import NODE_SCHEMA
-from pricegrove.models.trees import Routes
+from pricegrove.learning.binning import Binning, Scale, Tree
+from pricegrove.learning.mllib import Ensemble, fit_ensemble, partitions_for
+from pricegrove.learning.small_sets import Grower, Sample
+from pricegrove.models.model import BYTES_PER_NODE, FOREST
 from pricegrove.operators.splitting import SEED
-from pricegrove.operators.staging import Staged, checkpoint, stage
-from pricegrove.session import MODEL_BYTES, SUBTREE_ROWS, task_slots
+from pricegrove.operators.staging import checkpoint
+from pricegrove.session import MODEL_BYTES
 
 # How many of n features are tried at each split.
-FEATURES_TRIED = {"sqrt": math.isqrt, "log2": lambda n: n.bit_length() - 1, "all": lambda n: n}
-
-NO_FOLD = -1
+FEATURES_TRIED = {"sqrt": math.isqrt, "log2": lambda n: max(n.bit_length() - 1, 1), "all": lambda n: n}
 
-# Groups of grown subtrees: their roots, and all of their nodes.
-Subtrees = Iterator[tuple[np.ndarray, np.ndarray]]
-
-_BINS = 255
-_MAX_DEPTH = 30
-# A task grows subtrees with about this many rows in all, one lot after another. Larger lots share more
-# of their shuffled rows, and more of them even out the tasks.
-_TASK_ROWS, _LOTS_PER_TASK = 64_000_000, 12
+MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
-class ForestParams:
+class ForestParams(Binning):
+    """The settings of a forest, and how one is grown by them."""
+
     trees: int = 100
     depth: int = 10
     min_split: int = 5
@@ -64,229 +41,70 @@ class ForestParams:
     max_features: str = "sqrt"
     seed: int = SEED
 
+    family: ClassVar[str] = FOREST
+    learning_rate: ClassVar[float] = 1.0
+
     def __post_init__(self):
-        if min(self.trees, self.min_leaf, self.min_split - 1) < 1 or not 1 <= self.depth <= _MAX_DEPTH:
-            raise ValueError(f"{self} needs a tree, a depth from 1 to {_MAX_DEPTH}, 2 rows to split and 1 per leaf.")
+        if min(self.trees, self.min_leaf, self.min_split - 1) < 1 or not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"{self} needs a tree, a depth from 1 to {MAX_DEPTH}, 2 rows to split and 1 per leaf.")
         if self.max_features not in FEATURES_TRIED:
             raise ValueError(f"max_features must be one of {list(FEATURES_TRIED)}.")
 
-    def splitter(self, features: int) -> Splitter:
-        tried = max(FEATURES_TRIED[self.max_features](features), 1)
-        return Splitter(self.depth, self.min_split, self.min_leaf, features, tried, self.seed % 2**31)
-
-
-class Sample(NamedTuple):
-    """Binned rows inside a task."""
-
-    row_hash: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
-    bins: np.ndarray
-
-    @classmethod
-    def of(cls, chunk: pa.RecordBatch) -> "Sample":
-        return cls(*(numbers(chunk[name]) for name in cls._fields[:-1]), unpack_rows(chunk["bins"], np.uint8))
-
-
-class Planting(NamedTuple):
-    """One forest to be grown, on all rows outside the fold ``held_out``."""
-
-    splitter: Splitter
-    held_out: int = NO_FOLD
-
-    def draws(self, tree_no: int, sample: Sample) -> np.ndarray:
-        return self.splitter.draws(tree_no, sample.row_hash) * (sample.fold != self.held_out)
-
-    def grow(self, roots: np.ndarray, sample: Sample) -> Subtrees:
-        """Grow subtrees whose roots all the rows have reached, a few at a time."""
-        step = math.ceil(GROUP_ROWS / len(sample.label))
-        for group in np.split(roots, range(step, len(roots), step)):
-            draws = np.array([self.draws(tree_no, sample) for tree_no in group["tree_no"].tolist()])
-            place, row = np.nonzero(draws > 0)
-            weight, bins = draws[place, row].astype(float), sample.bins.take(row, axis=0)
-            yield group, self.splitter.grow(group, place, bins, weight, weight * sample.label.take(row))
-
-
-@dataclass(frozen=True)
-class Trunks:
-    """The sorted upper nodes of some trees of one forest. A leaf whose ``cut`` is -1 was found to have no split."""
-
-    planting: Planting
-    nodes: np.ndarray
-
-    @cached_property
-    def routes(self) -> Routes:
-        return routes_of(self.nodes)
-
-    @property
-    def is_open(self) -> np.ndarray:
-        return (self.nodes["feature"] < 0) & (self.nodes["cut"] >= 0) & self.planting.splitter.can_split(self.nodes)
-
-    def route(self, sample: Sample, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each tree with a wanted node: its number, and the node that each row reaches."""
-        for tree in self.routes.spans:
-            if wanted[tree].any():
-                yield int(self.nodes["tree_no"][tree.start]), self.routes.leaves(tree, sample.bins)
-
-    def open_ends(self) -> Iterator[tuple[int, frozenset]]:
-        """The place of each open node, with the tests that lead to it."""
-        paths = [frozenset()] * len(self.nodes)
-        for parent in np.flatnonzero(~self.routes.is_leaf):
-            test = self.nodes[["feature", "cut"]][parent].item()
-            for side in (0, 1):
-                paths[self.routes.left[parent] + side] = paths[parent] | {(*test, side)}
-        return ((place, paths[place]) for place in np.flatnonzero(self.is_open).tolist())
-
-
-# Receives a forest's place, some of its subtrees and the rows that reached them.
-Harvest = Callable[[int, Subtrees, Sample], Iterator[pa.RecordBatch]]
-
-
-def bin_rows(train: DataFrame, key: str, features: Sequence[str], target: str) -> tuple[Staged, Scale]:
-    """Stored rows as ``row_hash``, ``fold``, ``bins`` and ``label``, beside the scale that they are on."""
-    rows = train.withColumn("part", F.lit(0))
-    (scale,) = measure_scales(rows, dict.fromkeys(features, _BINS), target)
-    fold = F.col("fold") if "fold" in train.columns else F.lit(0).alias("fold")
-    return stage(rows.select(row_hash(key), fold, *binned_columns([scale], target))), scale
-
-
-def row_hash(key: str) -> Column:
-    """What identifies a row in bootstrap samples; distinct for distinct whole-number keys."""
-    return F.xxhash64(F.col(key).cast("bigint")).alias("row_hash")
-
-
-def grow_forest(rows: Staged, scale: Scale, params: ForestParams) -> DataFrame:
-    """The node table of a forest on all the binned rows."""
-
-    def as_table(nodes: np.ndarray) -> pa.RecordBatch:
-        value = np.clip(scale.center + scale.unit * mean_label(nodes), scale.lowest, scale.highest)
-        cover = np.maximum(nodes["draws"], 1)
-        return scale.node_table(nodes["tree_no"], nodes["node_no"], nodes["feature"], nodes["cut"], value, cover)
-
-    def harvest(_forest: int, grown: Subtrees, _rows: Sample) -> Iterator[pa.RecordBatch]:
-        return (as_table(nodes) for _, nodes in grown)
-
-    spark, parts = rows.frame.sparkSession, []
-    for (trunks,) in grow_trunks(rows, [Planting(params.splitter(len(scale.features)))], params.trees):
-        upper = spark.createDataFrame(pa.table(as_table(trunks.nodes[~trunks.is_open])), NODE_SCHEMA)
-        parts.append(checkpoint(upper.union(finish_subtrees(rows, [trunks], harvest, NODE_SCHEMA))))
-    return reduce(DataFrame.union, parts)
-
-
-def grow_trunks(rows: Staged, plantings: Sequence[Planting], trees: int) -> Iterator[list[Trunks]]:
-    """Grow the trunks of several forests in shared passes.
-
-    Trunks are sent to every task, so trees are taken in batches whose trunks fit the limit on models.
-    """
-    spark = rows.frame.sparkSession
-    depth, subtree_rows = max(planting.splitter.depth for planting in plantings), SUBTREE_ROWS.of(spark)
-    most_nodes = min(2 << depth, 3 + 2 * depth * (rows.rows // subtree_rows))
-    batch = max(MODEL_BYTES.of(spark) // (most_nodes * NODE.itemsize * len(plantings)), 1)
-    for first in range(0, trees, batch):
-        roots = records(NODE, np.arange(first, min(first + batch, trees)), 1, -1, 0, math.inf, 0, 0)
-        grown = [Trunks(planting, roots) for planting in plantings]
-        while True:
-            large = [trunks.is_open & (trunks.nodes["rows"] > subtree_rows) for trunks in grown]
-            if not any(wanted.any() for wanted in large):
-                break
-            grown = _split_level(rows.frame, grown, large)
-        yield grown
-
-
-def finish_subtrees(rows: Staged, forests: list[Trunks], harvest: Harvest, schema: str) -> DataFrame:
-    """Send rows to the open ends of the trunks, grow the subtrees there and return what ``harvest`` makes of them."""
-    plantings, slots = [trunks.planting for trunks in forests], task_slots(rows.frame.sparkSession)
-    work = sum(trunks.nodes["rows"][trunks.is_open].sum() for trunks in forests)
-    partitions = slots * max(round(work / (_TASK_ROWS * slots)), 1)
-    lots, lot_of_node = _pack_lots(forests, work / partitions / _LOTS_PER_TASK)
-    parcel = np.dtype([*zip(Sample._fields, ("i8", "f8", "i4", f"({plantings[0].splitter.features},)u1"))])
-
-    def dispatch(chunk: pa.RecordBatch) -> KeyedArrays:
-        sample = Sample.of(chunk)
-        packed = records(parcel, *sample)
-        for trunks, lot_numbers in zip(forests, lot_of_node):
-            for _, node in trunks.route(sample, lot_numbers >= 0):
-                lot = lot_numbers.take(node)
-                order = np.argsort(lot, kind="stable")[np.count_nonzero(lot < 0) :]
-                yield from _runs(lot.take(order), packed.take(order))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot, parcels in arrays_by_key(batches, parcel):
-            arrived = joined(parcels, parcel)
-            sample = Sample(*(np.ascontiguousarray(arrived[name]) for name in Sample._fields))
-            for forest, roots in lots[lot].items():
-                yield from harvest(forest, plantings[forest].grow(roots, sample), sample)
-
-    return shuffle_arrays(to_arrays(rows.frame, dispatch), partitions).mapInArrow(finish, schema)
-
-
-def routes_of(nodes: np.ndarray) -> Routes:
-    return Routes(*(np.ascontiguousarray(nodes[name]) for name in ("tree_no", "node_no", "feature", "cut")))
-
-
-def mean_label(nodes: np.ndarray) -> np.ndarray:
-    return nodes["total"] / np.maximum(nodes["draws"], 1)
-
-
-def _split_level(rows: DataFrame, forests: list[Trunks], large: list[np.ndarray]) -> list[Trunks]:
-    """Split the marked nodes of all forests in one pass."""
-    splitters = [trunks.planting.splitter for trunks in forests]
-    frontiers = [trunks.nodes[wanted] for trunks, wanted in zip(forests, large)]
-    first_key = np.cumsum([0, *map(len, frontiers)])
-
-    def histograms(chunk: pa.RecordBatch) -> KeyedArrays:
-        sample = Sample.of(chunk)
-        for trunks, splitter, wanted, frontier, first in zip(forests, splitters, large, frontiers, first_key):
-            candidates, place = splitter.candidates(frontier), wanted.cumsum() - 1
-            for tree_no, node in trunks.route(sample, wanted):
-                draws = trunks.planting.draws(tree_no, sample)
-                used = np.flatnonzero((draws > 0) & wanted.take(node))
-                if len(used):
-                    weight, bins = draws[used].astype(float), sample.bins.take(used, axis=0)
-                    sums = splitter.histogram(candidates, place[node[used]], bins, weight, weight * sample.label[used])
-                    yield from _runs(first + splitter.node_of(sums), sums)
-
-    def best_split(key: int, partials: Iterator[np.ndarray]) -> np.ndarray:
-        forest = np.searchsorted(first_key, key, "right") - 1
-        splitter, node = splitters[forest], frontiers[forest][[key - first_key[forest]]]
-        return np.concatenate(splitter.split(node, splitter.candidates(node), splitter.add_histograms(partials)))
-
-    partials = to_arrays(rows, histograms)
-    families = reduce_sums(partials, HISTOGRAM, best_split, int(first_key[-1]), rows.rdd.getNumPartitions())
-
-    grown = []
-    for trunks, wanted, frontier, first in zip(forests, large, frontiers, first_key.tolist()):
-        # A root whose bootstrap sample is empty gets no answer, and stays as it is.
-        answers = (families.get(key) or node.tobytes() for key, node in enumerate(frontier, first))
-        nodes = sort_nodes(joined([trunks.nodes[~wanted], *answers], NODE))
-        nodes["cut"][(nodes["feature"] < 0) & np.isin(address_of(nodes), address_of(frontier))] = -1
-        grown.append(Trunks(trunks.planting, nodes))
-    return grown
-
-
-def _pack_lots(forests: list[Trunks], lot_rows: float) -> tuple[list[dict[int, np.ndarray]], list[np.ndarray]]:
-    """Pack open nodes into lots, largest first: each lot's roots by forest, and each node's lot or -1.
-
-    Many trees begin with the same tests. Nodes that those lead to are reached by the same rows, so
-    they share a lot, and rows are sent only on behalf of its first node.
-    """
-    alike = defaultdict(list)
-    for forest, trunks in enumerate(forests):
-        for place, tests in trunks.open_ends():
-            alike[tests].append((forest, place, trunks.nodes["rows"][place]))
-    packed = [lot for ends in alike.values() for lot in itertools.batched(ends, math.ceil(lot_rows / ends[0][2]))]
-
-    lots, lot_of_node = [], [np.full(len(trunks.nodes), -1) for trunks in forests]
-    for ends in sorted(packed, key=lambda ends: -sum(rows for *_, rows in ends)):
-        first_forest, first_place, _ = ends[0]
-        lot_of_node[first_forest][first_place] = len(lots)
-        by_forest = itertools.groupby(ends, key=lambda end: end[0])
-        lots.append({forest: forests[forest].nodes[[place for _, place, _ in own]] for forest, own in by_forest})
-    return lots, lot_of_node
-
-
-def _runs(keys: np.ndarray, entries: np.ndarray) -> KeyedArrays:
-    """Cut entries into runs of equal keys."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(keys)]):
-        yield int(keys[start]), entries[start:stop]
+    def covering(self, other: "ForestParams") -> "ForestParams | None":
+        """Settings whose forest can be cut back to the forests of both, if there are any."""
+        sizes = {
+            "trees": max(self.trees, other.trees),
+            "depth": max(self.depth, other.depth),
+            "min_split": min(self.min_split, other.min_split),
+        }
+        return fuller if (fuller := replace(self, **sizes)) == replace(other, **sizes) else None
+
+    def fit(self, rows: DataFrame, scale: Scale) -> Ensemble:
+        """Fit across the cluster. The rows are shuffled once, by key, which fixes the bootstrap samples.
+
+        MLlib holds the trees that it is growing on one machine, so it gets only as many at a time as fit the limit
+        on models.
+        """
+        placed = checkpoint(rows.repartition(partitions_for(rows, scale), "key").sortWithinPartitions("key"))
+        most_nodes = min(2 << self.depth, 2 * scale.rows)
+        at_a_time = max(MODEL_BYTES.of(rows.sparkSession) // (most_nodes * BYTES_PER_NODE), 1)
+        batches = []
+        for first in range(0, self.trees, at_a_time):
+            estimator = RandomForestRegressor(
+                numTrees=min(at_a_time, self.trees - first),
+                maxDepth=self.depth,
+                minInstancesPerNode=self.min_leaf,
+                featureSubsetStrategy=str(FEATURES_TRIED[self.max_features](len(scale.features))),
+                seed=int(self._chance(first).integers(2**62)),
+            )
+            batches.append(fit_ensemble(estimator, placed, scale, first).nodes)
+        return Ensemble(reduce(DataFrame.union, batches))
+
+    def grow(self, train: Sample, numbers: range) -> Iterator[Tree]:
+        """Some of the trees for a small set."""
+        grower = Grower(train.bins)
+        for chance in map(self._chance, numbers):
+            draws, offer = chance.poisson(size=len(train.label)), partial(self._offer, chance, train.bins.shape[1])
+            yield grower.grow(draws, train.label, self.depth, self.min_leaf, offer)
+
+    def batches(self, tasks: int) -> Sequence[range]:
+        """The trees that can be grown apart from each other."""
+        return [range(first, self.trees, tasks) for first in range(min(tasks, self.trees))]
+
+    def share(self, tree_no: int) -> tuple[tuple[int, int], float]:
+        """The depth and split size to which a tree is cut back, and its weight in a prediction."""
+        return (self.depth, self.min_split), 1 / self.trees
+
+    def node_table(self, scale: Scale, tree_no: int, tree: Tree) -> pa.RecordBatch:
+        tree = tree.cut_back(self.depth, self.min_split)
+        means = np.clip(scale.center + scale.unit * tree.value, scale.lowest, scale.highest)
+        return scale.node_table(tree_no, tree, means)
+
+    def bias(self, scale: Scale) -> float:
+        return 0.0
+
+    def _chance(self, tree_no: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed % 2**64, tree_no])
+
+    def _offer(self, chance: np.random.Generator, features: int, nodes: int) -> np.ndarray:
+        return chance.random((nodes, features)).argsort(axis=1)[:, : FEATURES_TRIED[self.max_features](features)]

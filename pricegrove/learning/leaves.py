@@ -6,18 +6,32 @@ the rows that the two share. With those overlaps and each leaf's starting residu
 can be solved exactly without looking at a row again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-from pricegrove.learning.exchange import add_sums, joined, records
-
 SUMS = np.dtype([("key", "i8"), ("rows", "f8"), ("residual", "f8")])
 
 # A table with more cells is mostly empty, and is built by sorting instead of being filled in.
 DENSE_CELLS = 1 << 23
 
 
+def as_sums(key: np.ndarray, rows: np.ndarray, residual: np.ndarray | float) -> np.ndarray:
+    sums = np.empty(len(key), SUMS)
+    sums["key"], sums["rows"], sums["residual"] = key, rows, residual
+    return sums
+
+
+def add_sums(partials: Iterable[np.ndarray]) -> np.ndarray:
+    """Add up sparse sums, holding two arrays at a time. The result is in key order."""
+    total = np.empty(0, SUMS)
+    for partial in partials:
+        both = np.concatenate([total, partial])
+        keys, place = np.unique(both["key"], return_inverse=True)
+        total = as_sums(keys, np.bincount(place, both["rows"]), np.bincount(place, both["residual"]))
+    return total
+
+
 class LeafOverlaps:
     """The layout of the overlaps among some trees' leaves, which are numbered from 0 through all the trees.
 
@@ -38,12 +52,12 @@ class LeafOverlaps:
             found = fill(reached[tree] - earlier, reached[:tree], earlier + 1, rows, residual)
             found["key"] += first_key
             sums.append(found)
-        return joined(sums, SUMS)
+        return np.concatenate(sums)
 
-    def solve(self, sums: np.ndarray, rate: float, damping: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    def solve(self, sums: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
         """Each leaf's rows and value, from all rows' sums in key order.
 
-        The value is ``rate`` times the leaf's remaining residual over its rows plus ``damping``, or 0 without rows.
+        The value is ``rate`` times the leaf's remaining residual over its rows, or 0 without rows.
         """
         rows, values = np.zeros((2, self._counts.sum()))
         tables = np.split(sums, np.searchsorted(sums["key"], self._first_keys[1:-1]))
@@ -54,7 +68,7 @@ class LeafOverlaps:
             remaining = np.bincount(line, table["residual"] - table["rows"] * values.take(column), count)
             own = slice(earlier, earlier + count)
             rows[own] = np.bincount(line, table["rows"] * (column == earlier), count)
-            values[own] = rate * remaining / np.maximum(rows[own] + damping, 1)
+            values[own] = rate * remaining / np.maximum(rows[own], 1)
         return rows, values
 
 
@@ -68,7 +82,7 @@ def _filled_table(
     table[:, -1] = own_rows
 
     keys, used = np.flatnonzero(table > 0), np.flatnonzero(own_rows)
-    found = records(SUMS, keys, table.take(keys), 0.0)
+    found = as_sums(keys, table.take(keys), 0.0)
     found["residual"][np.searchsorted(keys, (used + 1) * width - 1)] = np.bincount(line, residual)[used]
     return found
 
@@ -76,5 +90,5 @@ def _filled_table(
 def _sorted_entries(
     line: np.ndarray, columns: Sequence[np.ndarray], width: int, rows: np.ndarray, residual: np.ndarray
 ) -> np.ndarray:
-    shared = [records(SUMS, line * width + column, rows, 0.0) for column in columns]
-    return add_sums([records(SUMS, (line + 1) * width - 1, rows, residual), joined(shared, SUMS)], SUMS)
+    shared = [as_sums(line * width + column, rows, 0.0) for column in columns]
+    return add_sums([as_sums((line + 1) * width - 1, rows, residual), *shared])

@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.learning.exchange import add_sums, records
-from pricegrove.learning.leaves import SUMS, LeafOverlaps
+from pricegrove.learning.leaves import SUMS, LeafOverlaps, add_sums, as_sums
 from pricegrove.models.arrays import in_chunks, numbers
-from pricegrove.models.model import BOOSTED, PriceModel, input_columns, tree_ranges
+from pricegrove.models.model import BOOSTED, PriceModel, tree_ranges
 from pricegrove.models.scoring import leaf_sum
 from pricegrove.models.trees import Trees
 from pricegrove.operators.features import labelled
@@ -44,11 +43,12 @@ def refit_leaves(train: DataFrame, model: PriceModel, leaves_per_pass: int = LEA
     parts, previous = [], None
     for first, last in tree_ranges(model.tree_sizes, "leaves", leaves_per_pass):
         if previous is not None:
-            rows = checkpoint(rows.withColumn("_residual", F.col("_residual") - leaf_sum(previous)))
+            rows = checkpoint(rows.withColumn("_residual", F.col("_residual") - leaf_sum(model, [previous])))
         trees = model.trees_between(first, last)
         leaf = np.flatnonzero(trees.is_leaf)
         overlaps = LeafOverlaps([np.count_nonzero(trees.is_leaf[tree]) for tree in trees.spans])
-        row_count, trees.value[leaf] = overlaps.solve(_summed(rows, trees, overlaps), model.learning_rate)
+        sums = _summed(rows.select("_residual", *model.input_columns()), trees, overlaps)
+        row_count, trees.value[leaf] = overlaps.solve(sums, model.learning_rate)
         columns = trees.tree_no[leaf], trees.node_no[leaf], row_count.astype(np.int64), trees.value[leaf]
         parts.append(train.sparkSession.createDataFrame(pa.table(columns, _LEAF_COLUMNS)))
         previous = trees
@@ -66,11 +66,9 @@ def _summed(rows: DataFrame, trees: Trees, overlaps: LeafOverlaps) -> np.ndarray
         return overlaps.partial_sums(reached, np.ones(len(chunk)), numbers(chunk["_residual"]))
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = add_sums(map(of_chunk, in_chunks(batches, _CHUNK_ROWS)), SUMS)
+        sums = add_sums(map(of_chunk, in_chunks(batches, _CHUNK_ROWS)))
         yield pa.record_batch({name: np.ascontiguousarray(sums[name]) for name in SUMS.names})
 
-    partial = rows.select("_residual", *input_columns(trees)).mapInArrow(
-        of_partition, "key bigint, rows double, residual double"
-    )
+    partial = rows.mapInArrow(of_partition, "key bigint, rows double, residual double")
     sums = partial.groupBy("key").sum("rows", "residual").toArrow().sort_by("key")
-    return records(SUMS, *(column.to_numpy() for column in sums.columns))
+    return as_sums(*(column.to_numpy() for column in sums.columns))

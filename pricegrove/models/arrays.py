@@ -19,14 +19,19 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(waiting)
 
 
+def column_chunks(batches: Iterable[tuple[pa.Array, ...]], rows: int) -> Iterator[list[pa.Array]]:
+    """Like ``in_chunks``, for the tuples of columns that a UDF receives."""
+    joined = in_chunks((pa.record_batch(list(columns), [""] * len(columns)) for columns in batches), rows)
+    return (chunk.columns for chunk in joined)
+
+
 def numbers(column: pa.Array) -> np.ndarray:
     """A numeric column, with NaN for null."""
     return column.to_numpy(zero_copy_only=False)
 
 
-def bin_numbers(column: pa.Array, edges: np.ndarray) -> np.ndarray:
+def bin_numbers(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """How many edges lie below each value; none lie below a missing one."""
-    values = numbers(column)
     return np.where(np.isnan(values), 0, np.searchsorted(edges, values))
 
 
@@ -35,16 +40,6 @@ def list_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """A binary column that holds one row of the matrix in each value."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
-
-
-def unpack_rows(column: pa.Array, dtype: type) -> np.ndarray:
-    """The matrix that ``pack_rows`` stored."""
-    width = len(column[0].as_py())
-    fixed = column.cast(pa.binary(width))
-    stored = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
-    return stored.view(dtype).reshape(len(fixed), -1)
+def matrix_of(column: pa.Array) -> np.ndarray:
+    """The matrix whose rows are the equally long lists of a column."""
+    return numbers(column.flatten()).reshape(len(column), -1)

@@ -1,16 +1,17 @@
 """The one model type that both learners produce and every job consumes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricegrove.models.trees import CATEGORY, LEAF, Trees
+from pricegrove.models.trees import CATEGORY, LEAF, StoredTrees, Trees
 from pricegrove.operators.encoding import TargetEncoding
 from pricegrove.operators.features import aligned_columns
-from pricegrove.session import MODEL_BYTES
+from pricegrove.session import MODEL_BYTES, new_work_folder
+from pricegrove.sources.files import write_table
 
 BOOSTED, FOREST = "boosted", "forest"
 
@@ -19,8 +20,9 @@ NODE_SCHEMA = """
     left_values array<string>, leaf_value double, cover bigint
 """
 
+BYTES_PER_NODE = 80
+
 _INPUT = "_input_"
-_BYTES_PER_NODE = 80
 
 
 @dataclass(frozen=True)
@@ -42,16 +44,18 @@ class PriceModel:
 
     @cached_property
     def tree_sizes(self) -> list[Row]:
-        """Per tree, in order: ``tree_no``, ``nodes``, ``leaves``, ``size`` in bytes and ``strays``.
+        """Per tree, in order: ``tree_no``, ``nodes``, ``leaves``, ``size`` in bytes, ``strays``, ``tests``, ``mean``.
 
-        A stray is a node that tests a column which the feature list lacks.
+        A stray is a node that tests a column which the feature list lacks. ``mean`` weighs the leaves by their cover.
         """
         is_leaf = F.col("node_kind") == LEAF
         sizes = self.nodes.groupBy("tree_no").agg(
             F.count("*").alias("nodes"),
             F.count_if(is_leaf).alias("leaves"),
-            F.sum(F.octet_length(F.array_join("left_values", ",")) + _BYTES_PER_NODE).alias("size"),
+            F.sum(F.octet_length(F.array_join("left_values", ",")) + BYTES_PER_NODE).alias("size"),
             F.count_if(~is_leaf & ~F.col("feature").isin(*self.features)).alias("strays"),
+            F.collect_set(F.when(~is_leaf, F.struct("feature", "node_kind"))).alias("tests"),
+            (F.sum(F.when(is_leaf, F.col("leaf_value") * F.col("cover"))) / F.max("cover")).alias("mean"),
         )
         return sorted(sizes.collect())
 
@@ -68,20 +72,30 @@ class PriceModel:
         """The model as it stood after ``count`` trees."""
         return replace(self, nodes=self.nodes.where(F.col("tree_no") < count))
 
-    def tree_groups(self) -> Iterator[Trees]:
-        """The trees in order, in groups that are small enough to send to every task.
+    @cached_property
+    def inputs(self) -> list[tuple[str, str]]:
+        """The columns that the trees test, each with its kind."""
+        return sorted({tuple(test) for tree in self.tree_sizes for test in tree.tests})
+
+    @cached_property
+    def tree_groups(self) -> Iterable[Trees]:
+        """The trees in order, in groups that a task can go through any number of times.
 
-        Most models are one group. A deep forest grows with its data, and is fetched a group at a time.
+        Most models are one group, which travels with the job. A deep forest grows with its data, so beyond the
+        limit on models the groups are written to the shared folder, and tasks fetch them themselves.
         """
-        limit = MODEL_BYTES.of(self.nodes.sparkSession)
+        spark = self.nodes.sparkSession
+        limit = MODEL_BYTES.of(spark)
         if sum(tree.size for tree in self.tree_sizes) <= limit:
-            yield self._all_trees
-            return
-        for first, last in tree_ranges(self.tree_sizes, "size", limit):
-            yield self.trees_between(first, last)
+            return [Trees(self.nodes.toArrow(), self.inputs)]
+        folder = new_work_folder(spark, "trees")
+        lasts = [last for _, last in tree_ranges(self.tree_sizes, "size", limit)]
+        group = F.size(F.filter(F.lit(lasts), lambda last: last < F.col("tree_no")))
+        write_table(self.nodes.withColumn("group", group).repartition("group"), folder, partition_by="group")
+        return StoredTrees(folder, len(lasts), self.inputs)
 
     def trees_between(self, first: int, last: int) -> Trees:
-        return Trees(self.nodes.where(F.col("tree_no").between(first, last)).toArrow())
+        return Trees(self.nodes.where(F.col("tree_no").between(first, last)).toArrow(), self.inputs)
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the working columns that ``input_columns`` refers to. Absent features are missing."""
@@ -89,15 +103,11 @@ class PriceModel:
         prepared = rows.withColumns(aligned)
         return self.encoding.apply(prepared, _INPUT) if self.encoding else prepared
 
-    @cached_property
-    def _all_trees(self) -> Trees:
-        return Trees(self.nodes.toArrow())
-
-
-def input_columns(trees: Trees) -> list[Column]:
-    """What a task needs to route rows through the trees. If they test nothing, a constant marks each row."""
-    tested = [F.col(_INPUT + name).cast("string" if kind == CATEGORY else "double") for name, kind in trees.inputs]
-    return [column.alias(f"input_{place}") for place, column in enumerate(tested or [F.lit(0.0)])]
+    def input_columns(self) -> list[Column]:
+        """What a task needs to route rows through the trees. Constants make up at least two columns."""
+        tested = [F.col(_INPUT + name).cast("string" if kind == CATEGORY else "double") for name, kind in self.inputs]
+        padded = tested + [F.lit(float(place)) for place in range(len(tested), 2)]
+        return [column.alias(f"input_{place}") for place, column in enumerate(padded)]
 
 
 def tree_ranges(sizes: list[Row], measure: str, limit: int) -> Iterator[tuple[int, int]]:

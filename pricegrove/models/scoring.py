@@ -1,27 +1,24 @@
 """Applying a model to a table. Rows are not shuffled, and only the tested columns enter Python."""
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricegrove.models.arrays import numbers
-from pricegrove.models.model import BOOSTED, PriceModel, input_columns
-from pricegrove.models.trees import Trees
-from pricegrove.operators.staging import checkpoint
+from pricegrove.models.arrays import column_chunks, in_chunks, numbers
+from pricegrove.models.model import BOOSTED, PriceModel
+from pricegrove.models.trees import StoredTrees, Trees
+
+# Rows that a task scores together. A model that tasks fetch in groups is read once for each such chunk.
+_CHUNK_ROWS, _CHUNK_ROWS_PER_READ = 10_000, 1_000_000
 
 
 def predict(rows: DataFrame, model: PriceModel, output: str = "predicted") -> DataFrame:
     """Add the model's prediction, which is never null. Text features must be standardised."""
-    scored = model.with_inputs(rows).withColumn("_leaves", F.lit(0.0))
-    for place, trees in enumerate(model.tree_groups()):
-        # Finishing each group before the next keeps one of them in memory at a time.
-        scored = checkpoint(scored) if place and not rows.isStreaming else scored
-        scored = scored.withColumn("_leaves", F.col("_leaves") + leaf_sum(trees))
-    return scored.select(*rows.columns, (model.bias + F.col("_leaves") / model.divisor).alias(output))
+    predicted = model.bias + leaf_sum(model, model.tree_groups) / model.divisor
+    return model.with_inputs(rows).select(*rows.columns, predicted.alias(output))
 
 
 def learning_curve(rows: DataFrame, model: PriceModel) -> DataFrame:
@@ -31,15 +28,9 @@ def learning_curve(rows: DataFrame, model: PriceModel) -> DataFrame:
     """
     if model.family != BOOSTED:
         raise ValueError("Only a boosted model has a learning curve.")
-    replayed = model.with_inputs(rows).withColumn("_residual", F.col(model.target) - model.bias)
-    sums, previous = [], None
-    for trees in model.tree_groups():
-        if previous is not None:
-            replayed = checkpoint(replayed.withColumn("_residual", F.col("_residual") - leaf_sum(previous)))
-        sums.append(_squared_errors(replayed, trees))
-        previous = trees
+    residual = (F.col(model.target) - model.bias).alias("_residual")
     curve = (
-        reduce(DataFrame.union, sums)
+        _squared_errors(model.with_inputs(rows).select("split", residual, *model.input_columns()), model.tree_groups)
         .groupBy("split", "iteration")
         .agg(F.sqrt(F.sum("squares") / F.sum("rows")).alias("rmse"))
     )
@@ -47,27 +38,33 @@ def learning_curve(rows: DataFrame, model: PriceModel) -> DataFrame:
     return curve.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
-def leaf_sum(trees: Trees) -> Column:
-    """The sum of the leaves that a row of ``PriceModel.with_inputs`` reaches in the trees."""
+def leaf_sum(model: PriceModel, groups: Iterable[Trees]) -> Column:
+    """The sum of the leaves that a row of ``model.with_inputs`` reaches in some groups of the model's trees."""
 
     @F.arrow_udf("double")
-    def sum_leaves(*columns: pa.Array) -> pa.Array:
-        return pa.array(sum(trees.value.take(leaves) for leaves in trees.reached(columns)))
+    def sum_leaves(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in column_chunks(batches, _chunk_rows(groups)):
+            yield pa.array(sum(trees.value.take(leaves) for trees in groups for leaves in trees.reached(columns)))
 
     # The result is deterministic; the flag keeps the optimiser from scoring again inside a filter.
-    return sum_leaves.asNondeterministic()(*input_columns(trees))
+    return sum_leaves.asNondeterministic()(*model.input_columns())
+
+
+def _chunk_rows(groups: Iterable[Trees]) -> int:
+    return _CHUNK_ROWS_PER_READ if isinstance(groups, StoredTrees) else _CHUNK_ROWS
 
 
-def _squared_errors(replayed: DataFrame, trees: Trees) -> DataFrame:
+def _squared_errors(rows: DataFrame, groups: Iterable[Trees]) -> DataFrame:
     def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        iterations = trees.tree_no[[tree.start for tree in trees.spans]]
-        for batch in batches:
-            splits = batch["split"].dictionary_encode()
-            split_no, residual = numbers(splits.indices).astype(np.intp), numbers(batch["_residual"])
-            squares = []
-            for leaves in trees.reached(batch.columns[2:]):
-                residual = residual - trees.value.take(leaves)
-                squares.append(np.bincount(split_no, residual * residual))
+        for chunk in in_chunks(batches, _chunk_rows(groups)):
+            splits = chunk["split"].dictionary_encode()
+            split_no, residual = numbers(splits.indices).astype(np.intp), numbers(chunk["_residual"])
+            iterations, squares = [], []
+            for trees in groups:
+                for tree, leaves in zip(trees.spans, trees.reached(chunk.columns[2:])):
+                    residual = residual - trees.value.take(leaves)
+                    iterations.append(trees.tree_no[tree.start])
+                    squares.append(np.bincount(split_no, residual * residual))
             yield pa.record_batch(
                 {
                     "split": pa.concat_arrays([splits.dictionary] * len(squares)),
@@ -77,5 +74,4 @@ def _squared_errors(replayed: DataFrame, trees: Trees) -> DataFrame:
                 }
             )
 
-    needed = replayed.select("split", "_residual", *input_columns(trees))
-    return needed.mapInArrow(replay, "split string, iteration int, squares double, rows bigint")
+    return rows.mapInArrow(replay, "split string, iteration int, squares double, rows bigint")

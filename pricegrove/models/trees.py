@@ -5,13 +5,16 @@ thresholds that test it, or a text's place among the categories that are listed
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from pricegrove.functions.text import MISSING_TEXT
 from pricegrove.models.arrays import bin_numbers, numbers
+from pricegrove.sources.files import task_store
 
 LEAF, NUMBER, CATEGORY = "leaf", "number", "category"
 
@@ -51,12 +54,11 @@ class Routes:
 
 
 class Trees(Routes):
-    """Rows of a model's node table. ``inputs`` names the columns they test, each with its kind."""
+    """Rows of a model's node table. ``inputs`` names the columns that the model tests, each with its kind."""
 
-    def __init__(self, nodes: pa.Table):
+    def __init__(self, nodes: pa.Table, inputs: Sequence[tuple[str, str]]):
         nodes = pa.concat_batches(nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).to_batches())
-        tests = pa.table(nodes).filter(pc.field("node_kind") != LEAF).group_by(["feature", "node_kind"]).aggregate([])
-        self.inputs = sorted(zip(tests["feature"].to_pylist(), tests["node_kind"].to_pylist()))
+        self.inputs = inputs
         self.value, self.cover = numbers(nodes["leaf_value"]).copy(), numbers(nodes["cover"])
 
         feature, cut = np.full(len(nodes), -1), np.full(len(nodes), -1)
@@ -88,7 +90,7 @@ class Trees(Routes):
         codes = np.zeros((len(columns[0]), max(len(self.inputs), 1)), np.int32)
         for place, (known, column) in enumerate(zip(self._known, columns)):
             if isinstance(known, np.ndarray):
-                codes[:, place] = bin_numbers(column, known)
+                codes[:, place] = bin_numbers(numbers(column), known)
             else:
                 codes[:, place] = pc.index_in(column.fill_null(MISSING_TEXT), known).fill_null(len(known))
         return codes
@@ -101,3 +103,17 @@ class Trees(Routes):
         """Tree by tree, the leaf that each row of a batch reaches."""
         codes = self.encode(columns)
         return (self.leaves(tree, codes) for tree in self.spans)
+
+
+@dataclass(frozen=True)
+class StoredTrees:
+    """Groups of trees in a shared folder, which a task reads one at a time."""
+
+    folder: str
+    groups: int
+    inputs: Sequence[tuple[str, str]]
+
+    def __iter__(self) -> Iterator[Trees]:
+        store, path = task_store(self.folder)
+        for group in range(self.groups):
+            yield Trees(pq.read_table(f"{path}/group={group}", filesystem=store, use_threads=False), self.inputs)

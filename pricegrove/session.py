@@ -3,16 +3,17 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes strategy. Results never depend on it."""
+    """A size at which an operator changes strategy. No row or case is ever dropped for it."""
 
     key: str
     default: int
@@ -24,8 +25,9 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pricegrove.broadcastBytes", 64 << 20)
 SLICE_ROWS = Limit("spark.pricegrove.sliceRows", 1_000_000)
 MODEL_BYTES = Limit("spark.pricegrove.modelBytes", 128 << 20)
-SUBTREE_ROWS = Limit("spark.pricegrove.subtreeRows", 250_000)
-FAN_IN = Limit("spark.pricegrove.fanIn", 64)
+TASK_ROWS = Limit("spark.pricegrove.taskRows", 100_000)
+
+_CONCURRENT_STEPS = 8
 
 
 def build_session(app_name: str = "pricegrove", settings: dict[str, str] | None = None) -> SparkSession:
@@ -39,27 +41,14 @@ def build_session(app_name: str = "pricegrove", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
-@contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting to the queries started in this block, unless the session has a value of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session that runs on a single machine may leave the setting out.
+    Without the setting, ``fallback`` serves. Only a session that runs on a single machine may lack both.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None) or fallback
         if folder is None:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
@@ -76,3 +65,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """The results of independent steps, several of which run at once so that small jobs leave no cores idle."""
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,10 +1,13 @@
 """The few file-system calls that jobs need, on whatever store Spark itself can reach."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from functools import partial
 
-from pyspark import inheritable_thread_target
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from pricegrove.session import concurrently
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted files and folders that match a path or glob."""
@@ -37,13 +40,17 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write independent tables under their names, side by side so that small ones leave no cores idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write_table), rows, f"{folder}/{name}")
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    """Write independent tables under their names, side by side."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(next(iter(tables.values())).sparkSession, writes)))
+
+
+def task_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store and path by which Python code inside a task reaches a full URI."""
+    # Hadoop does not escape local paths, and has its own names for S3.
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def _resolve(spark: SparkSession, name: str):

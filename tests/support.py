@@ -2,9 +2,11 @@
 
 import itertools
 import math
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,3 +106,35 @@ def _goes_right(node: dict, values: dict) -> bool:
     if node["node_kind"] == "category":
         return value not in node["left_values"]
     return value is not None and value > node["threshold"]
+
+
+def squared_error_removed(label: np.ndarray, weight: np.ndarray, left: np.ndarray, min_leaf: int = 1) -> float:
+    """The gain of one split of weighted rows, from its definition; none if a side would be too light."""
+
+    def squared_error(part: np.ndarray) -> float:
+        return part @ (label - np.average(label, weights=part)) ** 2
+
+    if min(weight[left].sum(), weight[~left].sum()) < min_leaf:
+        return 0.0
+    return squared_error(weight) - squared_error(weight * left) - squared_error(weight * ~left)
+
+
+def best_gain(values: np.ndarray, label: np.ndarray, weight: np.ndarray, min_leaf: int = 1) -> float:
+    """The highest gain of all splits at all values of all columns."""
+    sides = (column <= cut for column in values.T for cut in np.unique(column[weight > 0]))
+    return max(squared_error_removed(label, weight, left, min_leaf) for left in sides)
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession):
+    """Yield a list that afterwards holds the rows which each stage of the block wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]

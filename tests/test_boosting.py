@@ -3,23 +3,23 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from pricegrove.learning import leaves, tuning
-from pricegrove.learning.boosting import Booster, BoostingParams
-from pricegrove.learning.fitting import fit_boosted, fit_until_stalled
-from pricegrove.learning.symmetric import DAMPING, SplitSearch, Wave, draw_candidates, leaf_numbers
-from pricegrove.learning.validation import boosted_out_of_fold
+from pricegrove.learning.boosting import BoostingParams
+from pricegrove.learning.fitting import Prepared, fit_boosted, fit_until_stalled
+from pricegrove.learning.validation import out_of_fold
 from pricegrove.models.scoring import learning_curve, predict
 from pricegrove.operators.evaluation import metrics
-from pricegrove.operators.splitting import TRAIN, only, with_folds
+from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
 from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import VEHICLE_COLUMNS
-from pricegrove.session import BROADCAST_BYTES, SLICE_ROWS
-from tests.support import PlainModel, as_dict, assert_same_rows, limits
+from pricegrove.session import BROADCAST_BYTES, SLICE_ROWS, TASK_ROWS
+from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, squared_error_removed
 
-# Enough passes for the stored predictions to be brought up to date along the way.
 PARAMS = BoostingParams(trees=65, depth=4, learning_rate=0.1)
 
 
@@ -38,24 +38,52 @@ def model(train):
     return fit_boosted(train, VEHICLE_COLUMNS, "price_m", PARAMS)
 
 
-def test_each_split_is_the_best_of_those_on_offer():
-    chance, bin_counts = np.random.default_rng(3), [2, 16, 17, 61, 241]
-    bins = np.array([chance.integers(count, size=400) for count in bin_counts], np.uint8)
-    rows, residual = chance.integers(1, 5, 400).astype(float), chance.integers(-999, 999, 400).astype(float)
+@pytest.mark.parametrize("task_rows", [0, 1000], ids=["across the cluster", "in a task"])
+def test_each_split_is_the_best_of_all_on_what_all_earlier_trees_leave(spark, train, task_rows):
+    params = BoostingParams(trees=12, depth=4, learning_rate=0.3)
+    with limits(spark, {TASK_ROWS: task_rows}):
+        plain, listings = PlainModel(fit_boosted(train, VEHICLE_COLUMNS, "price_m", params)), train.collect()
+    values = np.array([[plain.inputs(row)[name] for name in VEHICLE_COLUMNS] for row in listings], float)
+    values[np.isnan(values)] = -np.inf
+    residual = np.array([row.price_m for row in listings]) - plain.model.bias
+    assert list(plain.trees) == list(range(params.trees)) and abs(residual.mean()) < 1e-5
+
+    def check(tree, node_no, members, rate):
+        node = tree[node_no]
+        assert node["cover"] == members.sum() > 0
+        if node["node_kind"] == "leaf":
+            assert node_no >> params.depth == 1 or best_gain(values, residual, members) < 1e-6
+            assert node["leaf_value"] == pytest.approx(rate * residual[members].mean(), abs=1e-5)
+            residual[members] -= node["leaf_value"]
+            return
+        left = values[:, VEHICLE_COLUMNS.index(node["feature"])] <= node["threshold"]
+        best = best_gain(values, residual, members)
+        assert squared_error_removed(residual, members, left) == pytest.approx(best, rel=1e-5, abs=1e-5)
+        check(tree, 2 * node_no, members & left, rate)
+        check(tree, 2 * node_no + 1, members & ~left, rate)
+
+    for tree_no, tree in plain.trees.items():
+        check(tree, 1, np.ones(len(listings), bool), params.learning_rate if tree_no else 1)
+
 
-    def gain(splits):
-        leaf = leaf_numbers(splits, bins)
-        return (np.bincount(leaf, residual) ** 2 / (np.bincount(leaf, rows) + DAMPING)).sum()
+def test_every_category_has_a_bin_and_features_may_have_any_name(spark):
+    columns = "id", "string(id % 600) AS part", "id % 7 AS bins", "id * 0.5 AS `values`", "id % 600 AS label"
+    rows = checkpoint(spark.range(1800).selectExpr(*columns))
+    features, params = ["part", "bins", "values"], BoostingParams(trees=2, depth=12, number_bins=20)
+    (scale,) = Prepared.of(rows, features, "label", params).sets.scales
+    assert list(map(len, scale.edges)) == [600, 7, 20]
+    scored = predict(rows, fit_boosted(rows, features, "label", params))
+    assert scored.where("abs(predicted - label) > 1e-3").count() == 0
 
-    wave, candidates = Wave.of_roots(4), draw_candidates(4, 10, bin_counts, seed=1)
-    for level in range(10):
-        search = SplitSearch(wave, candidates[:, level])
-        partials = [search.partial_sums(bins[:, part::3], (rows + 1j * residual)[part::3]) for part in range(3)]
-        grown = search.outcome(search.answer(partials).tobytes())
-        for before, after, offers in zip(wave.trees, grown.trees, search.candidates.tolist()):
-            cuts = [(f, cut) for f, offset, shift in offers for cut in range(2**shift - 1 - offset, 256, 2**shift)]
-            assert gain(after) == pytest.approx(max(gain((*before, cut)) for cut in cuts))
-        wave = grown
+
+def test_the_booster_is_as_accurate_as_a_plain_mllib_pipeline(small):
+    rows = checkpoint(small.kept_listings())
+    ours = fit_boosted(only(rows, TRAIN), VEHICLE_COLUMNS, "price_m", BoostingParams(15, 4, 0.2))
+    assembler = VectorAssembler(inputCols=list(VEHICLE_COLUMNS), outputCol="features")
+    vectors = checkpoint(assembler.transform(ours.encoding.apply(rows).fillna(-9)).coalesce(2))
+    stock = GBTRegressor(labelCol="price_m", predictionCol="predicted", maxIter=15, maxDepth=4, maxBins=255)
+    stock_error = metrics(stock.fit(only(vectors, TRAIN)).transform(only(vectors, TEST)), "price_m").first().mae
+    assert metrics(predict(only(rows, TEST), ours), "price_m").first().mae < 1.1 * stock_error
 
 
 def test_overlaps_are_the_same_whether_filled_in_or_sorted(monkeypatch):
@@ -67,42 +95,12 @@ def test_overlaps_are_the_same_whether_filled_in_or_sorted(monkeypatch):
     assert overlaps.partial_sums(reached, *amounts).tolist() == filled.tolist()
 
 
-def test_each_leaf_is_the_shrunken_mean_of_what_earlier_trees_leave(train, model):
-    plain, listings = PlainModel(model), train.collect()
-    residual = np.array([row.price_m for row in listings]) - model.bias
-    assert list(plain.trees) == list(range(PARAMS.trees)) and abs(residual.mean()) < 1e-5
-    for tree in plain.trees.values():
-        assert max(tree) < 2 << PARAMS.depth
-        reached = np.array([plain.leaf(tree, plain.inputs(row)) for row in listings])
-        for node_no, node in tree.items():
-            if node["node_kind"] != "leaf":
-                assert node["cover"] == tree[2 * node_no]["cover"] + tree[2 * node_no + 1]["cover"]
-                continue
-            members = reached == node_no
-            assert node["cover"] == members.sum() > 0
-            shrunken = PARAMS.learning_rate * residual[members].sum() / (members.sum() + DAMPING)
-            assert node["leaf_value"] == pytest.approx(shrunken, abs=1e-6)
-            residual[members] -= node["leaf_value"]
-
-
 def test_the_model_does_not_depend_on_partitions_or_strategies(spark, train, model):
     with limits(spark, {BROADCAST_BYTES: 0, SLICE_ROWS: 50}):
         again = fit_boosted(checkpoint(train.repartition(5)), VEHICLE_COLUMNS, "price_m", PARAMS)
     assert_same_rows(again.nodes, model.nodes, tolerance=0)
 
 
-def test_losing_the_cached_cells_midway_changes_nothing(spark, train):
-    numeric, fitted = train.withColumn("part", F.lit(0)), []
-    for lose_cache in (False, True):
-        with Booster(numeric, ["model_year", "engine_cc"], "price_m", [replace(PARAMS, depth=3)]) as booster:
-            booster.grow(60)
-            if lose_cache:
-                spark.catalog.clearCache()
-            booster.grow()
-            fitted.append(booster.trees())
-    assert fitted[0] == fitted[1]
-
-
 def test_unseen_and_missing_values_get_finite_predictions(spark, rows, model):
     unheard = ("Unheard", "Of", None, math.nan, "Steam", 1e300, None)
     odd = spark.createDataFrame([unheard, (None,) * 7], rows.select(*VEHICLE_COLUMNS).schema.simpleString())
@@ -127,24 +125,27 @@ def test_constant_labels_and_no_labels(train):
         fit_boosted(train.withColumn("price_m", F.lit(math.nan)), VEHICLE_COLUMNS, "price_m", params)
 
 
-def test_a_search_scores_what_separate_fits_on_the_other_folds_predict(train):
-    candidates = [BoostingParams(7, 3, 0.2), BoostingParams(12, 2, 0.01), BoostingParams(15, 3, 0.2)]
+def test_a_search_scores_what_separate_fits_on_the_other_folds_predict(spark, train):
+    candidates = [BoostingParams(3, 1, 0.2), BoostingParams(4, 1, 0.01), BoostingParams(6, 1, 0.2)]
+    train = train.where("price_m between 1 and 60")
     folded = with_folds(train, "listing_id", {"fold": 2})
-    shared = checkpoint(boosted_out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2))
+    shared = checkpoint(out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2))
+    with limits(spark, {TASK_ROWS: 0}):
+        assert_same_rows(out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2), shared, 1e-6)
     scores = np.zeros((len(candidates), 2))
     for place, fold in np.ndindex(scores.shape):
         is_held_out = F.col("fold") == fold
         separate = fit_boosted(folded.where(~is_held_out), VEHICLE_COLUMNS, "price_m", candidates[place])
         scored = predict(folded.where(is_held_out), separate)
         expected = scored.select("listing_id", "predicted")
-        assert_same_rows(shared.where(is_held_out).select("listing_id", F.col("predictions")[place]), expected)
+        assert_same_rows(shared.where(is_held_out & (F.col("candidate") == place)).select("key", "predicted"), expected)
         scores[place, fold] = metrics(scored, "price_m").first().r2
 
     search = tuning.search_boosted(train, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2)
     ranked = zip(candidates, scores, (2, 3, 1))
     expected = [(p.trees, p.depth, p.learning_rate, r2.mean(), r2.std(), rank) for p, r2, rank in ranked]
     assert_same_rows(search.scores, expected)
-    assert search.best == candidates[2] and len(search.model.tree_sizes) == 15
+    assert search.best == candidates[2] and len(search.model.tree_sizes) == 6
     assert search.model.nodes.where("node_no = 1").first().cover == train.count()
 
 

@@ -4,22 +4,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import branching, forest, tuning
-from pricegrove.learning.exchange import records
-from pricegrove.learning.fitting import fit_forest
+from pricegrove.learning import tuning
+from pricegrove.learning.fitting import Prepared, fit_forest
 from pricegrove.learning.forest import ForestParams
-from pricegrove.learning.validation import forest_out_of_fold
+from pricegrove.learning.small_sets import Grower
+from pricegrove.learning.validation import out_of_fold
 from pricegrove.models.importance import feature_importance
-from pricegrove.models.model import FOREST, PriceModel
 from pricegrove.models.scoring import predict
 from pricegrove.operators.evaluation import metrics
 from pricegrove.operators.features import feature_names
 from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
 from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import ad_training_set
-from pricegrove.session import FAN_IN, MODEL_BYTES, SUBTREE_ROWS
+from pricegrove.session import MODEL_BYTES, TASK_ROWS
 from pricegrove.sources.tables import Tables
-from tests.support import PlainModel, as_dict, assert_same_rows, limits
+from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, shuffled_rows, squared_error_removed
 
 FEATURES = ["model_year", "mileage_km", "brand_tier", "always_one", "never_filled"]
 
@@ -30,67 +29,67 @@ def ads(odd):
     return checkpoint(ad_training_set(odd.ads()).withColumn("mileage_km", F.round("mileage_km", -4)))
 
 
-def test_every_node_takes_the_best_allowed_split_of_its_bootstrap_rows(ads):
-    params = ForestParams(trees=3, depth=6, min_split=9, min_leaf=3, max_features="all")
-    model = fit_forest(ads, "ad_id", FEATURES, "price_lkr", params)
-    table = ads.select("*", forest.row_hash("ad_id")).toPandas()
-    values, price = table[FEATURES].astype(float).fillna(-np.inf), table["price_lkr"].to_numpy()
-
-    def squared_error(draws):
-        return draws @ (price - np.average(price, weights=draws)) ** 2
-
-    def gain(draws, left):
-        if min(np.count_nonzero(draws * side) for side in (left, ~left)) < params.min_leaf:
-            return 0.0
-        return squared_error(draws) - squared_error(draws * left) - squared_error(draws * ~left)
-
-    def check(tree, node_no, draws, gains):
-        node, may_split = tree[node_no], node_no < 2**params.depth and np.count_nonzero(draws) >= params.min_split
-        best = max(gain(draws, (values[name] <= cut).to_numpy()) for name in FEATURES for cut in values[name].unique())
-        assert node["cover"] == draws.sum()
+def test_every_node_grown_in_a_task_takes_the_best_allowed_split_of_its_bootstrap_rows():
+    chance = np.random.default_rng(5)
+    bins, label = chance.integers([2, 9, 150, 1], size=(120, 4)), chance.integers(1000, size=120).astype(float)
+    draws = chance.poisson(size=120)
+    tree = Grower(bins).grow(draws, label, depth=9, min_leaf=3).cut_back(depth=6, min_split=9)
+    nodes = {node_no: rest for node_no, *rest in zip(*tree)}
+
+    def check(node_no, weight):
+        (feature, cut, value, cover), best = nodes.pop(node_no), best_gain(bins, label, weight, min_leaf=3)
+        assert (cover, value) == pytest.approx((weight.sum(), np.average(label, weights=weight)))
+        assert (feature >= 0) == (node_no < 2**6 and cover >= 9 and best > 0)
+        if feature >= 0:
+            left = bins[:, feature] <= cut
+            assert squared_error_removed(label, weight, left, min_leaf=3) == pytest.approx(best)
+            check(2 * node_no, weight * left)
+            check(2 * node_no + 1, weight * ~left)
+
+    check(1, draws)
+    assert not nodes
+
+
+@pytest.mark.parametrize("in_tasks", [False, True])
+def test_trees_keep_their_limits_differ_and_do_not_depend_on_partitions(spark, ads, in_tasks):
+    params = ForestParams(trees=5, depth=4, min_split=20, min_leaf=4)
+    sets = [Prepared.of(rows, FEATURES, "price_lkr", params, "ad_id") for rows in (ads, checkpoint(ads.repartition(5)))]
+    with limits(spark, {MODEL_BYTES: 8000}):
+        model, again = (prepared.fit(params, in_tasks) for prepared in sets)
+    assert_same_rows(again.nodes, model.nodes, tolerance=0)
+    trees = list(PlainModel(model).trees.values())
+    assert len({sum(node["leaf_value"] for node in tree.values()) for tree in trees}) == params.trees
+    assert np.mean([tree[1]["cover"] for tree in trees]) == pytest.approx(ads.count(), rel=0.15)
+    for tree, node_no, node in ((tree, *entry) for tree in trees for entry in tree.items()):
+        assert node["cover"] >= params.min_leaf and node_no < 2 << params.depth
+        if node["node_kind"] != "leaf":
+            assert node["cover"] == tree[2 * node_no]["cover"] + tree[2 * node_no + 1]["cover"] >= params.min_split
+
+
+def test_importance_is_the_mean_share_of_squared_error_removed(ads):
+    model = fit_forest(ads, "ad_id", FEATURES, "price_lkr", ForestParams(trees=3, depth=6, max_features="all"))
+    gains = np.zeros((3, len(FEATURES)))
+
+    def mean_of(tree, node_no):
+        node = tree[node_no]
         if node["node_kind"] == "leaf":
-            assert not may_split or best == 0
-            assert node["leaf_value"] == pytest.approx(np.average(price, weights=draws), abs=1)
-            return
-        left = (values[node["feature"]] <= node["threshold"]).to_numpy()
-        assert may_split and gain(draws, left) == pytest.approx(best, rel=1e-5)
-        gains[FEATURES.index(node["feature"])] += best
-        check(tree, 2 * node_no, draws * left, gains)
-        check(tree, 2 * node_no + 1, draws * ~left, gains)
-
-    gains = np.zeros((params.trees, len(FEATURES)))
-    for tree_no, tree in PlainModel(model).trees.items():
-        draws = params.splitter(len(FEATURES)).draws(tree_no, table["row_hash"].to_numpy())
-        check(tree, 1, draws.astype(float), gains[tree_no])
+            return node["leaf_value"]
+        means, covers = np.transpose([(mean_of(tree, at), tree[at]["cover"]) for at in (2 * node_no, 2 * node_no + 1)])
+        mean = np.average(means, weights=covers)
+        gains[node["tree_no"], FEATURES.index(node["feature"])] += covers @ (means - mean) ** 2
+        return mean
+
+    for tree in PlainModel(model).trees.values():
+        mean_of(tree, 1)
     shares = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
-    importance = as_dict(feature_importance(model), "feature", "importance")
-    assert importance == pytest.approx(dict(zip(FEATURES, shares)), abs=1e-5)
-
+    assert as_dict(feature_importance(model), "feature", "importance") == pytest.approx(dict(zip(FEATURES, shares)))
 
-def test_bootstrap_samples_are_poisson_and_differ_by_tree():
-    splitter = ForestParams().splitter(26)
-    first, second = (splitter.draws(tree_no, np.arange(-50_000, 50_000)) for tree_no in (0, 1))
-    assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
-    assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
-    assert (splitter.tried, ForestParams(max_features="log2").splitter(26).tried) == (5, 4)
 
-
-def test_the_forest_is_the_same_wherever_its_nodes_are_grown(spark, ads):
-    params = ForestParams(trees=6, depth=7)
-    in_tasks = fit_forest(ads, "ad_id", FEATURES, "price_lkr", params)
-    for sizes in ({SUBTREE_ROWS: 25, MODEL_BYTES: 15_000}, {SUBTREE_ROWS: 1, FAN_IN: 2}):
-        with limits(spark, sizes):
-            across_tasks = fit_forest(checkpoint(ads.repartition(5)), "ad_id", FEATURES, "price_lkr", params)
-        assert_same_rows(across_tasks.nodes, in_tasks.nodes, tolerance=0)
-
-
-def test_growing_large_nodes_in_groups_changes_nothing(monkeypatch):
-    chance = np.random.default_rng(5)
-    bins, label = chance.integers(200, size=(3000, 4), dtype=np.uint8), chance.integers(1000, size=3000).astype(float)
-    root, splitter = records(branching.NODE, [0], 1, -1, 0, 0, 0, 0), ForestParams(depth=12).splitter(4)
-    together = splitter.grow(root, np.zeros(3000, int), bins, np.ones(3000), label)
-    monkeypatch.setattr(branching, "GROUP_ROWS", 20)
-    assert splitter.grow(root, np.zeros(3000, int), bins, np.ones(3000), label).tolist() == together.tolist()
+def test_a_row_is_shuffled_once_however_many_trees_there_are(spark):
+    rows = checkpoint(spark.range(120_000).selectExpr("id", "id % 50 AS x", "id % 7 AS y", "id % 50 + id % 7 AS z"))
+    with shuffled_rows(spark) as written:
+        fit_forest(rows, "id", ["x", "y"], "z", ForestParams(trees=40, depth=4))
+    assert 120_000 <= sum(written) < 1.1 * 120_000
 
 
 def test_a_single_row_gives_its_own_price(ads):
@@ -99,23 +98,19 @@ def test_a_single_row_gives_its_own_price(ads):
     assert {row.predicted for row in predict(ads, model).collect()} == {lone.first().price_lkr}
 
 
-def test_cut_back_forests_vote_like_forests_grown_to_that_size(spark, ads):
-    candidates = [
-        ForestParams(trees=5, depth=2, min_split=5),
-        ForestParams(trees=4, depth=8, min_split=4, min_leaf=1, max_features="all"),
-        ForestParams(trees=3, depth=8, min_split=20),
-    ]
+@pytest.mark.parametrize("in_tasks", [False, True])
+def test_candidates_that_are_read_off_a_fuller_forest_predict_like_their_own_fits(spark, ads, in_tasks):
+    candidates = [ForestParams(trees=4, depth=6, min_split=30), ForestParams(trees=4, depth=6), ForestParams(4, 1)]
     folded = with_folds(ads, "ad_id", {"fold": 2})
-    with limits(spark, {SUBTREE_ROWS: 25, MODEL_BYTES: 60_000}):
-        shared = checkpoint(forest_out_of_fold(folded, "ad_id", FEATURES, "price_lkr", candidates, 2))
-
-    binned, scale = forest.bin_rows(folded, "ad_id", FEATURES, "price_lkr")
-    for place, fold in np.ndindex(len(candidates), 2):
-        is_held_out = F.col("fold") == fold
-        nodes = forest.grow_forest(binned.where(~is_held_out), scale, candidates[place])
-        separate = PriceModel(FOREST, "price_lkr", tuple(FEATURES), 0.0, 1.0, nodes)
-        expected = predict(folded.where(is_held_out), separate).select("ad_id", "predicted")
-        assert_same_rows(shared.where(is_held_out).select("ad_id", F.col("predictions")[place]), expected)
+    with limits(spark, {TASK_ROWS: 1000 * in_tasks}):
+        shared = checkpoint(out_of_fold(folded, "ad_id", FEATURES, "price_lkr", candidates, 2))
+    assert shared.count() == len(candidates) * ads.count()
+    for fold in (0, 1):
+        prepared = Prepared.of(folded.where(f"fold != {fold}"), FEATURES, "price_lkr", candidates[0], "ad_id")
+        for place, params in enumerate(candidates):
+            expected = predict(folded.where(f"fold = {fold}"), prepared.fit(params, in_tasks))
+            found = shared.where(f"fold = {fold} AND candidate = {place}").select("key", "predicted")
+            assert_same_rows(found, expected.select("ad_id", "predicted"))
 
 
 def test_the_forest_is_as_accurate_as_that_of_mllib(spark, medium_dir):

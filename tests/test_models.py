@@ -1,5 +1,6 @@
 """Scoring, explaining, refitting and storing models, against row-by-row arithmetic."""
 
+import pickle
 import shutil
 from collections import defaultdict
 from dataclasses import replace
@@ -102,6 +103,18 @@ def test_predictions_and_shapley_values_match_their_definitions(odd, listings, f
         assert row.contributions == pytest.approx(plain.shapley_values(row), abs=1e-8)
 
 
+def test_tasks_fetch_an_oversize_model_themselves_and_no_rows_are_rewritten(spark, listings, fitted, monkeypatch):
+    def outcome(model):
+        explained = explain(predict(listings, model), model)
+        return explained.selectExpr("listing_id", "predicted", "posexplode(contributions)")
+
+    expected, oversize = outcome(fitted).collect(), replace(fitted)
+    monkeypatch.setattr(type(listings), "checkpoint", lambda *_: pytest.fail("Rows were rewritten."))
+    with limits(spark, {MODEL_BYTES: 1000}):
+        assert_same_rows(outcome(oversize), expected)
+    assert oversize.tree_groups.groups == 3 and len(pickle.dumps(oversize.tree_groups)) < 1000
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_sampled_importance_is_close_to_the_whole(spark, request, folder):
     tables = Tables(spark, request.getfixturevalue(folder))
