@@ -13,6 +13,7 @@ from pricegrove.jobs.export import price_from_saved, train_and_export
 from pricegrove.jobs.ingest import ListingStore
 from pricegrove.jobs.pair_counts import PairCountStore
 from pricegrove.jobs.quoting import run_quoting
+from pricegrove.jobs.release import run_release
 from pricegrove.jobs.requoting import QuoteStore, price_period
 from pricegrove.jobs.training import run_boosted_training, run_forest_training
 from pricegrove.jobs.training_set import build_training_set, profile_listings
@@ -24,10 +25,10 @@ from pricegrove.operators.requests import observe_market, usual_ranges
 from pricegrove.operators.splitting import TRAIN, only
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.plans import explaining, loading, preparation, profiles, quoting, scoring, training
-from pricegrove.session import build_session
+from pricegrove.session import build_session, shared_folder
 from pricegrove.sources import tables
 from pricegrove.sources.files import write_table
-from pricegrove.sources.model_store import ModelLoadError, load_model, save_model
+from pricegrove.sources.model_store import ModelLoadError, load_model, save_model, serve_model
 from pricegrove.streaming.ingest import start_ingest
 from pricegrove.streaming.monitors import error_monitor, request_monitor
 from pricegrove.streaming.quotes import QuoteStream
@@ -41,6 +42,7 @@ _OPTIONS = {
     "requests": {"help": "Parquet files of price requests"},
     "tables": {"help": "the folder that holds all input tables"},
     "model": {"help": "the folder of the saved model"},
+    "service": {"help": "the folder from which the served model is loaded"},
     "store": {"help": "the folder of a stored table, which is created or added to"},
     "output": {"help": "where to write; nothing that is there is replaced"},
     "format": {"choices": tables.FORMATS, "default": "parquet"},
@@ -104,6 +106,16 @@ def refit(spark: SparkSession, args: Args) -> None:
     save_model(refit_leaves(only(listing_training_set(_listings(spark, args)), TRAIN), model).model, args.output)
 
 
+def serve(spark: SparkSession, args: Args) -> None:
+    """Put a saved model into service. Any command takes the service's folder as its --model."""
+    serve_model(load_model(spark, args.model, args.model_name), args.service)
+
+
+def release(spark: SparkSession, args: Args) -> None:
+    """Retrain with the ingested ads, and replace the served model if the new one validates better."""
+    run_release(_listings(spark, args), ListingStore(spark, args.store).listings(), args.service, args.output).show()
+
+
 def errors(spark: SparkSession, args: Args) -> None:
     """Analyse a saved model's errors on the training set."""
     model = load_model(spark, args.model, args.model_name)
@@ -130,7 +142,7 @@ def requote(spark: SparkSession, args: Args) -> None:
 
 
 def stream_quotes(spark: SparkSession, args: Args) -> None:
-    """Quote request files as they arrive."""
+    """Quote and explain request files as they arrive."""
     model = load_model(spark, args.model, args.model_name)
     market = observe_market(tables.read_optional_listings(spark, args.listings, args.format))
     QuoteStream(spark, args.store).start(args.requests, model, market, args.interval).awaitTermination()
@@ -173,6 +185,7 @@ def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricegrove", description=__doc__)
+    parser.add_argument("--work-folder", help="where intermediate results go, unless spark.checkpoint.dir says so")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, required: str, optional: str = "") -> argparse.ArgumentParser:
@@ -199,6 +212,8 @@ def build_parser() -> argparse.ArgumentParser:
         default = getattr(BoostingParams(), axis)
         fixed.add_argument("--" + axis.replace("_", "-"), type=type(default), default=default)
     add(refit, "model listings output", "format model-name")
+    add(serve, "model service", "model-name")
+    add(release, "listings store service output", "format")
     add(errors, "model listings output", "format model-name")
     add(price, "model requests output", "model-name")
     add(quote, "model requests output", "listings format model-name strict")
@@ -213,8 +228,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    spark = build_session()
+    shared_folder(spark, args.work_folder)
     try:
-        args.run(build_session(), args)
+        args.run(spark, args)
     except ModelLoadError as error:
         sys.exit(str(error))
 

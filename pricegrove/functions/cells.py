@@ -33,6 +33,7 @@ MISSING_MARKERS = (
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 _PROPER_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_LINE = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 
 
 def split_cells(line: Column) -> Column:
@@ -42,6 +43,11 @@ def split_cells(line: Column) -> Column:
     return plain.when(line.rlike(_PROPER_LINE), F.transform(fields, _unquote))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record stops in the middle of a quoted cell."""
+    return line.rlike(_OPEN_LINE)
+
+
 def cell_value(cell: Column) -> Column:
     """A cell's text, or null if it marks a missing value."""
     return F.when(~cell.isin(*MISSING_MARKERS), cell)

@@ -1,46 +1,31 @@
 """Loading CSV deliveries into the typed listing table, with a quarantine and a report per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricegrove.jobs.deliveries import DeliveryStore
 from pricegrove.operators import records
-from pricegrove.operators.joins import lookup
-from pricegrove.operators.staging import checkpoint
 from pricegrove.schema import LISTING_PRICE, LISTING_SCHEMA
-from pricegrove.sources.commits import CommitFolder
-from pricegrove.sources.files import write_table, write_tables
+from pricegrove.sources.files import write_tables
 
 _LISTINGS = LISTING_SCHEMA.replace("listing_id bigint", "file_id bigint, line_no int")
-_REJECTED = "file_id bigint, line_no int, reason string, line_text string"
-_FILES = "file_id bigint, names array<string>, record_count bigint, sound_count bigint, priced_count bigint"
+_FILES = "file_id bigint, has_header boolean, record_count bigint, sound_count bigint, priced_count bigint"
 
 
-class ListingStore:
-    """The stored outcome of all deliveries so far. A file's lines may come in any order and over many deliveries.
-
-    Records without a header wait in the quarantine, and are examined again when their header arrives.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.folder = CommitFolder(spark, path)
+class ListingStore(DeliveryStore):
+    """The stored outcome of all deliveries so far."""
 
     def listings(self) -> DataFrame:
         """The typed sound records."""
         return self.folder.accumulated("listings", _LISTINGS)
 
-    def quarantine(self) -> DataFrame:
-        """The records that are unsound as things stand, each with its reason."""
-        headed = self._headers().select("file_id", F.lit(True).alias("headed"))
-        rejected = lookup(self._rejected(), headed, ["file_id"])
-        return rejected.where((F.col("reason") != records.NO_HEADER) | F.isnull("headed")).drop("headed")
-
     def report(self) -> DataFrame:
         """Per file: whether it has a header, and its sound, rejected and priced records."""
         return (
             self.folder.accumulated("files", _FILES)
             .groupBy("file_id")
             .agg(
-                F.bool_or(F.col("names").isNotNull()).alias("has_header"),
+                F.bool_or("has_header").alias("has_header"),
                 F.sum("sound_count").alias("sound_count"),
                 F.sum(F.col("record_count") - F.col("sound_count")).alias("rejected_count"),
                 F.sum("priced_count").alias("priced_count"),
@@ -49,34 +34,19 @@ class ListingStore:
 
     def load(self, lines: DataFrame) -> None:
         """Add a delivery. Lines that are repeated or already stored count once, so it can be loaded again."""
-        if self.folder.has():
-            lines = records.not_among(lines, self.listings().unionByName(self._rejected(), allowMissingColumns=True))
         with self.folder.commit("load") as commit:
-            self.write_new_lines(checkpoint(lines.distinct()), commit)
-
-    def write_new_lines(self, lines: DataFrame, commit: str) -> None:
-        """Write what distinct lines, none of which was seen before, add to the store."""
-        arrived, new_headers = records.record_lines(lines), records.headers(lines)
-        due, usable_headers = arrived, new_headers
-        if self.folder.has():
-            known = checkpoint(lookup(self._headers(), lines.select("file_id").distinct(), ["file_id"], "inner"))
-            new_headers = checkpoint(new_headers.join(known, "file_id", "left_anti"))
-            waiting = self._rejected().where(F.col("reason") == records.NO_HEADER).drop("reason")
-            due = arrived.unionByName(lookup(waiting, new_headers.select("file_id"), ["file_id"], "inner"))
-            usable_headers = known.union(new_headers)
-
-        examined = records.examine_by(due, usable_headers)
-        outcomes = {"listings": records.typed_listings(examined), "rejected": records.rejected(examined)}
-        listings = write_tables(outcomes, commit)["listings"]
-        received = lines.groupBy("file_id").agg(F.count_if(records.is_record()).alias("record_count"))
+            self.write_delivery(lines, commit)
+
+    def write_delivery(self, lines: DataFrame, commit: str) -> None:
+        """Write what a delivery adds to the store into the folder of the next commit."""
+        delivery = self._receive(lines)
+        listings = records.typed_listings(delivery.examined)
+        received = delivery.new_lines.groupBy("file_id").agg(
+            F.bool_or(records.header_names().isNotNull()).alias("has_header"),
+            F.count_if(records.is_record()).alias("record_count"),
+        )
         loaded = listings.groupBy("file_id").agg(
             F.count("*").alias("sound_count"), F.count(LISTING_PRICE).alias("priced_count")
         )
-        files = received.join(loaded, "file_id", "left").fillna(0).join(new_headers, "file_id", "left")
-        write_table(files, f"{commit}/files")
-
-    def _rejected(self) -> DataFrame:
-        return self.folder.accumulated("rejected", _REJECTED)
-
-    def _headers(self) -> DataFrame:
-        return self.folder.accumulated("files", _FILES).select("file_id", "names").dropna()
+        files = received.join(loaded, "file_id", "left").fillna(0)
+        write_tables({"listings": listings, "files": files, **delivery.bookkeeping}, commit)

@@ -1,47 +1,38 @@
 """Keeping the stored brand/model counts up to date as CSV ads are delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from pricegrove.jobs.deliveries import Delivery, DeliveryStore
 from pricegrove.operators import records
 from pricegrove.operators.pairs import add_counts, count_pairs
-from pricegrove.operators.staging import stage
-from pricegrove.schema import PAIR
-from pricegrove.sources.commits import CommitFolder
-from pricegrove.sources.files import write_table
+from pricegrove.schema import LINE_SCHEMA
+from pricegrove.sources.files import write_tables
 
 _COUNTS = """
     brand string, model string, old_count bigint, added_count bigint, listing_count bigint, newly_trainable boolean
 """
-_MERGED = "file_id bigint, line_no int"
 
 
-class PairCountStore:
-    """Pair counts, committed together with the keys of the records in them so that none is counted twice."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.folder = CommitFolder(spark, path)
+class PairCountStore(DeliveryStore):
+    """Pair counts, committed together with the ledger of their lines so that none is lost or counted twice."""
 
     def counts(self) -> DataFrame:
-        """Each pair's ``listing_count``, and what the latest merge that changed anything did to it."""
+        """Each pair's ``listing_count``, and what the latest merge that changed any count did to it."""
         return self.folder.latest("counts", _COUNTS)
 
     def initialize(self, listings: DataFrame) -> None:
         """Store the counts of the existing listings, unless the store has counts already."""
         if not self.folder.has():
-            self._commit("listings", add_counts(count_pairs(listings), self.counts()), self._merged())
+            no_lines = self._receive(self.folder.latest("ledger", LINE_SCHEMA))
+            self._commit("listings", add_counts(count_pairs(listings), self.counts()), no_lines)
 
     def merge(self, lines: DataFrame) -> None:
-        """Add the sound records among CSV lines that have not been counted yet."""
-        uncounted = records.not_among(records.record_lines(lines), self._merged())
-        examined = records.examine_by(uncounted, records.headers(lines))
-        new = stage(records.typed_listings(examined).select(*records.LINE_KEY, *PAIR))
-        if new.rows:
-            self._commit("merge", add_counts(self.counts(), count_pairs(new.frame)), new.frame)
-
-    def _merged(self) -> DataFrame:
-        return self.folder.accumulated("merged", _MERGED)
+        """Add the sound records that have not been counted yet. Those without a header are counted once it comes."""
+        delivery = self._receive(lines)
+        if delivery.changes_anything:
+            sound, counts = records.typed_listings(delivery.examined), self.counts()
+            self._commit("merge", counts if sound.isEmpty() else add_counts(counts, count_pairs(sound)), delivery)
 
-    def _commit(self, label: str, counts: DataFrame, counted: DataFrame) -> None:
+    def _commit(self, label: str, counts: DataFrame, delivery: Delivery) -> None:
         with self.folder.commit(label) as commit:
-            write_table(counted.select(*records.LINE_KEY), f"{commit}/merged")
-            write_table(counts, f"{commit}/counts")
+            write_tables({"counts": counts, **delivery.bookkeeping}, commit)

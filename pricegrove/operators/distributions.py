@@ -1,10 +1,11 @@
 """Exact and approximate percentiles, and the summaries built on them.
 
-Spark's exact ``percentile`` gathers every distinct value of a group in one buffer. Here the rows are
-reduced to value counts in a single scan, and the counts are ranked by running totals instead.
+Spark's exact ``percentile`` gathers every distinct value of a group in one buffer. Here a sketch
+brackets each percentile, and only the values inside the brackets are counted and ranked by running totals.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from pricegrove.operators.staging import checkpoint
 USUAL_PERCENTS = (1, 99)
 SUMMARY_PERCENTS = (1, 5, 50, 95, 99)
 
+# A sketch errs by at most the inverse of this share of the rows.
+_SKETCH_ACCURACY = 5000
+
 
 class Bounds(NamedTuple):
     """The usual range of a column; both ends are None if it has no values."""
@@ -40,6 +44,26 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.union(placeholders)
 
 
+def bracketed_counts(rows: DataFrame, columns: Sequence[str], percents: Sequence[float]) -> DataFrame:
+    """Value counts that give the same percentiles as the full ones, from a thousandth of the values for each.
+
+    A value outside all brackets is moved onto the end of a bracket next to it, which leaves the ranks inside the
+    brackets as they are. The rows are read twice.
+    """
+    values = {name: nan_to_null(F.col(name).cast("double")) for name in columns}
+    # In a short column, one row is more than the sketch's error; wider brackets are ready for that case.
+    margins = [2.5 / _SKETCH_ACCURACY, 0.01, 1.0]
+    ends = [min(max(p / 100 + side * margin, 0.0), 1.0) for margin in margins for p in percents for side in (-1, 1)]
+    sketches = (F.struct(F.count(x), F.percentile_approx(x, ends, _SKETCH_ACCURACY)) for x in values.values())
+    for name, (count, estimates) in zip(columns, rows.agg(*sketches).first()):
+        if count:
+            narrow = sum(margin < 1 / _SKETCH_ACCURACY + 3 / count for margin in margins[:-1])
+            brackets = sorted(list(batched(estimates, 2))[narrow * len(percents) :][: len(percents)])
+            reached = (F.when(values[name] >= low, F.least(values[name], F.lit(high))) for low, high in brackets)
+            values[name] = F.when(values[name].isNotNull(), F.greatest(F.lit(brackets[0][0]), *reached))
+    return value_counts(rows.withColumns(values), columns)
+
+
 def rank_values(counts: DataFrame, groups: Sequence[str] = ("column_name",)) -> DataFrame:
     """Prepare value counts for ``percentile`` and ``summary_statistics``."""
     present = F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0)
@@ -88,8 +112,19 @@ def rows_where(condition: Column) -> Column:
 
 def describe(rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = SUMMARY_PERCENTS) -> DataFrame:
     """One row per column with the count and the summary statistics of its values."""
-    ranked = rank_values(value_counts(rows, columns))
-    return ranked.groupBy("column_name").agg(value_count(), *summary_statistics(percents))
+    statistics = {"mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    figures = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            *(of(nan_to_null(F.col(name).cast("double"))).alias(label) for label, of in statistics.items()),
+        )
+        for name in columns
+    )
+    moments = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    ranked = rank_values(bracketed_counts(rows, columns, percents))
+    spread = ranked.groupBy("column_name").agg(value_count(), *percentiles(percents))
+    shown = "column_name", "value_count", "mean_value", "std_value", "min_value", *spread.columns[2:], "max_value"
+    return spread.join(moments, "column_name").select(*shown)
 
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -105,7 +140,7 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def bounds_table(rows: DataFrame, columns: Sequence[str], percents: Sequence[float] = USUAL_PERCENTS) -> DataFrame:
     """One row per column with the two percentiles that enclose its usual values."""
-    return _bounds_of_counts(value_counts(rows, columns), percents)
+    return _bounds_of_counts(bracketed_counts(rows, columns, percents), percents)
 
 
 def exact_bounds(

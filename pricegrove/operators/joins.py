@@ -1,34 +1,49 @@
-"""Joins from a large, skewed table to a table that has one row per key."""
+"""Joins from a large, skewed table to a table that has one row, or a few, per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.operators.staging import Staged, checkpoint, stage
-from pricegrove.session import BROADCAST_BYTES
+from pricegrove.session import BROADCAST_BYTES, shuffle_partitions
 
-_STREAM_PIECES = 16
+# A stream's keys cannot be counted ahead, so each is taken to hold up to this share of the rows.
+_STREAM_KEY_SHARE = 1 / 3
 
 
-def lookup(facts: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame | Staged, keys: Sequence[str], how: str = "left", fact_count: str | None = None
+) -> DataFrame:
     """Join ``table`` to ``facts`` (``left`` or ``inner``) without piling a hot key onto one task.
 
-    Tables of pairs, categories or files grow with the data, so the table is measured first. It is
-    broadcast if it is small enough, which leaves the facts unshuffled, and salted otherwise.
+    Tables of pairs, categories or files grow with the data, so the table is measured first, and broadcast if it
+    is small enough. Of a larger one, the rows that most facts ask for are still broadcast, and only the other
+    facts are shuffled. ``fact_count`` may name a column of the table that tells how many facts each key has.
     """
-    limit = BROADCAST_BYTES.of(facts.sparkSession)
+    keys, limit = list(keys), BROADCAST_BYTES.of(facts.sparkSession)
     if isinstance(table, Staged):
         # A selection from a large table may well be small itself.
         measured = table if table.size <= limit else stage(table.frame)
     else:
         measured = stage(table)
     if measured.size <= limit:
-        return facts.join(F.broadcast(measured.frame), list(keys), how)
+        return facts.join(F.broadcast(measured.frame), keys, how)
     if facts.isStreaming:
-        # A stream's keys cannot be counted ahead, so every key is cut into pieces.
-        return _join_in_pieces(facts, measured.frame, list(keys), how, F.lit(_STREAM_PIECES))
-    return salted_join(facts, measured.frame, list(keys), how)
+        pieces = math.ceil(_STREAM_KEY_SHARE * shuffle_partitions(facts.sparkSession))
+        return _join_in_pieces(facts, measured.frame, keys, how, F.lit(pieces))
+
+    counts, total = _count_facts(facts, measured.frame, keys, fact_count)
+    # Fewer keys than fill half the limit, at the table's average width, can each exceed this share of the facts.
+    popular = F.col("_facts") * (limit * measured.rows / measured.size / 2) > total
+    if limit and 2 * _sum_facts(counts.where(popular)) > total:
+        head = stage(measured.frame.join(counts.where(popular), keys, "semi"))
+        if head.size <= limit:
+            tail = facts.join(F.broadcast(head.frame.select(keys)), keys, "anti")
+            shuffled = _join_by_counts(tail, measured.frame, keys, how, counts, total)
+            return facts.join(F.broadcast(head.frame), keys).unionByName(shuffled)
+    return _join_by_counts(facts, measured.frame, keys, how, counts, total)
 
 
 def salted_join(
@@ -38,12 +53,25 @@ def salted_join(
 
     If the table is stored and its column ``fact_count`` has the facts of each key, they are not counted again.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _join_by_counts(facts, table, keys, how, *_count_facts(facts, table, keys, fact_count))
+
+
+def _count_facts(facts: DataFrame, table: DataFrame, keys: list[str], fact_count: str | None) -> tuple[DataFrame, int]:
     if fact_count:
         counts = table.select(*keys, F.col(fact_count).alias("_facts"))
     else:
         counts = checkpoint(facts.groupBy(keys).agg(F.count("*").alias("_facts")))
-    fair_share = (counts.agg(F.sum("_facts")).first()[0] or 0) // partitions + 1
+    return counts, _sum_facts(counts)
+
+
+def _sum_facts(counts: DataFrame) -> int:
+    return counts.agg(F.sum("_facts")).first()[0] or 0
+
+
+def _join_by_counts(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, counts: DataFrame, total: int
+) -> DataFrame:
+    fair_share = total // shuffle_partitions(facts.sparkSession) + 1
     # Fewer keys than there are partitions can exceed a fair share, which bounds this broadcast.
     hot_keys = F.broadcast(
         counts.where(F.col("_facts") > fair_share).select(

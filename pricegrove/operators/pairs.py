@@ -30,7 +30,8 @@ def common_pairs(counts: DataFrame, drop_up_to: int = DROP_UP_TO) -> DataFrame:
 def drop_rare(listings: DataFrame, counts: DataFrame, drop_up_to: int = DROP_UP_TO) -> DataFrame:
     """Standardise listings and leave out those whose pair is counted at most ``drop_up_to`` times."""
     # A semi join would be pushed below the projection and standardise brand and model twice.
-    return lookup(standardize(listings), common_pairs(counts, drop_up_to), PAIR, "inner").select(*listings.columns)
+    common = counts.where(F.col("listing_count") > drop_up_to).withColumnRenamed("listing_count", "_listed")
+    return lookup(standardize(listings), common, PAIR, "inner", fact_count="_listed").select(*listings.columns)
 
 
 def filtering_effect(counts: DataFrame, column_count: int, drop_up_to: int = DROP_UP_TO) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from pricegrove.functions.cells import cell_value, split_cells
 from pricegrove.functions.numbers import parse_number, to_int
@@ -21,16 +22,21 @@ from pricegrove.schema import CSV_HEADERS, LISTING_PRICE, NUMBER_COLUMNS, TEXT_C
 
 LINE_KEY = ("file_id", "line_no")
 NO_HEADER, BAD_QUOTES, TOO_MANY_FIELDS = "no_header", "bad_quotes", "too_many_fields"
+CONFLICTING_HEADER = "conflicting_header"
 
 _CSV_NUMBERS = (*NUMBER_COLUMNS, LISTING_PRICE)
 _MAX_COLUMNS = 10_000
 
 
+def header_names() -> Column:
+    """The column names in a line that is a usable header; null for any other line."""
+    text = F.regexp_replace("line_text", "\\A\N{BYTE ORDER MARK}", "")
+    return F.when((F.col("line_no") == 0) & (text != ""), split_cells(text))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``file_id`` and the ``names`` in the header of each file that has a usable one."""
-    text = F.regexp_replace("line_text", "\\A\N{BYTE ORDER MARK}", "")
-    first_lines = lines.where(F.col("line_no") == 0).where(text != "")
-    return first_lines.select("file_id", split_cells(text).alias("names")).dropna().distinct()
+    return lines.where(F.col("line_no") == 0).select("file_id", header_names().alias("names")).dropna().distinct()
 
 
 def is_record() -> Column:
@@ -43,9 +49,12 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_record()).select(*LINE_KEY, "line_text")
 
 
-def examine(lines: DataFrame, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
-    """Examine each distinct record against its file's header; see ``examine_by``."""
-    return examine_by(record_lines(lines).distinct(), headers(lines), columns)
+def examine(lines: DataFrame, columns: Mapping[str, str] = CSV_HEADERS, repeats: bool = True) -> DataFrame:
+    """Examine each distinct record against its file's header; see ``examine_by``.
+
+    Lines that are known to have no ``repeats``, such as those read from files, are not shuffled.
+    """
+    return examine_by(record_lines(lines).distinct() if repeats else record_lines(lines), headers(lines), columns)
 
 
 def examine_by(records: DataFrame, known_headers: DataFrame, columns: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
@@ -65,12 +74,6 @@ def examine_by(records: DataFrame, known_headers: DataFrame, columns: Mapping[st
     return lookup(cut, layouts, ["file_id"]).withColumn("reason", reason)
 
 
-def not_among(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct lines whose keys are not in ``seen``, of which only the files concerned are shuffled."""
-    concerned = lookup(seen.select(*LINE_KEY), lines.select("file_id").distinct(), ["file_id"], "inner")
-    return lines.dropDuplicates(list(LINE_KEY)).join(concerned, list(LINE_KEY), "left_anti")
-
-
 def rejected(examined: DataFrame) -> DataFrame:
     """The unsound records, unchanged, each with its reason."""
     return examined.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line_text")
@@ -98,6 +101,21 @@ def inferred_table(lines: DataFrame) -> DataFrame:
     return texts.withColumns({name: F.col(name).cast(casts[kind]) for name, kind in types.asDict().items()})
 
 
+def declared_table(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The sound records in a declared schema, matched by header name. A cell that does not fit its type is null."""
+    columns = {f"cell_{place}": field.name for place, field in enumerate(schema)}
+
+    def typed(cell: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, NumericType):
+            number = parse_number(cell)
+            # The text itself comes first, because a double cannot hold every long integer.
+            return F.when(number.isNotNull(), F.coalesce(*(value.try_cast(field.dataType) for value in (cell, number))))
+        return cell.try_cast(field.dataType)
+
+    texts = _texts(examine(lines, columns, repeats=False), columns)
+    return texts.select(*(typed(F.col(name), field).alias(field.name) for name, field in zip(columns, schema)))
+
+
 def standard_vehicles(examined: DataFrame) -> DataFrame:
     """The sound records' vehicle columns, standardised. A column that a file lacks stays null."""
     values = {name: parse_number(F.col(name)) for name in NUMBER_COLUMNS}
@@ -179,7 +197,7 @@ def _all_texts(lines: DataFrame) -> DataFrame:
             name += "_"
         taken.add(name.lower())
         columns[name] = header
-    return _texts(examine(lines, columns), columns).drop("places")
+    return _texts(examine(lines, columns, repeats=False), columns).drop("places")
 
 
 def _inferred_type(text: Column) -> Column:

@@ -35,6 +35,11 @@ def shapley_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explanations.by_category(*_explained_train(spark, sf_dir))
 
 
+def shapley_by_band(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the contribution of year, mileage and engine size changes with their value."""
+    return explanations.by_band(*_explained_train(spark, sf_dir))
+
+
 def approx_shapley_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's mean absolute contribution, estimated from a random sample of all listings."""
     tables = Tables(spark, sf_dir)

@@ -114,6 +114,21 @@ SELECT feature, text AS category, count(*) AS row_count, avg(contribution) AS me
 FROM contributions WHERE text IS NOT NULL GROUP BY ALL
 """
 
+CONTRIBUTIONS_BY_BAND = f"""{_EXPLAINED_TRAIN}
+SELECT feature, floor(number / width) * width AS band_start, count(*) AS row_count,
+    avg(contribution) AS mean_contribution, min(contribution) AS min_contribution, max(contribution) AS max_contribution
+FROM contributions JOIN (VALUES ('model_year', 1), ('mileage_km', 1000), ('engine_cc', 50)) bands(feature, width)
+    USING (feature)
+GROUP BY ALL
+"""
+
+RANKED_CONTRIBUTIONS = f"""{_EXPLAINED_REQUESTS}
+SELECT id AS request_id, feature, predicted, base_value, contribution,
+    nullif(least(row_number() OVER (PARTITION BY id ORDER BY -contribution, feature), 6), 6)::INT AS positive_rank,
+    nullif(least(row_number() OVER (PARTITION BY id ORDER BY contribution, feature), 6), 6)::INT AS negative_rank
+FROM contributions JOIN scores USING (id)
+"""
+
 EXPLAINED_PREDICTIONS = f"""{_EXPLAINED_REQUESTS}
 SELECT id AS request_id, base_value, sum(greatest(contribution, 0)) AS raised_by,
     sum(least(contribution, 0)) AS lowered_by, base_value + sum(contribution) AS explained, predicted

@@ -10,8 +10,11 @@ from pricegrove.functions.numbers import to_int
 from pricegrove.jobs.quoting import run_quoting, screen, with_quote
 from pricegrove.jobs.requoting import QuoteStore, price_period
 from pricegrove.operators import pairs, requests
+from pricegrove.operators.cleaning import standardize
+from pricegrove.operators.drift import feature_drift
+from pricegrove.operators.explanations import ranked_contributions
 from pricegrove.operators.features import list_aligned
-from pricegrove.schema import LISTING_ID, LISTING_PRICE, REQUEST_ID, VEHICLE_COLUMNS
+from pricegrove.schema import LISTING_ID, LISTING_PRICE, NUMBER_COLUMNS, REQUEST_ID, TEXT_COLUMNS, VEHICLE_COLUMNS
 from pricegrove.session import new_work_folder
 from pricegrove.sources.model_store import load_features
 from pricegrove.sources.tables import Tables
@@ -77,6 +80,14 @@ def untrained_pair_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pairs.untrained_demand(_prepared(spark, sf_dir), pairs.count_pairs(Tables(spark, sf_dir).listings()))
 
 
+def request_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Month by month, how far each feature of the requested cars is from the listings."""
+    dated = _prepared(spark, sf_dir).withColumn("request_month", F.trunc(F.col("requested_at").cast("date"), "month"))
+    listings = standardize(Tables(spark, sf_dir).listings())
+    drift = feature_drift(dated, listings, "request_month", NUMBER_COLUMNS, TEXT_COLUMNS)
+    return drift.withColumnRenamed("row_count", "request_count")
+
+
 def format_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing's price and its ten percent range, written for display."""
     texts = price_texts(F.col(LISTING_PRICE))
@@ -95,10 +106,16 @@ def requote_upsert(
 
 def stream_price_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quote the requests as a stream, and return the stored quotes."""
-    tables, stream = Tables(spark, sf_dir), QuoteStream(spark, new_work_folder(spark, "quote-stream"))
-    market = requests.observe_market(tables.listings())
-    stream.start(tables.path("quote_requests"), tables.model(), market).awaitTermination()
-    return stream.quotes().select(REQUEST_ID, "request_day", "predicted", "low_price", "high_price")
+    quotes = _streamed_quotes(spark, sf_dir, explained=False)
+    return quotes.select(REQUEST_ID, "request_day", "predicted", "low_price", "high_price")
+
+
+def stream_explained_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quote and explain the requests as a stream, and return what each feature does to each stored quote."""
+    unusual = (F.when(F.col("feature") == name, F.col(flag)) for name, flag in requests.WARNING_FLAGS.items())
+    figures = "predicted", "base_value", "contribution", "positive_rank", "negative_rank"
+    ranked = ranked_contributions(_streamed_quotes(spark, sf_dir, explained=True))
+    return ranked.select(REQUEST_ID, "feature", *figures, F.coalesce(*unusual, F.lit(False)).alias("unusual"))
 
 
 def stream_daily_request_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,5 +134,12 @@ def stream_error_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitor.figures()
 
 
+def _streamed_quotes(spark: SparkSession, sf_dir: str, explained: bool) -> DataFrame:
+    tables, stream = Tables(spark, sf_dir), QuoteStream(spark, new_work_folder(spark, "quote-stream"), explained)
+    market = requests.observe_market(tables.listings())
+    stream.start(tables.path("quote_requests"), tables.model(), market).awaitTermination()
+    return stream.quotes()
+
+
 def _prepared(spark: SparkSession, sf_dir: str) -> DataFrame:
     return requests.prepare_requests(Tables(spark, sf_dir).requests())

@@ -1,5 +1,6 @@
 """DuckDB statements of what the reports that check and price requests return."""
 
+from pricegrove.plans.explaining_sql import RANKED_CONTRIBUTIONS
 from pricegrove.plans.shared_sql import (
     LISTINGS,
     REQUESTS,
@@ -123,6 +124,37 @@ WITH RECURSIVE {LISTINGS}, {SCORED_REQUESTS}, {_CHECKED}
 SELECT request_id, request_day, predicted, {_RANGE} FROM checked JOIN scores ON id = request_id WHERE accepted
 """
 
+EXPLAINED_QUOTES = f"""
+SELECT ranked.*, CASE feature WHEN 'model_year' THEN year_unusual WHEN 'mileage_km' THEN mileage_unusual
+    WHEN 'engine_cc' THEN engine_unusual ELSE false END AS unusual
+FROM ({RANKED_CONTRIBUTIONS}) ranked
+JOIN (WITH {LISTINGS}, {REQUESTS}, {_CHECKED} SELECT * FROM checked WHERE accepted) USING (request_id)
+"""
+
+REQUEST_DRIFT = f"""
+WITH {LISTINGS}, {REQUESTS}, {feature_values("request_values", "requests", "request_id")},
+{feature_values("listing_values", "listings", "listing_id")},
+dated AS (SELECT request_id AS id, date_trunc('month', requested_at)::DATE AS request_month FROM requests),
+months AS (
+    SELECT request_month, unnest(string_split('{VEHICLE}', ', ')) AS feature, count(*) AS request_count
+    FROM dated GROUP BY request_month
+),
+counts AS (
+    SELECT request_month, feature, number, text, sum(asked) AS asked, sum(1 - asked) AS listed FROM (
+        SELECT request_month, feature, number, text, 1 AS asked FROM request_values JOIN dated USING (id)
+        UNION ALL SELECT request_month, feature, number, text, 0 FROM listing_values JOIN months USING (feature)
+    ) GROUP BY request_month, feature, number, text
+),
+shares AS (
+    SELECT *, asked / nullif(sum(asked) OVER whole, 0) - listed / nullif(sum(listed) OVER whole, 0) AS gap
+    FROM counts WINDOW whole AS (PARTITION BY request_month, feature)
+),
+gaps AS (SELECT *, sum(gap) OVER (PARTITION BY request_month, feature ORDER BY number) AS running FROM shares)
+SELECT request_month, feature, request_count, (request_count - coalesce(sum(asked), 0))::BIGINT AS missing_count,
+    if(count(text) > 0, sum(abs(gap)) / 2, max(abs(running))) AS distance
+FROM months LEFT JOIN gaps USING (request_month, feature) GROUP BY request_month, feature, request_count
+"""
+
 DAILY_REQUEST_CHECKS = f"""
 WITH {LISTINGS}, {REQUESTS}, {_CHECKED}
 SELECT request_day, count(*) AS request_count,

@@ -7,9 +7,10 @@ from pricegrove.functions.money import price_range
 from pricegrove.jobs.error_analysis import analyze_errors
 from pricegrove.models.scoring import learning_curve, predict
 from pricegrove.operators import evaluation, pairs, requests
+from pricegrove.operators.calibration import calibrate_ranges
 from pricegrove.operators.cleaning import standardize
 from pricegrove.operators.features import labelled
-from pricegrove.operators.splitting import TEST, only
+from pricegrove.operators.splitting import TEST, VALIDATION, only
 from pricegrove.operators.staging import checkpoint, spread
 from pricegrove.operators.training_data import ad_training_set, listing_training_set
 from pricegrove.schema import AD_ID, AD_PRICE, LISTING_ID, LISTING_PRICE, PAIR, VEHICLE_COLUMNS
@@ -125,6 +126,13 @@ def mispriced_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.outside_suggested_range(scored, LISTING_PRICE)
 
 
+def price_range_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per brand, how wide the range must be to hold nine in ten prices, against the fixed ten percent."""
+    tables = Tables(spark, sf_dir)
+    held_out = predict(only(tables.kept_listings(), VALIDATION, TEST), tables.model())
+    return calibrate_ranges(held_out, LISTING_PRICE, "brand")
+
+
 def default_price_list(spark: SparkSession, sf_dir: str, current_year: int = 2026) -> DataFrame:
     """A price for every common pair and allowed year, with the request form's defaults for the rest."""
     tables = Tables(spark, sf_dir)

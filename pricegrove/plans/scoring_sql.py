@@ -129,3 +129,20 @@ SELECT split, iteration, sqrt(avg((price_m - predicted) ** 2)) AS rmse,
     row_number() OVER (PARTITION BY split ORDER BY rmse, iteration) = 1 AS is_best
 FROM kept JOIN staged ON id = listing_id GROUP BY split, iteration
 """
+
+CALIBRATED_RANGES = f"""
+WITH RECURSIVE {SCORED_LISTINGS},
+misses AS (SELECT brand, split, abs_error / predicted AS miss FROM residuals WHERE split <> 'train' AND predicted > 0),
+own AS (SELECT brand, list(miss ORDER BY miss) FILTER (split = 'validation') AS sorted FROM misses GROUP BY brand),
+pools AS (
+    SELECT brand, coalesce(len(sorted), 0) < 9 AS pooled,
+        if(pooled, (SELECT list(miss ORDER BY miss) FROM misses WHERE split = 'validation'), sorted) AS pool
+    FROM own
+),
+widths AS (SELECT brand, pooled, pool[ceil(9 * (len(pool) + 1) / 10)::INT] AS half_width FROM pools)
+SELECT brand, count(*) FILTER (split = 'validation') AS validation_count,
+    count(*) FILTER (split = 'test') AS test_count, pooled, half_width,
+    count(*) FILTER (split = 'test' AND miss <= 0.1) AS fixed_covered,
+    count(*) FILTER (split = 'test' AND miss <= half_width) AS calibrated_covered
+FROM misses JOIN widths USING (brand) GROUP BY brand, pooled, half_width
+"""

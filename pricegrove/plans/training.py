@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegrove.jobs.export import price_from_saved, train_and_export
+from pricegrove.jobs.release import run_release
 from pricegrove.jobs.training import run_boosted_training, run_forest_training, write_learning_curve
 from pricegrove.learning import experiments, tuning
 from pricegrove.learning.boosting import BoostingParams
 from pricegrove.learning.fitting import fit_boosted, fit_forest, fit_until_stalled
 from pricegrove.learning.refit import refit_leaves
-from pricegrove.learning.validation import boosted_out_of_fold
+from pricegrove.learning.validation import out_of_fold
 from pricegrove.models.importance import TOP_FEATURES, feature_importance
 from pricegrove.models.model import FOREST, PriceModel
 from pricegrove.models.scoring import predict
 from pricegrove.models.shapley import explain
+from pricegrove.operators import records
 from pricegrove.operators.explanations import by_feature
 from pricegrove.operators.features import feature_names
 from pricegrove.operators.splitting import TRAIN, VALIDATION, only, with_folds
@@ -21,7 +23,7 @@ from pricegrove.operators.staging import checkpoint, spread
 from pricegrove.operators.training_data import ad_training_set
 from pricegrove.schema import AD_ID, AD_PRICE, LISTING_ID, LISTING_PRICE, OUTLIER_COLUMNS, REQUEST_ID, VEHICLE_COLUMNS
 from pricegrove.session import new_work_folder
-from pricegrove.sources.model_store import save_model
+from pricegrove.sources.model_store import save_model, serve_model
 from pricegrove.sources.tables import Tables, listings_from_lines
 
 
@@ -51,6 +53,14 @@ def train_export_quote(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def model_release_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put the previous model into service, then retrain with the CSV ads and release the result if it is better."""
+    tables, output = Tables(spark, sf_dir), new_work_folder(spark, "release")
+    serve_model(tables.model("previous"), f"{output}/service")
+    new_ads = checkpoint(records.typed_listings(records.examine(tables.lines())))
+    return run_release(tables.listings(), new_ads, f"{output}/service", output)
+
+
 def fit_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit boosted trees on the train split, and predict every kept listing."""
     rows = _listings(spark, sf_dir)
@@ -82,8 +92,8 @@ def cross_validate_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price every train listing by a boosted model that never saw its fold."""
     folds = tuning.BOOSTED_FOLDS
     train = with_folds(_listings(spark, sf_dir, TRAIN), LISTING_ID, {"fold": folds})
-    scored = boosted_out_of_fold(train, LISTING_ID, VEHICLE_COLUMNS, LISTING_PRICE, [BoostingParams()], folds)
-    return scored.select(LISTING_ID, "fold", LISTING_PRICE, F.col("predictions")[0].alias("predicted"))
+    scored = out_of_fold(train, LISTING_ID, VEHICLE_COLUMNS, LISTING_PRICE, [BoostingParams()], folds)
+    return scored.drop("candidate").withColumnsRenamed({"key": LISTING_ID, "actual": LISTING_PRICE})
 
 
 def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:

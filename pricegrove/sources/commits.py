@@ -1,26 +1,32 @@
 """Stored tables that change over time, on plain Parquet.
 
-Every change is written to a new numbered folder and counts only once its marker file exists. Nothing
-is overwritten or removed, so a job may stop at any moment and readers still see the last whole state.
-One writer at a time is assumed.
+Every change is written to a new folder and counts only once the log names it. Nothing is overwritten
+or removed, so a job may stop at any moment and readers still see the last whole state. One writer at
+a time is assumed. A writer looks at a logarithmic number of commits, however long the history is.
 """
 
-from collections.abc import Iterator
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricegrove.operators.joins import lookup
+from pricegrove.operators.staging import stage
 from pricegrove.sources.files import create_marker, exists, matching_paths
 
-_MARKER = "_COMMITTED"
+# Up to this many values are pushed into a scan one by one; more are pushed as a range.
+_LISTED_VALUES = 1000
 
 
 @dataclass(frozen=True)
 class CommitFolder:
-    """A folder of commits, each of which holds one or more named tables."""
+    """A folder of commits, numbered from 1, each of which holds one or more named tables."""
 
     spark: SparkSession
     path: str
@@ -28,23 +34,32 @@ class CommitFolder:
     @contextmanager
     def commit(self, label: str) -> Iterator[str]:
         """Yield the folder of the next commit, and publish it if the block ends without an error."""
-        attempts = matching_paths(self.spark, f"{self.path}/[0-9]*-*")
-        number = int(basename(attempts[-1]).partition("-")[0]) + 1 if attempts else 0
-        folder = f"{self.path}/{number:010d}-{label}"
-        yield folder
-        create_marker(self.spark, f"{folder}/{_MARKER}")
+        number = self.count() + 1
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
+        yield f"{self.path}/{name}"
+        create_marker(self.spark, self._entry(number, name))
 
-    def has(self, label: str = "*") -> bool:
-        """Whether a commit with this label, or any commit at all, is published."""
-        return exists(self.spark, f"{self.path}/*-{label}/{_MARKER}")
+    def has(self, number: int = 1) -> bool:
+        """Whether so many commits are published."""
+        return exists(self.spark, self._entry(number))
+
+    def count(self) -> int:
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self.has(number)) - 1
+
+    def newest(self) -> str | None:
+        """The last published commit."""
+        return self._folder(self.count()) if self.has() else None
 
     def commits(self) -> list[str]:
         """The published commits, oldest first."""
-        return [dirname(marker) for marker in matching_paths(self.spark, f"{self.path}/*/{_MARKER}")]
+        return [f"{self.path}/{basename(entry)}" for entry in matching_paths(self.spark, f"{self.path}/_log/*/*")]
 
     def latest(self, table: str, schema: StructType | str) -> DataFrame:
         """A table that every commit writes in full."""
-        return self._read([f"{folder}/{table}" for folder in self.commits()[-1:]], schema)
+        return self._read([f"{self.newest()}/{table}"] if self.has() else [], schema)
 
     def accumulated(self, table: str, schema: StructType | str) -> DataFrame:
         """A table to which every commit adds rows."""
@@ -57,5 +72,37 @@ class CommitFolder:
             newest |= {path.rpartition("=")[2]: path for path in matching_paths(self.spark, f"{folder}/{table}/*=*")}
         return self._read([path for value, path in newest.items() if partitions is None or value in partitions], schema)
 
+    def compacting(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """What the next commit must write to add rows to a table that ``search`` reads.
+
+        Every second commit takes over the rows of the one before it, every fourth those of three, and so on. The
+        table is thus a few sorted runs, one for each set bit in the number of commits.
+        """
+        count = self.count()
+        absorbed = [f"{self._folder(number)}/{table}" for number in _runs(count) if number not in _runs(count + 1)]
+        if not absorbed:
+            return rows.sortWithinPartitions(*order)
+        return rows.union(self._read(absorbed, rows.schema)).orderBy(*order)
+
+    def search(self, table: str, schema: StructType | str, rows: DataFrame, column: str) -> DataFrame:
+        """The entries of a compacting table, sorted by ``column``, that have the value of one of the rows there."""
+        wanted = stage(rows.select(column).distinct())
+        stored = self._read([f"{self._folder(number)}/{table}" for number in _runs(self.count())], schema)
+        if wanted.rows <= _LISTED_VALUES:
+            return stored.where(F.col(column).isin([value for (value,) in wanted.frame.collect()]))
+        in_range = stored.where(F.col(column).between(*wanted.frame.agg(F.min(column), F.max(column)).first()))
+        return lookup(in_range, wanted, [column], "inner")
+
+    def _entry(self, number: int, name: str = "*") -> str:
+        return f"{self.path}/_log/{number:010d}/{name}"
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{basename(matching_paths(self.spark, self._entry(number))[0])}"
+
     def _read(self, paths: list[str], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _runs(count: int) -> list[int]:
+    """The commits that hold the runs of a compacting table."""
+    return [count >> bit << bit for bit in range(count.bit_length()) if count >> bit & 1]

@@ -1,37 +1,80 @@
-"""CSV files as a table of numbered lines."""
+"""CSV files as a table of numbered lines. Large files are read block by block in parallel."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricegrove.functions.cells import ends_inside_quotes
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.ranking import number_rows
 from pricegrove.operators.staging import checkpoint
 
+_BLOCK = ["file", "block"]
+
 
 def read_lines(spark: SparkSession, path: str, count_files: bool = False) -> DataFrame:
     """Read ``file_id``, ``line_no`` and ``line_text`` from a file, folder or glob.
 
-    A file's id is the hash of its path, so it keeps its keys whatever is delivered with it. With
-    ``count_files`` it is the file's place in path order, which stays the same wherever the folder lies.
-    Large files are read block by block in parallel, and line numbers are shifted by the blocks before.
+    A file's id is a hash of its name and its numbered lines. The same file keeps its keys from whichever
+    folder it is delivered, and new contents under an old name are a new file. With ``count_files`` the id
+    is the file's place in path order instead, and no two lines have the same key.
+    """
+    lines, files = _numbered_lines(spark.read.text(path))
+    if not count_files:
+        digests = lines.groupBy("file").agg(F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest"))
+        files = digests.select("file", F.xxhash64(F.substring_index("file", "/", -1), "digest").alias("file_id"))
+    return lookup(lines, files, ["file"]).select("file_id", "line_no", "line_text")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines`` with ``count_files``, but a line break inside a quoted cell is kept and ends no record.
+
+    A record has the number of its first line. Whether a block begins inside quotes depends on all blocks before
+    it, so each is scanned under both assumptions, and a scan over the blocks' outcomes then picks the right one.
     """
+    lines, files = _numbered_lines(spark.read.text(path, lineSep="\n"))
+    text, in_block = F.col("line_text"), Window.partitionBy(*_BLOCK).orderBy("line_no")
+    effects = F.array(ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))).cast("array<int>")
+    starts = (F.max(F.when(F.col("before")[state] == 0, F.col("line_no"))).over(in_block) for state in (0, 1))
+    scanned = checkpoint(_scan(lines.withColumn("effect", effects), in_block).withColumn("start", F.array(*starts)))
+
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = scanned.groupBy(*_BLOCK).agg(
+        F.array(*(F.max_by(F.get("effect", F.col("before")[state]), "line_no") for state in (0, 1))).alias("effect"),
+        F.array(*(F.max(F.col("start")[state]) for state in (0, 1))).alias("start"),
+    )
+    carried = F.max(F.get("start", "state")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    openings = _scan(blocks, in_file).withColumn("state", F.col("before")[0]).withColumn("carried", carried)
+    pieces = lookup(scanned, openings.join(files, "file").select(*_BLOCK, "file_id", "state", "carried"), _BLOCK)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text, "\n")
+    records = pieces.groupBy("file_id", F.coalesce(F.get("start", "state"), "carried").alias("first_line"))
+    return records.agg(F.regexp_replace(joined, r"\r\z", "")).toDF("file_id", "line_no", "line_text")
+
+
+def _scan(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``before``: the state (1 inside quotes, else 0) in which a step begins, by the state of the first step.
+
+    A step's ``effect`` gives the state after it by the state before. It keeps, flips or fixes the state, so only the
+    last step that fixes it counts, and the flips since.
+    """
+    effect, earlier = F.col("effect"), order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(effect[0] > effect[1]).over(earlier)
+    fixed = F.last(F.when(effect[0] == effect[1], effect[0] + F.col("flips")), ignorenulls=True).over(earlier)
+    states = ((F.coalesce(fixed, F.lit(state)) + F.col("flips")) % 2 for state in (0, 1))
+    return steps.withColumn("flips", flips).withColumn("before", F.array(*states).cast("array<int>")).drop("flips")
+
+
+def _numbered_lines(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with their ``file``, ``block`` and ``line_no``, and each file's place in path order as ``file_id``."""
     lines = checkpoint(
-        spark.read.text(path).select(
+        texts.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
     )
-    blocks = checkpoint(
-        lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-    )
-    if count_files:
-        blocks = blocks.join(number_rows(blocks.select("file").distinct(), [], ["file"], "file_id"), "file")
-    else:
-        blocks = blocks.withColumn("file_id", F.xxhash64("file"))
+    blocks = checkpoint(lines.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.min("position").alias("first")))
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
-    shifts = blocks.select("file", "block", "file_id", (lines_before - F.col("first")).alias("shift"))
-    return lookup(lines, shifts, ["file", "block"]).select(
-        "file_id", (F.col("position") + F.col("shift")).cast("int").alias("line_no"), "line_text"
-    )
+    shifted = lookup(lines, blocks.select(*_BLOCK, (lines_before - F.col("first")).alias("shift")), _BLOCK)
+    numbered = shifted.select(*_BLOCK, (F.col("position") + F.col("shift")).cast("int").alias("line_no"), "line_text")
+    return numbered, number_rows(blocks.select("file").distinct(), [], ["file"], "file_id")

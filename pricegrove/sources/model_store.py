@@ -2,6 +2,7 @@
 
 ``saved_models.parquet`` has a row per model with its ordered feature list, ``model_nodes.parquet`` a
 row per tree node and, for models that encode text, ``model_categories.parquet`` a row per category.
+A *service* is a folder of such folders, of which loading takes the newest.
 """
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pricegrove.models.model import BOOSTED, FOREST, NODE_SCHEMA, PriceModel
 from pricegrove.operators.encoding import TargetEncoding
 from pricegrove.operators.staging import stage
+from pricegrove.sources.commits import CommitFolder
 from pricegrove.sources.files import exists, write_table
 
 MODELS, NODES, CATEGORIES = "saved_models.parquet", "model_nodes.parquet", "model_categories.parquet"
@@ -71,8 +73,15 @@ def save_model(model: PriceModel, folder: str, name: str = "current") -> None:
     write_table(model.nodes.sparkSession.range(1, numPartitions=1).select(*values), f"{folder}/{MODELS}")
 
 
+def serve_model(model: PriceModel, service: str) -> None:
+    """Make a model the one that is loaded from ``service``, in one step. Earlier ones stay in their folders."""
+    with CommitFolder(model.nodes.sparkSession, service).commit("model") as folder:
+        save_model(model, folder)
+
+
 def load_features(spark: SparkSession, folder: str, name: str = "current") -> list[str]:
     """A saved model's ordered feature list."""
+    folder = CommitFolder(spark, folder).newest() or folder
     try:
         return _model_row(spark, folder, name).features
     except (ValueError, PySparkException, Py4JJavaError) as error:
@@ -81,6 +90,7 @@ def load_features(spark: SparkSession, folder: str, name: str = "current") -> li
 
 def load_model(spark: SparkSession, folder: str, name: str = "current") -> PriceModel:
     """Load a model and check that it is whole, so that no job gets to price with part of one."""
+    folder = CommitFolder(spark, folder).newest() or folder
     try:
         row = _model_row(spark, folder, name)
         model = PriceModel(

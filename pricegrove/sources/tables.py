@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricegrove.models.model import PriceModel
 from pricegrove.operators import records
@@ -11,7 +12,7 @@ from pricegrove.operators.pairs import count_pairs
 from pricegrove.operators.staging import checkpoint, spread
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import AD_ID, LINE_SCHEMA, LISTING_ID, LISTING_SCHEMA, REQUEST_SCHEMA, VEHICLE_COLUMNS
-from pricegrove.sources.csv_files import read_lines
+from pricegrove.sources.csv_files import read_lines, read_records
 from pricegrove.sources.files import exists
 from pricegrove.sources.model_store import load_model
 
@@ -57,13 +58,13 @@ def read_csv_lines(spark: SparkSession, path: str, file_format: str = "parquet")
 def read_listings(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Raw listings in their declared schema. The sound records of CSV files are given ids."""
     if _is_csv(file_format):
-        return listings_from_lines(read_lines(spark, path, count_files=True))
+        return listings_from_lines(read_lines(spark, path, count_files=True), repeats=False)
     return spark.read.schema(LISTING_SCHEMA).parquet(path)
 
 
-def listings_from_lines(lines: DataFrame) -> DataFrame:
+def listings_from_lines(lines: DataFrame, repeats: bool = True) -> DataFrame:
     """The sound records among CSV lines as raw listings."""
-    return records.with_row_ids(records.typed_listings(records.examine(lines)), LISTING_ID)
+    return records.with_row_ids(records.typed_listings(records.examine(lines, repeats=repeats)), LISTING_ID)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -82,8 +83,16 @@ def read_ads(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
 
 
 def read_any_csv(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:
-    """The sound records of any headed CSV files, with inferred types and a new ``key`` for splitting."""
-    return records.with_row_ids(records.inferred_table(read_lines(spark, path, count_files=True)).drop(key), key)
+    """The sound records of any headed CSV files, with inferred types and a new ``key`` for splitting.
+
+    Quoted cells may hold line breaks.
+    """
+    return records.with_row_ids(records.inferred_table(checkpoint(read_records(spark, path))).drop(key), key)
+
+
+def read_declared_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The sound records of any headed CSV files in a declared schema. Quoted cells may hold line breaks."""
+    return records.declared_table(checkpoint(read_records(spark, path)), StructType.fromDDL(schema))
 
 
 def read_optional_listings(spark: SparkSession, path: str | None, file_format: str = "parquet") -> DataFrame | None:
@@ -95,7 +104,8 @@ def read_optional_listings(spark: SparkSession, path: str | None, file_format: s
         return None
     if not _is_csv(file_format):
         return spark.read.parquet(path)
-    vehicles = checkpoint(records.standard_vehicles(records.examine(read_lines(spark, path))))
+    examined = records.examine(read_lines(spark, path, count_files=True), repeats=False)
+    vehicles = checkpoint(records.standard_vehicles(examined))
     filled = vehicles.agg(*(F.count(name).alias(name) for name in VEHICLE_COLUMNS)).first()
     present = [name for name in VEHICLE_COLUMNS if filled[name]]
     return vehicles.select(*present) if present else None

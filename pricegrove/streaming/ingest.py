@@ -3,16 +3,14 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from pricegrove.jobs.ingest import ListingStore
-from pricegrove.operators.records import LINE_KEY
 from pricegrove.schema import LINE_SCHEMA
-from pricegrove.streaming.runner import read_arriving, start_stream, thin_copies
+from pricegrove.streaming.runner import read_arriving, start_stream
 
 
 def start_ingest(store: ListingStore, lines_path: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume loading the line files at ``lines_path`` into a store that only this stream fills.
+    """Start or resume loading the line files at ``lines_path``, each micro-batch as one delivery.
 
-    The stream's state holds just the keys of lines. Records that wait for a header wait in the
-    store, so a large file without one burdens no single task.
+    Records that wait for a header wait in the store, so a large file without one burdens no single task.
     """
-    lines = thin_copies(read_arriving(store.folder.spark, lines_path, LINE_SCHEMA)).dropDuplicates(list(LINE_KEY))
-    return start_stream(lines, store.folder, store.write_new_lines, interval)
+    lines = read_arriving(store.folder.spark, lines_path, LINE_SCHEMA)
+    return start_stream(lines, store.folder, store.write_delivery, interval)

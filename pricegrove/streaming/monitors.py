@@ -1,8 +1,9 @@
-"""Running figures on the quality of requests and on the accuracy of the model."""
+"""Running figures on the quality of requests and on the accuracy of the model. A batch stores only its changes."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricegrove.models.model import PriceModel
@@ -11,16 +12,40 @@ from pricegrove.operators.cleaning import standardize
 from pricegrove.operators.distributions import Bounds
 from pricegrove.operators.evaluation import error_summary, with_errors
 from pricegrove.operators.features import labelled
-from pricegrove.operators.requests import daily_checks, prepare_requests
-from pricegrove.schema import LISTING_PRICE, LISTING_SCHEMA, REQUEST_SCHEMA
+from pricegrove.operators.requests import daily_checks
+from pricegrove.operators.staging import checkpoint
+from pricegrove.schema import LISTING_PRICE, LISTING_SCHEMA, REQUEST_SCHEMA, TEXT_COLUMNS
 from pricegrove.sources.commits import CommitFolder
-from pricegrove.sources.files import write_table
-from pricegrove.streaming.runner import read_arriving, start_stream, thin_copies
+from pricegrove.sources.files import write_table, write_tables
+from pricegrove.streaming.runner import read_arriving, seen_table, start_stream, unseen_requests
 
 
 @dataclass(frozen=True)
-class Monitor:
-    """A streaming aggregate of few rows, which is stored in full after every batch."""
+class RequestMonitor:
+    """Bad and unusual requests per day. A request counts toward its day however late it is."""
+
+    arriving: DataFrame
+    usual: dict[str, Bounds]
+    folder: CommitFolder
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Start or resume."""
+
+        def write(batch: DataFrame, commit: str) -> None:
+            requests = checkpoint(unseen_requests(batch, self.folder))
+            write_tables({"added": daily_checks(requests, self.usual), **seen_table(requests, self.folder)}, commit)
+
+        return start_stream(self.arriving.drop(*TEXT_COLUMNS), self.folder, write, interval)
+
+    def figures(self) -> DataFrame:
+        """The figures as of the latest batch."""
+        added = self.folder.accumulated("added", daily_checks(self.arriving, self.usual).schema)
+        return added.groupBy("request_day").sum().toDF(*added.columns)
+
+
+@dataclass(frozen=True)
+class ErrorMonitor:
+    """The model's errors per brand, over all priced listings so far."""
 
     running: DataFrame
     folder: CommitFolder
@@ -28,24 +53,25 @@ class Monitor:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume."""
 
-        def write(figures: DataFrame, commit: str) -> None:
-            write_table(figures, f"{commit}/figures")
+        def write(updated: DataFrame, commit: str) -> None:
+            write_table(updated.withColumn("version", F.lit(self.folder.count())), f"{commit}/updated")
 
-        return start_stream(self.running, self.folder, write, interval, "complete")
+        return start_stream(self.running, self.folder, write, interval, "update")
 
     def figures(self) -> DataFrame:
         """The figures as of the latest batch."""
-        return self.folder.latest("figures", self.running.schema)
+        updates = self.folder.accumulated("updated", self.running.withColumn("version", F.lit(0)).schema)
+        newest = F.max_by(F.struct(*self.running.columns), "version").alias("newest")
+        return updates.groupBy("brand").agg(newest).select("newest.*")
 
 
-def request_monitor(spark: SparkSession, requests_path: str, usual: dict[str, Bounds], output: str) -> Monitor:
-    """Bad and unusual requests per day. There is no watermark: a request counts toward its day however late it is."""
-    requests = prepare_requests(thin_copies(read_arriving(spark, requests_path, REQUEST_SCHEMA)))
-    return Monitor(daily_checks(requests, usual), CommitFolder(spark, output))
+def request_monitor(spark: SparkSession, requests_path: str, usual: dict[str, Bounds], output: str) -> RequestMonitor:
+    """Watch the request files that arrive at a path."""
+    return RequestMonitor(read_arriving(spark, requests_path, REQUEST_SCHEMA), usual, CommitFolder(spark, output))
 
 
-def error_monitor(spark: SparkSession, listings_path: str, model: PriceModel, output: str) -> Monitor:
-    """The model's errors per brand, over all priced listings so far."""
+def error_monitor(spark: SparkSession, listings_path: str, model: PriceModel, output: str) -> ErrorMonitor:
+    """Score the listing files that arrive at a path."""
     listings = standardize(labelled(read_arriving(spark, listings_path, LISTING_SCHEMA), LISTING_PRICE))
     errors = with_errors(predict(listings, model), LISTING_PRICE)
-    return Monitor(error_summary(errors, ["brand"]), CommitFolder(spark, output))
+    return ErrorMonitor(error_summary(errors, ["brand"]), CommitFolder(spark, output))

@@ -5,40 +5,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricegrove.jobs.quoting import quote_accepted, screen
-from pricegrove.models.model import PriceModel
-from pricegrove.operators.requests import Market, prepare_requests, rejections
-from pricegrove.schema import REQUEST_SCHEMA
+from pricegrove.models.importance import TOP_FEATURES, feature_importance
+from pricegrove.models.model import BOOSTED, PriceModel
+from pricegrove.models.shapley import explain
+from pricegrove.operators.explanations import price_drivers
+from pricegrove.operators.requests import Market, rejections
+from pricegrove.operators.staging import checkpoint
+from pricegrove.schema import REQUEST_ID, REQUEST_SCHEMA
 from pricegrove.sources.commits import CommitFolder
 from pricegrove.sources.files import write_tables
-from pricegrove.streaming.runner import read_arriving, start_stream, thin_copies
+from pricegrove.streaming.runner import read_arriving, seen_table, start_stream, unseen_requests
 
-_ANSWER = f"{REQUEST_SCHEMA}, request_day date, warning_count int"
+_ANSWER = f"""
+    {REQUEST_SCHEMA}, request_day date,
+    year_unusual boolean, mileage_unusual boolean, engine_unusual boolean, warning_count int
+"""
 _PRICES = """
     predicted double, low_price double, high_price double,
-    price_text string, lkr_text string, low_text string, high_text string
+    price_text string, lkr_text string, low_text string, high_text string,
+    base_value double, contributions map<string, double>
+"""
+_DRIVERS = """
+    request_id bigint, base_value double, direction string, driver_rank int, feature string, contribution double
 """
 
 
 class QuoteStream:
-    """The quotes and rejections of one request stream."""
+    """The quotes and rejections of one request stream and, if it is ``explained``, what drives each price."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.folder = CommitFolder(spark, output)
+    def __init__(self, spark: SparkSession, output: str, explained: bool = True):
+        self.folder, self.explained = CommitFolder(spark, output), explained
 
     def start(
         self, requests_path: str, model: PriceModel, market: Market, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume quoting the request files at ``requests_path``."""
+        top_features = checkpoint(feature_importance(model, TOP_FEATURES[BOOSTED])) if self.explained else None
 
-        def write(requests: DataFrame, commit: str) -> None:
-            screened = screen(requests, market).withColumn("request_day", F.col("requested_at").cast("date"))
-            write_tables({"quotes": quote_accepted(screened, model), "rejected": rejections(screened)}, commit)
+        def write(batch: DataFrame, commit: str) -> None:
+            screened = checkpoint(screen(unseen_requests(batch, self.folder), market))
+            tables = {"quotes": quote_accepted(screened, model), "rejected": rejections(screened)}
+            if self.explained:
+                quotes = checkpoint(explain(tables["quotes"], model))
+                by_name = F.map_from_arrays(F.lit(list(model.features)), "contributions")
+                tables |= {
+                    "quotes": quotes.withColumn("contributions", by_name),
+                    "drivers": price_drivers(quotes.select(REQUEST_ID, "base_value", "contributions"), model.features),
+                    "top_features": top_features,
+                }
+            write_tables(tables | seen_table(screened, self.folder), commit)
 
-        arriving = thin_copies(read_arriving(self.folder.spark, requests_path, REQUEST_SCHEMA))
-        return start_stream(prepare_requests(arriving), self.folder, write, interval)
+        arriving = read_arriving(self.folder.spark, requests_path, REQUEST_SCHEMA)
+        return start_stream(arriving, self.folder, write, interval)
 
     def quotes(self) -> DataFrame:
         return self.folder.accumulated("quotes", f"{_ANSWER}, {_PRICES}")
 
     def rejected(self) -> DataFrame:
         return self.folder.accumulated("rejected", f"{_ANSWER}, reasons array<string>")
+
+    def drivers(self) -> DataFrame:
+        return self.folder.accumulated("drivers", _DRIVERS)
+
+    def top_features(self) -> DataFrame:
+        """The most important features of the model that made the latest quotes."""
+        return self.folder.latest("top_features", "feature string, importance double, importance_rank int")

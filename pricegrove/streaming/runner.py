@@ -1,21 +1,19 @@
-"""What all streaming jobs share: a file source and an exactly-once sink."""
+"""What all streaming jobs share: a file source, an exactly-once sink and a memory of the requests seen."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from posixpath import split
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricegrove.operators.staging import checkpoint
-from pricegrove.session import default_setting
+from pricegrove.operators.requests import prepare_requests
 from pricegrove.sources.commits import CommitFolder
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 _BATCH_BYTES = 64 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SEEN_KEY, _SEEN = ["request_day", "request_id"], "request_day date, request_id bigint"
 
 
 def read_arriving(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -27,18 +25,22 @@ def read_arriving(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(path)
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies of a row that are read close together, without a shuffle.
+def unseen_requests(batch: DataFrame, folder: CommitFolder) -> DataFrame:
+    """A batch's prepared requests with their ``request_day``, without those that earlier commits have ``seen``.
 
-    Unlike a batch, a stream sends every copy to the task that holds the key. Thinned first, a storm
-    of retries cannot swamp that task.
+    Retries may be any amount late, so no watermark could expire them. Dropping them per batch also merges a storm
+    of retries before the shuffle, and only the keys of the batch's own days are read.
     """
+    day = F.col("requested_at").cast("date").alias("request_day")
+    requests = prepare_requests(batch).select("*", day)
+    if not folder.has():
+        return requests
+    return requests.join(folder.search("seen", _SEEN, batch.select(day), "request_day"), _SEEN_KEY, "anti")
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def seen_table(requests: DataFrame, folder: CommitFolder) -> dict[str, DataFrame]:
+    """The table by which the next commit remembers its requests."""
+    return {"seen": folder.compacting("seen", requests.select(*_SEEN_KEY), _SEEN_KEY)}
 
 
 def start_stream(
@@ -56,15 +58,13 @@ def start_stream(
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        # Even a skipped batch has to be computed, exactly once, for the stream's state to advance.
-        stored = checkpoint(batch)
-        if not folder.has(f"batch{batch_id}"):
-            with folder.commit(f"batch{batch_id}") as commit:
-                write(stored, commit)
+        if (folder.newest() or "").endswith(f"-batch{batch_id}"):
+            # Even a skipped batch has to be computed for the state of an aggregate to advance.
+            batch.write.format("noop").mode("append").save()
+            return
+        with folder.commit(f"batch{batch_id}") as commit:
+            write(batch, commit)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder.path}/stream")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-    # Input may be any amount late, so keys are never forgotten. They are kept on disk, not in the heap.
-    with default_setting(rows.sparkSession, _STATE_STORE, _ROCKSDB):
-        return writer.foreachBatch(commit_batch).start()
+    return writer.foreachBatch(commit_batch).start()

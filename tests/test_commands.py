@@ -81,10 +81,11 @@ def test_forest_training_writes_every_report_and_the_model(spark, small, tmp_pat
 
 def test_an_exported_model_serves_pricing_and_monitoring(small, listing_files, tmp_path, read, capsys):
     run("export", listings=listing_files, format="csv", output=tmp_path / "model", trees=10, depth=3, learning_rate=0.3)
-    run("price", model=tmp_path / "model", requests=small.path("quote_requests"), output=tmp_path / "prices")
+    run("serve", model=tmp_path / "model", service=tmp_path / "live")
+    run("price", model=tmp_path / "live", requests=small.path("quote_requests"), output=tmp_path / "prices")
     assert read("prices").where("predicted between -100 and 1000").count() == 600
     run("watch-errors", model=tmp_path / "model", listings=small.path("car_listings"), store=tmp_path / "errors")
-    assert "extreme_count" in capsys.readouterr().out and read("errors/*/figures").count() > 10
+    assert "extreme_count" in capsys.readouterr().out and read("errors/*/updated").count() > 10
 
 
 def test_quoting_writes_quotes_rejections_and_explanations(spark, odd, tmp_path, read):
@@ -138,4 +139,4 @@ def test_the_remaining_streams(odd, tmp_path, read):
     assert read("listings/*/files").count() == 9
     inputs = {"requests": odd.path("quote_requests"), "listings": odd.path("car_listings")}
     run("watch-requests", store=tmp_path / "days", **inputs)
-    assert sum(row.request_count for row in read("days/*/figures").collect()) == 120
+    assert sum(row.request_count for row in read("days/*/added").collect()) == 120

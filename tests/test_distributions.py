@@ -12,6 +12,8 @@ from pricegrove.schema import OUTLIER_COLUMNS, VEHICLE_COLUMNS
 from pricegrove.sources.tables import Tables
 from tests.support import assert_same_rows
 
+PERCENTILES = ("p01", "p05", "p50", "p95", "p99")
+
 
 def values_of(listings, column: str) -> np.ndarray:
     values = listings[column].to_numpy(float)
@@ -30,6 +32,15 @@ def test_describe_matches_numpy_far_from_zero(spark):
     assert list(distributions.describe(frame, ["x"]).first()[1:]) == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("rows", [7, 400, 11_000, 200_000])
+def test_only_bracketed_values_are_ranked_and_percentiles_stay_exact(spark, rows):
+    frame = spark.range(rows, numPartitions=9).selectExpr("exp(randn(1)) AS spread", "if(id % 3 = 0, 0, id) AS tied")
+    values, percents = frame.toPandas(), distributions.SUMMARY_PERCENTS
+    expected = [(name, *np.percentile(values[name], percents).tolist()) for name in frame.columns]
+    assert_same_rows(distributions.describe(frame, frame.columns).select("column_name", *PERCENTILES), expected, 1e-12)
+    assert distributions.bracketed_counts(frame, ["spread"], percents).count() <= 60 + rows / 100
+
+
 def test_a_whole_position_gives_the_stored_value_exactly(spark):
     frame = spark.range(301).select((F.col("id") * 0.1).alias("x"))
     assert distributions.exact_bounds(frame, ["x"]) == {"x": (3 * 0.1, 297 * 0.1)}

@@ -44,6 +44,13 @@ def test_standardize_text(spark):
     assert apply(spark, lambda text: standardize_text(text, missing=None), [None]) == [None]
 
 
+def test_two_letters_whose_case_changes_end_in_a_combining_mark_change_again(spark):
+    dot, caron = "\N{COMBINING DOT ABOVE}", "\N{COMBINING CARON}"
+    first_pass = {"CİVİC": f"Ci{dot}vi{dot}c", "ǰab": f"J{caron}ab"}
+    second_pass = {f"Ci{dot}vi{dot}c": f"Ci{dot}Vi{dot}C", f"J{caron}ab": f"J{caron}Ab"}
+    assert_maps(spark, standardize_text, first_pass | second_pass)
+
+
 def test_every_latin_greek_and_cyrillic_letter_is_titled_like_python(spark):
     letters = [chr(code) for code in range(0x41, 0x530) if unicodedata.category(chr(code)).startswith("L")]
     texts = [pattern.format(letter) for letter in letters for pattern in ("{0}{0}b", "1{0}b x{0}")]

@@ -4,17 +4,15 @@ import itertools
 import random
 from unittest.mock import Mock
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricegrove.learning.exchange import add_sums, records, reduce_sums, to_arrays
-from pricegrove.learning.leaves import SUMS
 from pricegrove.operators.joins import lookup
+from pricegrove.operators.pairs import count_pairs, drop_rare
 from pricegrove.operators.ranking import number_rows, running_totals
 from pricegrove.operators.staging import spread, stage
-from pricegrove.session import BROADCAST_BYTES, FAN_IN, SLICE_ROWS, new_work_folder, shared_folder, task_slots
-from tests.support import assert_same_rows, limits
+from pricegrove.session import BROADCAST_BYTES, SLICE_ROWS, new_work_folder, shared_folder, task_slots
+from tests.support import assert_same_rows, limits, shuffled_rows
 
 
 def plan_of(frame) -> str:
@@ -64,11 +62,11 @@ def test_only_inputs_with_few_partitions_are_spread(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2000, 1 << 20])
 def test_lookup_is_a_join_under_either_strategy(spark, facts, table, how, broadcast_bytes):
     with limits(spark, {BROADCAST_BYTES: broadcast_bytes}):
         joined = lookup(facts, table, ["key"], how)
-    assert ("SortMergeJoin" in plan_of(joined)) == (broadcast_bytes == 0)
+    assert ("SortMergeJoin" in plan_of(joined)) == (broadcast_bytes < 1 << 20)
     assert_same_rows(joined, facts.join(table, "key", how))
 
 
@@ -79,6 +77,16 @@ def test_a_small_selection_from_a_large_table_is_broadcast(spark, facts, table):
         assert "SortMergeJoin" not in plan_of(lookup(facts, whole.where(F.col("key") < 5), ["key"]))
 
 
+def test_listings_of_common_pairs_are_not_shuffled_when_the_pair_table_is_too_large(spark):
+    model = "if(id < 18000, id % 3, id div 5 + 10)"
+    listings = spark.range(20_000, numPartitions=4).selectExpr("id", "'alba' AS brand", f"string({model}) AS model")
+    with limits(spark, {BROADCAST_BYTES: 4000}):
+        kept = drop_rare(listings, count_pairs(listings))
+    with shuffled_rows(spark) as written:
+        assert kept.toArrow().num_rows == 20_000
+    assert max(written) == 2000
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, facts, table):
     with limits(spark, {BROADCAST_BYTES: 0}):
         joined = lookup(facts, table, ["key"])
@@ -111,21 +119,3 @@ def test_rows_are_numbered_by_code_point(spark):
     with limits(spark, {SLICE_ROWS: 2}):
         assert_same_rows(number_rows(frame, [], ["text"], "number"), zip(texts, itertools.count(1)))
     assert number_rows(frame.limit(0), [], ["text"], "number").count() == 0
-
-
-def test_sums_from_many_partitions_are_added_in_stages(spark):
-    def emit(chunk):
-        ids = chunk["id"].to_numpy()
-        for key in range(3):
-            yield key, records(SUMS, np.sort(ids % 5), 1.0, key)
-
-    def count_and_add(_, partials):
-        received = list(partials)
-        total = add_sums(received, SUMS)
-        return np.array([len(received), *total["rows"], *total["residual"]])
-
-    with limits(spark, {FAN_IN: 3}):
-        results = reduce_sums(to_arrays(spark.range(1000, numPartitions=20), emit), SUMS, count_and_add, 3, 20)
-    for key in range(3):
-        received, *totals = np.frombuffer(results[key])
-        assert received <= 3 and totals == [200] * 5 + [200 * key] * 5

@@ -68,12 +68,14 @@ STATEMENTS = {
     scoring.errors_by_warning: scoring_sql.ERRORS_BY_WARNING,
     scoring.compare_saved_models: scoring_sql.MODEL_COMPARISON,
     scoring.mispriced_listings: scoring_sql.MISPRICED_LISTINGS,
+    scoring.price_range_calibration: scoring_sql.CALIBRATED_RANGES,
     scoring.default_price_list: scoring_sql.DEFAULT_PRICE_LIST,
     scoring.saved_model_learning_curve: scoring_sql.SAVED_LEARNING_CURVE,
     explaining.saved_model_top_features: explaining_sql.TOP_FEATURES,
     explaining.shapley_values: explaining_sql.SHAPLEY_VALUES,
     explaining.shapley_summary: explaining_sql.SHAPLEY_SUMMARY,
     explaining.shapley_by_category: explaining_sql.CONTRIBUTIONS_BY_CATEGORY,
+    explaining.shapley_by_band: explaining_sql.CONTRIBUTIONS_BY_BAND,
     explaining.explained_predictions: explaining_sql.EXPLAINED_PREDICTIONS,
     explaining.top_drivers: explaining_sql.PRICE_DRIVERS,
     quoting.price_quote_job: quoting_sql.QUOTE_ANSWERS,
@@ -86,9 +88,11 @@ STATEMENTS = {
     quoting.out_of_range_flags: quoting_sql.REQUEST_WARNINGS,
     quoting.align_features: quoting_sql.ALIGNED_REQUESTS,
     quoting.untrained_pair_demand: quoting_sql.UNTRAINED_DEMAND,
+    quoting.request_drift: quoting_sql.REQUEST_DRIFT,
     quoting.format_prices: quoting_sql.PRICE_TEXTS,
     quoting.requote_upsert: quoting_sql.UPSERTED_QUOTES,
     quoting.stream_price_quotes: quoting_sql.ACCEPTED_QUOTES,
+    quoting.stream_explained_quotes: quoting_sql.EXPLAINED_QUOTES,
     quoting.stream_daily_request_checks: quoting_sql.DAILY_REQUEST_CHECKS,
     quoting.stream_error_monitor: quoting_sql.ERRORS_BY_BRAND,
 }

@@ -1,5 +1,7 @@
 """Stored tables: loading twice changes nothing, and a stop leaves them usable."""
 
+import csv
+import random
 from datetime import date
 
 import pytest
@@ -8,10 +10,12 @@ from pricegrove.jobs.ingest import ListingStore
 from pricegrove.jobs.pair_counts import PairCountStore
 from pricegrove.jobs.requoting import QuoteStore, price_period
 from pricegrove.operators import records
+from pricegrove.operators.pairs import count_pairs
 from pricegrove.operators.staging import checkpoint
 from pricegrove.plans import loading
-from pricegrove.sources.csv_files import read_lines
-from pricegrove.sources.tables import read_ads, read_any_csv, read_listings, read_optional_listings
+from pricegrove.schema import LINE_SCHEMA
+from pricegrove.sources.csv_files import read_lines, read_records
+from pricegrove.sources.tables import read_ads, read_any_csv, read_declared_csv, read_listings, read_optional_listings
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows
 
@@ -28,6 +32,54 @@ def test_lines_of_a_file_that_is_read_in_blocks_keep_their_numbers(spark, tmp_pa
     assert_same_rows(read.drop("file_id"), enumerate(lines))
 
 
+def test_quoted_line_breaks_survive_whatever_block_they_fall_in(spark, tmp_path):
+    chance, pieces = random.Random(1), ["\n", "\n", "\r\n", "\r", '"', ",", "\\", " ", "é"]
+    notes = ["".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(400)] + ["long\n" * 500]
+    rows = [(2**60 + at, note, chance.choice(notes[:400])) for at, note in enumerate(notes + notes[:9])]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("id", "first", "second"), *rows])
+    (tmp_path / "plain.csv").write_text('second,id,other\n5" wheels,1.9\n"n/a",x\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        assert read_records(spark, str(tmp_path)).count() == len(rows) + 4
+        table = read_declared_csv(spark, str(tmp_path), "id bigint, first string, second string")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(table, [*rows, (1, None, '5" wheels'), (None, None, None)])
+
+
+def test_a_file_is_known_by_its_name_and_contents_and_not_by_its_folder(spark, tmp_path):
+    store = ListingStore(spark, str(tmp_path / "store"))
+    first, second = "Brand,Model,Price (M)\nA,a,1\nB,b,2\n", "Price (M),Brand,Model\n3,C,c\n4,D,d\n5,E,e\n"
+    for folder, text in (("inbox", first), ("inbox", second), ("elsewhere", first)):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "ads.csv").write_text(text)
+        store.load(read_lines(spark, str(tmp_path / folder)))
+    expected = zip("ABCDE", "abcde", [1.0, 2.0, 3.0, 4.0, 5.0])
+    assert_same_rows(store.listings().select("brand", "model", "price_m"), expected)
+    assert store.quarantine().count() == 0
+
+
+def test_lines_under_a_header_that_contradicts_the_stored_one_are_refused(spark, tmp_path):
+    store = ListingStore(spark, str(tmp_path))
+    for lines in ([(1, 0, "Brand,Model"), (1, 1, "A,a")], [(1, 0, "Model,Brand"), (1, 2, "b,B")]):
+        store.load(spark.createDataFrame(lines, LINE_SCHEMA).coalesce(1))
+    assert_same_rows(store.listings().select("brand"), [("A",)])
+    reason = records.CONFLICTING_HEADER
+    assert_same_rows(store.quarantine(), [(1, 0, reason, "Model,Brand"), (1, 2, reason, "b,B")])
+
+
+@pytest.mark.parametrize("first", ["line_no < 3", "line_no >= 3"], ids=["header first", "header last"])
+def test_disjoint_deliveries_give_the_counts_of_one(spark, odd, tmp_path, first):
+    store = PairCountStore(spark, str(tmp_path))
+    for condition in (first, f"NOT ({first})"):
+        store.merge(odd.lines().where(condition))
+    examined = checkpoint(records.examine(odd.lines()))
+    expected = count_pairs(records.typed_listings(examined))
+    assert_same_rows(store.counts().select(*expected.columns), expected)
+    assert_same_rows(store.quarantine(), records.rejected(examined))
+
+
 def test_files_with_different_headers_become_one_keyed_table(spark, odd, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\nalba,one,2018.0,1e3,N/A,1500cc,manual,10\nalba,two\n", "utf-8-sig")
     (tmp_path / "b.csv").write_text('Price (M),Notes,Brand\n7,"new, unused",borun\n1,2,3,4\n')
@@ -112,7 +164,7 @@ def test_an_upsert_can_be_repeated_and_rewrites_only_its_months(spark, odd, tmp_
     store.upsert(second_run)
     upserted = store.quotes().collect()
     assert {row.outcome for row in upserted} == {"kept", "updated", "inserted"}
-    rewritten = max(tmp_path.iterdir()).glob("quotes/*=*")
+    rewritten = max(tmp_path.glob("0*")).glob("quotes/*=*")
     assert sorted(path.name for path in rewritten) == ["month=2026-01-01", "month=2026-02-01"]
 
     store.upsert(second_run)

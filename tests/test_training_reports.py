@@ -147,6 +147,12 @@ def test_pricing_from_the_exported_model(result):
     assert prices["predicted"].equals(prices["predicted_before_export"]) and prices["error_ratio"].max() < 0.75
 
 
+def test_the_release_replaces_an_outdated_model(result, listings):
+    splits = result(training.model_release_job).set_index("split")
+    assert splits["promoted"].all() and list(splits["served_rmse"]) == pytest.approx(list(splits["candidate_rmse"]))
+    assert splits["row_count"]["train"] > 2 * (listings["split"] == "train").sum()
+
+
 def test_the_forest_search_and_job_agree_on_the_winner(result, ads):
     scores, splits = result(training.grid_search_forest), result(training.forest_training_job).set_index("split")
     assert_winner_is_shown(scores, splits)
