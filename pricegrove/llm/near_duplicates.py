@@ -27,6 +27,7 @@ from pricegrove.llm.corpus import broadcast_if_small, documents, work_table
 from pricegrove.llm.similarity import Jaccard, later_copies, parity_bitmaps
 from pricegrove.operators.joins import lookup, salted_join
 from pricegrove.operators.staging import Staged, stage
+from pricegrove.session import shuffle_partitions
 
 COORDINATES = 64
 
@@ -164,7 +165,7 @@ def _candidates(postings: DataFrame, rule: _Rule, exhaustive: bool) -> DataFrame
 
     A long list is cut into pieces, and only its probes are copied to each piece.
     """
-    partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(postings.sparkSession)
     pieces = F.least(F.ceil(F.col("members") / _PIECE_MEMBERS), F.lit(partitions))
     probes = postings.where("component != largest" if exhaustive else "doc_id = pivot").select(
         "token",

@@ -4,15 +4,13 @@ Every task attempt writes under a name of its own and reports that name in its o
 of one attempt only, so a table of those rows lists whole files, and whatever a lost executor left is never read.
 """
 
-import re
 import uuid
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from pricegrove.sources.files import exists, qualified
+from pricegrove.sources.files import exists, qualified, task_store
 
 
 def new_folder(spark: SparkSession, folder: str) -> str:
@@ -29,19 +27,12 @@ def attempt_name() -> str:
 
 def create(uri: str) -> pa.NativeFile:
     """Open a new file for writing, making its folder if need be."""
-    store, path = _resolve(uri)
+    store, path = task_store(uri)
     store.create_dir(path.rpartition("/")[0])
     return store.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_ranges(uri: str) -> pa.NativeFile:
     """Open a file for reading byte ranges."""
-    store, path = _resolve(uri)
+    store, path = task_store(uri)
     return store.open_input_file(path)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop does not escape local paths, and has its own names for S3.
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

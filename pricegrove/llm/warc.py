@@ -26,6 +26,7 @@ from pricegrove.llm.arrays import text_blocks
 from pricegrove.llm.corpus import broadcast_if_small, documents
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.staging import checkpoint
+from pricegrove.session import shuffle_partitions
 from pricegrove.sources.files import qualified, write_table
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -93,7 +94,7 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10) -> D
     """
     spark = selected.sparkSession
     # Index rows are tiny beside the records they stand for, so the number of tasks is not left to their size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     return (
         selected.select("archive", "offset", "length")
         .repartitionByRange(tasks, "archive", "offset")
