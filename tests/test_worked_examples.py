@@ -10,7 +10,7 @@ from pricegrove.sources.tables import read_listings
 from tests.odd_tables import ADS, HEADER, LINES, LISTINGS, REQUESTS, write_rows
 from tests.support import as_dict, assert_same_rows
 
-# Their ids are 1 to 9, and the numeric ads' 1 to 20. The ids  hash to validation, and 2, 9 to test.
+# Their ids are 1 to 9, and the numeric ads' 1 to 20. The ids 2 and 9 hash to the test split, all others to train.
 RECORDS = [
     "toyota,axio,2018,50000,petrol,1500,automatic,10.0",
     '" TOYOTA ",AXIO,2016,80000,Hybrid,1500,Automatic,9.0',
