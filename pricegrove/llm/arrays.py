@@ -85,6 +85,27 @@ def text_blocks(
             yield batch.slice(first, end - first)
 
 
+def tile_groups(
+    batches: Iterable[pa.RecordBatch], column: str = "text", min_size: int = 1 << 19
+) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``tile`` into just enough whole tiles for a column to reach some size."""
+    held, size = [], 0
+    for batch in batches:
+        tiles, values = batch["tile"].to_numpy(), batch[column]
+        offsets = values.offsets.to_numpy() if pa.types.is_list(values.type) else utf8(values)[1]
+        first = 0
+        while first < len(batch):
+            if size >= min_size and tiles[first] != held[-1]["tile"][-1].as_py():
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            filling = first + np.searchsorted(offsets[first + 1 : -1], offsets[first] + min_size - size)
+            end = int(np.searchsorted(tiles, tiles[filling], "right"))
+            held.append(batch[first:end])
+            first, size = end, size + int(offsets[end] - offsets[first])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def set_digests(members: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """A 128-bit digest of each consecutive run of distinct hashes, whatever their order."""
     bounds = offsets_of(sizes)

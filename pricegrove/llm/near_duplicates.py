@@ -6,39 +6,28 @@ lists, so only that prefix is merged. The T - 1 longest lists are skipped, and c
 directly for the pairs that the prefix brings up (Li, Lu and Lu, 2008). Retained pairs are confirmed on the full
 shingle sets, and confirmed links are closed into components.
 
-A group of n near copies must not cost n² pairs. So the members of a list first meet one pivot only, and the exact
-merge comes last, for just the pairs that are not yet in one component.
+A group of n near copies must not cost n² pairs. Lists that begin with the same document form a *bundle* and are
+merged together, so a document travels once to each of its few bundles, and no pair ever leaves a task: only links
+between components do. A large bundle is first linked within random pieces, and pieces meet each other last, for
+just the documents that are not yet in its main component.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.llm import arrays
+from pricegrove.llm import bundles, minhash
 from pricegrove.llm.components import connected_components, relabel
 from pricegrove.llm.corpus import broadcast_if_small, documents, work_table
-from pricegrove.llm.similarity import Jaccard, later_copies, parity_bitmaps
+from pricegrove.llm.minhash import COORDINATES, LinkRule
+from pricegrove.llm.similarity import Jaccard, repeated_sets
 from pricegrove.operators.joins import lookup, salted_join
-from pricegrove.operators.staging import Staged, stage
-from pricegrove.session import shuffle_partitions
+from pricegrove.operators.staging import Staged, checkpoint, stage
 
-COORDINATES = 64
-
-_ALPHABET = arrays.alphabet(arrays.WHITE_SPACE, lower_case=True)
-_MULTIPLIERS = arrays.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * arrays.GOLDEN) | 1
-_PLANES = 8
-_PARITY_WORDS = 16
-_PIECE_MEMBERS = 512
-# Pivot rounds end when merging all open lists takes no more comparisons than this for each of their postings.
-_PAIRS_PER_POSTING = 256
-_SKETCHES = "doc_id long, n_shingles long, digest binary, tokens array<long>, planes array<long>, parity array<long>"
+_PIECE_DOCUMENTS = 512
 
 
 def find_near_duplicates(
@@ -52,22 +41,22 @@ def find_near_duplicates(
     """Group documents whose sets of word shingles have a Jaccard similarity of at least ``threshold``.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``kept`` (the
-    document is that one). Words lie between ASCII white space, with A-Z lower-cased. No link is false. A pair
-    exactly on the threshold is missed with at most ``miss_probability``, and a closer pair far less often.
+    document is that one). Words lie between ASCII white space, with A-Z lower-cased. Shingles are compared by
+    64-bit hashes. A pair exactly on the threshold is missed with at most ``miss_probability``, a closer one far less.
 
     A text with fewer words than a shingle has them all as its one shingle. A null text or one without words has
     none and is linked with nothing. Rows without an id are left out, and rows that share an id are one document
     with the greatest of their texts.
     """
-    rule = _Rule(shingle_words, Jaccard.at_least(threshold), collisions_needed(threshold, miss_probability))
+    rule = LinkRule(shingle_words, Jaccard.at_least(threshold), collisions_needed(threshold, miss_probability))
     docs = documents(rows, id_column, text_column)
-    sketches = work_table(docs.mapInArrow(partial(_sketch, shingle_words), _SKETCHES), "signatures")
+    sketches = work_table(docs.mapInArrow(partial(minhash.sign, shingle_words), minhash.SIGNATURES), "signatures")
     worded = sketches.where("n_shingles > 0")
-    copies = stage(later_copies(worded, ["doc_id"]).select("doc_id", F.col("original.doc_id").alias("original")))
+    copies = stage(repeated_sets(worded.select("digest", "doc_id")).where("doc_id != original").drop("digest"))
 
     prefixes = _prefixes(worded.join(broadcast_if_small(copies), "doc_id", "anti"), rule.collisions)
-    summaries = worded.select("doc_id", F.struct("n_shingles", "planes", "parity").alias("sketch"))
-    suspects = docs.join(broadcast_if_small(summaries.join(prefixes, "doc_id")), "doc_id")
+    sized = prefixes.join(worded.select("doc_id", "n_shingles"), "doc_id")
+    suspects = docs.join(broadcast_if_small(sized), "doc_id")
     components = _link(work_table(suspects, "suspects"), rule)
 
     classes = sketches.join(broadcast_if_small(copies), "doc_id", "left").select(
@@ -88,146 +77,56 @@ def collisions_needed(threshold: float, miss_probability: float) -> int:
     return needed
 
 
-@dataclass(frozen=True)
-class _Rule:
-    shingle_words: int
-    similarity: Jaccard
-    collisions: int
-
-    def retains(self, ours: Column, theirs: Column) -> Column:
-        """Whether two sketches collide often enough, and their parity bitmaps leave room for a match.
-
-        Plane ``p`` holds bit ``p`` of every coordinate's token, so a few word operations compare all coordinates.
-        Tokens that agree in those bits by chance only add collisions.
-        """
-        planes, parity = (
-            [F.get(ours[name], at).bitwiseXOR(F.get(theirs[name], at)) for at in range(size)]
-            for name, size in (("planes", _PLANES), ("parity", _PARITY_WORDS))
-        )
-        collisions = COORDINATES - F.bit_count(reduce(lambda left, right: left.bitwiseOR(right), planes))
-        differing = F.greatest(sum(map(F.bit_count, parity)), F.abs(ours.n_shingles - theirs.n_shingles))
-        return (collisions >= self.collisions) & self.similarity.allows(differing, ours.n_shingles + theirs.n_shingles)
-
-
 def _prefixes(sketches: DataFrame, collisions: int) -> DataFrame:
-    """The ``prefix`` of each document that can have a partner, without the tokens that it alone has."""
+    """The ``prefix`` lists of each document that can have a partner, without those in which it is alone."""
     postings = sketches.select("doc_id", F.explode("tokens").alias("token"))
-    lengths = postings.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
-    shared = salted_join(postings, stage(lengths).frame, ["token"], "inner", fact_count="length")
-    by_rarity = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("length", "token"))).alias("lists"))
-    return by_rarity.where(F.size("lists") >= collisions).select(
-        "doc_id", F.slice("lists.token", 1, F.size("lists") - collisions + 1).alias("prefix")
+    lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("doc_id").alias("bundle"))
+    shared = salted_join(postings, checkpoint(lists.where("length > 1")), ["token"], "inner", fact_count="length")
+    by_rarity = F.sort_array(F.collect_list(F.struct("length", "token", "bundle")))
+    return (
+        shared.groupBy("doc_id")
+        .agg(by_rarity.alias("lists"))
+        .where(F.size("lists") >= collisions)
+        .withColumn("lists", F.slice("lists", 1, F.size("lists") - collisions + 1))
+        .select("doc_id", F.col("lists.token").alias("prefix"), F.array_distinct("lists.bundle").alias("bundles"))
     )
 
 
-def _link(suspects: DataFrame, rule: _Rule) -> Staged:
-    """The ``component`` of each suspect ``node``. Pivot rounds go on while they halve the pairs still to be merged."""
-    components = stage(suspects.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")))
-    earlier_pairs = math.inf
-    for round_no in count():
-        labelled = suspects.join(broadcast_if_small(components), F.expr("doc_id = node"))
-        postings = labelled.select("doc_id", "component", "sketch", F.explode("prefix").alias("token"))
-        lists = stage(_open_lists(postings, round_no))
-        if not lists.rows:
+def _link(suspects: DataFrame, rule: LinkRule) -> Staged:
+    """The ``component`` of each linked ``node``."""
+    entries = suspects.select("*", F.explode("bundles").alias("bundle")).withColumn("component", F.col("doc_id"))
+    pieces = F.ceil(bundles.load(_PIECE_DOCUMENTS, "n_shingles"))
+    large = stage(entries.groupBy("bundle").agg(pieces.alias("pieces")).where("pieces > 1"))
+    links = _merge_lists(bundles.within_pieces(lookup(entries, large, ["bundle"]), 0), rule)
+    components, progress = stage(connected_components(links)), bundles.Progress()
+    for cut in count(1) if large.rows else ():
+        labelled = relabel(lookup(entries, large, ["bundle"], "inner"), "component", components)
+        unsettled = stage(_unsettled_bundles(labelled))
+        if not unsettled.rows:
             break
-        members, pairs = lists.frame.agg(F.sum("members"), F.expr("sum(double(members) * outsiders)")).first()
-        last = pairs <= _PAIRS_PER_POSTING * members or 2 * pairs > earlier_pairs
-        candidates = stage(_candidates(lookup(postings, lists, ["token"], "inner"), rule, exhaustive=last))
-        if candidates.rows and (links := stage(_confirm(candidates.frame, suspects, rule))).rows:
-            components = stage(relabel(components.frame, "component", connected_components(links.frame)))
+        members = lookup(labelled, unsettled, ["bundle", "pieces"], "inner")
+        last = progress.is_last_round(unsettled.frame)
+        tiles = bundles.across_pieces(members, "component != main") if last else bundles.within_pieces(members, cut)
+        links = links.union(_merge_lists(tiles, rule))
+        components = stage(connected_components(links))
         if last:
             break
-        earlier_pairs = pairs
     return components
 
 
-def _open_lists(postings: DataFrame, round_no: int) -> DataFrame:
-    """The lists that span several components, each with a random pivot. Of lists with equal members one is enough."""
-    draw = F.xxhash64("doc_id", "token", F.lit(round_no))
-    groups = postings.groupBy("token", "component").agg(
-        F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
-        F.min(draw).alias("draw"),
-        F.min_by("doc_id", draw).alias("pivot"),
+def _unsettled_bundles(entries: DataFrame) -> DataFrame:
+    """The bundles that span several components, with the ``main`` one and the pieces that the others fill."""
+    load = bundles.load(_PIECE_DOCUMENTS, "n_shingles").alias("load")
+    return (
+        entries.groupBy("bundle", "pieces", "component")
+        .agg(load)
+        .groupBy("bundle", "pieces")
+        .agg(F.max_by("component", "load").alias("main"), F.ceil(F.sum("load") - F.max("load")).alias("probe_pieces"))
+        .where("probe_pieces > 0")
     )
-    lists = groups.groupBy("token").agg(
-        F.sum("n").alias("members"),
-        (F.sum("n") - F.max("n")).alias("outsiders"),
-        F.max_by("component", "n").alias("largest"),
-        F.bit_xor("roster").alias("roster"),
-        F.min_by("pivot", "draw").alias("pivot"),
-    )
-    return lists.where("outsiders > 0").dropDuplicates(["members", "roster"]).drop("roster")
-
 
-def _candidates(postings: DataFrame, rule: _Rule, exhaustive: bool) -> DataFrame:
-    """Retained pairs ``(a, b)`` across components: all of them, or for each document one with a pivot.
 
-    A long list is cut into pieces, and only its probes are copied to each piece.
-    """
-    partitions = shuffle_partitions(postings.sparkSession)
-    pieces = F.least(F.ceil(F.col("members") / _PIECE_MEMBERS), F.lit(partitions))
-    probes = postings.where("component != largest" if exhaustive else "doc_id = pivot").select(
-        "token",
-        F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-        *(F.col(name).alias(f"probe_{name}") for name in ("doc_id", "component", "sketch")),
-    )
-    met = postings.withColumn("piece", F.pmod(F.xxhash64("doc_id"), pieces)).join(probes, ["token", "piece"])
-    pairs = met.where(F.expr("component != probe_component") & rule.retains(F.col("sketch"), F.col("probe_sketch")))
-    if not exhaustive:
-        return pairs.groupBy(F.col("doc_id").alias("b")).agg(F.min("probe_doc_id").alias("a"))
-    return pairs.selectExpr("least(doc_id, probe_doc_id) AS a", "greatest(doc_id, probe_doc_id) AS b").distinct()
-
-
-def _confirm(pairs: DataFrame, suspects: DataFrame, rule: _Rule) -> DataFrame:
-    first, second = (suspects.selectExpr(f"doc_id AS {side}", f"binary(text) AS text_{side}") for side in "ab")
-    with_texts = salted_join(pairs, first, ["a"], "inner").join(second, "b")
-    return with_texts.mapInArrow(partial(_matching, rule.shingle_words, rule.similarity), "a long, b long")
-
-
-def _matching(length: int, similarity: Jaccard, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        matches = []
-        for texts in zip(batch["text_a"], batch["text_b"]):
-            ours, theirs = (_shingles(text.as_py(), length) for text in texts)
-            shared = len(ours & theirs)
-            matches.append(similarity.holds(shared, len(ours) + len(theirs) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(matches, pa.bool_()))
-
-
-def _shingles(text: bytes, length: int) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(length, len(words))))))
-
-
-def _sketch(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in arrays.text_blocks(batches):
-        shingles, sizes = _shingle_hashes(arrays.Words.of(block["text"], _ALPHABET), length)
-        starts = arrays.offsets_of(sizes)[:-1][sizes > 0]
-        minima = np.stack([np.minimum.reduceat(shingles * factor, starts) for factor in _MULTIPLIERS], axis=1)
-        tokens = arrays.mix(minima + _MULTIPLIERS).view(np.int64)
-        planes = np.packbits(tokens[:, None, :] >> np.arange(_PLANES)[:, None] & 1).view(np.int64)
-        parity = parity_bitmaps(shingles, sizes[sizes > 0], _PARITY_WORDS)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_shingles": sizes,
-                "digest": arrays.set_digests(shingles, sizes),
-                "tokens": arrays.lists(tokens.ravel(), COORDINATES * (sizes > 0)),
-                "planes": arrays.lists(planes, _PLANES * (sizes > 0)),
-                "parity": arrays.lists(parity, _PARITY_WORDS * (sizes > 0)),
-            }
-        )
-
-
-def _shingle_hashes(words: arrays.Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, concatenated, and how many each text has."""
-    hashes = words.hashes()
-    grams, sets = arrays.gram_hashes(hashes, length), []
-    for first, size in zip(words.first.tolist(), words.counts.tolist()):
-        if size >= length:
-            own = np.sort(grams[first : first + size - length + 1])
-        else:
-            own = arrays.gram_hashes(hashes[first : first + size], max(size, 1))
-        sets.append(own[arrays.run_starts(own)])
-    return np.concatenate(sets), np.array(list(map(len, sets)))
+def _merge_lists(tiles: DataFrame, rule: LinkRule) -> DataFrame:
+    placed = tiles.select("tile", "component", "probe", "prefix", "text").repartition("tile")
+    ordered = placed.sortWithinPartitions("tile", "component")
+    return checkpoint(ordered.mapInArrow(partial(minhash.link_tiles, rule), "a long, b long"))

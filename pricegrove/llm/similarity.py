@@ -58,3 +58,9 @@ def later_copies(sets: DataFrame, key: list[str]) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min(F.struct(*key)).alias("original"), F.count("*").alias("n"))
     repeated = lookup(digests, firsts.where("n > 1").drop("n"), ["digest"], "inner")
     return repeated.where(F.struct(*key) != F.col("original")).drop("digest")
+
+
+def repeated_sets(sets: DataFrame) -> DataFrame:
+    """The rows whose ``digest`` occurs more than once, with the smallest ``doc_id`` that has it as ``original``."""
+    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    return lookup(sets, firsts.where("n > 1").drop("n"), ["digest"], "inner")

@@ -35,7 +35,7 @@ def test_odd_rows_and_pairs_on_the_threshold(spark):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_chains_and_borderline_clouds_with_lists_cut_into_pieces(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_PIECE_MEMBERS", 8)
+    monkeypatch.setattr(near_duplicates, "_PIECE_DOCUMENTS", 8)
     spark.conf.set("spark.pricegrove.sliceRows", "1000")
     words = prose(1, 400).split()
     texts = [" ".join(words[at : at + 100]) for at in range(0, 300, 8)]
@@ -44,14 +44,15 @@ def test_chains_and_borderline_clouds_with_lists_cut_into_pieces(spark, monkeypa
     assert_matches_brute_force(spark, list(enumerate(texts)), 5, 0.8)
 
 
-def test_a_large_group_costs_about_one_comparison_a_document(spark, monkeypatch):
-    confirm, compared = near_duplicates._confirm, []
+def test_a_large_group_is_linked_without_its_pieces_meeting_each_other(spark, monkeypatch):
+    merge, sent = near_duplicates._merge_lists, []
+    monkeypatch.setattr(near_duplicates, "_PIECE_DOCUMENTS", 32)
     monkeypatch.setattr(
-        near_duplicates, "_confirm", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest)
+        near_duplicates, "_merge_lists", lambda tiles, rule: sent.append(tiles.count()) or merge(tiles, rule)
     )
     groups = find_near_duplicates(table(spark, [(at, edited(prose(3, 200), at, 1)) for at in range(1500)]))
     assert set(by_id(groups, "component_id").values()) == {0}
-    assert sum(compared) < 3 * 1500
+    assert sum(sent) < 5 * 1500
 
 
 def test_empty_table(spark):
