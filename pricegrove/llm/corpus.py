@@ -1,7 +1,5 @@
 """What a document is, and the joins and work tables that all corpus operators share."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +55,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """A text with A-Z lower-cased and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def without(rows: DataFrame, rejected: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, with all their columns, whose ids are not among the ``doc_id`` values of ``rejected``.
 

@@ -2,27 +2,32 @@
 
 Each line's distinct words are ordered by their rarity in the corpus. Matching lines must share a word among the
 rarest few, so only those prefixes are posted. Length, positional and parity filters thin out the pairs of each
-posting list, and the Jaccard similarity of the rest is verified on the words themselves.
+posting list. The few lines in a surviving pair are then sent, with their text, to the bundle of their list's
+earliest such line, where the Jaccard similarity is verified on the words themselves.
 
-One earlier match settles a line. So each line first tries only its nearest candidate, and all candidates are
-listed only for the lines that this leaves open. A large group of similar lines never turns into all its pairs.
+Pairs never leave a task, and one earlier match settles a line, so a large group never turns into all its pairs.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
+from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.llm import line_index
-from pricegrove.llm.corpus import ascii_lower, broadcast_if_small, documents, words, work_table
-from pricegrove.llm.similarity import Jaccard, later_copies
-from pricegrove.operators.joins import lookup, salted_join
-from pricegrove.operators.staging import Staged, checkpoint, stage
+from pricegrove.llm import bundles, line_index
+from pricegrove.llm.corpus import broadcast_if_small, documents, work_table
+from pricegrove.llm.line_index import LineRule
+from pricegrove.llm.similarity import Jaccard, repeated_sets
+from pricegrove.operators.joins import lookup
+from pricegrove.operators.staging import checkpoint, stage
+from pricegrove.session import shuffle_partitions
 
 _LINE = ["doc_id", "line_no"]
-_OTHER = ["other_doc", "other_line"]
+# Postings are shuffled in buckets that stem from about this many words of the corpus each.
+_BUCKET_WORDS = 2_000_000
 
 
 def remove_repeated_lines(
@@ -31,6 +36,7 @@ def remove_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     counter_bits: int = 22,
+    list_rows: int = 8192,
     piece_rows: int = 1024,
 ) -> DataFrame:
     """Remove each line whose word set has a Jaccard similarity of at least ``threshold`` with an earlier line's.
@@ -39,21 +45,29 @@ def remove_repeated_lines(
     line feeds and are ordered by document id, then position; the earlier line may itself be removed. Words lie
     between ASCII white space, with A-Z lower-cased. Lines without words always stay.
 
-    Rarity is counted over all documents in ``2 ** counter_bits`` hashed counters, broadcast at a byte each. Lists
-    longer than ``piece_rows`` are cut into pieces. Neither setting changes the result.
+    Rarity is counted over all documents in ``2 ** counter_bits`` hashed counters, broadcast at a byte each. The
+    lines of a list longer than ``list_rows`` go straight to its bundle, and bundles are cut into pieces of
+    ``piece_rows``. None of these settings changes the result.
 
     A null text is one empty line. Rows without an id are left out, and rows that share an id are one document with
     the greatest of their texts.
     """
-    similarity = Jaccard.at_least(threshold)
+    spark = rows.sparkSession
     docs = documents(rows, id_column, text_column)
-    levels = rows.sparkSession.sparkContext.broadcast(_rarity_levels(docs, 1 << counter_bits))
-    lines = work_table(docs.mapInArrow(partial(line_index.index_lines, levels, similarity), line_index.LINES), "lines")
-    copies = stage(later_copies(lines, _LINE).select(*_LINE))
-    distinct = lines.join(broadcast_if_small(copies), _LINE, "anti")
-    removed = copies.frame.unionByName(_LineJoin(docs, similarity, piece_rows).matched_lines(distinct))
-
-    by_document = removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
+    levels, words = _rarity_levels(docs, 1 << counter_bits)
+    rule = LineRule(Jaccard.at_least(threshold), spark.sparkContext.broadcast(levels), list_rows)
+    lines = work_table(docs.mapInArrow(partial(line_index.index_lines, rule), line_index.LINES), "lines")
+
+    first_in_document = F.expr("min(line_no) OVER (PARTITION BY doc_id, digest)")
+    repeated = repeated_sets(lines.select("digest", *_LINE)).withColumn("first", first_in_document)
+    copies = stage(repeated.where("doc_id != original OR line_no != first").select(*_LINE))
+    buckets = max(math.ceil(words / _BUCKET_WORDS), shuffle_partitions(spark))
+    suspects = _suspects(lines.join(broadcast_if_small(copies), _LINE, "anti"), rule, buckets)
+    every_line = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    with_text = checkpoint(every_line.join(broadcast_if_small(suspects), _LINE))
+    removed = copies.frame.union(_matched_lines(with_text, partial(line_index.verify_tiles, rule), piece_rows))
+
+    by_document = removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
     split = docs.join(broadcast_if_small(by_document), "doc_id", "left").select(
         "doc_id", F.coalesce("removed_lines", F.array()).alias("removed_lines"), F.split("text", "\n").alias("lines")
     )
@@ -62,104 +76,51 @@ def remove_repeated_lines(
     return split.select("doc_id", F.size("lines").cast("long").alias("n_lines"), "removed_lines", text.alias("text"))
 
 
-def _rarity_levels(docs: DataFrame, counters: int) -> np.ndarray:
-    counted = docs.select("text").mapInArrow(partial(line_index.count_words, counters), "counter int, occurrences long")
-    totals = counted.groupBy("counter").agg(F.sum("occurrences").cast("float").alias("occurrences")).toArrow()
-    levels = np.zeros(counters, np.uint8)
-    levels[totals["counter"].to_numpy()] = line_index.rarity_level(totals["occurrences"].to_numpy())
-    return levels
-
-
-class _LineJoin:
-    """The similarity join of lines with different word sets."""
-
-    def __init__(self, docs: DataFrame, similarity: Jaccard, piece_rows: int):
-        self._docs, self._similarity, self._piece_rows = docs, similarity, piece_rows
-
-    def matched_lines(self, lines: DataFrame) -> DataFrame:
-        """The lines that match an earlier one."""
-        nearest = self._nearest(lines, self._long_lists(lines))
-        matched = self._verified(nearest)
-        unsettled, before = stage(nearest.frame.where("more").join(matched, _LINE, "anti").select(*_LINE)), math.inf
-        # Each piece of a long list leaves its earliest line open. Those meet each other until they are few.
-        while self._piece_rows < unsettled.rows <= before / 2:
-            among = lines.join(broadcast_if_small(unsettled), _LINE, "semi")
-            if not (long_lists := self._long_lists(among)).rows:
-                break
-            found, before = self._verified(self._nearest(among, long_lists)), unsettled.rows
-            matched, unsettled = matched.union(found), stage(unsettled.frame.join(found, _LINE, "anti"))
-        if not unsettled.rows:
-            return matched
-        probes = checkpoint(_postings(lines.join(broadcast_if_small(unsettled), _LINE, "semi")))
-        return matched.union(self._verified(self._all_candidates(probes, _postings(lines))))
-
-    def _long_lists(self, lines: DataFrame) -> Staged:
-        """The tokens whose lists take several ``pieces``. Only tokens that are frequent enough need counting."""
-        frequent = int(line_index.rarity_level(self._piece_rows)) << line_index.HASH_BITS
-        return stage(self._pieces(_postings(lines).where(F.col("token") >= frequent), "pieces").where("pieces > 1"))
-
-    def _pieces(self, postings: DataFrame, name: str) -> DataFrame:
-        return postings.groupBy("token").agg(F.ceil(F.count("*") / self._piece_rows).alias(name))
-
-    def _nearest(self, lines: DataFrame, long_lists: Staged) -> Staged:
-        """Each line's nearest earlier candidate, and whether there may be ``more``."""
-        cut = F.col("pieces").isNotNull()
-        tile = F.when(cut, F.xxhash64("token", _own_piece("pieces"))).otherwise(F.col("token"))
-        postings = lookup(_postings(lines), long_lists, ["token"])
-        found = self._filter_pairs(postings.withColumns({"tile": tile, "probe": F.lit(True), "partial": cut}), False)
-        other = F.struct(*_OTHER)
-        by_line = found.groupBy(*_LINE).agg(
-            F.min_by(other, "distance").alias("other"), (F.max("more") | (F.min(other) != F.max(other))).alias("more")
-        )
-        return stage(by_line.select(*_LINE, "other.*", "more"))
-
-    def _all_candidates(self, probes: DataFrame, postings: DataFrame) -> Staged:
-        """All earlier candidates of the probes. Every piece of a list's probes meets every piece of the list."""
-        members = checkpoint(lookup(postings, self._pieces(probes, "probe_pieces"), ["token"], "inner"))
-        counts = stage(self._pieces(members, "pieces").join(self._pieces(probes, "probe_pieces"), "token"))
-        probing = lookup(probes, counts, ["token"], "inner").withColumns(
-            {"row": _own_piece("probe_pieces"), "column": _every_piece("pieces"), "probe": F.lit(True)}
-        )
-        probed = lookup(members.drop("probe_pieces"), counts, ["token"], "inner").withColumns(
-            {"row": _every_piece("probe_pieces"), "column": _own_piece("pieces"), "probe": F.lit(False)}
-        )
-        tiles = {"tile": F.xxhash64("token", "row", "column"), "partial": F.lit(False)}
-        found = self._filter_pairs(probing.unionByName(probed).withColumns(tiles), True)
-        return stage(found.select(*_LINE, *_OTHER).distinct())
-
-    def _filter_pairs(self, postings: DataFrame, exhaustive: bool) -> DataFrame:
-        return (
-            postings.select("tile", "parity", *_LINE, "size", "position", "probe", "partial")
-            .repartition("tile")
-            .sortWithinPartitions("tile", "size")
-            .mapInArrow(partial(line_index.find_candidates, self._similarity, exhaustive), line_index.CANDIDATES)
-        )
-
-    def _verified(self, candidates: Staged) -> DataFrame:
-        """The lines whose words really match those of one of their candidates."""
-        pairs = candidates.frame.select(*_LINE, *_OTHER).dropna()
-        if not candidates.rows:
-            return pairs.select(*_LINE)
-        wanted = broadcast_if_small(pairs.select(*_LINE).union(pairs.select(*_OTHER)).distinct())
-        every_line = self._docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        texts = checkpoint(every_line.join(wanted, _LINE, "semi").withColumn("line", ascii_lower("line")))
-        both = salted_join(pairs, texts.toDF(*_OTHER, "earlier"), _OTHER, "inner").join(texts, _LINE)
-        ours, theirs = words("line"), words("earlier")
-        shared, united = (F.size(joint(ours, theirs)).cast("long") for joint in (F.array_intersect, F.array_union))
-        verdicts = both.groupBy(*_LINE).agg(F.max(self._similarity.holds(shared, united)).alias("matches"))
-        return checkpoint(verdicts.where("matches").select(*_LINE))
-
-
-def _postings(lines: DataFrame) -> DataFrame:
-    """One row per prefix token, but none for a word that occurs only once in the corpus."""
-    parts = lines.select(*_LINE, F.inline("parts"))
-    tokens = parts.select(*_LINE, "size", "parity", F.posexplode("prefix").alias("position", "token"))
-    return tokens.where(F.col("token") >= 1 << line_index.HASH_BITS)
-
-
-def _own_piece(pieces: str) -> Column:
-    return F.pmod(F.xxhash64(*_LINE, "token", pieces), F.col(pieces))
-
-
-def _every_piece(pieces: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
+def _rarity_levels(docs: DataFrame, counters: int) -> tuple[np.ndarray, int]:
+    """The rarity level of each counter, and the number of words in the corpus."""
+    counted = docs.select("text").mapInArrow(partial(line_index.count_words, counters), line_index.COUNTS)
+    levels, words = np.zeros(counters, np.uint8), 0
+    for stretch in counted.groupBy("first").applyInArrow(line_index.level_counts, line_index.LEVELS).collect():
+        found = np.frombuffer(stretch.levels, np.uint8)[:counters]
+        levels[stretch.first : stretch.first + len(found)], words = found, words + stretch.words
+    return levels, words
+
+
+def _suspects(lines: DataFrame, rule: LineRule, buckets: int) -> DataFrame:
+    """The lines that may have a match, each with the ``bundles`` in which it would meet it."""
+    frequent = checkpoint(lines.select(*_LINE, F.explode("frequent").alias("token")))
+    lists = frequent.groupBy("token").agg(F.count("*").alias("length"), F.min(F.struct(*_LINE)).alias("earliest"))
+    in_long = checkpoint(lookup(frequent, lists.where(F.col("length") > rule.list_rows), ["token"], "inner"))
+    skipped = in_long.groupBy(*_LINE).agg(F.collect_list("token").alias("skipped"))
+    in_short = (
+        lines.drop("digest", "frequent")
+        .join(broadcast_if_small(skipped), _LINE, "left")
+        .mapInArrow(partial(line_index.post_lines, rule, buckets), line_index.POSTINGS)
+        .repartitionById(shuffle_partitions(lines.sparkSession), "tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(line_index.filter_lists, rule.similarity), line_index.SURVIVORS)
+    )
+    survivors = in_short.union(in_long.select(*_LINE, "earliest.*"))
+    return survivors.groupBy(*_LINE).agg(F.collect_set(F.xxhash64("earliest_doc", "earliest_line")).alias("bundles"))
+
+
+def _matched_lines(suspects: DataFrame, verify: Callable, piece_rows: int) -> DataFrame:
+    """The suspects that match an earlier line; some may be listed more than once."""
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        placed = tiles.select("tile", *_LINE, "probe", "text").repartition("tile").sortWithinPartitions("tile")
+        return checkpoint(placed.mapInArrow(verify, "doc_id long, line_no int"))
+
+    entries = suspects.select(*_LINE, "text", F.explode("bundles").alias("bundle"))
+    pieces = F.ceil(bundles.load(piece_rows, F.octet_length("text") / 4))
+    large = stage(entries.groupBy("bundle").agg(pieces.alias("pieces")).where("pieces > 1"))
+    matched, progress = verified(bundles.within_pieces(lookup(entries, large, ["bundle"]), 0)), bundles.Progress()
+    for round_no in count(1) if large.rows else ():
+        marks = matched.distinct().withColumn("settled", F.lit(True))
+        marked = checkpoint(lookup(entries, large, ["bundle"], "inner").join(marks, _LINE, "left").fillna(False))
+        unsettled = stage(marked.where("NOT settled").groupBy("bundle", "pieces").agg(pieces.alias("probe_pieces")))
+        members = lookup(marked, unsettled, ["bundle", "pieces"], "inner")
+        if not unsettled.rows or progress.is_last_round(unsettled.frame):
+            return matched.union(verified(bundles.across_pieces(members, "NOT settled")))
+        matched = matched.union(verified(bundles.within_pieces(members.where("NOT settled"), round_no, "probe_pieces")))
+    return matched

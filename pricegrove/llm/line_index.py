@@ -1,163 +1,250 @@
-"""Task-side steps of line deduplication: order tokens by rarity, take prefixes and filter the pairs of a list."""
+"""Task-side steps of line deduplication: order words by rarity, post prefixes, filter pairs and verify them."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from pricegrove.llm.arrays import (
-    WHITE_SPACE,
-    Words,
-    alphabet,
-    chunks,
-    lists,
-    offsets_of,
-    owners,
-    ranges,
-    run_starts,
-    set_digests,
-    text_blocks,
-)
+from pricegrove.llm import arrays
+from pricegrove.llm.arrays import Words, chunks, lists, offsets_of, owners, ranges, run_starts, text_blocks
 from pricegrove.llm.similarity import Jaccard, parity_bitmaps
+from pricegrove.models.arrays import in_chunks
+
+COUNTS = "first int, counters array<short>, occurrences array<long>"
+LEVELS = "first int, levels binary, words long"
+LINES = "doc_id long, line_no int, digest binary, parts binary, prefixes binary, frequent array<long>"
+POSTINGS = (
+    "tile int, token array<long>, size array<int>, position array<int>, parity array<long>,"
+    " doc_id array<long>, line_no array<int>"
+)
+SURVIVORS = "doc_id long, line_no int, earliest_doc long, earliest_line int"
 
-LINES = "doc_id long, line_no int, digest binary, parts array<struct<size int, parity long, prefix array<long>>>"
-CANDIDATES = "doc_id long, line_no int, other_doc long, other_line int, distance int, more boolean"
+_ALPHABET = arrays.alphabet(arrays.WHITE_SPACE, lower_case=True)
 # A token is its rarity level followed by this many bits of its hash.
-HASH_BITS = 32
-
-_ALPHABET = alphabet(WHITE_SPACE, lower_case=True)
+_HASH_BITS = 32
 _LINE_BITS = 12
+_PART = np.dtype([("size", "<i4"), ("parity", "<i8")])
 # Sets up to each of these sizes are cut into 1, 4, 16, ... parts.
 _PART_LIMITS = 64 * 4 ** np.arange(9)
-_PAIRS_AT_ONCE = 1 << 17
+_STRETCH_COUNTERS = 1 << 12
+_LINES_AT_ONCE, _PAIRS_AT_ONCE, _WORDS_AT_ONCE = 50_000, 1 << 16, 1 << 20
+
+Postings = dict[str, np.ndarray]
+
 
+@dataclass(frozen=True)
+class LineRule:
+    """The threshold, the broadcast rarity level of each word counter, and the length from which a list is long."""
 
-def rarity_level(occurrences: np.ndarray | int) -> np.ndarray:
-    """A count on a logarithmic scale of one byte. Only a count of 1 has level 0."""
-    return np.minimum(np.ceil(6 * np.log2(occurrences)), 255).astype(np.uint8)
+    similarity: Jaccard
+    levels: Broadcast
+    list_rows: int
 
 
 def count_words(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often the words that hash to each counter occur in a partition."""
+    """How often the words that hash to each counter occur in a partition, in one row per stretch of counters."""
     totals = np.zeros(counters, np.int64)
     for block in text_blocks(batches):
         np.add.at(totals, _counter(Words.of(block["text"], _ALPHABET).hashes(), counters), 1)
-    used = np.flatnonzero(totals)
-    yield pa.record_batch({"counter": used.astype(np.int32), "occurrences": totals[used]})
+    stretch, counter = np.divmod(np.flatnonzero(totals), _STRETCH_COUNTERS)
+    used, sizes = np.unique(stretch, return_counts=True)
+    columns = {"counters": lists(counter.astype(np.int16), sizes), "occurrences": lists(totals[totals > 0], sizes)}
+    yield pa.record_batch({"first": (used * _STRETCH_COUNTERS).astype(np.int32)} | columns)
 
 
-def index_lines(levels: Broadcast, similarity: Jaccard, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each line with a word, the digest of its word set and the prefixes of that set's parts."""
-    for block in text_blocks(batches):
+def level_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarity levels of one stretch of counters, from the counts of all partitions."""
+    totals = np.zeros(_STRETCH_COUNTERS, np.int64)
+    for batch in batches:
+        np.add.at(totals, batch["counters"].flatten().to_numpy(), batch["occurrences"].flatten().to_numpy())
+    yield pa.record_batch({"first": batch["first"][:1], "levels": [_level(totals).tobytes()], "words": [totals.sum()]})
+
+
+def index_lines(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each line with a word: the digest of its word set, that set's packed parts, and their packed prefixes.
+
+    ``frequent`` repeats the prefix tokens that occur often enough to have a long list.
+    """
+    for block in text_blocks(batches, 1 << 20):
         split = pc.split_pattern(block["text"].cast(pa.binary()), "\n")
         counts = split.value_lengths().to_numpy()
         doc_ids, line_nos = block["doc_id"].take(owners(counts)), ranges(0, counts).astype(np.int32)
         lines = pa.record_batch({"doc_id": doc_ids, "line_no": line_nos, "text": split.flatten()})
-        for group in text_blocks([lines], max_rows=1 << _LINE_BITS):
-            hashes, tokens, sizes = _ordered_sets(Words.of(group["text"], _ALPHABET), levels.value)
-            described = group.drop_columns("text").append_column("digest", set_digests(hashes, sizes))
-            yield described.append_column("parts", _parts(hashes, tokens, sizes, similarity)).filter(sizes > 0)
+        yield from (described.filter(sizes > 0) for described, sizes in _describe(lines, rule))
+
+
+def post_lines(rule: LineRule, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The postings of indexed lines, but for ``skipped`` tokens, gathered into one row per bucket of tokens."""
+    for lines in in_chunks(batches, _LINES_AT_ONCE):
+        postings, _ = _postings(lines, rule.similarity)
+        wanted = np.flatnonzero(~np.isin(postings["token"], lines["skipped"].flatten().to_numpy()))
+        keys = np.sort(postings["token"][wanted] % buckets << 32 | wanted)
+        used, sizes = np.unique(keys >> 32, return_counts=True)
+        columns = {name: lists(column.take(keys & 0xFFFFFFFF), sizes) for name, column in postings.items()}
+        yield pa.record_batch({"tile": used.astype(np.int32)} | columns)
+
+
+def filter_lists(similarity: Jaccard, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each list, the lines that are in a pair which passes all filters, beside the earliest of them."""
+    for bucket in arrays.tile_groups(batches, "token", _PAIRS_AT_ONCE):
+        postings = {name: bucket[name].flatten().to_numpy() for name in bucket.column_names[1:]}
+        survives = np.zeros(len(postings["token"]), bool)
+        for later, earlier in _passing_pairs(postings, ~survives, similarity):
+            survives[later] = survives[earlier] = True
+        line_no, doc_id, token = keys = [postings[name][survives] for name in ("line_no", "doc_id", "token")]
+        order = np.lexsort(keys)
+        starts = run_starts(token[order])
+        earliest = order[starts][starts.cumsum() - 1]
+        names = ["doc_id", "line_no", "earliest_doc", "earliest_line"]
+        yield pa.record_batch([doc_id[order], line_no[order], doc_id[earliest], line_no[earliest]], names)
+
+
+def verify_tiles(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The probes whose words really match those of an earlier line in their tile."""
+    for lines in arrays.tile_groups(batches):
+        described = pa.concat_batches([described for described, _ in _describe(lines, rule)])
+        postings, line = _postings(described, rule.similarity)
+        postings["token"] = postings["token"] ^ lines["tile"].to_numpy()[line]
+        sets, matched = _WordSets(lines["text"]), np.zeros(len(lines), bool)
+        for later, earlier in _passing_pairs(postings, np.asarray(lines["probe"])[line], rule.similarity):
+            pairs = np.unique((line[later] << 32 | line[earlier])[~matched[line[later]]])
+            # One candidate of each line is tried first, which settles most lines.
+            for tried in (pairs[run_starts(pairs >> 32)], pairs):
+                ours, theirs = np.divmod(tried[~matched[tried >> 32]], 1 << 32)
+                matched[ours[sets.match(ours, theirs, rule.similarity)]] = True
+        yield lines.select(["doc_id", "line_no"]).filter(matched)
+
+
+class _WordSets:
+    """The distinct words of some lines, compared as they are and not by hashes."""
+
+    def __init__(self, texts: pa.Array):
+        words = Words.of(texts, _ALPHABET)
+        codes = words.take(np.arange(words.first[-1])).dictionary_encode().indices.to_numpy()
+        self._entries = np.unique(owners(words.counts) << 32 | codes)
+        self._sizes = np.bincount(self._entries >> 32, minlength=len(texts))
+        self._starts = offsets_of(self._sizes)
+
+    def match(self, ours: np.ndarray, theirs: np.ndarray, similarity: Jaccard) -> np.ndarray:
+        sizes, shared = self._sizes[theirs], np.zeros(len(ours), np.int64)
+        for some in (slice(*ends) for ends in chunks(offsets_of(sizes), _WORDS_AT_ONCE)):
+            codes = self._entries[ranges(self._starts[theirs[some]], sizes[some])] & 0xFFFFFFFF
+            wanted = np.repeat(ours[some] << 32, sizes[some]) | codes
+            found = self._entries.take(np.searchsorted(self._entries, wanted), mode="clip") == wanted
+            shared[some] = np.bincount(owners(sizes[some]), found)
+        return similarity.holds(shared, self._sizes[ours] + sizes - shared)
 
 
 def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
     return hashes.view(np.int64) & (counters - 1)
 
 
+def _level(occurrences: np.ndarray | int) -> np.ndarray:
+    """A count on a logarithmic scale of one byte. Only counts up to 1 have level 0."""
+    return np.minimum(np.ceil(6 * np.log2(np.maximum(occurrences, 1))), 255).astype(np.uint8)
+
+
+def _describe(lines: pa.RecordBatch, rule: LineRule) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Group by group, the lines in the form of ``LINES`` and the sizes of their word sets."""
+    for group in text_blocks([lines], 1 << 20, 1 << _LINE_BITS):
+        hashes, tokens, sizes = _ordered_sets(Words.of(group["text"], _ALPHABET), rule.levels.value)
+        line, parts, prefixes = _parts(hashes, tokens, sizes, rule.similarity)
+        posted = np.repeat(line, _prefix_lengths(parts, rule.similarity))
+        frequent = prefixes >> _HASH_BITS >= _level(rule.list_rows)
+        bounds = np.arange(len(group) + 1)
+        columns = {
+            "digest": arrays.set_digests(hashes, sizes),
+            "parts": arrays.slices(parts.view(np.uint8), parts.itemsize * np.searchsorted(line, bounds)),
+            "prefixes": arrays.slices(prefixes, prefixes.itemsize * np.searchsorted(posted, bounds)),
+            "frequent": lists(prefixes[frequent], np.bincount(posted[frequent], minlength=len(group))),
+        }
+        yield pa.record_batch({"doc_id": group["doc_id"], "line_no": group["line_no"]} | columns), sizes
+
+
 def _ordered_sets(words: Words, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes and tokens of each line's distinct words, rarest first, and how many each line has."""
     hashes, line = words.hashes(), owners(words.counts)
-    rank = levels[_counter(hashes, len(levels))].astype(np.uint64) << 56 | hashes >> 8
+    rank = levels.take(_counter(hashes, len(levels))).astype(np.uint64) << 56 | hashes >> 8
     order = np.argsort(line.view(np.uint64) << (64 - _LINE_BITS) | rank >> _LINE_BITS)
-    kept = order[run_starts(hashes[order]) | run_starts(line)]
-    tokens = (rank[kept] >> (56 - HASH_BITS)).view(np.int64)
-    return hashes[kept], tokens, np.bincount(line[kept], minlength=len(words.counts))
+    kept = order[run_starts(hashes.take(order)) | run_starts(line)]
+    tokens = (rank.take(kept) >> (56 - _HASH_BITS)).view(np.int64)
+    return hashes.take(kept), tokens, np.bincount(line.take(kept), minlength=len(words.counts))
 
 
-def _parts(hashes: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, similarity: Jaccard) -> pa.ListArray:
+def _parts(
+    hashes: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, similarity: Jaccard
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut large sets by word hash into parts that are small enough for a one-word parity bitmap to tell apart.
 
     If two sets match, so does at least one pair of their parts, because a ratio of sums cannot exceed all the
     ratios. The larger set decides the number of parts, so a set is also cut as its largest partner would be.
+    Returns the line of each part in ascending order, the parts, and their prefixes end to end.
     """
     largest = similarity.largest_partner(sizes)
     own, finest = np.searchsorted(_PART_LIMITS, sizes), np.searchsorted(_PART_LIMITS, largest)
-    line_of, lines, parts = owners(sizes), [], []
+    line_of, starts_of, found = owners(sizes), offsets_of(sizes)[:-1], []
     for cut in range(finest.max() + 1):
         # A set too small to match a larger one matches only its copies, which digests find.
-        members = np.flatnonzero(np.repeat((own <= cut) & (cut <= finest) & (largest > sizes), sizes))
-        part = line_of[members] << 2 * cut | (hashes[members] >> 6).view(np.int64) & (4**cut - 1)
-        keys = np.sort(part << 32 | members)
-        members, starts = keys & 0xFFFFFFFF, np.flatnonzero(run_starts(keys >> 32))
-        size = np.diff(starts, append=len(members))
-        prefix = size - similarity.smallest_partner(size) + 1
-        fields = {
-            "size": size.astype(np.int32),
-            "parity": parity_bitmaps(hashes[members], size, 1),
-            "prefix": lists(tokens[members[ranges(starts, prefix)]] ^ cut, prefix),
-        }
-        lines.append(line_of[members[starts]])
-        parts.append(pa.record_batch(fields).to_struct_array())
-    line = np.concatenate(lines)
-    return lists(pa.concat_arrays(parts).take(np.argsort(line)), np.bincount(line, minlength=len(sizes)))
-
-
-def find_candidates(
-    similarity: Jaccard, exhaustive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The earlier lines that pass all filters for each probe: all of them, or only the nearest by parity bitmap.
-
-    Postings arrive sorted by tile and size. ``more`` tells that the probe has, or may have, further candidates;
-    a probe in one piece of a longer list always gets a row for that reason, even without a candidate.
-    """
-    for tiles in _whole_tiles(batches):
-        postings = {name: tiles[name].to_numpy(zero_copy_only=False) for name in tiles.column_names}
-        for probe, member, distance in _passing_pairs(postings, similarity):
-            more = np.zeros(len(probe), bool)
-            if not exhaustive:
-                firsts = np.flatnonzero(run_starts(probe))
-                nearest = np.lexsort((distance, probe))[firsts]
-                more = np.diff(firsts, append=len(probe)) > 1
-                probe, member, distance = probe[nearest], member[nearest], distance[nearest]
-            found = [postings[name][at] for at in (probe, member) for name in ("doc_id", "line_no")]
-            yield _candidates(*found, distance.astype(np.int32), more)
-        if len(cut := tiles.filter(tiles["partial"])):
-            unknown = (pa.nulls(len(cut), kind) for kind in (pa.int64(), pa.int32(), pa.int32()))
-            yield _candidates(cut["doc_id"], cut["line_no"], *unknown, cut["partial"])
-
-
-def _candidates(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), names=[field.split()[0] for field in CANDIDATES.split(",")])
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        last = int(np.searchsorted(rows["tile"].to_numpy(), rows["tile"][-1].as_py()))
-        held = [rows.slice(last)]
-        yield rows.slice(0, last)
-    yield from held
+        members = ranges(starts_of, sizes * ((own <= cut) & (cut <= finest) & (largest > sizes)))
+        part = line_of.take(members)
+        if cut:
+            keys = np.sort((part << 2 * cut | hashes.take(members).view(np.int64) >> 6 & 4**cut - 1) << 32 | members)
+            part, members = keys >> 32, keys & 0xFFFFFFFF
+        starts = np.flatnonzero(run_starts(part))
+        parts = np.empty(len(starts), _PART)
+        parts["size"] = np.diff(starts, append=len(members))
+        parts["parity"] = parity_bitmaps(hashes.take(members), starts)
+        prefixes = tokens[members[ranges(starts, _prefix_lengths(parts, similarity))]] ^ cut
+        found.append((line_of[members[starts]], parts, prefixes))
+    line, parts, prefixes = map(np.concatenate, zip(*found))
+    order, lengths = np.argsort(line, kind="stable"), _prefix_lengths(parts, similarity)
+    return line[order], parts.take(order), prefixes[ranges(offsets_of(lengths)[order], lengths[order])]
+
+
+def _prefix_lengths(parts: np.ndarray, similarity: Jaccard) -> np.ndarray:
+    return parts["size"] - similarity.smallest_partner(parts["size"].astype(np.int64)) + 1
+
+
+def _postings(lines: pa.RecordBatch, similarity: Jaccard) -> tuple[Postings, np.ndarray]:
+    """The postings of indexed lines and the row of each. A word that occurs once in the corpus needs none."""
+    parts = arrays.utf8(lines["parts"])[0].view(_PART)
+    data, bounds = arrays.utf8(lines["prefixes"])
+    tokens, lengths = data.view(np.int64), _prefix_lengths(parts, similarity)
+    kept = np.flatnonzero(tokens >> _HASH_BITS)
+    part, row = owners(lengths).take(kept), owners(np.diff(bounds) // tokens.itemsize).take(kept)
+    postings = {
+        "token": tokens.take(kept),
+        "size": parts["size"].take(part),
+        "position": (kept - offsets_of(lengths).take(part)).astype(np.int32),
+        "parity": parts["parity"].take(part),
+    }
+    return postings | {name: lines[name].to_numpy().take(row) for name in ("doc_id", "line_no")}, row
 
 
 def _passing_pairs(
-    postings: dict[str, np.ndarray], similarity: Jaccard
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Probes, the earlier members of their tiles that they may match, and the distance of their bitmaps."""
-    size, position = postings["size"].astype(np.int64), postings["position"]
-    doc, line, parity = postings["doc_id"], postings["line_no"], postings["parity"].view(np.uint64)
+    postings: Postings, is_probe: np.ndarray, similarity: Jaccard
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Probing postings, and the postings of earlier lines in their lists that pass all filters with them."""
+    by_token = np.argsort(postings["token"])
+    keys = np.cumsum(run_starts(postings["token"].take(by_token))) << 32 | postings["size"].take(by_token)
+    order, keys = by_token.take(np.argsort(keys)), np.sort(keys)
+    size, parity = keys & 0xFFFFFFFF, postings["parity"].take(order).view(np.uint64)
+    doc, line = postings["doc_id"], postings["line_no"]
     # Were this the first token two parts share, everything before it would be unshared: the positional filter.
-    largest = similarity.largest_partner(size, position)
-    tile = np.cumsum(run_starts(postings["tile"])) << 32
-    probes = np.flatnonzero(postings["probe"])
-    first = np.searchsorted(tile + size, (tile + similarity.smallest_partner(size))[probes])
-    counts = np.maximum(np.searchsorted(tile + size, (tile + largest)[probes], "right") - first, 0)
-    for start, end in chunks(offsets_of(counts), _PAIRS_AT_ONCE):
-        probe, member = np.repeat(probes[start:end], counts[start:end]), ranges(first[start:end], counts[start:end])
-        distance = np.bitwise_count(parity[probe] ^ parity[member]).astype(np.int64)
-        near = np.flatnonzero(similarity.allows(distance, size[probe] + size[member]))
-        probe, member, distance = probe[near], member[near], distance[near]
+    largest = similarity.largest_partner(size, postings["position"].take(order))
+    probes = np.flatnonzero(is_probe.take(order))
+    first = np.searchsorted(keys, (keys - size + similarity.smallest_partner(size))[probes])
+    counts = np.maximum(np.searchsorted(keys, (keys - size + largest)[probes], "right") - first, 0)
+    leeway = np.minimum(similarity.leeway(size + largest), 64).astype(np.uint8)
+    for some in (slice(*ends) for ends in chunks(offsets_of(counts), _PAIRS_AT_ONCE)):
+        member = ranges(first[some], counts[some])
+        distance = np.bitwise_count(parity[probes[some]].repeat(counts[some]) ^ parity.take(member))
+        near = np.flatnonzero(distance <= leeway[probes[some]].repeat(counts[some]))
+        probe, member = probes[some].repeat(counts[some])[near], member[near]
+        passing = (distance[near] <= similarity.leeway(size[probe] + size[member])) & (size[probe] <= largest[member])
+        probe, member = order[probe[passing]], order[member[passing]]
         earlier = np.where(doc[member] == doc[probe], line[member] < line[probe], doc[member] < doc[probe])
-        passing = earlier & (size[probe] <= largest[member])
-        yield probe[passing], member[passing], distance[passing]
+        yield probe[earlier], member[earlier]

@@ -7,13 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.llm.arrays import owners
 from pricegrove.operators.joins import lookup
 
 
 @dataclass(frozen=True)
 class Jaccard:
-    """A similarity threshold as a fraction, so that a pair exactly on it matches. Works on arrays and columns."""
+    """A similarity threshold as a fraction, so that a pair exactly on it matches. Works on arrays too."""
 
     numerator: int
     denominator: int
@@ -28,9 +27,9 @@ class Jaccard:
         """Whether sets with these intersection and union sizes match."""
         return shared * self.denominator >= united * self.numerator
 
-    def allows(self, differing, total):
-        """Whether sets with ``total`` members between them can match if ``differing`` are in only one of them."""
-        return differing * (self.denominator + self.numerator) <= total * (self.denominator - self.numerator)
+    def leeway(self, total):
+        """How many members may be in only one of two matching sets that have ``total`` members between them."""
+        return total * (self.denominator - self.numerator) // (self.denominator + self.numerator)
 
     def smallest_partner(self, size):
         return -(-size * self.numerator // self.denominator)
@@ -40,24 +39,13 @@ class Jaccard:
         return (size - unshared) * (self.denominator + self.numerator) // self.numerator - size
 
 
-def parity_bitmaps(members: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
-    """For each consecutive run of distinct hashes, ``width`` 64-bit words in which every member flips one bit.
+def parity_bitmaps(members: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For the run of distinct hashes at each start, a 64-bit word in which every member flips one bit.
 
     Shared members cancel out, so two sets differ in at least as many members as their bitmaps differ in bits
     (Sandes, Teodoro and Melo, 2017). That rules out pairs without ever losing a match.
     """
-    words = np.zeros(len(sizes) * width, np.uint64)
-    word = owners(sizes) * width + (members >> 6).view(np.int64) % width
-    np.bitwise_xor.at(words, word, np.uint64(1) << (members & 63))
-    return words.view(np.int64)
-
-
-def later_copies(sets: DataFrame, key: list[str]) -> DataFrame:
-    """The ``key`` of each row whose ``digest`` also has a smaller key, with the smallest in the struct ``original``."""
-    digests = sets.select("digest", *key)
-    firsts = digests.groupBy("digest").agg(F.min(F.struct(*key)).alias("original"), F.count("*").alias("n"))
-    repeated = lookup(digests, firsts.where("n > 1").drop("n"), ["digest"], "inner")
-    return repeated.where(F.struct(*key) != F.col("original")).drop("digest")
+    return np.bitwise_xor.reduceat(np.uint64(1) << (members & 63), starts).view(np.int64)
 
 
 def repeated_sets(sets: DataFrame) -> DataFrame:

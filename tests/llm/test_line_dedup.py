@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from pricegrove.llm import line_dedup, queries
+from pricegrove.llm import bundles, queries
 from pricegrove.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import ODD_ROWS, by_id, edited, prose, similar, split_words, table, texts_by_id
 
@@ -47,18 +47,18 @@ def test_few_words_shared_by_all_lines_with_lists_cut_into_pieces(spark):
     rng = random.Random(3)
     lines = [" ".join(f"w{word}" for word in rng.sample(range(24), rng.randint(1, 14))) for _ in range(500)]
     rows = [(at, "\n".join(lines[at::50])) for at in range(50)]
-    assert_matches_brute_force(spark, rows, 0.6, counter_bits=3, piece_rows=16)
+    assert_matches_brute_force(spark, rows, 0.6, counter_bits=3, list_rows=60, piece_rows=16)
 
 
-def test_a_large_group_costs_about_one_comparison_a_line(spark, monkeypatch):
-    verify, compared = line_dedup._LineJoin._verified, []
+def test_few_lines_of_a_large_group_have_to_probe_all_its_pieces(spark, monkeypatch):
+    across, probes = bundles.across_pieces, []
     monkeypatch.setattr(
-        line_dedup._LineJoin, "_verified", lambda join, pairs: compared.append(pairs.rows) or verify(join, pairs)
+        bundles, "across_pieces", lambda lines, rest: probes.append(lines.where(rest).count()) or across(lines, rest)
     )
     rows = [(at, edited(prose(4, 60), at, 1)) for at in range(2000)]
-    cleaned = by_id(remove_repeated_lines(table(spark, rows), piece_rows=128), "text")
+    cleaned = by_id(remove_repeated_lines(table(spark, rows), piece_rows=10), "text")
     assert [key for key, text in cleaned.items() if text] == [0]
-    assert sum(compared) < 2 * len(rows)
+    assert 0 < sum(probes) < len(rows) / 20
 
 
 def test_empty_table(spark):
