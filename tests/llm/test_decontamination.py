@@ -40,7 +40,7 @@ def test_spans_at_the_window_length_and_shares_at_the_limit(spark):
 @pytest.mark.usefixtures("nothing_is_small")
 def test_repetitive_texts_with_a_benchmark_too_large_to_broadcast(spark):
     rng = random.Random(5)
-    rows, items = ([(at, " ".join(rng.choices("abc", k=rng.randint(4, most)))) for at in range(40)] for most in (90, 14))
+    rows, items = ([(at, " ".join(rng.choices("abc", k=rng.randint(4, n)))) for at in range(40)] for n in (90, 14))
     assert_matches_brute_force(spark, rows + [(99, "a " * 50)], items + [(99, "a " * 20)], window=7)
 
 

@@ -19,7 +19,8 @@ def wording(name):
 def test_notices_are_recognised_wherever_they_stand(spark):
     # The copyright holder is made up for the test.
     def header(name):
-        return textwrap.indent("Copyright 2020 Example Ltd.\nAll rights reserved.\n" + textwrap.fill(wording(name)), "# ")
+        notice = f"Copyright 2020 Example Ltd.\nAll rights reserved.\n{textwrap.fill(wording(name))}"
+        return textwrap.indent(notice, "# ")
 
     notices = [(name, header(name)) for name in dict(TEMPLATES)] + [
         ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),

@@ -66,8 +66,8 @@ def test_weights_must_name_known_domains(corpus, examples):
 
 
 def test_sample_corpus_keeps_its_size_and_raises_small_languages(spark, medium_dir):
-    rows = queries.language_mixture(spark, medium_dir).join(queries.read_table(spark, medium_dir, "documents"), "doc_id")
-    rows = rows.drop("text").toPandas()
+    languages = queries.read_table(spark, medium_dir, "documents").select("doc_id", "lang")
+    rows = queries.language_mixture(spark, medium_dir).join(languages, "doc_id").toPandas()
     assert (rows.domain == rows.lang).mean() > 0.95
     assert rows.rate @ rows.n_tokens == pytest.approx(rows.n_tokens.sum(), rel=1e-3)
     assert rows[rows.domain == "en"].rate.mean() < 1 < rows[rows.domain == "es"].rate.mean()

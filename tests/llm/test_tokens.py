@@ -18,7 +18,8 @@ from pricegrove.llm.token_files import Shard, read_token_files, write_token_file
 from tests.llm.support import ODD_ROWS, by_id, prose, table, texts_by_id
 
 TOKENIZERS = (queries.COUNTING_TOKENIZER, queries.TRAINING_TOKENIZER)
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\xa0\x85\u2003\u3000\u200baBé\u0301\u0338'.,!;<1中Σİ😀", "  ", "'s", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x00\xa0\x85\u2003\u3000\u200b"
+FRAGMENTS = [*SPACES, *"aBé\u0301\u0338'.,!;<1中Σİ😀", "  ", "'s", "<|endoftext|>"]
 
 
 @cache
