@@ -112,17 +112,17 @@ def rows_where(condition: Column) -> Column:
 
 def describe(rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = SUMMARY_PERCENTS) -> DataFrame:
     """One row per column with the count and the summary statistics of its values."""
-    statistics = {"mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-    figures = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(of(nan_to_null(F.col(name).cast("double"))).alias(label) for label, of in statistics.items()),
-        )
-        for name in columns
-    )
-    moments = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    ranked = rank_values(bracketed_counts(rows, columns, percents))
-    spread = ranked.groupBy("column_name").agg(value_count(), *percentiles(percents))
+    ranked = rank_values(bracketed_counts(rows, columns, [*percents, 50])).groupBy("column_name")
+    spread, medians = ranked.agg(value_count(), *percentiles(percents)), dict(ranked.agg(percentile(50)).collect())
+
+    def figures(name: str) -> Column:
+        value = nan_to_null(F.col(name).cast("double"))
+        # Measuring from the median keeps the digits of a small spread far from zero.
+        deviation = F.stddev_samp(value - (medians[name] or 0.0)).alias("std_value")
+        extremes = F.min(value).alias("min_value"), F.max(value).alias("max_value")
+        return F.struct(F.lit(name).alias("column_name"), F.avg(value).alias("mean_value"), deviation, *extremes)
+
+    moments = rows.agg(F.array(*map(figures, columns)).alias("figures")).select(F.inline("figures"))
     shown = "column_name", "value_count", "mean_value", "std_value", "min_value", *spread.columns[2:], "max_value"
     return spread.join(moments, "column_name").select(*shown)
 
