@@ -110,9 +110,12 @@ def test_only_twenty_of_many_features_are_reported(spark, small_dir):
     assert {"brand_tier", "engine_cc", "model_year"} <= set(ranked["feature"][:10])
 
 
-def test_learning_curve(result):
+def test_learning_curve(result, listings):
     curves = result(training.boosted_learning_curve).pivot(index="iteration", columns="split", values="rmse")
-    assert list(curves.index) == list(range(300)) and (curves.loc[299] < curves.loc[0] * 0.6).sum() == 3
+    assert list(curves.index) == list(range(300)) and curves["train"][299] < 0.6 * curves["train"][0]
+    # The first tree counts in full, so the error before any tree is that of the train mean.
+    from_mean = (listings["price_m"] - listings.query("split == 'train'")["price_m"].mean()) ** 2
+    assert (curves.loc[299] < 0.58 * from_mean.groupby(listings["split"]).mean() ** 0.5).sum() == 3
 
 
 def test_early_stopping(result, listings):
