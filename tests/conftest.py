@@ -16,6 +16,12 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, whose time goes into allocating buffers and compiling code.
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
