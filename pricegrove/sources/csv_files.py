@@ -1,6 +1,6 @@
 """CSV files as a table of numbered lines. Large files are read block by block in parallel."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricegrove.functions.cells import ends_inside_quotes
