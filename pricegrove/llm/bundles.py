@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PIECE_WORDS = 1_000_000
-# Once the last round needs no more tiles than this for each piece, further random cuts would not pay.
+# Once the last pass needs no more tiles than this for each piece, further random cuts would not pay.
 _TILES_PER_PIECE = 8
 
 
@@ -37,11 +37,11 @@ def across_pieces(entries: DataFrame, unsettled: Column | str) -> DataFrame:
 
 @dataclass
 class Progress:
-    """Tells when to stop cutting at random: if the last round is cheap, or the latest cut did not halve it."""
+    """Tells when to stop cutting at random: if the last pass is cheap, or the latest cut did not halve it."""
 
     tiles: float = math.inf
 
-    def is_last_round(self, bundles: DataFrame) -> bool:
+    def is_last_pass(self, bundles: DataFrame) -> bool:
         earlier = self.tiles
         pieces, self.tiles = bundles.agg(F.sum("pieces"), F.expr("sum(double(pieces) * probe_pieces)")).first()
         return self.tiles <= _TILES_PER_PIECE * pieces or 2 * self.tiles > earlier

@@ -15,7 +15,7 @@ from pricegrove.session import SLICE_ROWS
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the stored links ``(a, b)`` with its ``component``, the smallest node it can reach.
 
-    Every round moves each node to one of its neighbours by an aggregation, so a hub's links never meet in a task,
+    Every step moves each node to one of its neighbours by an aggregation, so a hub's links never meet in a task,
     and leaves a constant fraction of the nodes. The links left over once they fit the slice limit are united in
     one task.
     """

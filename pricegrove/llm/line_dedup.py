@@ -115,12 +115,12 @@ def _matched_lines(suspects: DataFrame, verify: Callable, piece_rows: int) -> Da
     pieces = F.ceil(bundles.load(piece_rows, F.octet_length("text") / 4))
     large = stage(entries.groupBy("bundle").agg(pieces.alias("pieces")).where("pieces > 1"))
     matched, progress = verified(bundles.within_pieces(lookup(entries, large, ["bundle"]), 0)), bundles.Progress()
-    for round_no in count(1) if large.rows else ():
+    for cut in count(1) if large.rows else ():
         marks = matched.distinct().withColumn("settled", F.lit(True))
         marked = checkpoint(lookup(entries, large, ["bundle"], "inner").join(marks, _LINE, "left").fillna(False))
         unsettled = stage(marked.where("NOT settled").groupBy("bundle", "pieces").agg(pieces.alias("probe_pieces")))
         members = lookup(marked, unsettled, ["bundle", "pieces"], "inner")
-        if not unsettled.rows or progress.is_last_round(unsettled.frame):
+        if not unsettled.rows or progress.is_last_pass(unsettled.frame):
             return matched.union(verified(bundles.across_pieces(members, "NOT settled")))
-        matched = matched.union(verified(bundles.within_pieces(members.where("NOT settled"), round_no, "probe_pieces")))
+        matched = matched.union(verified(bundles.within_pieces(members.where("NOT settled"), cut, "probe_pieces")))
     return matched

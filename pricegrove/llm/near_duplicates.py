@@ -105,7 +105,7 @@ def _link(suspects: DataFrame, rule: LinkRule) -> Staged:
         if not unsettled.rows:
             break
         members = lookup(labelled, unsettled, ["bundle", "pieces"], "inner")
-        last = progress.is_last_round(unsettled.frame)
+        last = progress.is_last_pass(unsettled.frame)
         tiles = bundles.across_pieces(members, "component != main") if last else bundles.within_pieces(members, cut)
         links = links.union(_merge_lists(tiles, rule))
         components = stage(connected_components(links))
