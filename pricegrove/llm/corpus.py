@@ -1,9 +1,10 @@
 """What a document is, and the joins and work tables that all corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricegrove.operators.staging import Staged, stage
+from pricegrove.operators.joins import lookup
+from pricegrove.operators.staging import Staged, checkpoint, stage
 from pricegrove.session import BROADCAST_BYTES, new_work_folder
 from pricegrove.sources.files import write_table
 
@@ -66,7 +67,13 @@ def without(rows: DataFrame, rejected: DataFrame, id_column: str = "doc_id", tex
 
 
 def sample_per_label(docs: DataFrame, label: str, limit: int) -> DataFrame:
-    """At most ``limit`` documents of each non-null label, picked by a hash of the id and numbered in ``draw``."""
-    draws = F.expr(f"row_number() OVER (PARTITION BY {label} ORDER BY xxhash64(doc_id), doc_id)")
-    picked = docs.where(F.col(label).isNotNull()).select("doc_id", draws.alias("draw")).where(F.col("draw") <= limit)
+    """At most ``limit`` documents of each non-null label, picked by a hash of the id and numbered in ``draw``.
+
+    A label's documents are first thinned to about twice the limit, so no task ranks all those of a large label.
+    """
+    labels = checkpoint(docs.select("doc_id", label).dropna())
+    sized = lookup(labels, labels.groupBy(label).count(), [label], "inner")
+    thinned = sized.where((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count") <= 2 * limit + 50)
+    draws = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id")))
+    picked = thinned.select("doc_id", draws.alias("draw")).where(F.col("draw") <= limit)
     return docs.join(broadcast_if_small(picked), "doc_id")
