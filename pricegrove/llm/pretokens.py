@@ -8,7 +8,6 @@ special tokens are left to the tokenizer itself, so the pieces are exactly those
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -39,23 +38,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a ``tokenizers`` JSON file to the executors. One that merges across pre-tokens is refused."""
-    definition = Path(path).read_text(encoding="utf-8")
-    tokenizer = load_tokenizer(definition)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     parts = as_strings(cut(pa.array([probe]))[0])
     apart = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False).ids
     if apart != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"The tokenizer {path} does not encode words independently of their neighbours.")
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast(tokenizer)
+
 
+def task_tokenizer(shared: Broadcast) -> Tokenizer:
+    """The shared tokenizer, with parallelism left to Spark.
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, and leaves parallelism to Spark."""
+    A worker builds it once for all its tasks. Each further one would leave its word cache behind for good.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    return shared.value
 
 
 def cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:

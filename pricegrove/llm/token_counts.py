@@ -72,8 +72,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"pre_token": vocabulary, "occurrences": occurrences})
 
 
-def _with_pieces(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = pretokens.load_tokenizer(definition.value)
+def _with_pieces(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokenizer = pretokens.task_tokenizer(shared)
     for batch in batches:
         pieces = [
             len(encoding)

@@ -66,7 +66,7 @@ def write_token_files(
     keyed = docs.withColumns({"variant": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.repartitionByRange(tasks, "doc_id", "variant", "origin").sortWithinPartitions("doc_id", "variant")
     shards = ordered.select("doc_id", "text").mapInArrow(
-        partial(_write_shard, folder, pretokens.share_tokenizer(spark, tokenizer_path), end_id),
+        partial(_write_partition, folder, pretokens.share_tokenizer(spark, tokenizer_path), end_id),
         "shard string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long",
     )
     placed = running_totals(shards, [], ["first_doc_id", "shard"], {"tokens": F.col("n_tokens")})
@@ -118,17 +118,22 @@ class Shard:
         return [self.tokens(self.boundaries[index], self.boundaries[index + 1]) for index in found]
 
 
-def _write_shard(
-    folder: str, definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
+def _write_partition(
+    folder: str, shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if (first := next(batches, None)) is None:
-        return
-    tokenizer = pretokens.load_tokenizer(definition.value)
+    if (first := next(batches, None)) is not None:
+        yield _write_shard(folder, pretokens.task_tokenizer(shared), end_id, chain([first], batches))
+    # The worker lives on, and would otherwise keep the memory of its largest block.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _write_shard(folder: str, tokenizer: Tokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
     kind = np.dtype("<u2" if max(end_id + 1, tokenizer.get_vocab_size()) <= 1 << 16 else "<u4")
     encoder = _Encoder(tokenizer, kind)
     name, doc_ids, lengths = task_files.attempt_name(), [], []
     with task_files.create(f"{folder}/shards/{name}.ids") as sink:
-        for vocabulary, parts in pretokens.vocabularies(chain([first], batches)):
+        for vocabulary, parts in pretokens.vocabularies(batches):
             pieces, starts, sizes = encoder.encode(vocabulary)
             for part in parts:
                 ends = offsets_of(sizes[part.codes])[np.cumsum(part.counts)]
@@ -141,7 +146,7 @@ def _write_shard(
         sink.write(EliasFano.encode(boundaries).to_bytes())
         sink.write(EliasFano.encode((ids - ids[0]).view(np.uint64)).to_bytes())
     figures = {"first_doc_id": ids[:1], "last_doc_id": ids[-1:], "n_docs": [len(ids)], "n_tokens": boundaries[-1:]}
-    yield pa.record_batch({"shard": [name]} | figures)
+    return pa.record_batch({"shard": [name]} | figures)
 
 
 class _Encoder:
