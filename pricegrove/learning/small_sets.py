@@ -18,7 +18,7 @@ from pricegrove.models.arrays import matrix_of, numbers
 from pricegrove.session import TASK_ROWS
 
 # MLlib's jobs are paid for each model, so the limit counts once for each of them, up to this many.
-_MAX_ALLOWANCES = 10
+_MAX_ALLOWANCES = 4
 
 
 class Sample(NamedTuple):

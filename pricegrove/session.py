@@ -25,7 +25,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pricegrove.broadcastBytes", 64 << 20)
 SLICE_ROWS = Limit("spark.pricegrove.sliceRows", 1_000_000)
 MODEL_BYTES = Limit("spark.pricegrove.modelBytes", 128 << 20)
-TASK_ROWS = Limit("spark.pricegrove.taskRows", 100_000)
+TASK_ROWS = Limit("spark.pricegrove.taskRows", 250_000)
 
 _CONCURRENT_STEPS = 8
 
