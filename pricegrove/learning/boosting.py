@@ -59,9 +59,10 @@ class BoostingParams(Binning):
     def grow(self, train: Sample, numbers: range) -> Iterator[Tree]:
         """The first trees for a small set, with the values that MLlib gives them."""
         grower, weight, residual = Grower(train.bins), np.ones(len(train.label)), train.label
+        fitted = np.empty(len(residual))
         for tree_no in numbers:
-            tree = grower.grow(weight, np.rint(2 * residual if tree_no else residual), self.depth)
-            residual = residual - self._weight(tree_no) * tree.predict(train.bins)
+            tree = grower.grow(weight, np.rint(2 * residual if tree_no else residual), self.depth, fitted=fitted)
+            residual = residual - self._weight(tree_no) * fitted
             yield tree
 
     def batches(self, tasks: int) -> Sequence[range]:

@@ -53,13 +53,25 @@ def side_by_side(
     return copies.repartitionById(parts * len(jobs), F.col("job") * parts + F.col("part")).mapInArrow(run, schema)
 
 
+class _Members(NamedTuple):
+    """The rows that are still descending, with the place of their node in its level and their amounts."""
+
+    row: np.ndarray
+    place: np.ndarray
+    amounts: np.ndarray
+
+    def of_nodes(self, chosen: np.ndarray) -> "_Members":
+        kept = np.flatnonzero(chosen.take(self.place))
+        return _Members(*(column.take(kept) for column in self))
+
+
 class Grower:
     """Grows regression trees on one sample, level by level. A *code* numbers the bins through all features."""
 
     def __init__(self, bins: np.ndarray):
         counts = bins.max(axis=0) + 1
         self._first_code = counts.cumsum() - counts
-        self._codes = np.ascontiguousarray((bins + self._first_code).T)
+        self._codes = np.ascontiguousarray((bins + self._first_code).T, np.min_scalar_type(counts.sum()))
         self._feature_of = np.repeat(np.arange(len(counts)), counts)
         self._bits = int(counts.sum() - 1).bit_length()
         # After freeing one large block, glibc keeps each level's arrays for the next, which saves a third of the time.
@@ -72,40 +84,67 @@ class Grower:
         depth: int,
         min_leaf: int = 1,
         offer: Callable[[int], np.ndarray] | None = None,
+        fitted: np.ndarray | None = None,
     ) -> Tree:
-        """The tree for whole-number labels and weights. ``offer(nodes)`` names the features that each node may use."""
+        """The tree for whole-number labels and weights. ``offer(nodes)`` names the features that each node may use.
+
+        ``fitted`` is filled with the leaf value of every row that has a weight.
+        """
         row = np.flatnonzero(weight)
         # Weight and weighted label are the halves of a complex number, so that one operation sums both.
-        amounts, place = (weight * (1 + 1j * label))[row], np.zeros(len(row), np.intp)
-        node_no, sums, levels = np.ones(1, np.int64), amounts.sum(keepdims=True), []
-        width = self._codes.shape[1]
+        members = _Members(row, np.zeros(len(row), np.intp), (weight * (1 + 1j * label)).take(row))
+        node_no, sums, levels, histograms = np.ones(1, np.int64), members.amounts.sum(keepdims=True), [], None
+        features, width = self._codes.shape
         while len(node_no):
             feature, code = np.full((2, len(node_no)), -1)
             parent, left = np.empty(0, np.intp), np.empty(0, complex)
-            if len(levels) < depth and len(row):
-                if offer:
-                    codes = self._codes.take(offer(len(node_no)).T.take(place, axis=1) * width + row)
+            if len(levels) < depth and len(members.row):
+                if offer or len(sums) << self._bits > features * len(members.row) // 2:
+                    histograms = None
+                    found, running = _running_amounts(self._keys(members, offer, len(sums)), members.amounts)
                 else:
-                    codes = self._codes if len(row) == width else self._codes.take(row, axis=1)
-                parent, best, left = self._best_splits(place << self._bits | codes, amounts, sums, min_leaf)
+                    histograms = self._histograms(members, sums, histograms)
+                    found, running = _running_cells(histograms)
+                parent, best, left = self._best_splits(found, running, sums, min_leaf)
                 feature[parent], code[parent] = self._feature_of[best], best
+                histograms = None if histograms is None else histograms[parent]
             mean = sums.imag / np.maximum(sums.real, 1)
             levels.append((node_no, feature, code - self._first_code[feature], mean, sums.real))
 
             if len(parent) < len(node_no):
-                going_on = np.flatnonzero(feature.take(place) >= 0)
-                row, place, amounts = row.take(going_on), place.take(going_on), amounts.take(going_on)
+                if fitted is not None:
+                    fitted[members.row] = mean.take(members.place)
+                members = members.of_nodes(feature >= 0)
+            row, place, _ = members
             goes_right = self._codes.take((feature * width).take(place) + row) > code.take(place)
-            place = (2 * np.cumsum(feature >= 0) - 2).take(place) + goes_right
+            members = members._replace(place=(2 * np.cumsum(feature >= 0) - 2).take(place) + goes_right)
             node_no = (2 * node_no[parent, None] + [0, 1]).ravel()
             sums = np.column_stack([left, sums[parent] - left]).ravel()
         return Tree(*map(np.concatenate, zip(*levels)))
 
+    def _keys(self, members: _Members, offer: Callable[[int], np.ndarray] | None, nodes: int) -> np.ndarray:
+        """Each member's node and code as one number, in a line per feature on offer."""
+        (row, place, _), width = members, self._codes.shape[1]
+        if offer:
+            codes = self._codes.take(offer(nodes).T.take(place, axis=1) * width + row)
+        else:
+            codes = self._codes if len(row) == width else self._codes.take(row, axis=1)
+        return place << self._bits | codes
+
+    def _histograms(self, members: _Members, sums: np.ndarray, of_parents: np.ndarray | None) -> np.ndarray:
+        """The amounts by node and code. Of two siblings the lighter is counted, and the other is the parent's rest."""
+        if of_parents is None:
+            keys = self._keys(members, None, len(sums))
+            return _histogram(keys, members.amounts, len(sums) << self._bits).reshape(len(sums), -1)
+        lighter = np.arange(0, len(sums), 2) + (sums.real[1::2] < sums.real[::2])
+        histograms = self._histograms(members.of_nodes(np.bincount(lighter, minlength=len(sums)) > 0), sums, None)
+        histograms[lighter ^ 1] = of_parents - histograms[lighter]
+        return histograms
+
     def _best_splits(
-        self, keys: np.ndarray, amounts: np.ndarray, sums: np.ndarray, min_leaf: int
+        self, found: np.ndarray, running: np.ndarray, sums: np.ndarray, min_leaf: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The nodes that gain from a split, each with the first best code and the amounts that go left."""
-        found, running = _running_amounts(keys, amounts, len(sums) << self._bits)
         node, code = found >> self._bits, found & (1 << self._bits) - 1
         series = node * len(self._codes) + self._feature_of.take(code)
         starts = np.flatnonzero(np.append(True, series[1:] != series[:-1]))
@@ -115,20 +154,28 @@ class Grower:
         right = cover - left.real
         imbalance = left.imag * cover - sums.imag.take(node) * left.real
         gain = imbalance * imbalance / np.maximum(left.real * right, 1) * (np.minimum(left.real, right) >= min_leaf)
-        highest = np.maximum.reduceat(gain, starts[:: len(keys)])
+        highest = np.maximum.reduceat(gain, starts[:: len(starts) // len(sums)])
         best = np.flatnonzero(gain == np.where(highest > 0, highest, -1).take(node))
         best = best[np.diff(node[best], prepend=-1) > 0]
         return node[best], code[best], left[best]
 
 
-def _running_amounts(keys: np.ndarray, amounts: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+def _histogram(keys: np.ndarray, amounts: np.ndarray, bound: int) -> np.ndarray:
+    histogram = np.zeros(bound, complex)
+    for line in keys:
+        np.add.at(histogram, line, amounts)
+    return histogram
+
+
+def _running_cells(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found = np.flatnonzero(histogram.real > 0)
+    return found, histogram.take(found).cumsum()
+
+
+def _running_amounts(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys that occur, in order, and the amounts summed up to each. ``keys`` has a line per feature."""
-    if bound <= 2 * keys.size:
-        histogram = np.zeros(bound, complex)
-        for line in keys:
-            np.add.at(histogram, line, amounts)
-        found = np.flatnonzero(histogram.real > 0)
-        return found, histogram.take(found).cumsum()
+    if (bound := keys.max() + 1) <= 2 * keys.size:
+        return _running_cells(_histogram(keys, amounts, bound))
     # In deep levels most bins of a node are empty, and sorting is cheaper than a full histogram.
     row_bits = len(amounts).bit_length()
     ordered = np.sort(keys << row_bits | np.arange(len(amounts)), axis=None)
