@@ -29,6 +29,9 @@ FEATURES_TRIED = {"sqrt": math.isqrt, "log2": lambda n: max(n.bit_length() - 1,
 
 MAX_DEPTH = 30
 
+# Each pass takes a row through all the trees, so a few thousand rows already keep a core busy.
+_PARTITION_ROWS = 7_000
+
 
 @dataclass(frozen=True)
 class ForestParams(Binning):
@@ -65,7 +68,8 @@ class ForestParams(Binning):
         MLlib holds the trees that it is growing on one machine, so it gets only as many at a time as fit the limit
         on models.
         """
-        placed = checkpoint(rows.repartition(partitions_for(rows, scale), "key").sortWithinPartitions("key"))
+        partitions = partitions_for(rows, scale, _PARTITION_ROWS)
+        placed = checkpoint(rows.repartition(partitions, "key").sortWithinPartitions("key"))
         most_nodes = min(2 << self.depth, 2 * scale.rows)
         at_a_time = max(MODEL_BYTES.of(rows.sparkSession) // (most_nodes * BYTES_PER_NODE), 1)
         batches = []
@@ -75,6 +79,7 @@ class ForestParams(Binning):
                 maxDepth=self.depth,
                 minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy=str(FEATURES_TRIED[self.max_features](len(scale.features))),
+                cacheNodeIds=True,
                 seed=int(self._chance(first).integers(2**62)),
             )
             batches.append(fit_ensemble(estimator, placed, scale, first).nodes)

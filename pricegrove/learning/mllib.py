@@ -36,9 +36,9 @@ class Ensemble:
         return self.nodes.where(F.col("tree_no") < trees).groupBy("tree_no").applyInArrow(of_tree, NODE_SCHEMA)
 
 
-def partitions_for(rows: DataFrame, scale: Scale) -> int:
+def partitions_for(rows: DataFrame, scale: Scale, partition_rows: int = _PARTITION_ROWS) -> int:
     """How many partitions of a training set are worth their histograms."""
-    return min(math.ceil(scale.rows / _PARTITION_ROWS), max(rows.rdd.getNumPartitions(), task_slots(rows.sparkSession)))
+    return min(math.ceil(scale.rows / partition_rows), max(rows.rdd.getNumPartitions(), task_slots(rows.sparkSession)))
 
 
 def fit_ensemble(estimator: Estimator, rows: DataFrame, scale: Scale, first_tree: int = 0) -> Ensemble:
