@@ -15,6 +15,7 @@ from pricegrove.llm.arrays import owners, utf8
 from pricegrove.llm.corpus import documents, work_table
 
 _HEAD_ENTRY_BYTES = 128
+_TIE_GRADES = 32
 _FREQUENCIES = "doc_id long, pre_token binary, amount long, n_bytes long"
 
 
@@ -28,7 +29,7 @@ def count_tokens(
     """Return ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text, without added special tokens.
 
     A first pass collects the distinct pre-tokens of the corpus and counts the pieces of each. A second pass joins
-    those counts to every document's pre-token frequencies and sums the products. The ``head_size`` most frequent
+    those counts to every document's pre-token frequencies and sums the products. At most ``head_size`` frequent
     pre-tokens of up to 128 bytes are joined inside the scanning tasks, which bounds that broadcast and takes the
     hot keys out of the shuffle that joins all others. The counts do not depend on ``head_size``.
 
@@ -38,8 +39,7 @@ def count_tokens(
     spark = rows.sparkSession
     docs = documents(rows, id_column, text_column)
     pieces = work_table(piece_counts(docs, tokenizer_path), "piece-counts")
-    short = pieces.where(F.length("pre_token") <= _HEAD_ENTRY_BYTES)
-    head = short.orderBy(F.desc("occurrences")).limit(head_size).select("pre_token", "pieces").toArrow()
+    head = most_frequent(pieces, head_size).select("pre_token", "pieces").toArrow()
     scan = partial(_frequencies, spark.sparkContext.broadcast(head.combine_chunks()))
     frequencies = work_table(docs.mapInArrow(scan, _FREQUENCIES), "pre-token-frequencies")
 
@@ -64,6 +64,20 @@ def piece_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
 
+def most_frequent(pieces: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` short pre-tokens of a stored table, from the highest ``occurrences`` down.
+
+    The cut is read off a histogram of a few thousand grades, in which a hash splits equal counts. Sorting with a
+    limit instead would send that many rows of every partition through one task.
+    """
+    grade = F.floor(4 * F.log2("occurrences")) * _TIE_GRADES + F.pmod(F.xxhash64("pre_token"), F.lit(_TIE_GRADES))
+    short = pieces.where(F.length("pre_token") <= _HEAD_ENTRY_BYTES)
+    for lowest, size in sorted(short.groupBy(grade).count().collect(), reverse=True):
+        if (limit := limit - size) < 0:
+            return short.where(grade > lowest)
+    return short
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for vocabulary, parts in pretokens.vocabularies(batches):
         occurrences = np.zeros(len(vocabulary), np.int64)

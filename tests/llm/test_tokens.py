@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models
 from pricegrove.llm import pretokens, queries, token_files
 from pricegrove.llm.elias_fano import EliasFano
 from pricegrove.llm.pretokens import tokenizer_file
-from pricegrove.llm.token_counts import count_tokens
+from pricegrove.llm.token_counts import count_tokens, most_frequent
 from pricegrove.llm.token_files import Shard, read_token_files, write_token_files
 from tests.llm.support import ODD_ROWS, by_id, prose, table, texts_by_id
 
@@ -46,6 +46,12 @@ def test_counts_equal_the_tokenizers_own_on_odd_rows(spark, name, head_size):
     assert by_id(counted, "n_bytes", "n_tokens") == expected
 
 
+def test_the_head_takes_the_frequent_pre_tokens_and_splits_ties_within_its_limit(spark):
+    pieces = spark.range(5000).selectExpr("binary(string(id)) AS pre_token", "if(id < 100, 100 + id, 1) AS occurrences")
+    head = {int(row.pre_token) for row in most_frequent(pieces, 1000).collect()}
+    assert set(range(100)) < head and 750 < len(head) <= 1000
+
+
 def test_sample_corpus_is_counted_whole(spark, small_dir, sample_texts):
     sizes = {key: len(encode(TOKENIZERS[0], text)) for key, text in sample_texts.items()}
     counted = by_id(queries.document_token_counts(spark, small_dir), "n_tokens", "over_limit")
