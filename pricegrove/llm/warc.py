@@ -2,17 +2,19 @@
 
 A folder holds ``archives/<name>.warc.gz``, in which every record is a gzip member of its own, and the Parquet
 table ``index`` with the archive, offset, length, URL and payload digest of each record. Readers filter the index
-and fetch only the selected records, neighbouring ones in a single request.
+and fetch only the selected records, neighbouring ones in a single request. Archives from other writers stay where
+they are, and get a folder with just the index.
 """
 
 import hashlib
+import re
 import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -27,12 +29,17 @@ from pricegrove.llm.corpus import broadcast_if_small, documents
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.staging import checkpoint
 from pricegrove.session import shuffle_partitions
-from pricegrove.sources.files import qualified, write_table
+from pricegrove.sources.files import matching_paths, qualified, write_table
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP = 16 + zlib.MAX_WBITS
 _STRETCH_BYTES = 4 << 20
+_INFLATE_BYTES = 32 << 10
+_ENTRIES_PER_BATCH = 4096
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_DECLARED_LENGTH = re.compile(rb"\ncontent-length:\s*(\d+).*?\n\r?\n", re.IGNORECASE | re.DOTALL)
+_HEX_SHA256 = re.compile("sha256:([0-9a-f]{64})")
 _DESCRIPTION = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -81,6 +88,20 @@ def write_archives(
     return write_table(index, f"{folder}/index")
 
 
+def index_archives(spark: SparkSession, pattern: str, folder: str) -> DataFrame:
+    """Index the responses and revisits of existing ``.warc.gz`` files in a new folder, an archive to a task.
+
+    ``pattern`` is a path or glob; if nothing matches, the index is empty. A record that states no page id gets a
+    hash of its record id. Payloads are taken as stored, with any HTTP encoding. A revisit has the size, digest and
+    response that it states, and null for the others. An archive that is cut off, damaged or not compressed record
+    by record raises an error.
+    """
+    folder = task_files.new_folder(spark, folder)
+    paths = pa.array(matching_paths(spark, pattern), pa.string())
+    archives = spark.createDataFrame(pa.table({"archive": paths})).repartition(max(len(paths), 1))
+    return write_table(archives.mapInArrow(_scan_archives, from_arrow_schema(_INDEX)), f"{folder}/index")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of a folder of archives. Filter it and pass the rows to :func:`read_records` or :func:`read_pages`."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
@@ -104,12 +125,16 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10) -> D
 
 
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of some index rows. A response is fetched once for all its revisits."""
+    """``page_id``, ``url`` and ``html`` of some index rows. A response is fetched once for all its revisits.
+
+    A revisit whose response is not in the index has null ``html``.
+    """
     wanted = checkpoint(selected.select("page_id", "url", F.coalesce("refers_to", "page_id").alias("holder")))
     holders = wanted.select(F.col("holder").alias("page_id")).distinct()
-    responses = read_records(read_index(selected.sparkSession, folder).join(holders, "page_id", "semi"), folder)
+    entries = read_index(selected.sparkSession, folder).join(holders, "page_id", "semi").dropDuplicates(["page_id"])
+    responses = read_records(entries, folder)
     payloads = responses.select(F.col("page_id").alias("holder"), F.col("payload").cast("string").alias("html"))
-    return lookup(wanted, payloads, ["holder"], "inner").drop("holder")
+    return lookup(wanted, payloads, ["holder"]).drop("holder")
 
 
 def coalesce_ranges(
@@ -186,7 +211,9 @@ def _read_ranges(folder: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     records, size = [], 0
     for archive, entries in groupby(rows, itemgetter(0)):
-        for member in _fetch(f"{folder}/archives/{archive}", map(itemgetter(1, 2), entries), max_gap):
+        # A folder's own archives are listed by name, so that it can be moved, and any others by their full URI.
+        uri = archive if "/" in archive else f"{folder}/archives/{archive}"
+        for member in _fetch(uri, map(itemgetter(1, 2), entries), max_gap):
             record = zlib.decompress(member, _GZIP)
             records.append(_parse(record))
             if (size := size + len(record)) >= _STRETCH_BYTES:
@@ -203,23 +230,73 @@ def _fetch(uri: str, extents: Iterable[tuple[int, int]], max_gap: int) -> Iterat
             yield from (data[offset - start : offset - start + length] for offset, length in stretch)
 
 
-def _parse(record: bytes) -> dict:
+def _scan_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uris = chain.from_iterable(batch["archive"].to_pylist() for batch in batches)
+    for entries in batched(chain.from_iterable(map(_index_entries, uris)), _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(entries), _INDEX)
+
+
+def _index_entries(uri: str) -> Iterator[dict]:
+    for offset, length, record in _members(uri):
+        if entry := _parse(record):
+            del entry["payload"]
+            yield entry | {"archive": uri, "offset": offset, "length": length}
+
+
+def _members(uri: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, stored length and content of each gzip member, holding one record at a time."""
+    with pa.BufferedInputStream(task_files.open_ranges(uri), _STRETCH_BYTES) as source:
+        offset, unread = 0, b""
+        while unread := unread or source.read(_INFLATE_BYTES):
+            inflater, record, length = zlib.decompressobj(_GZIP), bytearray(), 0
+            while not inflater.eof:
+                if not (unread := unread or source.read(_INFLATE_BYTES)):
+                    raise ValueError(f"{uri} ends inside the record at byte {offset}.")
+                record += inflater.decompress(unread)
+                length, unread = length + len(unread) - len(inflater.unused_data), inflater.unused_data
+                if (head := _DECLARED_LENGTH.search(record)) and record[head.end() + int(head[1]) :].strip():
+                    raise ValueError(f"{uri} is not compressed record by record, so it cannot be read by ranges.")
+            yield offset, length, bytes(record)
+            offset += length
+
+
+def _parse(record: bytes) -> dict | None:
+    """A response or revisit as a row. Other kinds of record give nothing."""
     fields, rest = _split_headers(record)
-    http, payload = _split_headers(rest[: int(fields["Content-Length"])])
-    digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "revisit"
-    if not revisit and hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"The payload of record {fields['WARC-Record-ID']} does not match its digest.")
-    return {
-        "page_id": int(fields["Page-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": int(fields["Refers-To-Page-ID"]) if revisit else None,
-        "payload_bytes": int(http["Content-Length"]),
-        "payload_digest": digest,
-        "payload": None if revisit else payload,
+    if (kind := fields["warc-type"]) not in ("response", "revisit"):
+        return None
+    block = rest[: int(fields["content-length"])]
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, payload = _split_headers(block) if is_http else ({}, block)
+    stated = _HEX_SHA256.fullmatch(fields.get("warc-payload-digest", "").lower())
+    row = {
+        "page_id": _page_id(fields.get("page-id"), fields["warc-record-id"]),
+        "url": fields["warc-target-uri"],
+        "record_type": kind,
     }
+    if kind == "revisit":
+        size = http.get("content-length", "")
+        return row | {
+            "refers_to": _page_id(fields.get("refers-to-page-id"), fields.get("warc-refers-to")),
+            "payload_bytes": int(size) if size.isdecimal() and len(size) < 19 else None,
+            "payload_digest": stated and stated[1],
+            "payload": None,
+        }
+    digest = hashlib.sha256(payload).hexdigest()
+    if stated and stated[1] != digest:
+        raise ValueError(f"The payload of record {fields['warc-record-id']} does not match its digest.")
+    return row | {"refers_to": None, "payload_bytes": len(payload), "payload_digest": digest, "payload": payload}
+
+
+def _page_id(stated: str | None, record_id: str | None) -> int | None:
+    """The id that a record states or, for one from another writer, 64 bits of the hash of its record id."""
+    if stated is not None:
+        return int(stated)
+    return int.from_bytes(hashlib.sha256(record_id.encode()).digest()[:8], signed=True) if record_id else None
 
 
 def _split_headers(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, body = message.partition(b"\r\n\r\n")
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    """The headers by lower-case name, and the body. Some servers end their lines with a bare line feed."""
+    head, *body = _BLANK_LINE.split(message, maxsplit=1)
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, b"".join(body)

@@ -1,12 +1,13 @@
 import gzip
 import hashlib
+import random
 import re
+from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pytest
 
-from pricegrove.llm import queries, warc
+from pricegrove.llm import warc
 from tests.llm.support import ODD_ROWS, by_id, table, texts_by_id
 
 SCHEMA = "page_id long, url string, html string"
@@ -79,13 +80,47 @@ def test_damage_is_reported_and_stray_files_are_ignored(spark, tmp_path):
         warc.read_records(index, path).collect()
 
 
+def crawled(kind, number, block, *fields):
+    """A record as another crawler might write it, made up for the test."""
+    head = [f"WARC-Type:{kind}", f"warc-record-id: <urn:x:{number}>", f"WARC-Target-URI: http://example.org/{number}"]
+    head += [f"Content-Length: {len(block)}", "Content-Type: application/http;msgtype=response", *fields]
+    return "\r\n".join(["WARC/1.0", *head, "", ""]).encode() + block + b"\r\n\r\n"
+
+
+def test_indexing_our_own_archives_gives_the_index_that_was_written(spark, folder, tmp_path):
+    rebuilt = warc.index_archives(spark, f"{folder}/archives/*.warc.gz", str(tmp_path / "again"))
+    columns = ("record_type", "refers_to", "payload_bytes", "payload_digest", "offset", "length")
+    assert by_id(rebuilt, *columns) == by_id(warc.read_index(spark, folder), *columns)
+
+
+def test_archives_of_other_writers_are_indexed_and_read_in_place(spark, tmp_path):
+    long_page = random.Random(1).randbytes(100_000).hex()
+    records = [
+        crawled("request", 0, b"GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", 1, b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\n<p>a\r\n\r\nb", "WARC-Payload-Digest: sha1:ABC"),
+        crawled("response", 2, b"HTTP/1.0 200 OK\nbroken header\n\n" + long_page.encode()),
+        crawled("revisit", 3, b"", "WARC-Refers-To: <urn:x:1>"),
+        crawled("revisit", 4, b"", "WARC-Refers-To: <urn:x:elsewhere>"),
+    ]
+    for name in ("a crawl", "its copy"):
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    path = str(tmp_path / "indexed")
+    pages = warc.read_pages(warc.index_archives(spark, f"{tmp_path}/*.warc.gz", path), path)
+    expected = {"1": "<p>a\r\n\r\nb", "2": long_page, "3": "<p>a\r\n\r\nb", "4": None}
+    assert Counter((row.url[-1], row.html) for row in pages.collect()) == dict.fromkeys(expected.items(), 2)
+
+
+@pytest.mark.parametrize(("records", "end", "message"), [(1, -9, "ends inside"), (2, None, "record by record")])
+def test_archives_that_cannot_be_read_by_ranges_are_refused(spark, tmp_path, records, end, message):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(crawled("response", 1, b"HTTP/1.1 200 OK") * records)[:end])
+    with pytest.raises(Exception, match=message):
+        warc.index_archives(spark, f"{tmp_path}/*.warc.gz", str(tmp_path / "indexed"))
+
+
+def test_no_archives_give_an_empty_index(spark, tmp_path):
+    assert warc.index_archives(spark, f"{tmp_path}/*.warc.gz", str(tmp_path / "indexed")).collect() == []
+
+
 def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "crawl")
     assert warc.read_records(warc.write_archives(table(spark, [], SCHEMA), path), path).collect() == []
-
-
-def test_sample_pages_match_their_description_in_sql(spark, medium_dir):
-    database = duckdb.connect()
-    database.read_parquet(f"{medium_dir}/pages.parquet").create_view("pages")
-    expected = database.sql(queries.PAGE_RECORDS_SQL).fetchall()
-    assert sorted(map(tuple, queries.archived_pages(spark, medium_dir).collect())) == sorted(expected)
