@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegrove.llm.corpus import documents, sample_per_label, words, work_table
+from pricegrove.llm.corpus import broadcast_if_small, documents, one_row_per_id, sample_per_label, words, work_table
 from pricegrove.operators.staging import checkpoint
 
 # The classifier has a weight for each domain and word bucket, so these two bound its broadcast to 32 MiB.
@@ -91,6 +91,18 @@ def mix_domains(
     return Mixture(rates, *(dict(zip(domains, totals)) for totals in (available, targets, expected)))
 
 
+def draw_mixture(rows: DataFrame, rates: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The mixed corpus: every document, with all its columns, as often as its ``copies`` in ``rates`` say.
+
+    Documents without a rate and rows without an id are left out. Of rows that share an id, the one with the
+    greatest text is drawn.
+    """
+    drawn = broadcast_if_small(rates.where("copies > 0").select("doc_id", "copies"))
+    unique = one_row_per_id(rows, id_column, [text_column])
+    packed = unique.select(F.col(id_column).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    return packed.join(drawn, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def _ordered(weights: Mapping[str, float], domains: list[str]) -> list[float]:
     if domains == [UNKNOWN_DOMAIN]:
         return [1.0]

@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from pricegrove.llm import queries
-from pricegrove.llm.mixing import mix_domains
+from pricegrove.llm.mixing import draw_mixture, mix_domains
 from tests.llm.support import ODD_ROWS, by_id, table, texts_by_id
 
 LABELLED = "doc_id long, text string, topic string"
@@ -60,6 +61,15 @@ def test_without_labels_or_rows_there_is_one_domain(spark, rows):
     assert by_id(rates, "domain", "copies") == {key: ("unknown", 1) for key, *_ in rows}
 
 
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_documents_are_drawn_whole_and_as_often_as_their_rates_say(spark, rows):
+    docs, copies = table(spark, rows), {1: 2, 4: 0, 9: 1, 10: 1, 11: 3, 99: 1}
+    drawn = draw_mixture(docs, spark.createDataFrame(list(copies.items()), "doc_id long, copies int"))
+    expected = Counter({(key, text): copies.get(key, 0) for key, text in texts_by_id(rows).items()})
+    assert drawn.dtypes == docs.dtypes
+    assert Counter((row.doc_id, row.text or "") for row in drawn.collect()) == expected
+
+
 def test_weights_must_name_known_domains(corpus, examples):
     with pytest.raises(ValueError, match="domains among"):
         mix_domains(corpus, examples, "topic", weights={"poems": 1})
