@@ -22,20 +22,6 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 END_ID = 0
 
-# What ``archived_pages`` returns, in DuckDB's SQL.
-PAGE_RECORDS_SQL = """
-WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
-    FROM pages
-), marked AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS first
-    FROM payloads
-)
-SELECT page_id, payload_bytes, payload_digest, if(first IS NULL, 'response', 'revisit') AS record_type,
-       first AS refers_to
-FROM marked
-"""
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
