@@ -8,6 +8,8 @@ text counts as empty, and rows without an id go. Of rows that share an id, the f
 the greatest text.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from pricegrove.llm.near_duplicates import find_near_duplicates
 from pricegrove.llm.quality import score_quality
 from pricegrove.llm.queries import read_table, token_round_trip
 from pricegrove.session import new_work_folder
-from pricegrove.sources.files import write_table
+from pricegrove.sources.files import matching_paths, write_table
 
 # The share of its input's tokens that the mixture keeps. Nothing is repeated, so evening out means leaving out.
 MIXTURE_BUDGET = 0.7
@@ -61,10 +63,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet under ``output`` and read again.
+
+    By default ``output`` is a new shared folder. Given that of a stopped run over the same tables, the stages
+    that it finished are read instead of computed, and whatever it left half written is ignored.
+    """
+    output = output or new_work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = write_table(apply(spark, docs, sf_dir), f"{folder}/{name}")
+        if finished := matching_paths(spark, f"{output}/{name}/*/_SUCCESS"):
+            docs = spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+        else:
+            docs = write_table(apply(spark, docs, sf_dir), f"{output}/{name}/{uuid.uuid4().hex}")
     return docs

@@ -42,6 +42,22 @@ def test_stages_take_odd_rows_and_empty_tables(spark, small_dir, name, rows):
         assert {key: text or "" for key, text in by_id(result, "text").items()}.items() <= texts_by_id(rows).items()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_path, monkeypatch):
+    applied = []
+
+    def keep(condition):
+        return lambda spark, docs, sf_dir: applied.append(condition) or docs.where(condition)
+
+    def run(last):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep("doc_id < 9")), ("second", keep(last))])
+        return corpus_pipeline.run(spark, small_dir, str(tmp_path))
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run("isnull(assert_true(doc_id < 0, 'stopped for the test'))")
+    assert by_id(run("doc_id > 6"), "text").keys() == {7, 8}
+    assert applied.count("doc_id < 9") == 1
+
+
 def test_native_operators_run_no_python_on_executors(spark, small_dir, monkeypatch):
     docs = read_table(spark, small_dir, "documents")
     for module in ("pyspark.core.rdd", "pyspark.sql.udf"):
