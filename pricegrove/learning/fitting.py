@@ -19,7 +19,7 @@ from pricegrove.operators.encoding import TargetEncoding, fit_target_encoding
 from pricegrove.operators.features import categorical_features, labelled
 from pricegrove.operators.splitting import TRAIN, VALIDATION, only
 from pricegrove.operators.staging import checkpoint
-from pricegrove.session import task_slots
+from pricegrove.session import SINGLE_FIT_ROWS, task_slots
 
 Params = BoostingParams | ForestParams
 
@@ -75,12 +75,12 @@ def as_model(
 def fit_boosted(
     train: DataFrame, features: Sequence[str], target: str, params: BoostingParams = BoostingParams()
 ) -> PriceModel:
-    """Fit boosted trees. Text features are categories, and numbers may be missing.
+    """Fit boosted trees across the cluster. Text features are categories, and numbers may be missing.
 
     ``train`` is read five times, so it should be stored rather than derived.
     """
     prepared = Prepared.of(train, features, target, params)
-    return prepared.fit(params, in_tasks=are_small(prepared.sets, 1))
+    return prepared.fit(params, in_tasks=are_small(prepared.sets, SINGLE_FIT_ROWS))
 
 
 def fit_until_stalled(
@@ -96,8 +96,9 @@ def fit_until_stalled(
     stop are discarded, so the outcome is that of checking after every tree.
     """
     prepared, size = Prepared.of(only(rows, TRAIN), features, target, params), 6 * patience + 5
+    in_tasks = are_small(prepared.sets, SINGLE_FIT_ROWS)
     while True:
-        model = prepared.fit(replace(params, trees=min(size, params.trees)), in_tasks=are_small(prepared.sets, 1))
+        model = prepared.fit(replace(params, trees=min(size, params.trees)), in_tasks)
         curve = checkpoint(learning_curve(labelled(only(rows, TRAIN, VALIDATION), target), model))
         errors = [rmse for _, rmse in sorted(only(curve, VALIDATION).select("iteration", "rmse").collect())]
         if not errors:

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from pricegrove.learning.binning import TrainingSets, Tree
 from pricegrove.models.arrays import matrix_of, numbers
-from pricegrove.session import TASK_ROWS
-
-# MLlib's jobs are paid for each model, so the limit counts once for each of them, up to this many.
-_MAX_ALLOWANCES = 4
+from pricegrove.session import Limit
 
 
 class Sample(NamedTuple):
@@ -30,10 +27,9 @@ class Sample(NamedTuple):
     bins: np.ndarray
 
 
-def are_small(sets: TrainingSets, models: int) -> bool:
-    """Whether so many models should be fitted to these sets side by side."""
-    limit = TASK_ROWS.of(sets.rows.sparkSession) * min(models, _MAX_ALLOWANCES)
-    return max(scale.rows for scale in sets.scales) <= limit
+def are_small(sets: TrainingSets, limit: Limit) -> bool:
+    """Whether the train rows of every set are within a limit."""
+    return max(scale.rows for scale in sets.scales) <= limit.of(sets.rows.sparkSession)
 
 
 def side_by_side(

@@ -17,7 +17,7 @@ from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
 from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import VEHICLE_COLUMNS
-from pricegrove.session import BROADCAST_BYTES, SLICE_ROWS, TASK_ROWS
+from pricegrove.session import BROADCAST_BYTES, SINGLE_FIT_ROWS, SLICE_ROWS, TASK_ROWS
 from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, squared_error_removed
 
 PARAMS = BoostingParams(trees=65, depth=4, learning_rate=0.1)
@@ -41,7 +41,7 @@ def model(train):
 @pytest.mark.parametrize("task_rows", [0, 1000], ids=["across the cluster", "in a task"])
 def test_each_split_is_the_best_of_all_on_what_all_earlier_trees_leave(spark, train, task_rows):
     params = BoostingParams(trees=12, depth=4, learning_rate=0.3)
-    with limits(spark, {TASK_ROWS: task_rows}):
+    with limits(spark, {SINGLE_FIT_ROWS: task_rows}):
         plain, listings = PlainModel(fit_boosted(train, VEHICLE_COLUMNS, "price_m", params)), train.collect()
     values = np.array([[plain.inputs(row)[name] for name in VEHICLE_COLUMNS] for row in listings], float)
     values[np.isnan(values)] = -np.inf
@@ -135,7 +135,8 @@ def test_a_search_scores_what_separate_fits_on_the_other_folds_predict(spark, tr
     scores = np.zeros((len(candidates), 2))
     for place, fold in np.ndindex(scores.shape):
         is_held_out = F.col("fold") == fold
-        separate = fit_boosted(folded.where(~is_held_out), VEHICLE_COLUMNS, "price_m", candidates[place])
+        with limits(spark, {SINGLE_FIT_ROWS: 1000}):
+            separate = fit_boosted(folded.where(~is_held_out), VEHICLE_COLUMNS, "price_m", candidates[place])
         scored = predict(folded.where(is_held_out), separate)
         expected = scored.select("listing_id", "predicted")
         assert_same_rows(shared.where(is_held_out & (F.col("candidate") == place)).select("key", "predicted"), expected)
@@ -168,3 +169,12 @@ def test_impossible_settings_are_refused():
     for settings in ({"trees": 0}, {"depth": 17}, {"learning_rate": 0}):
         with pytest.raises(ValueError):
             BoostingParams(**settings)
+
+
+def test_a_search_across_the_cluster_scores_what_a_separate_fit_predicts(spark, train):
+    folded, params = with_folds(train, "listing_id", {"fold": 2}), BoostingParams(5, 3, 0.3)
+    with limits(spark, {TASK_ROWS: 0}):
+        scored = out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", [params], 2)
+    separate = fit_boosted(folded.where("fold = 1"), VEHICLE_COLUMNS, "price_m", params)
+    expected = predict(folded.where("fold = 0"), separate)
+    assert_same_rows(scored.where("fold = 0").select("key", "predicted"), expected.select("listing_id", "predicted"))

@@ -8,9 +8,10 @@ import pytest
 from pricegrove.cli import available_reports
 from pricegrove.operators.training_data import ad_training_set, listing_training_set
 from pricegrove.plans import training
+from pricegrove.session import SINGLE_FIT_ROWS
 from pricegrove.sources.tables import Tables
 from tests import odd_tables
-from tests.support import as_dict
+from tests.support import as_dict, limits
 
 
 def error_of_the_train_mean(rows, target: str, split: str = "test") -> float:
@@ -41,7 +42,14 @@ def ads(tables):
 
 
 @pytest.fixture(scope="module")
-def result(spark, tables):
+def boosting_in_tasks(spark):
+    """Across the cluster, each default boosted model takes 2,400 jobs. The test on the sample tables pays for one."""
+    with limits(spark, {SINGLE_FIT_ROWS: 250_000}):
+        yield
+
+
+@pytest.fixture(scope="module")
+def result(spark, tables, boosting_in_tasks):
     """Each report's rows. Small fits mostly wait for Spark to schedule their passes, so several run at once."""
     reports = [report for report in available_reports().values() if report.__module__ == training.__name__]
     with ThreadPoolExecutor(4) as pool:
@@ -65,6 +73,7 @@ def test_boosted_trees(result, listings):
     assert vehicles.size().max() > 1 and vehicles.nunique().max() == 1
 
 
+@pytest.mark.usefixtures("boosting_in_tasks")
 def test_held_out_prices_do_not_reach_the_models(spark, odd, tmp_path):
     cases = [
         (training.fit_boosted_trees, "car_listings", odd_tables.listing_rows(), odd_tables.LISTINGS),
