@@ -4,31 +4,24 @@ Notices and licence files are compared with templates by the cosine of their spa
 declares nothing inherits from the licence file of its nearest ancestor directory.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricegrove.llm.corpus import broadcast_if_small, documents, work_table
 from pricegrove.llm.license_templates import PROPRIETARY, TEMPLATES
 from pricegrove.operators.joins import lookup
-from pricegrove.operators.staging import checkpoint, stage
+from pricegrove.operators.staging import Staged, checkpoint, stage
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][\w-]+)?(\.(txt|md|rst))?$"
 
-# Lower-case phrases that mark a line as part of a legal notice.
-_CUES = (
-    "licens",
-    "licenc",
-    "copyright",
-    "rights reserved",
-    "public domain",
-    "permission",
-    "redistribut",
-    "warrant",
-    "free software",
-)
-_LINES_AFTER_CUE = 2
+_LINE_END = r"\r\n?|\n"
+
+# The square of the damped frequency 1 + ln(n) is at most n times this.
+_MOST_PER_OCCURRENCE = 4 / math.e
+_DIGITS = 9
 
 
 def scan_licenses(
@@ -56,10 +49,9 @@ def scan_licenses(
             "directory": F.expr("array_remove(split(regexp_replace(path, '(^|/)[^/]*$', ''), '/'), '')"),
         }
     )
-    found = docs.select("doc_id", F.explode(_passages()).alias("passage"))
-    passages = work_table(found.withColumn("key", F.unhex(F.md5("passage"))), "license-passages")
-    matches = _best_templates(passages.select("key", "passage").distinct(), templates, min_similarity)
-    matched = lookup(passages.select("doc_id", "key"), matches, ["key"], "inner")
+    licenses = len(dict(templates))
+    known, rarest = _template_terms(files.sparkSession, templates, licenses), math.log(1 + licenses)
+    matched = _matched(_passages(docs, known, rarest, min_similarity), known, rarest, min_similarity)
     declared = matched.groupBy("doc_id").agg(F.min(F.struct("match.*", "doc_id")).alias("own"))
     tree = checkpoint(docs.drop("text").join(broadcast_if_small(declared), "doc_id", "left"))
 
@@ -79,26 +71,85 @@ def scan_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return F.exists(F.lit(list(_CUES)), lambda cue: text.contains(cue))
+def _passages(docs: DataFrame, known: Staged, rarest: float, min_similarity: float) -> DataFrame:
+    """Every ``passage`` that could reach ``min_similarity``, with its ``first`` line and its ``length`` in lines."""
+
+    def of_lines(lines: Column) -> Column:
+        def of_span(span: Column) -> Column:
+            first, length = F.shiftright(span, 32).cast("int"), span.bitwiseAND((1 << 32) - 1).cast("int")
+            chosen = F.slice(lines, first + 1, length)
+            passage = F.array_join(F.flatten(chosen["words"]), " ")
+            found = F.struct(first.alias("first"), length.alias("length"), passage.alias("passage"))
+            return F.when(_can_reach(chosen, min_similarity), found)
+
+        return F.filter(F.transform(_spans(lines), of_span), lambda found: found.isNotNull())
+
+    worded = docs.withColumn("words", F.transform(F.split("text", _LINE_END), _words))
+    return worded.select("doc_id", F.inline(_let(_weighed_lines(known, rarest), of_lines)))
 
 
-def _passages() -> Column:
-    """What is compared of a file, wherever in it that stands.
+def _spans(lines: Column) -> Column:
+    """The stretches of lines that are compared, each as its first line and its length packed into one number.
 
-    These are each line with a cue, alone and with the next; the notice as a whole, made of those lines and the few
-    after each; and all of a licence file.
+    These are each line, alone and with the next; each run of lines that are mostly in the templates' words, which
+    sets a notice apart from the text around it; and the whole text.
     """
+    count = F.size(lines)
+    places = F.sequence(F.lit(0), count - 1)
+
+    def span(first: Column, end: Column) -> Column:
+        return F.shiftleft(first.cast("long"), 32) + F.least(end, count) - first
+
+    def blocks(begins: Callable[[Column], Column]) -> Column:
+        firsts = F.filter(places, lambda at: F.when(at > 0, begins(at)).otherwise(True))
+        return _let(firsts, lambda cuts: F.transform(cuts, lambda first, at: span(first, F.get(cuts, at + 1))))
+
+    def runs(kinds: Column) -> Column:
+        return _let(kinds, lambda kind: blocks(lambda at: kind[at] != kind[at - 1]))
+
+    return F.array_distinct(
+        F.concat(
+            F.transform(places, lambda at: span(at, at + 1)),
+            F.transform(places, lambda at: span(at, at + 2)),
+            runs(F.transform(lines, lambda line: 2 * F.size(line["foreign"]) <= F.size(line["words"]))),
+            F.array(span(F.lit(0), count)),
+        )
+    )
 
-    def of_lines(lines: Column) -> Column:
-        cues = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: _has_cue(lines[at]))
-        single = F.transform(cues, lambda at: F.array(lines[at], F.array_join(F.slice(lines, at + 1, 2), " ")))
-        near = F.array_distinct(F.flatten(F.transform(cues, lambda at: F.sequence(at, at + _LINES_AFTER_CUE))))
-        notice = F.array_join(F.transform(near, lambda at: F.get(lines, at)), " ")
-        whole = F.when(F.col("is_license_file"), F.array_join(lines, " ")).otherwise(notice)
-        return F.array_distinct(F.concat(F.flatten(single), F.array(notice, whole)))
 
-    return _let(F.lower("text"), lambda text: F.when(_has_cue(text), _let(F.split(text, "\n"), of_lines)))
+def _weighed_lines(known: Staged, rarest: float) -> Column:
+    """For each line in the column ``words``: its ``words``, the ``foreign`` ones of no template, and a ``mass``.
+
+    The mass sums the squared IDF, in units of the ``rarest``, over all occurrences of terms that a template may
+    have. Any pair of template words counts as a rarest term, and so does a pair that may go on in the next line.
+    """
+    vocabulary = known.frame.where(~F.col("term").contains(" ")).groupBy("idf").agg(F.collect_set("term")).collect()
+    # Words consist of letters and digits, so they need no escaping.
+    listed = {(idf / rarest) ** 2: ", ".join(f"'{word}'" for word in words) for idf, words in sorted(vocabulary)}
+    cases = " ".join(f"WHEN word IN ({words}) THEN {square}D" for square, words in listed.items())
+    square = f"CASE WHEN word NOT IN ({', '.join(listed.values())}) THEN 0D {cases} END" if listed else "0D"
+
+    def summed(line: Column) -> Column:
+        words, squares = line["words"], line["squares"]
+        pairs = F.filter(squares, lambda own, at: (own > 0) & ~F.get(squares, at + 1).eqNullSafe(0.0))
+        mass = F.aggregate(squares, F.size(pairs).cast("double"), lambda total, own: total + own)
+        foreign = F.filter(words, lambda _, at: squares[at] == 0)
+        return F.struct(words.alias("words"), foreign.alias("foreign"), mass.alias("mass"))
+
+    lines = F.expr(f"transform(words, line -> struct(line AS words, transform(line, word -> {square}) AS squares))")
+    return F.transform(lines, summed)
+
+
+def _can_reach(lines: Column, min_similarity: float) -> Column:
+    """False only if the lines, taken together, have a cosine below ``min_similarity`` with every template.
+
+    A squared cosine is at most the share of the vector's squared length that lies in the templates' terms. Outside
+    them, n distinct foreign words make n rarest terms, and at least n - 1 more as pairs.
+    """
+    inside = _MOST_PER_OCCURRENCE * F.aggregate(lines["mass"], F.lit(0.0), lambda total, mass: total + mass)
+    outside = 2 * F.size(F.array_distinct(F.flatten(lines["foreign"]))) - 1
+    share = max(min_similarity - 10**-_DIGITS, 0.0) ** 2
+    return (inside > 0) & (inside * (1 - share) >= outside * share)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -106,39 +157,74 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _term_frequencies(passages: DataFrame) -> DataFrame:
-    """The damped frequency ``tf`` of each word and each pair of adjacent words, by passage ``key``."""
+    """The damped frequency ``tf`` of each word and each pair of adjacent words, by passage ``key``.
+
+    Terms are counted within their passage's row, so they are never shuffled.
+    """
 
     def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
+        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
 
-    spelled = F.replace(F.lower("passage"), F.lit("licence"), F.lit("license"))
-    terms = _let(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)
-    occurrences = passages.select("key", F.explode(terms).alias("term")).dropna()
-    return occurrences.groupBy("key", "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    def counted(terms: Column) -> Column:
+        def frequency(last: Column, before: Column) -> Column:
+            return F.struct(terms[last].alias("term"), (1 + F.log(last - F.coalesce(before, F.lit(-1)))).alias("tf"))
 
+        ends = F.transform(terms, lambda term, at: F.when(term != F.coalesce(F.get(terms, at + 1), F.lit("")), at))
+        return _let(
+            F.filter(ends, lambda at: at.isNotNull()),
+            lambda lasts: F.transform(lasts, lambda last, at: frequency(last, F.get(lasts, at - 1))),
+        )
+
+    return passages.select("key", F.inline(_let(F.sort_array(_let(_words(F.col("passage")), with_pairs)), counted)))
 
-def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The best ``match`` of each distinct passage that has one, as a struct that sorts the better match first.
+
+def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]], licenses: int) -> Staged:
+    """Each template's terms, with their ``idf``, weight in its ``unit`` vector and number of ``holders``.
 
     A term's inverse document frequency is taken over the licences, so it measures how well the term tells them
-    apart and a file's verdict never depends on other files. Terms of no template count as rare ones.
+    apart and a file's verdict never depends on other files.
     """
     rows = (F.struct(F.lit(name).alias("license"), F.lit(text).alias("passage")) for name, text in templates)
-    wordings = passages.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.array(*rows)).alias("key", "row"))
-    wordings, licenses = wordings.select("key", "row.*"), len(dict(templates))
-    terms = _term_frequencies(wordings).join(wordings.select("key", "license"), "key")
-    rarity = stage(terms.groupBy("term").agg(F.log(1 + licenses / F.count_distinct("license")).alias("idf")))
-    known = terms.join(rarity.frame, "term").selectExpr(
-        "term", "key AS template", "license", "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY key)) AS unit"
+    wordings = spark.range(0, 1, 1, 1).select(F.posexplode(F.array(*rows)).alias("key", "row"))
+    wordings = checkpoint(wordings.select("key", "row.*"))
+    terms = _term_frequencies(wordings).join(F.broadcast(wordings.select("key", "license")), "key")
+    rated = terms.withColumns(
+        {
+            "idf": F.log(1 + licenses / F.size(F.collect_set("license").over(Window.partitionBy("term")))),
+            "holders": F.count("*").over(Window.partitionBy("term")),
+        }
     )
+    norms = rated.groupBy("key").agg(F.expr("sqrt(sum(pow(tf * idf, 2))) AS norm"))
+    scaled = rated.join(F.broadcast(norms), "key")
+    return stage(scaled.selectExpr("term", "key AS template", "license", "idf", "holders", "tf * idf / norm AS unit"))
+
+
+def _matched(found: DataFrame, known: Staged, rarest: float, min_similarity: float) -> DataFrame:
+    """The rows whose ``passage`` resembles a template, with the best ``match`` in its place."""
+    passages = work_table(found.withColumn("key", F.unhex(F.md5("passage"))), "license-passages")
+    matches = _best_templates(passages.select("key", "passage").dropDuplicates(["key"]), known, rarest, min_similarity)
+    return lookup(passages.drop("passage"), matches, ["key"], "inner").drop("key")
 
-    weight = F.col("tf") * F.coalesce("idf", F.log(F.lit(1.0 + licenses)))
-    vectors = checkpoint(lookup(_term_frequencies(passages), rarity, ["term"]).withColumn("weight", weight))
-    norms = vectors.groupBy("key").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    products = lookup(vectors, known, ["term"], "inner").groupBy("key", "template", "license")
-    cosines = products.agg(F.expr("sum(weight * unit) AS product")).join(norms, "key")
-    similarity = F.round(F.col("product") / F.col("norm"), 9)
+
+def _best_templates(passages: DataFrame, known: Staged, rarest: float, min_similarity: float) -> DataFrame:
+    """The best ``match`` of each distinct passage that has one, as a struct that sorts the better match first.
+
+    Terms of no template count as the ``rarest``.
+    """
+    weight = F.col("tf") * F.coalesce("idf", F.lit(rarest))
+    # A term has a row for each template that holds it, and these rows share its part of the squared norm.
+    part = weight * weight / F.coalesce("holders", F.lit(1))
+    by_template = lookup(_term_frequencies(passages), known, ["term"]).groupBy("key", "template", "license")
+    products = by_template.agg(F.sum(weight * F.col("unit")).alias("product"), F.sum(part).alias("part"))
+    norm, similarity = F.sqrt(F.sum("part").over(Window.partitionBy("key"))), F.col("similarity")
+    cosines = products.withColumn("similarity", F.round(F.col("product") / norm, _DIGITS))
     match = F.struct((F.col("license") == PROPRIETARY).alias("reserved"), (1 - similarity).alias("distance"), "license")
     return cosines.where(similarity >= min_similarity).groupBy("key").agg(F.min(match).alias("match"))
 

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -69,6 +70,40 @@ def test_similarity_is_the_tf_idf_cosine(spark):
     assert by_id(scanned, "license", "similarity") == {1: ("A", pytest.approx(cosine))}
 
 
+def test_notices_need_no_legal_keyword(spark):
+    notices = {
+        "Released under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+    }
+    rows = [(at, f"r/{at}.txt", f"{prose(at, 200)}\n{text}\n{prose(9, 200)}") for at, text in enumerate(notices)]
+    scanned = scan_licenses(table(spark, [*rows, (-1, "r/LICENSE", wording("MIT"))], FILES))
+    assert by_id(scanned, "license") == {-1: "MIT", **dict(enumerate(notices.values()))}
+
+
+def test_no_text_that_reaches_the_threshold_is_skipped(spark):
+    # The templates and texts are made up for the test.
+    templates, rng = [("A", "alpha alpha alpha beta"), ("B", "gamma beta")], random.Random(1)
+    texts = [" ".join(rng.choices("alpha alpha beta gamma u v w x y".split(), k=1 + at % 12)) for at in range(600)]
+
+    def terms(text):
+        words = text.split()
+        return Counter([*words, *zip(words, words[1:])])
+
+    def vector(text):
+        holders = {term: sum(term in terms(other) for _, other in templates) or 1 for term in terms(text)}
+        weights = {term: (1 + math.log(n)) * math.log(1 + 2 / holders[term]) for term, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def best(text):
+        return max(sum(x * vector(other).get(term, 0) for term, x in vector(text).items()) for _, other in templates)
+
+    scanned = scan_licenses(table(spark, [(at, "f", text) for at, text in enumerate(texts)], FILES), templates)
+    expected = {at: best(text) for at, text in enumerate(texts) if round(best(text), 9) >= 0.5}
+    assert by_id(scanned.where("origin = 'notice'"), "similarity") == pytest.approx(expected)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_odd_rows_below_a_root_licence_without_broadcasts(spark):
     rows = [(key, "d/" * 50 + "f", text) for key, text in ODD_ROWS] + [(0, "LICENSE", wording("MIT"))]
