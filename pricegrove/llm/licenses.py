@@ -18,6 +18,8 @@ from pricegrove.operators.staging import Staged, checkpoint, stage
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][\w-]+)?(\.(txt|md|rst))?$"
 
 _LINE_END = r"\r\n?|\n"
+_COMMENT_MARKER = r"^(//|--|\.\.|[#*;%!>]|(?i:rem|dnl)\b)?"
+_COMMENT_BRACKETS = {"/*": "*/", "<!--": "-->", "(*": "*)", "{-": "-}", "=begin": "=end", '"""': '"""', "'''": "'''"}
 
 # The square of the damped frequency 1 + ln(n) is at most n times this.
 _MOST_PER_OCCURRENCE = 4 / math.e
@@ -38,10 +40,13 @@ def scan_licenses(
     the file's own text reaches ``min_similarity``, ``inherited`` if a licence file in one of its directories does,
     and otherwise ``none``, with null in the other columns. ``declared_in`` is the id of the deciding file.
 
-    Of several matches in a file or a directory, a granted licence beats a bare reservation of rights; then the
-    higher similarity wins, then the first name and the smaller id. Paths are separated by slashes. A file with a
-    null path neither inherits nor passes anything on, and a null text declares nothing. Rows without an id are
-    left out, and rows that share an id are one file with the greatest of their texts.
+    Of several matches in a file or a directory, a granted licence beats a bare reservation of rights. Where matching
+    passages overlap, only the longest counts, so an extract never outranks the text that it is part of. Then the
+    higher similarity wins, then the first name and the smaller id.
+
+    Paths are separated by slashes. A file with a null path neither inherits nor passes anything on, and a null text
+    declares nothing. Rows without an id are left out, and rows that share an id are one file with the greatest of
+    their texts.
     """
     docs = documents(files, id_column, text_column, path=path_column).withColumns(
         {
@@ -52,7 +57,7 @@ def scan_licenses(
     licenses = len(dict(templates))
     known, rarest = _template_terms(files.sparkSession, templates, licenses), math.log(1 + licenses)
     matched = _matched(_passages(docs, known, rarest, min_similarity), known, rarest, min_similarity)
-    declared = matched.groupBy("doc_id").agg(F.min(F.struct("match.*", "doc_id")).alias("own"))
+    declared = _fullest(matched).groupBy("doc_id").agg(F.min(F.struct("match.*", "doc_id")).alias("own"))
     tree = checkpoint(docs.drop("text").join(broadcast_if_small(declared), "doc_id", "left"))
 
     verdict = F.coalesce("own", "inherited")
@@ -91,8 +96,8 @@ def _passages(docs: DataFrame, known: Staged, rarest: float, min_similarity: flo
 def _spans(lines: Column) -> Column:
     """The stretches of lines that are compared, each as its first line and its length packed into one number.
 
-    These are each line, alone and with the next; each run of lines that are mostly in the templates' words, which
-    sets a notice apart from the text around it; and the whole text.
+    These are each line, alone and with the next; each comment block and paragraph; each run of lines that are mostly
+    in the templates' words, which sets an unmarked notice apart from the text around it; and the whole text.
     """
     count = F.size(lines)
     places = F.sequence(F.lit(0), count - 1)
@@ -107,10 +112,21 @@ def _spans(lines: Column) -> Column:
     def runs(kinds: Column) -> Column:
         return _let(kinds, lambda kind: blocks(lambda at: kind[at] != kind[at - 1]))
 
+    def by_layout(written: Column) -> Column:
+        def at_bracket(at: Column) -> Column:
+            opens = F.exists(F.lit(list(_COMMENT_BRACKETS)), lambda mark: written[at].startswith(mark))
+            closed = F.exists(F.lit(list(_COMMENT_BRACKETS.values())), lambda mark: written[at - 1].endswith(mark))
+            return opens | closed
+
+        markers = F.transform(written, lambda line: F.regexp_extract(line, _COMMENT_MARKER, 0))
+        paragraphs = F.zip_with(markers, lines, lambda marker, line: F.struct(marker, F.size(line["words"]) > 0))
+        return F.concat(blocks(at_bracket), runs(markers), runs(paragraphs))
+
     return F.array_distinct(
         F.concat(
             F.transform(places, lambda at: span(at, at + 1)),
             F.transform(places, lambda at: span(at, at + 2)),
+            _let(F.transform(F.split("text", _LINE_END), lambda line: F.btrim(line, F.lit(" \t"))), by_layout),
             runs(F.transform(lines, lambda line: 2 * F.size(line["foreign"]) <= F.size(line["words"]))),
             F.array(span(F.lit(0), count)),
         )
@@ -229,6 +245,17 @@ def _best_templates(passages: DataFrame, known: Staged, rarest: float, min_simil
     return cosines.where(similarity >= min_similarity).groupBy("key").agg(F.min(match).alias("match"))
 
 
+def _fullest(matched: DataFrame) -> DataFrame:
+    """Of a file's overlapping matches, those of the most lines. Grants and reservations are taken separately."""
+    matched, kind = matched.withColumn("reserved", F.col("match.reserved")), ["doc_id", "reserved"]
+    in_order = Window.partitionBy(*kind).orderBy("first", "length")
+    reached = F.max(F.col("first") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = matched.withColumn("apart", F.col("first") >= reached)
+    numbered = marked.withColumn("notice", F.count_if("apart").over(in_order))
+    longest = F.max("length").over(Window.partitionBy(*kind, "notice"))
+    return numbered.withColumn("longest", longest).where("length = longest").select("doc_id", "match")
+
+
 def _inherited(tree: DataFrame) -> DataFrame:
     """For each directory, the verdict on the licence file in the deepest of its ancestors, itself included."""
     licensed = tree.where("is_license_file AND own IS NOT NULL").groupBy(F.col("directory").alias("ancestor"))

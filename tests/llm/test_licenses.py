@@ -12,6 +12,35 @@ from tests.llm.support import ODD_ROWS, by_id, prose, table, texts_by_id
 
 FILES = "doc_id long, path string, text string"
 
+BERKELEY = """\
+Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.
+"""
+
 
 def wording(name):
     return max((text for spdx, text in TEMPLATES if spdx == name), key=len)
@@ -82,6 +111,16 @@ def test_notices_need_no_legal_keyword(spark):
     assert by_id(scanned, "license") == {-1: "MIT", **dict(enumerate(notices.values()))}
 
 
+def test_an_extract_never_outranks_the_header_that_it_is_part_of(spark):
+    code = "\n".join(prose(at, 8) for at in range(200))
+    headers = [BERKELEY, textwrap.indent(BERKELEY, "# ", lambda line: True), f"/*\n{BERKELEY}*/\n"]
+    rows = [(at, "f.c", header + code) for at, header in enumerate(headers)]
+    rows += [(3, "r/LICENSE", BERKELEY), (4, "r/f.c", code), (5, "f.c", f"{code}\n{BERKELEY}".replace("\n", "\r\n"))]
+    two_clauses = re.sub(r"(?s)3\. Neither.*?permission\.\n", "", BERKELEY)
+    scanned = scan_licenses(table(spark, [*rows, (6, "f.c", two_clauses + code)], FILES))
+    assert by_id(scanned, "license") == dict.fromkeys(range(6), "BSD-3-Clause") | {6: "BSD-2-Clause"}
+
+
 def test_no_text_that_reaches_the_threshold_is_skipped(spark):
     # The templates and texts are made up for the test.
     templates, rng = [("A", "alpha alpha alpha beta"), ("B", "gamma beta")], random.Random(1)
