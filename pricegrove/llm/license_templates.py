@@ -1,5 +1,8 @@
 """The wordings by which common licences are recognised."""
 
+import re
+from importlib.resources import files
+
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
@@ -96,8 +99,82 @@ _WORDINGS = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+# What sets a licence apart from its nearest relative, as patterns in the relative's text and their replacements.
+# Without these, the full text of a stricter licence would be taken for that of the relative.
+_NON_COMMERCIAL = {
+    r"Attribution(?=(-\w+)? 4\.0 International)": "Attribution-NonCommercial",
+    r"BY-SA": "BY-NC-SA",
+    r"Attribution and ShareAlike": "Attribution, NonCommercial, and ShareAlike",
+    r"(?=\b\w\. Share means)": (
+        "NonCommercial means not primarily intended for or directed towards commercial advantage or monetary "
+        "compensation. For purposes of this Public License, the exchange of the Licensed Material for other material "
+        "subject to Copyright and Similar Rights by digital file-sharing or similar means is NonCommercial provided "
+        "there is no payment of monetary compensation in connection with the exchange. "
+    ),
+    r"in whole or in part(?=; and)|reproduce, and Share Adapted Material|contents of the database(?=;)": (
+        r"\g<0> for NonCommercial purposes only"
+    ),
+    r"to collect such royalties": (
+        r"\g<0>, including when the Licensed Material is used other than for NonCommercial purposes"
+    ),
+}
+_NO_DERIVATIVES = {
+    r"(?= 4\.0 International)": "-NoDerivatives",
+    r"b\. Adapter's License means.*?Public License\. | \(including in modified form\)": "",
+    r"produce, reproduce, and Share": "produce and reproduce, but not Share,",
+    r"4\. If You Share Adapted Material You produce.*?Public License\.": (
+        "For the avoidance of doubt, You do not have permission under this Public License to Share Adapted Material."
+    ),
+    r"contents of the database[\w ]*(?=;)": r"\g<0>, provided You do not Share Adapted Material",
+}
+_AFFERO = {
+    r"(?i)GNU (?=General Public License)": "GNU Affero ",
+    r"29 June 2007": "19 November 2007",
+    r"software and other kinds of works": (
+        r"\g<0>, specifically designed to ensure cooperation with the community in the case of network server software"
+    ),
+    r"To protect your rights.*?(?=The precise terms)": (
+        "Developers that use our General Public Licenses protect your rights with two steps: (1) assert copyright on "
+        "the software, and (2) offer you this License which gives you legal permission to copy, distribute and/or "
+        "modify the software. The GNU Affero General Public License is designed specifically to ensure that, in such "
+        "cases, the modified source code becomes available to the community. It requires the operator of a network "
+        "server to provide the source code of the modified version running there to the users of that server. "
+    ),
+    r"13\. Use with the GNU Affero General Public License\.": (
+        "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other "
+        "provision of this License, if you modify the Program, your modified version must prominently offer all "
+        "users interacting with it remotely through a computer network (if your version supports such interaction) "
+        "an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding "
+        "Source from a network server at no charge, through some standard or customary means of facilitating copying "
+        "of software."
+    ),
+    r" The GNU Affero General Public License does not permit incorporating.*": "",
+}
+
+
+def _full_text(spdx: str, *changes: dict[str, str]) -> str:
+    text = files("pricegrove.llm").joinpath("license_texts", f"{spdx}.txt").read_text(encoding="utf-8")
+    for change in changes:
+        for pattern, replacement in change.items():
+            text = re.sub(pattern, replacement, " ".join(text.split()))
+    return text
+
+
+_PUBLISHED = "Apache-2.0 MPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0".split()
+
+# The long licences in full. Those made from a relative's text serve for matching, and are not true to the letter.
+FULL_TEXTS = {
+    **{spdx: _full_text(spdx) for spdx in _PUBLISHED},
+    "AGPL-3.0": _full_text("GPL-3.0", _AFFERO),
+    "CC-BY-ND-4.0": _full_text("CC-BY-4.0", _NO_DERIVATIVES),
+    "CC-BY-NC-4.0": _full_text("CC-BY-4.0", _NON_COMMERCIAL),
+    "CC-BY-NC-SA-4.0": _full_text("CC-BY-SA-4.0", _NON_COMMERCIAL),
+    "CC-BY-NC-ND-4.0": _full_text("CC-BY-4.0", _NON_COMMERCIAL, _NO_DERIVATIVES),
+}
+
 TEMPLATES = (
     *_WORDINGS,
+    *FULL_TEXTS.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_WORDINGS)),
     (PROPRIETARY, "All rights reserved."),
 )

@@ -54,10 +54,7 @@ def scan_licenses(
             "directory": F.expr("array_remove(split(regexp_replace(path, '(^|/)[^/]*$', ''), '/'), '')"),
         }
     )
-    licenses = len(dict(templates))
-    known, rarest = _template_terms(files.sparkSession, templates, licenses), math.log(1 + licenses)
-    matched = _matched(_passages(docs, known, rarest, min_similarity), known, rarest, min_similarity)
-    declared = _fullest(matched).groupBy("doc_id").agg(F.min(F.struct("match.*", "doc_id")).alias("own"))
+    declared = _declared(docs, templates, min_similarity)
     tree = checkpoint(docs.drop("text").join(broadcast_if_small(declared), "doc_id", "left"))
 
     verdict = F.coalesce("own", "inherited")
@@ -76,6 +73,23 @@ def scan_licenses(
     )
 
 
+def _declared(docs: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The best match, as ``own``, of each file that has one.
+
+    Licence files are first compared whole. No passage could outrank a grant found that way, so only the other
+    files are cut into passages.
+    """
+    licenses = len(dict(templates))
+    known, rarest = _template_terms(docs.sparkSession, templates, licenses), math.log(1 + licenses)
+    license_files = docs.where("is_license_file")
+    whole = _matched(license_files.selectExpr("doc_id", "text AS passage"), known, rarest, min_similarity)
+    granted = stage(whole.where("NOT match.reserved"))
+    others = docs.where("NOT is_license_file").union(license_files.join(broadcast_if_small(granted), "doc_id", "anti"))
+    in_part = _matched(_passages(others, known, rarest, min_similarity), known, rarest, min_similarity)
+    matched = granted.frame.unionByName(_fullest(in_part))
+    return matched.groupBy("doc_id").agg(F.min(F.struct("match.*", "doc_id")).alias("own"))
+
+
 def _passages(docs: DataFrame, known: Staged, rarest: float, min_similarity: float) -> DataFrame:
     """Every ``passage`` that could reach ``min_similarity``, with its ``first`` line and its ``length`` in lines."""
 
@@ -83,7 +97,8 @@ def _passages(docs: DataFrame, known: Staged, rarest: float, min_similarity: flo
         def of_span(span: Column) -> Column:
             first, length = F.shiftright(span, 32).cast("int"), span.bitwiseAND((1 << 32) - 1).cast("int")
             chosen = F.slice(lines, first + 1, length)
-            passage = F.array_join(F.flatten(chosen["words"]), " ")
+            # Any "mit" that is left names the licence, and in capitals it still does when the passage is read again.
+            passage = F.replace(F.array_join(F.flatten(chosen["words"]), " "), F.lit("mit"), F.lit("MIT"))
             found = F.struct(first.alias("first"), length.alias("length"), passage.alias("passage"))
             return F.when(_can_reach(chosen, min_similarity), found)
 
@@ -174,7 +189,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    """The lower-case words. "Mit" and "mit" are the German for "with", not MIT, unless a licence is spoken of."""
+    meant = F.when(F.lower(text).contains("licen"), text).otherwise(F.regexp_replace(text, r"\b[Mm]it\b", "with"))
+    spelled = F.replace(F.lower(meant), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from pricegrove.llm.license_templates import PROPRIETARY, TEMPLATES
+from pricegrove.llm.license_templates import FULL_TEXTS, PROPRIETARY, TEMPLATES
 from pricegrove.llm.licenses import scan_licenses
 from tests.llm.support import ODD_ROWS, by_id, prose, table, texts_by_id
 
@@ -43,7 +43,7 @@ SUCH DAMAGE.
 
 
 def wording(name):
-    return max((text for spdx, text in TEMPLATES if spdx == name), key=len)
+    return max((text for spdx, text in TEMPLATES if spdx == name and text != FULL_TEXTS.get(name)), key=len)
 
 
 def test_notices_are_recognised_wherever_they_stand(spark):
@@ -111,6 +111,12 @@ def test_notices_need_no_legal_keyword(spark):
     assert by_id(scanned, "license") == {-1: "MIT", **dict(enumerate(notices.values()))}
 
 
+def test_a_german_preposition_is_no_licence(spark):
+    texts = {"Mit.": None, "mit mit": None, "MIT": "MIT", "licensed under the mit licence": "MIT"}
+    scanned = scan_licenses(table(spark, [(at, "f", text) for at, text in enumerate(texts)], FILES))
+    assert by_id(scanned, "license") == dict(enumerate(texts.values()))
+
+
 def test_an_extract_never_outranks_the_header_that_it_is_part_of(spark):
     code = "\n".join(prose(at, 8) for at in range(200))
     headers = [BERKELEY, textwrap.indent(BERKELEY, "# ", lambda line: True), f"/*\n{BERKELEY}*/\n"]
@@ -121,6 +127,22 @@ def test_an_extract_never_outranks_the_header_that_it_is_part_of(spark):
     assert by_id(scanned, "license") == dict.fromkeys(range(6), "BSD-3-Clause") | {6: "BSD-2-Clause"}
 
 
+def test_full_licence_texts_are_matched_whole_and_passed_on(spark):
+    rows, expected = [], {}
+    for name, text in FULL_TEXTS.items():
+        assert len(text) > 5000
+        # The copyright holder is made up for the test.
+        text = f"Copyright 2020 Example Ltd.\nAll rights reserved.\n\n{textwrap.fill(text)}"
+        for path, content, origin in [
+            ("LICENSE", text, "license_file"),
+            ("src/a.py", "pass", "inherited"),
+            ("src/b.py", textwrap.indent(text, "# ") + "\npass", "notice"),
+        ]:
+            expected[len(rows)] = (name, origin, pytest.approx(1, abs=0.02))
+            rows.append((len(rows), f"{name}/{path}", content))
+    assert by_id(scan_licenses(table(spark, rows, FILES)), "license", "origin", "similarity") == expected
+
+
 def test_no_text_that_reaches_the_threshold_is_skipped(spark):
     # The templates and texts are made up for the test.
     templates, rng = [("A", "alpha alpha alpha beta"), ("B", "gamma beta")], random.Random(1)
