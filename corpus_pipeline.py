@@ -22,9 +22,6 @@ from pricegrove.llm.queries import read_table, token_round_trip
 from pricegrove.session import new_work_folder
 from pricegrove.sources.files import matching_paths, write_table
 
-# The share of its input's tokens that the mixture keeps. Nothing is repeated, so evening out means leaving out.
-MIXTURE_BUDGET = 0.7
-
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, mostly repeat themselves, or are probably junk by the rules' votes."""
@@ -43,8 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger languages, so that the smaller ones get more weight without any repeats."""
-    mixture = mix_domains(docs, labelled=docs, domain_column="lang", budget=MIXTURE_BUDGET, max_rate=1.0)
+    """Thin out the larger languages just enough for the smaller ones to get their weight without any repeats."""
+    mixture = mix_domains(docs, labelled=docs, domain_column="lang", budget=None, max_rate=1.0)
     return without(docs, mixture.rates.where("copies = 0"))
 
 

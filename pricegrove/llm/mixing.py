@@ -40,7 +40,7 @@ def mix_domains(
     domain_column: str = "domain",
     weights: Mapping[str, float] | None = None,
     exponent: float = 0.7,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     token_counts: DataFrame | None = None,
     examples_per_domain: int = 1000,
@@ -55,6 +55,7 @@ def mix_domains(
     ``examples_per_domain`` of its rows for each domain. Without ``weights``, each domain is weighted by its size to
     the power of ``exponent``; a domain that ``weights`` omits gets none. Tokens are words, unless ``token_counts``
     gives ``n_tokens`` by ``doc_id``. Targets that ``max_rate`` puts out of reach are met as closely as possible.
+    A ``budget`` of None is the largest that asks no domain for more than ``max_rate`` times its tokens.
 
     The rates hold ``doc_id``, ``n_tokens``, the map ``posterior``, the likeliest ``domain`` (the first by name on a
     tie), ``rate`` and ``copies``: the rate rounded up or down by a seeded hash of the id, right on average.
@@ -63,7 +64,7 @@ def mix_domains(
     documents are in the domain ``unknown``. Rows without an id are left out, and rows that share an id are one
     document with the greatest of their texts.
     """
-    if budget <= 0 or max_rate <= 0:
+    if (budget is not None and budget <= 0) or max_rate <= 0:
         raise ValueError("The budget and the highest rate must be positive.")
     examples = documents(labelled, id_column, text_column, domain=domain_column)
     domains, classifier = _fit_classifier(sample_per_label(examples, "domain", examples_per_domain))
@@ -75,6 +76,8 @@ def mix_domains(
 
     available = _domain_totals(members.withColumn("rate", F.lit(1.0)), len(domains))
     shares = [size**exponent for size in available] if weights is None else _ordered(weights, domains)
+    if budget is None:
+        budget = max_rate * _budget_without_repeats(available, shares)
     targets = [budget * sum(available) * share / (sum(shares) or 1) for share in shares]
     start = members.withColumn("rate", F.lit(float(min(budget, max_rate))))
     rated, expected = _fit_rates(start, available, targets, max_rate, tolerance)
@@ -111,6 +114,12 @@ def _ordered(weights: Mapping[str, float], domains: list[str]) -> list[float]:
     return [weights.get(domain, 0.0) for domain in domains]
 
 
+def _budget_without_repeats(available: list[float], shares: list[float]) -> float:
+    """The least ratio of a domain's available share to its target share. No budget helps a domain without tokens."""
+    ratios = (size / sum(available) * sum(shares) / share for size, share in zip(available, shares) if size and share)
+    return min(ratios, default=1.0)
+
+
 def _bucket(word: str) -> Column:
     return F.when(F.col(word).isNotNull(), F.hash(word).bitwiseAND(WORD_BUCKETS - 1))
 

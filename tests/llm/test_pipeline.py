@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,25 @@ def test_stages_take_odd_rows_and_empty_tables(spark, small_dir, name, rows):
         assert {key: text or "" for key, text in by_id(result, "text").items()}.items() <= texts_by_id(rows).items()
 
 
+def mixed_languages(spark, small_dir, sizes):
+    # The texts are made up for the test: each language has a hundred words of its own.
+    languages = [lang for lang, size in sizes.items() for _ in range(size)]
+    rows = [(key, " ".join(f"{lang}{at}" for at in range(100)), lang) for key, lang in enumerate(languages)]
+    mixed = corpus_pipeline.mix_languages(spark, table(spark, rows, SCHEMA), small_dir)
+    return Counter(by_id(mixed, "lang").values())
+
+
+@pytest.mark.parametrize("sizes", [{"en": 100}, {"en": 50, "de": 50}, {None: 100}], ids=["one", "even", "unlabelled"])
+def test_mixing_keeps_all_of_a_corpus_that_meets_its_weights(spark, small_dir, sizes):
+    assert mixed_languages(spark, small_dir, sizes) == sizes
+
+
+def test_mixing_brings_a_small_language_to_its_weight(spark, small_dir):
+    kept = mixed_languages(spark, small_dir, {"en": 3800, "de": 200})
+    assert kept["de"] / kept.total() == pytest.approx(5**0.7 / (5**0.7 + 95**0.7), abs=0.005)
+    assert kept["de"] == 200
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_path, monkeypatch):
     applied = []
 
