@@ -1,14 +1,29 @@
 """CSV files as a table of numbered lines. Large files are read block by block in parallel."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricegrove.functions.cells import ends_inside_quotes
+from pricegrove.models.arrays import numbers
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.ranking import number_rows
 from pricegrove.operators.staging import checkpoint
+from pricegrove.session import new_work_folder
+from pricegrove.sources.files import write_table
 
 _BLOCK = ["file", "block"]
+# Outside and inside quotes.
+_STATES = (0, 1)
+_PIECE_SCHEMA = """
+    file string, block bigint, end int, line_text string,
+    before_0 boolean, after_0 boolean, start_0 int, before_1 boolean, after_1 boolean, start_1 int
+"""
 
 
 def read_lines(spark: SparkSession, path: str, count_files: bool = False) -> DataFrame:
@@ -30,24 +45,86 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     A record has the number of its first line. Whether a block begins inside quotes depends on all blocks before
     it, so each is scanned under both assumptions, and a scan over the blocks' outcomes then picks the right one.
-    """
-    lines, files = _numbered_lines(spark.read.text(path, lineSep="\n"))
-    text, in_block = F.col("line_text"), Window.partitionBy(*_BLOCK).orderBy("line_no")
-    effects = F.array(ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))).cast("array<int>")
-    starts = (F.max(F.when(F.col("before")[state] == 0, F.col("line_no"))).over(in_block) for state in (0, 1))
-    scanned = checkpoint(_scan(lines.withColumn("effect", effects), in_block).withColumn("start", F.array(*starts)))
 
+    The text is stored once, compressed, in pieces that end wherever a record may. Only records of several pieces,
+    such as those that cross the border of a block, are shuffled.
+    """
+    text = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        *_block_columns(),
+        text.alias("line_text"),
+        ends_inside_quotes(text).alias("opens"),
+        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("stays_open"),
+    )
+    pieces = write_table(lines.mapInArrow(_pieces, _PIECE_SCHEMA), new_work_folder(spark, "csv-pieces"))
+    blocks = checkpoint(
+        pieces.groupBy(*_BLOCK).agg(
+            F.max("end").alias("lines"),
+            F.array(*(F.max_by(f"after_{state}", "end") for state in _STATES)).cast("array<int>").alias("effect"),
+            *(F.max(f"start_{state}").alias(f"start_{state}") for state in _STATES),
+        )
+    )
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = scanned.groupBy(*_BLOCK).agg(
-        F.array(*(F.max_by(F.get("effect", F.col("before")[state]), "line_no") for state in (0, 1))).alias("effect"),
-        F.array(*(F.max(F.col("start")[state]) for state in (0, 1))).alias("start"),
+    start = F.col("shift") + _by_state("start")
+    openings = (
+        _scan(blocks, in_file)
+        .withColumns({"state": F.col("before")[0], "shift": F.sum("lines").over(in_file) - F.col("lines")})
+        .withColumn("carried", F.max(start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+        .join(_numbered_files(blocks), "file")
+        .select(*_BLOCK, "file_id", "state", "shift", "carried")
     )
-    carried = F.max(F.get("start", "state")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    openings = _scan(blocks, in_file).withColumn("state", F.col("before")[0]).withColumn("carried", carried)
-    pieces = lookup(scanned, openings.join(files, "file").select(*_BLOCK, "file_id", "state", "carried"), _BLOCK)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text, "\n")
-    records = pieces.groupBy("file_id", F.coalesce(F.get("start", "state"), "carried").alias("first_line"))
-    return records.agg(F.regexp_replace(joined, r"\r\z", "")).toDF("file_id", "line_no", "line_text")
+    placed = lookup(pieces, openings, _BLOCK).withColumn("line_no", F.coalesce(start, "carried").cast("int"))
+    is_part, key = _by_state("before") | _by_state("after"), ["file_id", "line_no"]
+    parts = F.collect_list(F.struct(F.col("shift") + F.col("end"), "line_text"))
+    joined = placed.where(is_part).groupBy(key).agg(F.array_join(F.sort_array(parts).line_text, "\n"))
+    records = placed.where(~is_part).select(*key, "line_text").union(joined)
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines that belong to one record in whichever state their block begins.
+
+    Lines are counted within the block, and ``end`` is the one after the piece. For either first state, a piece has the
+    states ``before`` and ``after`` it and the ``start`` of its record, which is null if an earlier block holds that.
+    """
+    for (file, block), runs in groupby(_runs(batches), lambda run: [run[name][0].as_py() for name in _BLOCK]):
+        seen, state, last_start = 0, np.array([[False], [True]]), np.array([[-1], [-1]])
+        for run in runs:
+            after = _states_after(numbers(run["opens"]), numbers(run["stays_open"]), state)
+            before = np.hstack([state, after[:, :-1]])
+            start = np.maximum.accumulate(np.where(before, last_start, seen + np.arange(len(run))), axis=1)
+            bounds = np.flatnonzero(np.r_[True, ~before[:, 1:].all(axis=0), True]).astype(np.int32)
+            first, end = bounds[:-1], bounds[1:]
+            columns = {
+                "file": pa.repeat(file, len(end)),
+                "block": pa.repeat(block, len(end)),
+                "end": seen + end,
+                "line_text": pc.binary_join(pa.ListArray.from_arrays(bounds, run["line_text"]), "\n"),
+            }
+            for at in _STATES:
+                columns[f"before_{at}"], columns[f"after_{at}"] = before[at, first], after[at, end - 1]
+                columns[f"start_{at}"] = pa.array(start[at, first], pa.int32(), mask=start[at, first] < 0)
+            yield pa.record_batch(columns)
+            seen, state, last_start = seen + len(run), after[:, -1:], start[:, -1:]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of lines wherever another block begins."""
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK))
+        for first, end in pairwise([0, *np.flatnonzero(numbers(changes)) + 1, len(batch)]):
+            yield batch[first:end]
+
+
+def _states_after(opens: np.ndarray, stays_open: np.ndarray, first_states: np.ndarray) -> np.ndarray:
+    """Whether each line ends inside quotes, in a row for each first state, by the rule of ``_scan``."""
+    flips = np.cumsum(opens & ~stays_open)
+    fixed = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
+    return (np.where(fixed >= 0, (opens + flips)[fixed], first_states) + flips) % 2 == 1
+
+
+def _by_state(name: str) -> Column:
+    return F.when(F.col("state") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
 
 
 def _scan(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -67,8 +144,7 @@ def _numbered_lines(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines with their ``file``, ``block`` and ``line_no``, and each file's place in path order as ``file_id``."""
     lines = checkpoint(
         texts.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
+            *_block_columns(),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
@@ -77,4 +153,12 @@ def _numbered_lines(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
     shifted = lookup(lines, blocks.select(*_BLOCK, (lines_before - F.col("first")).alias("shift")), _BLOCK)
     numbered = shifted.select(*_BLOCK, (F.col("position") + F.col("shift")).cast("int").alias("line_no"), "line_text")
-    return numbered, number_rows(blocks.select("file").distinct(), [], ["file"], "file_id")
+    return numbered, _numbered_files(blocks)
+
+
+def _numbered_files(blocks: DataFrame) -> DataFrame:
+    return number_rows(blocks.select("file").distinct(), [], ["file"], "file_id")
+
+
+def _block_columns() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]

@@ -87,12 +87,12 @@ def read_any_csv(spark: SparkSession, path: str, key: str = "row_id") -> DataFra
 
     Quoted cells may hold line breaks.
     """
-    return records.with_row_ids(records.inferred_table(checkpoint(read_records(spark, path))).drop(key), key)
+    return records.with_row_ids(records.inferred_table(read_records(spark, path)).drop(key), key)
 
 
 def read_declared_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The sound records of any headed CSV files in a declared schema. Quoted cells may hold line breaks."""
-    return records.declared_table(checkpoint(read_records(spark, path)), StructType.fromDDL(schema))
+    return records.declared_table(read_records(spark, path), StructType.fromDDL(schema))
 
 
 def read_optional_listings(spark: SparkSession, path: str | None, file_format: str = "parquet") -> DataFrame | None:

@@ -17,7 +17,7 @@ from pricegrove.schema import LINE_SCHEMA
 from pricegrove.sources.csv_files import read_lines, read_records
 from pricegrove.sources.tables import read_ads, read_any_csv, read_declared_csv, read_listings, read_optional_listings
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 
 def test_lines_of_a_file_that_is_read_in_blocks_keep_their_numbers(spark, tmp_path):
@@ -170,3 +170,12 @@ def test_an_upsert_can_be_repeated_and_rewrites_only_its_months(spark, odd, tmp_
     store.upsert(second_run)
     assert_same_rows(store.quotes(), upserted)
     assert len(store.folder.commits()) == 2
+
+
+def test_records_within_a_block_are_not_shuffled_and_keep_their_line_numbers(spark, tmp_path):
+    records = [f'{number},"first\n\n""third"", still\nfourth"' for number in range(6000)]
+    (tmp_path / "notes.csv").write_text("\n".join(["id,notes", *records]))
+    with shuffled_rows(spark) as written:
+        read = read_records(spark, str(tmp_path)).collect()
+    assert_same_rows(read, [(1, 0, "id,notes"), *((1, 1 + 4 * at, text) for at, text in enumerate(records))])
+    assert sum(written) < 100
