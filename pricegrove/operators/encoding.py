@@ -84,12 +84,15 @@ def with_ordered_target(rows: DataFrame, key: str, features: Sequence[str], targ
 
     A window per category would send most of the table to one task. The order is cut into slices
     instead, and each slice is handed one opening balance per category. The rows are shuffled once,
-    whatever the number of features.
+    whatever the number of features, and every range of keys has a task of its own.
     """
-    is_train = F.col("split") == TRAIN
-    sliced = _with_key_slices(stage(rows), key).withColumns(
+    spark, staged, is_train = rows.sparkSession, stage(rows), F.col("split") == TRAIN
+    # A task sorts its rows once per feature, and holds all those sorts at the same time.
+    sorted_rows = staged.rows * len(features)
+    slices = min(max(math.ceil(sorted_rows / SLICE_ROWS.of(spark)), 4 * task_slots(spark)), _MAX_KEY_SLICES)
+    sliced = _with_key_slices(staged.frame, key, slices).withColumns(
         {
-            "_slice": F.col("_slice") + F.when(is_train, 0).otherwise(_MAX_KEY_SLICES),
+            "_slice": F.col("_slice") + F.when(is_train, 0).otherwise(slices),
             "_count": is_train.cast("bigint"),
             "_sum": F.when(is_train, F.col(target)).otherwise(0.0),
         }
@@ -115,7 +118,7 @@ def with_ordered_target(rows: DataFrame, key: str, features: Sequence[str], targ
         statistics[f"{name}_stat"] = _smoothed(F.sum("_sum").over(earlier), F.sum("_count").over(earlier), prior)
     return (
         sliced.unionByName(balances, allowMissingColumns=True)
-        .repartition("_slice")
+        .repartitionById(slices, F.col("_slice"))
         .withColumns(statistics)
         .where(F.col(key).isNotNull())
         .select(*rows.columns, *statistics)
@@ -136,13 +139,11 @@ def _category_means(train: DataFrame, features: Sequence[str], targets: list[Col
     return stage(sums.select("feature", "category", F.array(*map(_reproducible, means)).alias("means"))), priors
 
 
-def _with_key_slices(rows: Staged, key: str) -> DataFrame:
+def _with_key_slices(rows: DataFrame, key: str, slices: int) -> DataFrame:
     """Add ``_slice``, which rises with the key and cuts the rows into near-equal ranges."""
-    spark = rows.frame.sparkSession
-    slices = min(max(math.ceil(rows.rows / SLICE_ROWS.of(spark)), 4 * task_slots(spark)), _MAX_KEY_SLICES)
-    cuts = rows.frame.approxQuantile(key, [cut / slices for cut in range(1, slices)], 0.25 / slices)
+    cuts = rows.approxQuantile(key, [cut / slices for cut in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=key, outputCol="_slice").transform(rows.frame)
+    sliced = Bucketizer(splits=splits, inputCol=key, outputCol="_slice").transform(rows)
     return sliced.withColumn("_slice", F.col("_slice").cast("int"))
 
 

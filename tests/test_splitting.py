@@ -9,7 +9,8 @@ from pricegrove.operators.encoding import fit_target_encoding, with_category_cod
 from pricegrove.operators.splitting import TRAIN, only, with_exact_split, with_folds, with_split
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.plans import preparation
-from tests.support import as_dict, assert_same_rows
+from pricegrove.session import SLICE_ROWS
+from tests.support import as_dict, assert_same_rows, limits
 
 
 def test_the_split_follows_from_the_key_alone(spark):
@@ -86,3 +87,12 @@ def test_encodings_without_train_rows(coloured):
 def test_unseen_categories_get_the_prior(coloured):
     encoding = fit_target_encoding(only(coloured, TRAIN).where("id > 2"), ["colour"], "price")
     assert as_dict(encoding.apply(coloured), "id", "colour") == {1: 27.5, 2: 27.5, 3: 22.5, 4: 27.5, 5: 25.0}
+
+
+def test_ordered_statistics_bound_the_rows_that_a_task_sorts_for_all_features(spark):
+    split = "if(id % 4 = 3, 'test', 'train') AS split"
+    rows = spark.range(8000).selectExpr("id", "'red' AS colour", "string(id % 3) AS trim", "double(id) AS price", split)
+    with limits(spark, {SLICE_ROWS: 400}):
+        encoded = with_ordered_target(rows, "id", ["colour", "trim"], "price")
+    sizes = encoded.rdd.glom().map(len).collect()
+    assert sum(sizes) == 8000 and 2 * max(sizes) <= 1.5 * 400
