@@ -1,29 +1,40 @@
-"""Gradient-boosted trees for squared error, by MLlib.
+"""Gradient-boosted trees for squared error.
 
 Every node takes the best of all bin edges of all features, on the residuals that all earlier trees leave. As is
 MLlib's way, the first tree counts in full and the learning rate applies from the second.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pricegrove.learning.binning import Binning, Scale, Tree
-from pricegrove.learning.mllib import Ensemble, fit_ensemble, partitions_for
+from pricegrove.learning.residuals import Residuals
 from pricegrove.learning.small_sets import Grower, Sample
-from pricegrove.models.model import BOOSTED
+from pricegrove.models.model import BOOSTED, NODE_SCHEMA
 from pricegrove.operators.splitting import SEED
-from pricegrove.operators.staging import checkpoint
+from pricegrove.session import task_slots
 
 MAX_DEPTH = 16
 
 
+@dataclass(frozen=True)
+class BoostedTrees:
+    """The trees of a fitted model. Their size is bounded by the settings, whatever the number of rows."""
+
+    spark: SparkSession
+    trees: Sequence[Tree]
+
+    def node_table(self, convert: Callable[[int, Tree], pa.RecordBatch], trees: int) -> DataFrame:
+        """What ``convert`` makes of the number and the nodes of each of the first trees."""
+        return self.spark.createDataFrame(pa.Table.from_batches(map(convert, range(trees), self.trees)), NODE_SCHEMA)
+
+
 @dataclass(frozen=True)
 class BoostingParams(Binning):
     """The settings of a boosted model, and how one is grown by them."""
@@ -44,20 +55,21 @@ class BoostingParams(Binning):
         trees = max(self.trees, other.trees)
         return longer if (longer := replace(self, trees=trees)) == replace(other, trees=trees) else None
 
-    def fit(self, rows: DataFrame, scale: Scale) -> Ensemble:
-        """Fit across the cluster.
+    def fit(self, rows: DataFrame, scale: Scale, fits: int = 1) -> BoostedTrees:
+        """Fit across the cluster, whose cores are shared by so many ``fits`` at once."""
+        return BoostedTrees(rows.sparkSession, list(self.boost(rows, scale, fits)))
 
-        Rows with equal bins are first merged into weighted cells. Squared error cannot tell the difference, and
-        the bins bound the number of cells however many rows there are.
-        """
-        cells = rows.groupBy("bins").agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
-        placed = checkpoint(cells.repartition(partitions_for(rows, scale), "bins").sortWithinPartitions("bins"))
-        # MLlib's gradient of the squared error is twice the residual.
-        settings = {"maxIter": self.trees, "maxDepth": self.depth, "stepSize": self.learning_rate / 2}
-        return fit_ensemble(GBTRegressor(weightCol="weight", seed=self.seed, **settings), placed, scale)
+    def boost(self, rows: DataFrame, scale: Scale, fits: int = 1) -> Iterator[Tree]:
+        """The trees of ``fit``, each grown only when it is asked for."""
+        with closing(Residuals(rows, scale, max(task_slots(rows.sparkSession) // fits, 1))) as residuals:
+            for tree_no in range(self.trees):
+                # The first tree is fitted to the labels, and later ones to the gradient: twice the residual.
+                tree = residuals.grow(self.depth, 2 if tree_no else 1)
+                yield tree
+                residuals.subtract(tree, self._weight(tree_no))
 
     def grow(self, train: Sample, numbers: range) -> Iterator[Tree]:
-        """The first trees for a small set, with the values that MLlib gives them."""
+        """The first trees for a small set, with the values that ``fit`` gives them."""
         grower, weight, residual = Grower(train.bins), np.ones(len(train.label)), train.label
         fitted = np.empty(len(residual))
         for tree_no in numbers:

@@ -51,8 +51,8 @@ class Prepared(NamedTuple):
         whole = numeric.withColumns({"part": F.lit(0), "held_out": F.lit(False)})
         return cls(bin_rows(whole, params.limits(features, texts)), target, encoding)
 
-    def fit(self, params: Params, in_tasks: bool = False) -> PriceModel:
-        """Fit by MLlib or, for a set that is known to be small, inside tasks."""
+    def fit(self, params: Params, in_tasks: bool = False, fits: int = 1) -> PriceModel:
+        """Fit across the cluster, as one of so many ``fits`` at once, or inside tasks if the set is small."""
         (scale,) = self.sets.scales
 
         def grow(_part: int, numbers: range, train: Sample, _held_out: Sample) -> Iterator[pa.RecordBatch]:
@@ -61,7 +61,7 @@ class Prepared(NamedTuple):
         if in_tasks:
             nodes = side_by_side(self.sets, params.batches(task_slots(self.sets.rows.sparkSession)), grow, NODE_SCHEMA)
         else:
-            nodes = params.fit(self.sets.rows, scale).node_table(partial(params.node_table, scale), params.trees)
+            nodes = params.fit(self.sets.rows, scale, fits).node_table(partial(params.node_table, scale), params.trees)
         return as_model(params, scale, self.target, nodes, self.encoding)
 
 

@@ -59,7 +59,7 @@ class ForestParams(Binning):
         }
         return fuller if (fuller := replace(self, **sizes)) == replace(other, **sizes) else None
 
-    def fit(self, rows: DataFrame, scale: Scale) -> Ensemble:
+    def fit(self, rows: DataFrame, scale: Scale, fits: int = 1) -> Ensemble:
         """Fit across the cluster. The rows are shuffled once, by key, which fixes the bootstrap samples.
 
         MLlib holds the trees that it is growing on one machine, so it gets only as many at a time as fit the limit

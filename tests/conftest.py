@@ -21,6 +21,7 @@ def spark():
         "spark.buffer.pageSize": "1m",
         "spark.broadcast.blockSize": "256k",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

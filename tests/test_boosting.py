@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import leaves, tuning
+from pricegrove.learning import leaves, residuals, tuning
 from pricegrove.learning.boosting import BoostingParams
 from pricegrove.learning.fitting import Prepared, fit_boosted, fit_until_stalled
 from pricegrove.learning.validation import out_of_fold
@@ -18,7 +18,7 @@ from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import VEHICLE_COLUMNS
 from pricegrove.session import BROADCAST_BYTES, SINGLE_FIT_ROWS, SLICE_ROWS, TASK_ROWS
-from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, squared_error_removed
+from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, shuffled_rows, squared_error_removed
 
 PARAMS = BoostingParams(trees=65, depth=4, learning_rate=0.1)
 
@@ -178,3 +178,22 @@ def test_a_search_across_the_cluster_scores_what_a_separate_fit_predicts(spark,
     separate = fit_boosted(folded.where("fold = 1"), VEHICLE_COLUMNS, "price_m", params)
     expected = predict(folded.where("fold = 0"), separate)
     assert_same_rows(scored.where("fold = 0").select("key", "predicted"), expected.select("listing_id", "predicted"))
+
+
+def test_more_trees_add_no_shuffles(spark, train):
+    shuffles = []
+    for trees in (1, 4):
+        with shuffled_rows(spark) as written:
+            fit_boosted(train, VEHICLE_COLUMNS, "price_m", BoostingParams(trees, 3))
+        shuffles.append(np.count_nonzero(written))
+    assert shuffles[0] == shuffles[1]
+
+
+@pytest.mark.parametrize("collected", [1, 32], ids=["added on executors", "collected"])
+def test_sums_over_many_partitions_give_the_trees_of_one(train, monkeypatch, collected):
+    params = BoostingParams(trees=3, depth=7, learning_rate=0.3)
+    prepared = Prepared.of(train, VEHICLE_COLUMNS, "price_m", params)
+    in_one = prepared.fit(params)
+    monkeypatch.setattr(residuals, "_PARTITION_ROWS", 10)
+    monkeypatch.setattr(residuals, "_COLLECTED_PARTITIONS", collected)
+    assert_same_rows(prepared.fit(params).nodes, in_one.nodes, tolerance=0)
