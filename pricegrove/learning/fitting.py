@@ -1,8 +1,10 @@
 """Fitting one model: from train rows with text and numbers to a ``PriceModel``."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricegrove.learning.binning import Scale, TrainingSets, bin_rows, by_position
-from pricegrove.learning.boosting import BoostingParams
+from pricegrove.learning.boosting import BoostedTrees, BoostingParams
 from pricegrove.learning.forest import ForestParams
 from pricegrove.learning.small_sets import Sample, are_small, side_by_side
 from pricegrove.models.model import NODE_SCHEMA, PriceModel
@@ -64,6 +66,22 @@ class Prepared(NamedTuple):
             nodes = params.fit(self.sets.rows, scale, fits).node_table(partial(params.node_table, scale), params.trees)
         return as_model(params, scale, self.target, nodes, self.encoding)
 
+    def lengthening(self, params: BoostingParams, step: int) -> Iterator[PriceModel]:
+        """Ever longer beginnings of a boosted model. Across the cluster, each adds ``step`` trees to the last."""
+        if are_small(self.sets, SINGLE_FIT_ROWS):
+            # A task cannot go on where another has ended.
+            while step < params.trees:
+                yield self.fit(replace(params, trees=step), in_tasks=True)
+                step *= 4
+            yield self.fit(params, in_tasks=True)
+            return
+        (scale,), rows, trees = self.sets.scales, self.sets.rows, ()
+        with closing(params.boost(rows, scale)) as growing:
+            for more in batched(growing, step):
+                trees += more
+                nodes = BoostedTrees(rows.sparkSession, trees).node_table(partial(params.node_table, scale), len(trees))
+                yield as_model(params, scale, self.target, nodes, self.encoding)
+
 
 def as_model(
     params: Params, scale: Scale, target: str, nodes: DataFrame, encoding: TargetEncoding | None = None
@@ -92,21 +110,20 @@ def fit_until_stalled(
 ) -> StoppedEarly:
     """Boost on the train split until ``patience`` trees in a row bring no new lowest validation error.
 
-    A short model is fitted first, and one four times as long if that has not stalled. Trees past the
-    stop are discarded, so the outcome is that of checking after every tree.
+    The errors are checked after every few dozen trees. Trees past the stop are discarded, so the outcome is
+    that of checking after every tree.
     """
-    prepared, size = Prepared.of(only(rows, TRAIN), features, target, params), 6 * patience + 5
-    in_tasks = are_small(prepared.sets, SINGLE_FIT_ROWS)
-    while True:
-        model = prepared.fit(replace(params, trees=min(size, params.trees)), in_tasks)
-        curve = checkpoint(learning_curve(labelled(only(rows, TRAIN, VALIDATION), target), model))
-        errors = [rmse for _, rmse in sorted(only(curve, VALIDATION).select("iteration", "rmse").collect())]
-        if not errors:
-            raise ValueError("Early stopping needs labelled validation rows.")
-        best = _best_before_stall(errors, patience)
-        if best + patience < len(errors) or len(errors) == params.trees:
-            break
-        size *= 4
+    prepared = Prepared.of(only(rows, TRAIN), features, target, params)
+    with closing(prepared.lengthening(params, 3 * patience + 5)) as models:
+        for model in models:
+            validated = checkpoint(learning_curve(labelled(only(rows, VALIDATION), target), model))
+            errors = [rmse for _, rmse in sorted(validated.select("iteration", "rmse").collect())]
+            if not errors:
+                raise ValueError("Early stopping needs labelled validation rows.")
+            best = _best_before_stall(errors, patience)
+            if best + patience < len(errors):
+                break
+    curve = validated.union(checkpoint(learning_curve(labelled(only(rows, TRAIN), target), model)))
     history = (
         curve.where(F.col("iteration") <= best + patience)
         .groupBy("iteration")

@@ -1,5 +1,6 @@
 import math
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -197,3 +198,10 @@ def test_sums_over_many_partitions_give_the_trees_of_one(train, monkeypatch, col
     monkeypatch.setattr(residuals, "_PARTITION_ROWS", 10)
     monkeypatch.setattr(residuals, "_COLLECTED_PARTITIONS", collected)
     assert_same_rows(prepared.fit(params).nodes, in_one.nodes, tolerance=0)
+
+
+def test_early_stopping_grows_no_tree_twice(spark):
+    rows = spark.range(200).selectExpr("id % 100 AS x", "id % 100 AS y", "if(id < 100, 'train', 'validation') AS split")
+    with patch.object(residuals.Residuals, "grow", autospec=True, side_effect=residuals.Residuals.grow) as grow:
+        stopped = fit_until_stalled(rows, ["x"], "y", BoostingParams(30, 1, 0.01), patience=3)
+    assert stopped.history.count() == grow.call_count == 30
