@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import leaves, residuals, tuning
+from pricegrove.learning import boosting, experiments, leaves, residuals, tuning
 from pricegrove.learning.boosting import BoostingParams
 from pricegrove.learning.fitting import Prepared, fit_boosted, fit_until_stalled
 from pricegrove.learning.validation import out_of_fold
@@ -18,7 +18,7 @@ from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
 from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import VEHICLE_COLUMNS
-from pricegrove.session import BROADCAST_BYTES, SINGLE_FIT_ROWS, SLICE_ROWS, TASK_ROWS
+from pricegrove.session import BROADCAST_BYTES, SINGLE_FIT_ROWS, SLICE_ROWS, TASK_ROWS, task_slots
 from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, shuffled_rows, squared_error_removed
 
 PARAMS = BoostingParams(trees=65, depth=4, learning_rate=0.1)
@@ -205,3 +205,9 @@ def test_early_stopping_grows_no_tree_twice(spark):
     with patch.object(residuals.Residuals, "grow", autospec=True, side_effect=residuals.Residuals.grow) as grow:
         stopped = fit_until_stalled(rows, ["x"], "y", BoostingParams(30, 1, 0.01), patience=3)
     assert stopped.history.count() == grow.call_count == 30
+
+
+def test_the_fits_with_and_without_clipping_share_the_cores(spark, rows):
+    with patch.object(boosting, "Residuals", wraps=residuals.Residuals) as cached:
+        experiments.clipping_metrics(rows, VEHICLE_COLUMNS, "price_m", ["price_m"], BoostingParams(1, 1))
+    assert [call.args[2] for call in cached.call_args_list] == [max(task_slots(spark) // 2, 1)] * 2
