@@ -211,3 +211,10 @@ def test_the_fits_with_and_without_clipping_share_the_cores(spark, rows):
     with patch.object(boosting, "Residuals", wraps=residuals.Residuals) as cached:
         experiments.clipping_metrics(rows, VEHICLE_COLUMNS, "price_m", ["price_m"], BoostingParams(1, 1))
     assert [call.args[2] for call in cached.call_args_list] == [max(task_slots(spark) // 2, 1)] * 2
+
+
+def test_folds_that_are_fitted_across_the_cluster_share_the_cores(spark, train):
+    folded = with_folds(train, "listing_id", {"fold": 4})
+    with limits(spark, {TASK_ROWS: 0}), patch.object(boosting, "Residuals", wraps=residuals.Residuals) as cached:
+        out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", [BoostingParams(1, 1)], 4)
+    assert [call.args[2] for call in cached.call_args_list] == [max(task_slots(spark) // 4, 1)] * 4
