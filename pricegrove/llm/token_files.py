@@ -26,7 +26,8 @@ from pricegrove.llm import pretokens, task_files
 from pricegrove.llm.arrays import chunks, lists, offsets_of, ranges, slices
 from pricegrove.llm.elias_fano import EliasFano
 from pricegrove.operators.ranking import running_totals
-from pricegrove.session import task_slots
+from pricegrove.operators.staging import checkpoint
+from pricegrove.session import arrow_batches_within, task_slots
 from pricegrove.sources.files import qualified, write_table
 
 _MAGIC = b"PGTOKEN1"
@@ -35,6 +36,8 @@ _HEADER = "<8sBq"
 _DOCUMENTS_PER_READ = 1 << 14
 _TOKENS_PER_READ = 1 << 20
 _REMEMBERED_BYTES = 24 << 20
+# Between the JVM's buffers and Python's arrays, a task needs many times the size of a batch of texts, all off the heap.
+_BATCH_BYTES = 4 << 20
 
 
 def write_token_files(
@@ -69,7 +72,9 @@ def write_token_files(
         partial(_write_partition, folder, pretokens.share_tokenizer(spark, tokenizer_path), end_id),
         "shard string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long",
     )
-    placed = running_totals(shards, [], ["first_doc_id", "shard"], {"tokens": F.col("n_tokens")})
+    with arrow_batches_within(spark, _BATCH_BYTES):
+        written = checkpoint(shards)
+    placed = running_totals(written, [], ["first_doc_id", "shard"], {"tokens": F.col("n_tokens")})
     return write_table(placed.select(*shards.columns, F.col("tokens_before").alias("start")), f"{folder}/manifest")
 
 
@@ -160,7 +165,10 @@ class _Encoder:
         """An array of ids, and for each of some distinct pre-tokens the start and number of its own."""
         if self._known.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        entries = pc.index_in(vocabulary, value_set=self._known).fill_null(-1).to_numpy().copy()
+        # The lookup hashes its value set, so that is the small side.
+        places = pc.index_in(self._known, value_set=vocabulary).fill_null(-1).to_numpy()
+        entries = np.full(len(vocabulary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = vocabulary.filter(entries < 0)
         entries[entries < 0] = len(self._known) + np.arange(len(new))
         pieces, sizes = [self._pieces], [self._sizes]

@@ -117,3 +117,18 @@ def test_empty_tables_and_existing_folders(spark, tmp_path):
     assert write_token_files(empty, folder, path, 0).collect() == read_token_files(spark, folder).collect() == []
     with pytest.raises(FileExistsError):
         write_token_files(empty, folder, path, 0)
+
+
+def test_texts_reach_the_encoder_in_small_batches(spark, tmp_path, monkeypatch):
+    write, setting = token_files._write_partition, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def checked(folder, shared, end_id, batches):
+        batches = list(batches)
+        assert all(batch.nbytes < 30_000 for batch in batches)
+        return write(folder, shared, end_id, iter(batches))
+
+    monkeypatch.setattr(token_files, "_BATCH_BYTES", 20_000)
+    monkeypatch.setattr(token_files, "_write_partition", checked)
+    docs, before = spark.range(1000).selectExpr("id AS doc_id", "repeat('word ', 400) AS text"), spark.conf.get(setting)
+    manifest = write_token_files(docs, str(tmp_path / "tokens"), tokenizer_file(TOKENIZERS[1]), 0).collect()
+    assert sum(row.n_docs for row in manifest) == 1000 and spark.conf.get(setting) == before
