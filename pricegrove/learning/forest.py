@@ -63,11 +63,12 @@ class ForestParams(Binning):
         """Fit across the cluster. The rows are shuffled once, by key, which fixes the bootstrap samples.
 
         MLlib holds the trees that it is growing on one machine, so it gets only as many at a time as fit the limit
-        on models.
+        on models. The samples follow the partitions, so those are the same however many ``fits`` run at once.
         """
-        placed = checkpoint(rows.repartition(partitions_for(rows, scale), "key").sortWithinPartitions("key"))
         most_nodes = min(2 << self.depth, 2 * scale.rows)
         at_a_time = max(MODEL_BYTES.of(rows.sparkSession) // (most_nodes * BYTES_PER_NODE), 1)
+        partitions = partitions_for(rows, scale, min(at_a_time, self.trees))
+        placed = checkpoint(rows.repartition(partitions, "key").sortWithinPartitions("key"))
         batches = []
         for first in range(0, self.trees, at_a_time):
             estimator = RandomForestRegressor(

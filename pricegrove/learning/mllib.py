@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from pricegrove.learning.binning import Scale, Tree
 from pricegrove.models.model import NODE_SCHEMA
+from pricegrove.operators.staging import partitions_within_limit
 from pricegrove.session import new_work_folder, task_slots
 
 # MLlib looks for thresholds in a sample of maxBins² rows. With this many, it sees every bin of two billion rows.
 _MAX_BINS = 46_000
 # Every partition sends histograms at every level, so fewer rows than this are not worth one of their own.
 _PARTITION_ROWS = 7_000
+# What MLlib caches of a row, besides an integer per feature and three per tree: its draws, last node and next node.
+_ROW_BYTES = 150
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,12 @@ class Ensemble:
         return self.nodes.where(F.col("tree_no") < trees).groupBy("tree_no").applyInArrow(of_tree, NODE_SCHEMA)
 
 
-def partitions_for(rows: DataFrame, scale: Scale) -> int:
-    """How many partitions of a training set are worth their histograms."""
-    return min(math.ceil(scale.rows / _PARTITION_ROWS), max(rows.rdd.getNumPartitions(), task_slots(rows.sparkSession)))
+def partitions_for(rows: DataFrame, scale: Scale, trees: int) -> int:
+    """As many partitions of a training set as are worth their histograms, or more if those would be too large."""
+    slots = task_slots(rows.sparkSession)
+    worthwhile = min(math.ceil(scale.rows / _PARTITION_ROWS), max(rows.rdd.getNumPartitions(), slots))
+    size = scale.rows * (_ROW_BYTES + 4 * (len(scale.features) + 3 * trees))
+    return max(worthwhile, partitions_within_limit(rows.sparkSession, size))
 
 
 def fit_ensemble(estimator: Estimator, rows: DataFrame, scale: Scale, first_tree: int = 0) -> Ensemble:

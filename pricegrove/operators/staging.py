@@ -1,12 +1,13 @@
 """Compute an intermediate result once, keep it safe from executor loss and learn its size."""
 
+import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricegrove.session import shared_folder, task_slots
+from pricegrove.session import PARTITION_BYTES, shared_folder, task_slots
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,19 @@ def spread(stored: DataFrame, *key: str) -> DataFrame:
     return stored.repartition(slots, *key) if stored.rdd.getNumPartitions() < slots else stored
 
 
+def spread_by_size(stored: DataFrame, *key: str) -> DataFrame:
+    """Like ``spread``, for a table of numbers, whose files may unpack to far more than one task should hold."""
+    needed = partitions_within_limit(stored.sparkSession, stored.count() * 16 * len(stored.columns))
+    fewest = max(stored.rdd.getNumPartitions(), task_slots(stored.sparkSession))
+    return stored.repartition(needed, *key) if needed > fewest else spread(stored, *key)
+
+
+def partitions_within_limit(spark: SparkSession, size: int) -> int:
+    """Into how many partitions so many bytes must be cut. More than there are cores are rounded up to whole waves."""
+    needed, slots = math.ceil(size / PARTITION_BYTES.of(spark)), task_slots(spark)
+    return needed if needed <= slots else slots * math.ceil(needed / slots)
+
+
 def _variable_size(field: T.StructField) -> Column | int:
     if isinstance(field.dataType, T.StringType | T.BinaryType):
         return F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -25,6 +25,7 @@ class Limit:
 
 BROADCAST_BYTES = Limit("spark.pricegrove.broadcastBytes", 64 << 20)
 SLICE_ROWS = Limit("spark.pricegrove.sliceRows", 1_000_000)
+PARTITION_BYTES = Limit("spark.pricegrove.partitionBytes", 192 << 20)
 MODEL_BYTES = Limit("spark.pricegrove.modelBytes", 128 << 20)
 TASK_ROWS = Limit("spark.pricegrove.taskRows", 1_000_000)
 SINGLE_FIT_ROWS = Limit("spark.pricegrove.singleFitRows", 0)

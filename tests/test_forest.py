@@ -1,10 +1,12 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import tuning
+from pricegrove.learning import forest, tuning
 from pricegrove.learning.fitting import Prepared, fit_forest
 from pricegrove.learning.forest import ForestParams
 from pricegrove.learning.small_sets import Grower
@@ -16,7 +18,7 @@ from pricegrove.operators.features import feature_names
 from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
 from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import ad_training_set
-from pricegrove.session import MODEL_BYTES, TASK_ROWS
+from pricegrove.session import MODEL_BYTES, PARTITION_BYTES, TASK_ROWS
 from pricegrove.sources.tables import Tables
 from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, shuffled_rows, squared_error_removed
 
@@ -129,3 +131,13 @@ def test_the_forest_is_as_accurate_as_that_of_mllib(spark, medium_dir):
 def test_the_default_searches_have_48_candidates():
     assert len(set(tuning.FOREST_GRID)) == len(set(tuning.BOOSTED_GRID)) == 48
     assert list(tuning.BOOSTED_GRID) == sorted(tuning.BOOSTED_GRID, key=lambda p: (p.depth, p.trees, p.learning_rate))
+
+
+def test_partitions_stay_within_the_limit_on_what_is_cached_for_all_trees(spark):
+    rows, trees, limit = checkpoint(spark.range(4000).selectExpr("id", "id % 50 AS x", "id % 9 AS y")), 50, 200_000
+    with limits(spark, {PARTITION_BYTES: limit}), patch.object(forest, "fit_ensemble") as fit:
+        params = ForestParams(trees, depth=2)
+        sets = Prepared.of(rows, ["x"], "y", params, "id").sets
+        params.fit(sets.rows, *sets.scales)
+    sizes = fit.call_args.args[1].rdd.glom().map(len).collect()
+    assert sum(sizes) == 4000 and max(sizes) * trees * 12 <= limit
