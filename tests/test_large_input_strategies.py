@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pricegrove.operators.joins import lookup
 from pricegrove.operators.pairs import count_pairs, drop_rare
 from pricegrove.operators.ranking import number_rows, running_totals
-from pricegrove.operators.staging import spread, stage
-from pricegrove.session import BROADCAST_BYTES, SLICE_ROWS, new_work_folder, shared_folder, task_slots
+from pricegrove.operators.staging import spread, spread_by_size, stage
+from pricegrove.session import BROADCAST_BYTES, PARTITION_BYTES, SLICE_ROWS, new_work_folder, shared_folder, task_slots
 from tests.support import assert_same_rows, limits, shuffled_rows
 
 
@@ -119,3 +119,11 @@ def test_rows_are_numbered_by_code_point(spark):
     with limits(spark, {SLICE_ROWS: 2}):
         assert_same_rows(number_rows(frame, [], ["text"], "number"), zip(texts, itertools.count(1)))
     assert number_rows(frame.limit(0), [], ["text"], "number").count() == 0
+
+
+def test_a_table_of_numbers_is_spread_by_its_size(spark):
+    wide = spark.range(1000 * task_slots(spark), numPartitions=task_slots(spark))
+    assert spread_by_size(wide, "id") is wide
+    with limits(spark, {PARTITION_BYTES: 16 * 250}):
+        sizes = spread_by_size(wide, "id").rdd.glom().map(len).collect()
+    assert sum(sizes) == wide.count() and max(sizes) < 350
