@@ -1,14 +1,16 @@
 import math
+from contextlib import closing
 from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import boosting, experiments, leaves, residuals, tuning
+from pricegrove.learning import blocks, boosting, experiments, leaves, residuals, tuning
 from pricegrove.learning.boosting import BoostingParams
 from pricegrove.learning.fitting import Prepared, fit_boosted, fit_until_stalled
 from pricegrove.learning.validation import out_of_fold
@@ -218,3 +220,30 @@ def test_folds_that_are_fitted_across_the_cluster_share_the_cores(spark, train):
     with limits(spark, {TASK_ROWS: 0}), patch.object(boosting, "Residuals", wraps=residuals.Residuals) as cached:
         out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", [BoostingParams(1, 1)], 4)
     assert [call.args[2] for call in cached.call_args_list] == [max(task_slots(spark) // 4, 1)] * 4
+
+
+def jobs_so_far(spark) -> int:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+
+def test_a_tree_that_repeats_the_splits_of_the_last_ones_takes_one_job_and_sends_no_code(spark):
+    rows, params = spark.range(64).selectExpr("id AS x", "id AS y"), BoostingParams(trees=6, depth=3)
+    sets = Prepared.of(rows, ["x"], "y", params).sets
+    with closing(residuals.Residuals(sets.rows, *sets.scales, 1)) as cached:
+        first, _ = cached.grow(3, 1), cached.grow(3, 1)
+        before = jobs_so_far(spark)
+        with patch.object(cloudpickle, "dumps", wraps=cloudpickle.dumps) as dumps:
+            again = cached.grow(3, 1)
+        assert jobs_so_far(spark) == before + 1
+    assert sum(len(cloudpickle.dumps(call.args[0])) for call in dumps.call_args_list) < 10_000
+    np.testing.assert_array_equal(again, first)
+
+
+def test_blocks_with_narrow_ranges_of_bins_give_the_trees_of_a_single_task(spark, monkeypatch):
+    columns = "id % 701 AS x", "id % 13 AS y", "nullif(id % 5, 0) AS z", "id % 701 * (id % 13) + id % 5 * 99 AS label"
+    params = BoostingParams(trees=4, depth=11, learning_rate=0.3, number_bins=1000)
+    prepared = Prepared.of(spark.range(20_000).selectExpr(*columns), ["x", "y", "z"], "label", params)
+    monkeypatch.setattr(residuals, "_PARTITION_ROWS", 5000)
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 1000)
+    assert_same_rows(prepared.fit(params).nodes, prepared.fit(params, in_tasks=True).nodes, tolerance=0)
