@@ -12,7 +12,7 @@ from pricegrove.models.model import BOOSTED, PriceModel
 from pricegrove.models.trees import StoredTrees, Trees
 
 # Rows that a task scores together. A model that tasks fetch in groups is read once for each such chunk.
-_CHUNK_ROWS, _CHUNK_ROWS_PER_READ = 10_000, 1_000_000
+_CHUNK_ROWS, _CHUNK_ROWS_PER_READ = 60_000, 1_000_000
 
 
 def predict(rows: DataFrame, model: PriceModel, output: str = "predicted") -> DataFrame:
@@ -44,7 +44,7 @@ def leaf_sum(model: PriceModel, groups: Iterable[Trees]) -> Column:
     @F.arrow_udf("double")
     def sum_leaves(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in column_chunks(batches, _chunk_rows(groups)):
-            yield pa.array(sum(trees.value.take(leaves) for trees in groups for leaves in trees.reached(columns)))
+            yield pa.array(sum(values for trees in groups for values in trees.predictions(columns)))
 
     # The result is deterministic; the flag keeps the optimiser from scoring again inside a filter.
     return sum_leaves.asNondeterministic()(*model.input_columns())

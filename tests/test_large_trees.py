@@ -8,7 +8,7 @@ import pytest
 
 from pricegrove.learning.binning import Scale
 from pricegrove.learning.small_sets import Grower
-from pricegrove.models import shapley
+from pricegrove.models import scoring, shapley
 from pricegrove.models.trees import NUMBER, Trees
 
 FEATURES = tuple("abcde")
@@ -45,3 +45,17 @@ def test_runs_of_leaves_give_the_contributions_of_the_whole_tree_from_far_fewer_
     np.testing.assert_allclose(by_runs, at_once, atol=1e-9)
     np.testing.assert_allclose(by_runs.sum(axis=1), fitted - fitted.mean(), atol=1e-9)
     assert few < many / 10
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 12])
+@pytest.mark.parametrize("rows", [1, 3000, 60_000])
+def test_rows_reach_the_same_leaves_in_batches_of_any_size(bins, columns, depth, rows):
+    trees, fitted = grown(bins, depth)
+    np.testing.assert_array_equal(*trees.predictions([column[:rows] for column in columns]), fitted[:rows])
+
+
+def test_a_chunk_is_large_enough_to_pass_the_upper_levels_without_a_lookup_per_row(bins, columns):
+    trees, fitted = grown(bins, 5)
+    with patch.object(trees, "goes_right", side_effect=AssertionError):
+        (values,) = trees.predictions([column[: scoring._CHUNK_ROWS] for column in columns])
+    np.testing.assert_array_equal(values, fitted[: scoring._CHUNK_ROWS])
