@@ -57,20 +57,22 @@ def _chunk_rows(groups: Iterable[Trees]) -> int:
 def _squared_errors(rows: DataFrame, groups: Iterable[Trees]) -> DataFrame:
     def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _chunk_rows(groups)):
+            # With each split's rows side by side, its squares are summed in one stretch.
+            chunk = chunk.sort_by("split")
             splits = chunk["split"].dictionary_encode()
-            split_no, residual = numbers(splits.indices).astype(np.intp), numbers(chunk["_residual"])
-            iterations, squares = [], []
+            sizes, residual = np.bincount(numbers(splits.indices)), numbers(chunk["_residual"]).copy()
+            starts, iterations, squares = sizes.cumsum() - sizes, [], []
             for trees in groups:
-                for tree, leaves in zip(trees.spans, trees.reached(chunk.columns[2:])):
-                    residual = residual - trees.value.take(leaves)
+                for tree, values in zip(trees.spans, trees.predictions(chunk.columns[2:])):
+                    residual -= values
                     iterations.append(trees.tree_no[tree.start])
-                    squares.append(np.bincount(split_no, residual * residual))
+                    squares.append(np.add.reduceat(residual * residual, starts))
             yield pa.record_batch(
                 {
                     "split": pa.concat_arrays([splits.dictionary] * len(squares)),
                     "iteration": np.repeat(iterations, len(splits.dictionary)),
                     "squares": np.concatenate(squares),
-                    "rows": np.tile(np.bincount(split_no), len(squares)),
+                    "rows": np.tile(sizes, len(squares)),
                 }
             )
 

@@ -14,6 +14,7 @@ from pricegrove.learning import blocks, boosting, experiments, leaves, residuals
 from pricegrove.learning.boosting import BoostingParams
 from pricegrove.learning.fitting import Prepared, fit_boosted, fit_until_stalled
 from pricegrove.learning.validation import out_of_fold
+from pricegrove.models import scoring
 from pricegrove.models.scoring import learning_curve, predict
 from pricegrove.operators.evaluation import metrics
 from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
@@ -247,3 +248,13 @@ def test_blocks_with_narrow_ranges_of_bins_give_the_trees_of_a_single_task(spark
     monkeypatch.setattr(residuals, "_PARTITION_ROWS", 5000)
     monkeypatch.setattr(blocks, "_BLOCK_ROWS", 1000)
     assert_same_rows(prepared.fit(params).nodes, prepared.fit(params, in_tasks=True).nodes, tolerance=0)
+
+
+def test_the_curves_of_interleaved_splits_take_few_sums_from_a_task(spark):
+    columns = "id % 97 AS x", "id % 97 + id % 3 * 20.0D AS y", "element_at(array('c', 'a', 'b'), int(id % 3) + 1) split"
+    rows = spark.range(50_000, numPartitions=1).selectExpr(*columns)
+    model = fit_boosted(rows, ["x"], "y", BoostingParams(trees=2, depth=6))
+    last = learning_curve(rows, model).where("iteration = 1")
+    assert_same_rows(last.select("split", "rmse"), metrics(predict(rows, model), "y").select("split", "rmse"))
+    inputs = model.with_inputs(rows).select("split", F.col("y").alias("_residual"), *model.input_columns())
+    assert scoring._squared_errors(inputs, model.tree_groups).count() == 3 * 2
