@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import forest, tuning
+from pricegrove.learning import forest, sparse_forest, tuning
 from pricegrove.learning.fitting import Prepared, fit_forest
 from pricegrove.learning.forest import ForestParams
 from pricegrove.learning.small_sets import Grower
@@ -141,3 +141,39 @@ def test_partitions_stay_within_the_limit_on_what_is_cached_for_all_trees(spark)
         params.fit(sets.rows, *sets.scales)
     sizes = fit.call_args.args[1].rdd.glom().map(len).collect()
     assert sum(sizes) == 4000 and max(sizes) * trees * 12 <= limit
+
+
+def test_with_very_many_bins_every_node_takes_its_best_split_without_dense_histograms(spark, monkeypatch):
+    rows = checkpoint(spark.range(2200).selectExpr("id", "id AS x", "id % 7 AS y", "id % 900 + id % 7 * 90 AS z"))
+    params = ForestParams(trees=2, depth=3, min_leaf=150, max_features="all", number_bins=3000)
+    monkeypatch.setattr(forest, "fit_ensemble", lambda *_: pytest.fail("Dense histograms were used."))
+    trees = PlainModel(fit_forest(rows, "id", ["x", "y"], "z", params)).trees
+    table = np.array(rows.selectExpr("x", "y", "z", "xxhash64(id)").collect())
+    values, label, hashes = table[:, :2], table[:, 2], table[:, 3]
+
+    def check(tree, node_no, weight):
+        node = tree[node_no]
+        best = best_gain(values, label, weight, params.min_leaf) if node_no < 2**params.depth else 0
+        assert node["cover"] == weight.sum() and (node["node_kind"] == "leaf") == (best == 0)
+        if not best:
+            assert node["leaf_value"] == pytest.approx(np.average(label, weights=weight))
+            return
+        left = values[:, "xy".index(node["feature"])] <= node["threshold"]
+        assert squared_error_removed(label, weight, left, params.min_leaf) == pytest.approx(best)
+        check(tree, 2 * node_no, weight * left)
+        check(tree, 2 * node_no + 1, weight * ~left)
+
+    samples = [sparse_forest.draws(sparse_forest.poisson_table(), hashes, params._chance(at)) for at in (0, 1)]
+    assert np.cov(samples) == pytest.approx(np.eye(2), abs=0.12) and np.mean(samples) == pytest.approx(1, abs=0.05)
+    for tree_no, sample in enumerate(samples):
+        check(trees[tree_no], 1, sample.astype(float))
+
+
+def test_a_forest_on_very_many_bins_does_not_depend_on_partitions_or_batches(spark):
+    rows = checkpoint(spark.range(6600).selectExpr("id", "string(id % 2200) AS x", "id % 7 AS y", "id % 2200 AS z"))
+    params = ForestParams(trees=3, depth=4)
+    prepared = Prepared.of(rows, ["x", "y"], "z", params, "id")
+    with limits(spark, {PARTITION_BYTES: 300_000, MODEL_BYTES: 6000}):
+        in_pieces = prepared.fit(params)
+    assert_same_rows(prepared.fit(params).nodes, in_pieces.nodes, tolerance=0)
+    assert [name for name, _ in in_pieces.inputs] == ["x", "y"] and len(in_pieces.tree_sizes) == 3
