@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import forest, sparse_forest, tuning
+from pricegrove.learning import forest, small_sets, sparse_forest, tuning
 from pricegrove.learning.fitting import Prepared, fit_forest
 from pricegrove.learning.forest import ForestParams
 from pricegrove.learning.small_sets import Grower
@@ -177,3 +177,16 @@ def test_a_forest_on_very_many_bins_does_not_depend_on_partitions_or_batches(spa
         in_pieces = prepared.fit(params)
     assert_same_rows(prepared.fit(params).nodes, in_pieces.nodes, tolerance=0)
     assert [name for name, _ in in_pieces.inputs] == ["x", "y"] and len(in_pieces.tree_sizes) == 3
+
+
+def test_summing_a_level_in_stretches_and_cutting_back_by_values_change_no_prediction(monkeypatch):
+    chance, params = np.random.default_rng(6), ForestParams(trees=1, depth=14)
+    bins, label = chance.integers([2, 9, 150, 40], size=(3000, 4)), chance.integers(1000, size=3000).astype(float)
+    sample = small_sets.Sample(np.arange(3000), label, label, bins)
+    (at_once,) = params.grow(sample, range(1))
+    monkeypatch.setattr(small_sets, "_STRETCH_ROWS", 50)
+    (tree,) = params.grow(sample, range(1))
+    np.testing.assert_array_equal(tree, at_once)
+    for size in ((14, 2), (9, 5), (5, 200), (1, 5), (14, 9999)):
+        read_off = tree._replace(value=tree.values_cut_back(*size))
+        np.testing.assert_array_equal(read_off.predict(bins.T), tree.cut_back(*size).predict(bins.T))
