@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from pricegrove.learning import blocks, boosting, experiments, leaves, residuals, tuning
+from pricegrove.learning import blocks, boosting, experiments, leaves, residuals, tuning, validation
 from pricegrove.learning.boosting import BoostingParams
 from pricegrove.learning.fitting import Prepared, fit_boosted, fit_until_stalled
 from pricegrove.learning.validation import out_of_fold
@@ -258,3 +258,11 @@ def test_the_curves_of_interleaved_splits_take_few_sums_from_a_task(spark):
     assert_same_rows(last.select("split", "rmse"), metrics(predict(rows, model), "y").select("split", "rmse"))
     inputs = model.with_inputs(rows).select("split", F.col("y").alias("_residual"), *model.input_columns())
     assert scoring._squared_errors(inputs, model.tree_groups).count() == 3 * 2
+
+
+def test_candidates_that_differ_in_length_are_read_off_one_model_per_fold(spark, train):
+    folded, candidates = with_folds(train, "listing_id", {"fold": 2}), [BoostingParams(n, 2, 0.3) for n in (3, 1, 4, 3)]
+    with limits(spark, {TASK_ROWS: 0}), patch.object(validation, "as_model", wraps=validation.as_model) as built:
+        scored = out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2)
+    assert [call.args[0].trees for call in built.call_args_list] == [4, 4]
+    assert_same_rows(scored, out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2), 1e-6)
