@@ -12,6 +12,7 @@ from pricegrove.learning.forest import ForestParams
 from pricegrove.learning.small_sets import Grower
 from pricegrove.learning.validation import out_of_fold
 from pricegrove.models.importance import feature_importance
+from pricegrove.models.model import FOREST, PriceModel
 from pricegrove.models.scoring import predict
 from pricegrove.operators.evaluation import metrics
 from pricegrove.operators.features import feature_names
@@ -190,3 +191,45 @@ def test_summing_a_level_in_stretches_and_cutting_back_by_values_change_no_predi
     for size in ((14, 2), (9, 5), (5, 200), (1, 5), (14, 9999)):
         read_off = tree._replace(value=tree.values_cut_back(*size))
         np.testing.assert_array_equal(read_off.predict(bins.T), tree.cut_back(*size).predict(bins.T))
+
+
+@pytest.mark.parametrize("widest", [150, 255, 256, 3000])
+def test_nodes_take_the_best_split_of_their_own_features_without_sorting_rows(monkeypatch, widest):
+    chance, offers = np.random.default_rng(7), []
+    bins, draws = chance.integers([2, 9, widest, 1], size=(300, 4)), chance.poisson(size=300)
+    bins[0, 2] = widest - 1
+    label = np.rint(bins @ [100, 100, 1000 / widest, 0]) + chance.integers(50, size=300)
+
+    def offer(nodes):
+        offers.extend(chance.permutation(4)[:2] for _ in range(nodes))
+        return np.array(offers[-nodes:])
+
+    monkeypatch.setattr(small_sets, "_STRETCH_ROWS", 70)
+    monkeypatch.setattr(small_sets, "running_amounts", lambda *_: pytest.fail("Rows were sorted."))
+    tree = small_sets.SubsetGrower(bins).grow(draws, label, 11, 2, offer)
+    weights = {1: draws}
+    for place, (node_no, feature, cut, value, cover) in enumerate(zip(*tree)):
+        weight, tried = weights.pop(node_no), offers[place] if place < len(offers) else np.arange(4)
+        best = best_gain(bins[:, tried], label, weight, min_leaf=2)
+        assert (cover, value) == pytest.approx((weight.sum(), np.average(label, weights=weight)))
+        assert (feature >= 0) == (node_no < 2**11 and best > 0)
+        if feature >= 0:
+            left = bins[:, feature] <= cut
+            assert feature in tried and squared_error_removed(label, weight, left, min_leaf=2) == pytest.approx(best)
+            weights[2 * node_no], weights[2 * node_no + 1] = weight * left, weight * ~left
+    assert not weights and tree.node_no.max() >= 2**6
+
+
+def test_ranking_features_does_not_broadcast_the_nodes(spark):
+    nodes = spark.range(1, 64).selectExpr(
+        "0 AS tree_no",
+        "int(id) AS node_no",
+        "if(id < 32, 'number', 'leaf') AS node_kind",
+        "if(id < 32, 'x', '') AS feature",
+        "double(id) AS leaf_value",
+        "1L AS cover",
+    )
+    ranked = feature_importance(PriceModel(FOREST, "y", ("x",), 0.0, 1.0, checkpoint(nodes)))
+    assert ranked.collect() == [("x", 1.0, 1)]
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "node_no" in line]
