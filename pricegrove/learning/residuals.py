@@ -155,30 +155,48 @@ def _sum_blocks(
 def _sum_block(places: Tree, factor: int, first: np.ndarray, bits: int, cells: _Cells) -> Sums:
     """One block's sums, from a histogram with only the block's own range of bins. The tree counts places from 1."""
     block = Block(*cells.bins)
-    columns = block.predict(places), cells.weight, cells.residual, *block.lines
-    if not len(chosen := np.flatnonzero(columns[0] > 0)):
+    if not (place := block.predict(places)).any():
         return Sums.total([])
-    if len(chosen) < len(cells.weight):
-        columns = [pick(column, chosen) for column in columns]
-    place, weight, residual, *lines = columns
-    amounts = np.empty(len(place), complex)
-    amounts.real, amounts.imag = weight, weight * np.rint(factor * residual)
-
     counts = block.highest + 1
     starts, width = counts.cumsum() - counts, counts.sum()
-    node_start = (place - 1) * width
-    if (size := node_start.max() + width) <= 4 * len(lines) * len(place):
+    terms = _terms(block.lines, place, width, factor, cells)
+    if (size := place.max() * width) <= 4 * len(counts) * np.count_nonzero(place):
         histogram = np.zeros(size, complex)
-        for start, line in zip(starts, lines):
-            np.add.at(histogram[start:], node_start + line, amounts)
+        for start, (keys, amounts) in zip(starts, terms):
+            np.add.at(histogram[start:], keys, amounts)
         found = np.flatnonzero(histogram.real > 0)
         amounts = histogram.take(found)
     else:
-        found, amounts = Sums.of(np.add(lines, starts[:, None]) + node_start, amounts)
+        keys, amounts = zip(*((start + keys, amounts) for start, (keys, amounts) in zip(starts, terms)))
+        found, amounts = Sums.of(np.concatenate(keys)[None, :], np.concatenate(amounts))
     codes, node = np.arange(width) + (first + block.lowest - starts).repeat(counts), found // width
     return Sums(node << bits | codes.take(found - node * width), amounts)
 
 
+def _terms(
+    lines: Sequence[np.ndarray], place: np.ndarray, width: np.intp, factor: int, cells: _Cells
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature by feature, the keys and amounts of the cells that have a place, with ``width`` keys to each place.
+
+    Sorted cells come in runs that differ in one feature only. For all others, a node's part of a run is a single
+    term. Runs get longer as a table grows, so that work grows more slowly than the table.
+    """
+    changes = [line[1:] != line[:-1] for line in lines]
+    finest = np.argmax([np.count_nonzero(change) for change in changes])
+    changes[finest] = place[1:] != place[:-1]
+    chosen = np.flatnonzero(place > 0)
+    runs = np.flatnonzero(pick(np.append(True, np.logical_or.reduce(changes)), chosen))
+
+    amounts = np.empty(len(chosen), complex)
+    amounts.real = pick(cells.weight, chosen)
+    np.multiply(amounts.real, np.rint(factor * pick(cells.residual, chosen)), out=amounts.imag)
+    node_start = (pick(place, chosen) - 1) * width
+    by_run = pick(chosen, runs), pick(node_start, runs), np.add.reduceat(amounts, runs)
+    for feature, line in enumerate(lines):
+        cell, start, summed = (chosen, node_start, amounts) if feature == finest else by_run
+        yield start + pick(line, cell), summed
+
+
 def _added(*parts: Sequence[tuple]) -> list[tuple]:
     """The totals, level by level, of parts that each hold the sums of the same levels."""
     return [tuple(Sums.total(level)) for level in zip(*parts)]

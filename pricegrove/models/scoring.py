@@ -60,7 +60,10 @@ def leaf_sum(model: PriceModel, groups: Iterable[Trees]) -> Column:
     @F.arrow_udf("double")
     def sum_leaves(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in column_chunks(batches, _chunk_rows(groups)):
-            yield pa.array(sum(values for trees in groups for values in trees.predictions(columns)))
+            total = np.zeros(len(columns[0]))
+            for values in (values for trees in groups for values in trees.predictions(columns)):
+                total += values
+            yield pa.array(total)
 
     # The result is deterministic; the flag keeps the optimiser from scoring again inside a filter.
     return sum_leaves.asNondeterministic()(*model.input_columns())

@@ -22,6 +22,8 @@ LEAF, NUMBER, CATEGORY = "leaf", "number", "category"
 _TESTS_PER_LOOKUP = 45
 # The fixed cost of putting a test to all rows, counted in rows.
 _TEST_OVERHEAD_ROWS = 30_000
+# Rows look up their tests so many at a time. The arrays of more would leave the processor's cache and need new pages.
+_LOOKUP_ROWS = 7_500
 
 
 def node_depth(node_no: np.ndarray) -> np.ndarray:
@@ -68,9 +70,9 @@ class Routes:
         place = self._sweep(root, children, lines, dict(zip(ends, np.arange(256, dtype=np.uint8))))
         if not level:
             return pick(values.take(ends), place)
-        node = pick(np.array(ends), place) if children else np.full(len(lines[0]), root)
+        place = place if children else np.zeros(len(lines[0]), np.uint8)
         first, last = node_depth(self.node_no[[min(level), tree.stop - 1]])
-        return pick(values, self._descend(tree, node, np.asarray(lines), last - first))
+        return self._descend(tree, np.array(ends), place, np.ascontiguousarray(lines), last - first, values)
 
     def _tests_per_level(self, rows: int) -> int:
         """Up to how many tests on a level are cheaper to put to all rows than to look up for each."""
@@ -95,13 +97,21 @@ class Routes:
         mark += left
         return mark
 
-    def _descend(self, tree: slice, node: np.ndarray, lines: np.ndarray, levels: int) -> np.ndarray:
-        """Where each row is after some levels down from its own node."""
-        row, line_start = np.arange(len(node)), np.empty(tree.stop, np.intp)
-        line_start[tree] = self.feature[tree] * len(node)
-        for _ in range(levels):
-            node = pick(self.left, node) + self.goes_right(node, pick(lines, pick(line_start, node) + row))
-        return node
+    def _descend(
+        self, tree: slice, nodes: np.ndarray, place: np.ndarray, lines: np.ndarray, levels: int, values: np.ndarray
+    ) -> np.ndarray:
+        """The value that each row finds some levels down from its own node, which has that ``place`` in ``nodes``."""
+        found, line_start = np.empty(len(place), values.dtype), np.empty(tree.stop, np.intp)
+        line_start[tree], row = self.feature[tree] * len(place), np.arange(min(len(place), _LOOKUP_ROWS))
+        for first in range(0, len(place), _LOOKUP_ROWS):
+            node, codes = pick(nodes, place[first : first + _LOOKUP_ROWS]), lines.ravel()[first:]
+            for _ in range(levels):
+                tested = pick(line_start, node)
+                tested += row[: len(node)]
+                node, right = pick(self.left, node), self.goes_right(node, pick(codes, tested))
+                node += right
+            values.take(node, out=found[first : first + _LOOKUP_ROWS], mode="wrap")
+        return found
 
 
 class Trees(Routes):

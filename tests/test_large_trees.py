@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricegrove.learning import residuals
 from pricegrove.learning.binning import Scale
+from pricegrove.learning.blocks import Block
 from pricegrove.learning.small_sets import Grower
 from pricegrove.models import scoring, shapley
 from pricegrove.models.trees import NUMBER, Trees
@@ -59,3 +61,24 @@ def test_a_chunk_is_large_enough_to_pass_the_upper_levels_without_a_lookup_per_r
     with patch.object(trees, "goes_right", side_effect=AssertionError):
         (values,) = trees.predictions([column[: scoring._CHUNK_ROWS] for column in columns])
     np.testing.assert_array_equal(values, fitted[: scoring._CHUNK_ROWS])
+
+
+def test_rows_look_up_their_tests_in_slices_whatever_the_size_of_the_batch(bins, columns):
+    trees, fitted = grown(bins, 8)
+    with patch.object(trees, "goes_right", wraps=trees.goes_right) as lookups:
+        np.testing.assert_array_equal(*trees.predictions(columns), fitted)
+    assert max(len(call.args[0]) for call in lookups.call_args_list) < 10_000
+
+
+def test_cells_that_differ_in_one_feature_are_summed_once_for_the_others():
+    bins, chance = np.indices((6, 5, 40)).reshape(3, -1).T, np.random.default_rng(8)
+    block, place = Block.of(bins), (bins[:, 2] // 15).astype(np.uint8)
+    cells = residuals._Cells(tuple(block), chance.integers(1, 9, len(bins)), chance.normal(0, 99, len(bins)))
+    terms = list(residuals._terms(block.lines, place, np.intp(40), 2, cells))
+    assert [len(keys) for keys, _ in terms] == [30 * 2, 30 * 2, 30 * 25]
+    each = (cells.weight * (1 + 1j * np.rint(2 * cells.residual)))[place > 0]
+    for line, (keys, amounts) in zip(bins[place > 0].T, terms):
+        found, expected = np.zeros((2, 80), complex)
+        np.add.at(found, keys, amounts)
+        np.add.at(expected, (place[place > 0] - 1) * 40 + line, each)
+        np.testing.assert_array_equal(found, expected)
