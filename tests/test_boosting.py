@@ -21,7 +21,7 @@ from pricegrove.operators.splitting import TEST, TRAIN, only, with_folds
 from pricegrove.operators.staging import checkpoint
 from pricegrove.operators.training_data import listing_training_set
 from pricegrove.schema import VEHICLE_COLUMNS
-from pricegrove.session import BROADCAST_BYTES, SINGLE_FIT_ROWS, SLICE_ROWS, TASK_ROWS, task_slots
+from pricegrove.session import BROADCAST_BYTES, PARTITION_BYTES, SINGLE_FIT_ROWS, SLICE_ROWS, TASK_ROWS, task_slots
 from tests.support import PlainModel, as_dict, assert_same_rows, best_gain, limits, shuffled_rows, squared_error_removed
 
 PARAMS = BoostingParams(trees=65, depth=4, learning_rate=0.1)
@@ -266,3 +266,39 @@ def test_candidates_that_differ_in_length_are_read_off_one_model_per_fold(spark,
         scored = out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2)
     assert [call.args[0].trees for call in built.call_args_list] == [4, 4]
     assert_same_rows(scored, out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 2), 1e-6)
+
+
+def test_the_models_of_a_fold_share_their_cached_rows_and_their_jobs(spark, train):
+    folded = with_folds(train, "listing_id", {"fold": 4})
+    candidates = tuning.grid(BoostingParams, trees=[2], depth=[2, 3], learning_rate=[0.1, 0.4])
+    with (
+        limits(spark, {TASK_ROWS: 0}),
+        patch.object(residuals, "in_blocks", wraps=blocks.in_blocks) as cached,
+        patch.object(residuals, "as_task", wraps=blocks.as_task) as sent,
+    ):
+        scored = out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 4)
+    assert len(cached.call_args_list) == 8
+    assert sum(call.args[1] is residuals._sum_blocks for call in sent.call_args_list) == 8 * 2 * 3
+    assert_same_rows(scored, out_of_fold(folded, "listing_id", VEHICLE_COLUMNS, "price_m", candidates, 4), 1e-6)
+
+
+@pytest.mark.parametrize("collected", [1, 32], ids=["added on executors", "collected"])
+def test_models_that_grow_in_step_get_the_trees_that_they_get_alone(train, monkeypatch, collected):
+    models = [BoostingParams(3, 1, 0.5), BoostingParams(3, 9, 0.1), BoostingParams(3, 3, 0.3)]
+    sets = Prepared.of(train, VEHICLE_COLUMNS, "price_m", models[0]).sets
+    alone = [params.fit(sets.rows, *sets.scales) for params in models]
+    monkeypatch.setattr(residuals, "_PARTITION_ROWS", 10)
+    monkeypatch.setattr(residuals, "_COLLECTED_PARTITIONS", collected)
+    for found, expected in zip(boosting.fit_in_step(models, sets.rows, *sets.scales, 2), alone, strict=True):
+        np.testing.assert_array_equal(np.hstack(found.trees), np.hstack(expected.trees))
+
+
+def test_only_equally_long_models_grow_in_step_and_no_more_than_fit_a_partition(spark, train):
+    (scale,) = Prepared.of(train, VEHICLE_COLUMNS, "price_m", PARAMS).sets.scales
+    families = validation._families([*tuning.BOOSTED_GRID, PARAMS])
+    for size, largest in ((0, 1), (3 * 16 * scale.rows, 3), (1 << 30, 8)):
+        with limits(spark, {PARTITION_BYTES: size}):
+            teams = validation._teams(families, 2, boosting.most_in_step(spark, scale, task_slots(spark)))
+        assert max(map(len, teams)) == largest
+        assert all(len({family.fitted.trees for family in team}) == 1 for team in teams)
+        assert sorted(place for team in teams for family in team for place in family.members) == list(range(49))
